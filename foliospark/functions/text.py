@@ -1,6 +1,5 @@
 """Matching and composing text with built-in expressions."""
 
-import re
 from collections.abc import Iterable, Mapping
 from string import Formatter
 
@@ -12,19 +11,14 @@ ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 # The ampersand comes first, so that the other replacements aren't escaped again.
 HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 
+ACRONYMS = {"id": "ID", "amc": "AMC", "aum": "AUM", "nav": "NAV", "sip": "SIP", "sips": "SIPs"}
+
 
 def stripped(text: Column | str) -> Column:
     """The text without outer ASCII white space; `trim` alone removes only spaces."""
     return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
 
 
-def holds(text: Column, *pieces: str) -> Column:
-    """Whether any of the pieces occurs anywhere in the text, also inside a word."""
-    if len(pieces) == 1:
-        return text.contains(pieces[0])
-    return text.rlike("|".join(map(re.escape, pieces)))
-
-
 def number_in(text: Column, pattern: str, group: int = 1) -> Column:
     """The digits that the first match captures; null without a match or beyond 64 bits."""
     return F.regexp_extract(text, pattern, group).try_cast("bigint")
@@ -71,3 +65,8 @@ def html_escaped(text: Column) -> Column:
     for sign, entity in HTML_ENTITIES.items():
         text = F.replace(text, F.lit(sign), F.lit(entity))
     return text
+
+
+def label_of(column: str) -> str:
+    """A column name as a heading: "total_aum" becomes "Total AUM"."""
+    return " ".join(ACRONYMS.get(word, word.capitalize()) for word in column.split("_"))

@@ -23,14 +23,27 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key; `how` is "left" or "inner".
 
-    A table of checked size is broadcast. Otherwise both sides are shuffled: the rows of each hot
-    key, null included, are salted over all partitions, and its one table row is copied to each.
-    `row_id` names columns that differ among the rows of a key. The salt is a hash of them, so a
-    retried task sends every row where it sent it before.
+    The table is broadcast if its size allows, and otherwise joined by `salted_lookup`.
     """
-    keys, ids = _names(on), _names(row_id)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), _names(on), how)
+    return salted_lookup(rows, table, on, row_id, how)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    row_id: str | Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """A `lookup` that shuffles both sides.
+
+    The rows of each hot key, null included, are salted over all partitions, and its one table row
+    is copied to each. `row_id` names columns that differ among the rows of a key. The salt is a
+    hash of them, so a retried task sends every row where it sent it before.
+    """
+    keys, ids = _names(on), _names(row_id)
     hot_hashes = _hot_key_hashes(rows, keys, ids)
     if not hot_hashes:
         return rows.join(table, keys, how)

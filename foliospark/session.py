@@ -45,3 +45,8 @@ def in_parallel(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         jobs = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
     return {item: job.result() for item, job in jobs.items()}
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
+    """Run independent steps at once and return their results in the order given."""
+    return tuple(in_parallel(spark, lambda step: step(), steps).values())
