@@ -7,6 +7,6 @@ SELECT transaction_id, amount, round(amount * 0.005, 2) AS due_low,
             WHEN commission_count > 1 THEN 'repeated'
             WHEN paid_amount NOT BETWEEN due_low AND due_high THEN 'out_of_range'
             ELSE 'ok' END AS outcome
-FROM silver_purchases FULL JOIN clean_brokerage USING (transaction_id)
+FROM silver_purchases FULL JOIN silver_brokerage USING (transaction_id)
 WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id, amount

@@ -5,7 +5,7 @@ advisor or scheme with a large share of the rows thus shrinks before it is shuff
 travels with fact rows.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +22,10 @@ from foliospark.functions.exact import (
 from foliospark.marts.catalog import MARTS
 from foliospark.operators.joins import lookup
 from foliospark.settings import RUN_DATE
+from foliospark.sources.feeds import read_feeds
 from foliospark.sources.lake import Lake
 from foliospark.sources.tables import LazyTables, Tables, union_all
-from foliospark.warehouse.star import Star, read_star
+from foliospark.warehouse.star import LiveStar, Star, read_star
 
 
 def mart_tables(star: Star, run_date: date = RUN_DATE) -> Tables:
@@ -47,9 +48,23 @@ def read_marts(spark: SparkSession, folder: str) -> Tables:
     return mart_tables(read_star(spark, folder))
 
 
-def staged_marts(spark: SparkSession, folder: str, names: Iterable[str] = MARTS) -> Tables:
+def store_marts(lake: Lake, folder: str, names: Collection[str] = tuple(MARTS)) -> Star:
+    """Store marts of the feeds in `folder` without building a warehouse; return their star.
+
+    More than two marts share most feeds, so these are then cleaned once and stored as well.
+    """
+    feeds = read_feeds(lake.spark, folder)
+    silver = lake.silver.write_all(clean_tables(feeds)) if len(names) > 2 else None
+    star = LiveStar(lake.spark, feeds, silver)
+    lake.mart.write_all(mart_tables(star), names)
+    return star
+
+
+def staged_marts(spark: SparkSession, folder: str, names: Collection[str] = tuple(MARTS)) -> Tables:
     """The named marts computed once into a temporary lake, for a job that reads them repeatedly."""
-    return Lake.at(spark, None).mart.write_all(read_marts(spark, folder), names)
+    lake = Lake.at(spark, None)
+    store_marts(lake, folder, names)
+    return lake.mart
 
 
 def client_portfolios(star: Star) -> DataFrame:

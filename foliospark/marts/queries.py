@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliospark.functions.exact import with_doubles
 from foliospark.marts import advisors, dashboards, serving
 from foliospark.marts.build import mart_tables, read_marts, staged_marts
+from foliospark.marts.catalog import ENTITY_MARTS
 from foliospark.settings import RUN_DATE
 from foliospark.sources.lake import Lake
 from foliospark.warehouse.star import read_star
@@ -23,50 +24,50 @@ def mart_client_portfolio_summary(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Each client's cost, value, gain and active schemes on the latest price day."""
-    return store_mart(spark, folder, "client", target)
+    return _store_mart(spark, folder, "client", target)
 
 
 def mart_advisor_performance(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Each advisor's clients, managed assets, commissions and running plans."""
-    return store_mart(spark, folder, "advisor", target)
+    return _store_mart(spark, folder, "advisor", target)
 
 
 def mart_scheme_performance(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Each scheme's investors, assets, units and return on cost on the latest price day."""
-    return store_mart(spark, folder, "scheme", target)
+    return _store_mart(spark, folder, "scheme", target)
 
 
 def mart_revenue(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each advisor's upfront and trail commission per month."""
-    return store_mart(spark, folder, "revenue", target)
+    return _store_mart(spark, folder, "revenue", target)
 
 
 def mart_sip_analytics(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each client's plan payments per scheme, and what their units are worth now."""
-    return store_mart(spark, folder, "sip", target)
+    return _store_mart(spark, folder, "sip", target)
 
 
 def mart_redemption_analytics(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Redemptions per client, scheme name and month."""
-    return store_mart(spark, folder, "redemption", target)
+    return _store_mart(spark, folder, "redemption", target)
 
 
 def mart_amc_business(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each fund house's assets, investors, schemes and return on cost."""
-    return store_mart(spark, folder, "amc", target)
+    return _store_mart(spark, folder, "amc", target)
 
 
 def mart_executive_dashboard(
     spark: SparkSession, folder: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The one row of firm-wide figures."""
-    return store_mart(spark, folder, "executive", target, run_date)
+    return _store_mart(spark, folder, "executive", target, run_date)
 
 
 def dash_executive_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +134,7 @@ def dash_net_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_by_any_metric(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The top `n` clients, advisors, schemes and fund houses by each metric of their mart."""
-    return serving.top_by_every_metric(read_marts(spark, folder), n)
+    return serving.top_by_every_metric(staged_marts(spark, folder, ENTITY_MARTS), n)
 
 
 def advisor_name_search(
@@ -159,9 +160,8 @@ def advisor_spotlights(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(advisors.advisor_spotlights(marts))
 
 
-def store_mart(
+def _store_mart(
     spark: SparkSession, folder: str, name: str, target: str | None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Build and store any one mart."""
     mart = mart_tables(read_star(spark, folder), run_date)[name]
     return with_doubles(Lake.at(spark, target).mart.write(name, mart))

@@ -1,7 +1,7 @@
 -- doubles: sip_inflow, redemption_outflow, net_flow
 WITH inflow AS (
     SELECT year, month, sum(installment_amount) AS paid
-    FROM clean_installments JOIN dim_time ON full_date = installment_date GROUP BY ALL
+    FROM silver_installments JOIN dim_time ON full_date = installment_date GROUP BY ALL
 )
 SELECT coalesce(year, redemption_year) AS year, coalesce(month, redemption_month) AS month,
        coalesce(paid, 0) AS sip_inflow, coalesce(total_redeemed, 0) AS redemption_outflow,

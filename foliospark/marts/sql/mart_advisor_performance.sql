@@ -6,7 +6,7 @@ WITH books AS (
     SELECT advisor_key, sum(commission_amount) AS earned FROM fact_commissions GROUP BY advisor_key
 ), running AS (
     SELECT advisor_key, count(*) AS plans
-    FROM clean_registrations JOIN folio_owners USING (folio_id)
+    FROM silver_registrations JOIN folio_owners USING (folio_id)
     WHERE status = 'ACTIVE' GROUP BY advisor_key
 )
 SELECT advisor_id, advisor_name, coalesce(clients, 0) AS total_clients,

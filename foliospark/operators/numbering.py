@@ -19,34 +19,34 @@ RANGE_BITS = 24
 
 
 def number_by_id(
-    frame: DataFrame, id_column: str, name: str, sections: Sequence[str] = ()
+    frame: DataFrame,
+    id_column: str,
+    name: str,
+    sections: Sequence[str] = (),
+    ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Number rows 1 to N by a unique, non-null integer id; the number becomes the first column.
+    """Number rows 1 to N by a unique integer id; the number becomes the first column.
 
     The leading bits of the id give the slices, so this needs no sample and no stored copy, and
     however the ids are spread, no slice holds more rows than it has ids. `sections` are non-null
-    columns of few values that sort before the id, which need only be unique within them.
+    columns of few values that sort before the id, which need only be unique within them. `ids` may
+    give a frame with the same ids that is cheaper to count.
     """
-    in_block, in_range = [*sections, "_block"], [*sections, "_range"]
-    rows = frame.withColumn("_block", F.shiftright(id_column, BLOCK_BITS))
-    blocks = rows.groupBy(*in_block).count()
-    blocks = blocks.withColumn("_range", F.shiftright("_block", RANGE_BITS))
-    ranges = blocks.groupBy(*in_range).agg(F.sum("count").alias("count"))
-
-    def rows_before(window) -> Column:
-        return F.sum("count").over(window) - F.col("count")
-
-    range_starts = ranges.select(*in_range, rows_before(Window.orderBy(*in_range)).alias("_start"))
-    within_range = rows_before(Window.partitionBy(*in_range).orderBy("_block"))
-    block_starts = blocks.join(range_starts, in_range).select(
-        *in_block, (F.col("_start") + within_range).alias("_start")
-    )
-    within_block = F.row_number().over(Window.partitionBy(*in_block).orderBy(id_column))
-    return (
-        rows.withColumn("_within", within_block)
-        .join(block_starts, in_block)
-        .select((F.col("_start") + F.col("_within")).alias(name), *frame.columns)
-    )
+    in_block = Window.partitionBy(*sections, "_block").orderBy(id_column)
+    rows = _with_block(frame, id_column).withColumn(name, F.row_number().over(in_block))
+    counted = _with_block(frame if ids is None else ids, id_column)
+    numbered = _add_earlier_blocks(rows, name, counted, F.lit(1), sections)
+    return numbered.select(name, *frame.columns)
+
+
+def running_total_by_id(
+    frame: DataFrame, order: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """A running total along an order that begins with an integer id of few rows each, null first."""
+    rows = _with_block(frame, order[0])
+    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_block = rows.withColumn(name, F.sum(amount).over(so_far))
+    return _add_earlier_blocks(within_block, name, rows, amount, ()).select(*frame.columns, name)
 
 
 def number_in_order(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -85,6 +85,37 @@ def forward_fill(frame: DataFrame, order: Sequence[Column | str], column: str) -
     )
 
 
+def _with_block(frame: DataFrame, id_column: str) -> DataFrame:
+    """Add the id's `_block` and `_range`; null gets a block below all others."""
+    block = F.coalesce(F.shiftright(F.col(id_column).cast("bigint"), BLOCK_BITS), F.lit(-(2**63)))
+    return frame.withColumns({"_block": block, "_range": F.shiftright(block, RANGE_BITS)})
+
+
+def _add_earlier_blocks(
+    rows: DataFrame, name: str, counted: DataFrame, amount: Column, sections: Sequence[str]
+) -> DataFrame:
+    """Raise column `name` by the amount in all earlier ranges and in the range's earlier blocks.
+
+    One window serves both levels: the blocks of a range are one group, and all ranges another.
+    """
+    in_range = [*sections, "_range"]
+    in_block = [*in_range, "_block"]
+    is_block = F.col("_block").isNotNull()
+    siblings = Window.partitionBy(F.when(is_block, F.struct(*in_range))).orderBy(*in_block)
+    earlier = (
+        counted.groupingSets([in_block, in_range], *in_block)
+        .agg(F.sum(amount).alias("_amount"))
+        .select(*in_block, (F.sum("_amount").over(siblings) - F.col("_amount")).alias("_earlier"))
+    )
+    ranges = earlier.where(~is_block).selectExpr(*in_range, "_earlier AS _before_range")
+    starts = (
+        earlier.where(is_block)
+        .join(ranges, in_range)
+        .selectExpr(*sections, "_block", "_before_range + _earlier AS _start")
+    )
+    return rows.join(starts, [*sections, "_block"]).withColumn(name, F.col("_start") + F.col(name))
+
+
 def _running(
     frame: DataFrame,
     order: Sequence[Column | str],

@@ -12,20 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliospark.functions.exact import with_doubles
-from foliospark.marts.build import mart_tables, read_marts
+from foliospark.marts.build import mart_tables, store_marts
 from foliospark.plans import publish
 from foliospark.plans.merges import ClientDimension, SilverTable
-from foliospark.plans.refresh import bronze_tables, checked_feeds, refresh
+from foliospark.plans.refresh import (
+    bronze_tables,
+    checked_feeds,
+    refresh,
+    store_dimensions,
+    store_facts,
+)
 from foliospark.plans.restatement import HoldingsTable
-from foliospark.settings import CALENDAR, RUN_DATE
+from foliospark.settings import RUN_DATE
 from foliospark.sources.feeds import FEEDS, read_feeds, read_input
 from foliospark.sources.lake import Lake
 from foliospark.sources.tables import LazyTables, union_all
 from foliospark.warehouse import quality
-from foliospark.warehouse.dimensions import dimension_tables
-from foliospark.warehouse.facts import Facts
 from foliospark.warehouse.silver import clean_tables
-from foliospark.warehouse.star import StoredStar, read_star
+from foliospark.warehouse.star import StoredStar
 
 log = logging.getLogger(__name__)
 
@@ -70,14 +74,14 @@ def silver_refresh(spark: SparkSession, folder: str, target: str | None = None)
 
 def warehouse_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the six dimensions and five facts, and report their keys and unresolved rows."""
-    return quality.key_coverage(store_facts(store_dimensions(spark, folder, target)).warehouse)
+    return quality.key_coverage(_lake_with_warehouse(spark, folder, target).warehouse)
 
 
 def marts_refresh(
     spark: SparkSession, folder: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Build the eight marts from the stored warehouse, with a control total for each."""
-    lake = store_facts(store_dimensions(spark, folder, target))
+    lake = _lake_with_warehouse(spark, folder, target)
     return publish.control_totals(lake.mart.write_all(mart_tables(StoredStar(lake), run_date)))
 
 
@@ -92,36 +96,39 @@ def nightly_refresh_restart(
 
 def dashboards_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the data set of each of the 28 dashboard widgets."""
-    lake = store_marts(spark, folder, target)
-    widgets = publish.publish_dashboards(lake, read_star(spark, folder))
+    lake = Lake.at(spark, target)
+    widgets = publish.publish_dashboards(lake, store_marts(lake, folder))
     return widgets.row_counts().select(F.col("table_name").alias("widget"), "row_count")
 
 
 def marts_json_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the marts as JSON, and profile every column of what is read back."""
-    return publish.column_profile(publish.publish_json(store_marts(spark, folder, target)))
+    return publish.column_profile(publish.publish_json(_lake_with_marts(spark, folder, target)))
 
 
 def chunk_manifest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a text chunk with id and metadata for every mart row."""
-    return publish.publish_manifest(store_marts(spark, folder, target))
+    return publish.publish_manifest(_lake_with_marts(spark, folder, target))
 
 
 def vector_index_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Embed every chunk of the stored manifest into the index."""
-    return store_index(store_marts(spark, folder, target)).select("chunk_id", "mart", "embedding")
+    lake = _lake_with_marts(spark, folder, target)
+    publish.publish_manifest(lake)
+    return publish.publish_index(lake).select("chunk_id", "mart", "embedding")
 
 
 def answer_questions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Answer the whole question log by report, exact figures or retrieval."""
-    lake = store_marts(spark, folder, target)
-    store_index(lake)
+    lake = _lake_with_marts(spark, folder, target)
+    publish.publish_manifest(lake)
+    publish.publish_index(lake)
     return publish.publish_answers(lake, read_input(spark, folder, "questions"))
 
 
 def report_generation(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Turn every report request into a stored HTML page, or say why there is none."""
-    lake = store_marts(spark, folder, target)
+    lake = _lake_with_marts(spark, folder, target)
     return publish.publish_reports(lake, read_input(spark, folder, "questions"))
 
 
@@ -168,32 +175,18 @@ def holdings_incremental_refresh(
     return with_doubles(table.daily_summary(table.refresh(clean_tables(feeds))))
 
 
-def store_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> Lake:
-    """A lake with the silver tables and the dimensions of the feeds in `folder`."""
-    lake, feeds = Lake.at(spark, target), read_feeds(spark, folder)
-    lake.silver.write_all(clean_tables(feeds))
-    lake.warehouse.write_all(dimension_tables(spark, feeds, lake.silver, CALENDAR))
-    return lake
-
-
-def store_facts(lake: Lake) -> Lake:
-    """Add the facts, keyed against the lake's stored dimensions."""
-    lake.warehouse.write_all(Facts(lake.silver, lake.warehouse).tables())
+def _lake_with_warehouse(spark: SparkSession, folder: str, target: str | None) -> Lake:
+    lake = Lake.at(spark, target)
+    store_dimensions(lake, read_feeds(spark, folder))
+    store_facts(lake)
     return lake
 
 
-def store_marts(spark: SparkSession, folder: str, target: str | None = None) -> Lake:
-    """A lake with the marts of the feeds in `folder`, built without the layers in between."""
+def _lake_with_marts(spark: SparkSession, folder: str, target: str | None) -> Lake:
     lake = Lake.at(spark, target)
-    lake.mart.write_all(read_marts(spark, folder))
+    store_marts(lake, folder)
     return lake
 
 
-def store_index(lake: Lake) -> DataFrame:
-    """Publish the manifest and then the index of the lake's marts."""
-    publish.publish_manifest(lake)
-    return publish.publish_index(lake)
-
-
 def _received_before(day: date) -> Column:
     return F.col("received_at") < F.lit(day).cast("timestamp_ntz")

@@ -5,10 +5,11 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from foliospark.functions.dates import Calendar
 from foliospark.marts.build import mart_tables
+from foliospark.marts.catalog import MARTS
 from foliospark.session import in_parallel
 from foliospark.settings import CALENDAR
 from foliospark.sources.feeds import FEEDS, check_input, read_feeds
@@ -17,7 +18,6 @@ from foliospark.sources.tables import LazyTables, Tables
 from foliospark.warehouse.bronze import add_lineage
 from foliospark.warehouse.dimensions import DIMENSION_KEYS, dimension_tables
 from foliospark.warehouse.facts import FACT_KEYS, Facts
-from foliospark.marts.catalog import MARTS
 from foliospark.warehouse.quality import checklist
 from foliospark.warehouse.silver import clean_tables
 from foliospark.warehouse.star import StoredStar
@@ -51,10 +51,10 @@ def refresh(
 ) -> Lake:
     """Bring the lake at `target` up to date with the feeds in `folder`.
 
-    Each table is marked with `run_date` once it is completely stored, and replacing a table
-    removes its mark. Calling this again for the same date thus does only what is left, and
-    whatever comes after it; `from_scratch` does everything again. `stop_after` names the last of
-    `STAGES` to run.
+    Each table is marked with the run once it is completely stored, and replacing a table removes
+    its mark. Calling this again for the same `run_date` thus does only what is left, and whatever
+    comes after it; `from_scratch` begins a new run instead. `stop_after` names the last of
+    `STAGES` to do.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"unknown stage {stop_after!r}; choose one of {', '.join(STAGES)}")
@@ -77,9 +77,9 @@ def refresh(
         Stage(lake.warehouse, FACT_KEYS, Facts(lake.silver, lake.warehouse).tables),
         Stage(lake.mart, MARTS, marts),
     )
-    inputs_changed = from_scratch
+    mark, inputs_changed = _run_mark(lake, run_date, from_scratch), False
     for name, stage in zip(STAGES, stages):
-        written = _run_stage(stage, f"_REFRESHED_{run_date}", everything=inputs_changed)
+        written = _run_stage(stage, mark, everything=inputs_changed)
         log.info("%s: stored %d of %d tables", name, len(written), len(stage.names))
         inputs_changed = bool(written)
         if name == stop_after:
@@ -97,15 +97,34 @@ def bronze_tables(raw: Tables) -> Tables:
     return LazyTables(FEEDS, lambda feed: add_lineage(raw[feed], feed))
 
 
-def check_warehouse(warehouse: Layer) -> DataFrame:
-    """Warn of empty tables, refuse missing ones, and return the checklist."""
-    verdicts = checklist(warehouse)
-    status = {row.table_name: row.status for row in verdicts.collect()}
+def store_dimensions(lake: Lake, delivered: Tables, calendar: Calendar = CALENDAR) -> None:
+    """Store the silver tables and the dimensions, skipping raw and bronze."""
+    lake.silver.write_all(clean_tables(delivered))
+    lake.warehouse.write_all(dimension_tables(lake.spark, delivered, lake.silver, calendar))
+
+
+def store_facts(lake: Lake) -> None:
+    """Store the facts of the lake's silver tables, keyed against its stored dimensions."""
+    lake.warehouse.write_all(Facts(lake.silver, lake.warehouse).tables())
+
+
+def check_warehouse(warehouse: Layer) -> None:
+    """Warn of empty tables and refuse missing ones."""
+    status = dict(checklist(warehouse).select("table_name", "status").collect())
     if empty := [name for name in status if status[name] == "empty"]:
         log.warning("empty warehouse tables: %s", ", ".join(empty))
     if missing := [name for name in status if status[name] == "missing"]:
         raise IncompleteWarehouse(f"missing warehouse tables: {', '.join(missing)}")
-    return verdicts
+
+
+def _run_mark(lake: Lake, run_date: date, from_scratch: bool) -> str:
+    """The mark of the date's latest run, after recording a new run if there is to be one."""
+    runs = lake.root / "_runs" / str(run_date)
+    number = len(runs.subfolders())
+    if from_scratch or number == 0:
+        number += 1
+        (runs / str(number)).create()
+    return f"_REFRESHED_{run_date}_{number}"
 
 
 def _run_stage(stage: Stage, mark: str, everything: bool) -> list[str]:

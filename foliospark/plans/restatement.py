@@ -11,7 +11,7 @@ from foliospark.sources.lake import Layer
 from foliospark.sources.scratch import materialize
 from foliospark.session import side_by_side
 from foliospark.sources.tables import Tables, union_all
-from foliospark.warehouse.holdings import HOLDING, daily_holdings, position_ledger
+from foliospark.warehouse.holdings import HOLDING, daily_holdings, daily_trades
 
 PRICE_DAY = ["scheme_id", "nav_date"]
 ROW = [*HOLDING, "nav_date"]
@@ -20,9 +20,9 @@ ROW = [*HOLDING, "nav_date"]
 class HoldingsTable:
     """The true daily holdings, of which a refresh writes only the rows that change.
 
-    The table follows entirely from the ledger and the prices, which are far smaller. Each version
-    keeps a copy of those two. A refresh compares them with the present ones to learn which
-    holdings and price days are affected, and so never has to read the large table itself.
+    The table follows entirely from the daily trades and the prices, which are far smaller. Each
+    version keeps a copy of those two. A refresh compares them with the present ones to learn
+    which holdings and price days are affected, and so never has to read the large table itself.
     """
 
     def __init__(self, folder: Folder):
@@ -32,15 +32,14 @@ class HoldingsTable:
     def refresh(self, silver: Tables) -> int:
         """Make the table match the given silver tables, and return the change's version."""
         version = self._table.next_version()
-        ledger = position_ledger(silver).dropna(subset=list(HOLDING))
         basis = self._basis(version).write_all(
             {
-                "ledger": ledger.select(*HOLDING, "event_date", "cum_units", "cum_cost"),
+                "trades": daily_trades(silver).dropna(subset=list(HOLDING)),
                 "prices": silver["nav_history"].select(*PRICE_DAY, "nav"),
             }
         )
         if version == 0:
-            rows = daily_holdings(basis["ledger"], basis["prices"])
+            rows = daily_holdings(basis["trades"], basis["prices"])
             self._table.commit(rows.withColumn("_change", F.lit("inserted")), version)
         else:
             self._table.commit(_changed_rows(self._basis(version - 1), basis), version)
@@ -80,19 +79,19 @@ def _changed_rows(old: Tables, new: Tables) -> DataFrame:
     # An undated trade precedes every day, so a holding's changes then reach back without limit.
     first_change = F.when(F.every(F.isnotnull("event_date")), F.min("event_date"))
     holdings, days = side_by_side(
-        new["ledger"].sparkSession,
+        new["trades"].sparkSession,
         lambda: materialize(
-            _in_one_only(old, new, "ledger").groupBy(*HOLDING).agg(first_change.alias("since"))
+            _in_one_only(old, new, "trades").groupBy(*HOLDING).agg(first_change.alias("since"))
         ),
         lambda: materialize(_in_one_only(old, new, "prices").select(PRICE_DAY).distinct()),
     )
 
     def affected(basis: Tables, name: str) -> DataFrame:
-        ledger, prices = basis["ledger"], basis["prices"]
-        on_changed_days = daily_holdings(ledger, prices.join(days, PRICE_DAY, "left_semi"))
+        trades, prices = basis["trades"], basis["prices"]
+        on_changed_days = daily_holdings(trades, prices.join(days, PRICE_DAY, "left_semi"))
         on_other_days = (
             daily_holdings(
-                ledger.join(holdings, list(HOLDING), "left_semi"),
+                trades.join(holdings, list(HOLDING), "left_semi"),
                 prices.join(days, PRICE_DAY, "left_anti"),
             )
             .join(holdings, list(HOLDING))

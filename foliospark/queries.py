@@ -22,7 +22,7 @@ PACKAGES = (
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of each package's `queries` module, its `store_` helpers aside."""
+    """The public functions of each package's `queries` module."""
     modules = [import_module(f"foliospark.{package}.queries") for package in PACKAGES]
     return {
         name: function
@@ -30,5 +30,5 @@ def all_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
-        and not name.startswith(("_", "store_"))
+        and not name.startswith("_")
     }

@@ -50,7 +50,7 @@ def report_prompts(
     the form for schemes and advisors whose lists outgrow a model's context. Without it, each
     entity has a single part.
     """
-    wanted = resolved.where(F.col("status") == "ok").select(ENTITY).distinct()
+    wanted = materialize(resolved.where(F.col("status") == "ok").select(ENTITY).distinct())
     links = materialize(matching(entity_links(marts), wanted, ENTITY))
     rows = union_all(_json_rows(marts, relation) for relation in RELATIONS)
 

@@ -1,6 +1,6 @@
 """Report requests and report contents over a folder of feeds."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from foliospark.marts.build import staged_marts
 from foliospark.marts.catalog import ENTITY_MARTS
 from foliospark.reports import content, prompts
 from foliospark.reports.narratives import parse_narratives
+from foliospark.reports.pages import render_pages, report_outcomes
 from foliospark.reports.requests import REPORT_MARTS, parse_requests, resolve_requests
 from foliospark.session import side_by_side
 from foliospark.sources.feeds import read_input
@@ -50,12 +51,20 @@ def report_prompt_parts(spark: SparkSession, folder: str, rows_per_part: int = 2
     return prompts.report_prompts(resolve_requests(requests, marts), marts, rows_per_part)
 
 
+def report_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The HTML of every requested page as a table, for serving without a file per page."""
+    requests, marts = _inputs(spark, folder, SHOWN_MARTS)
+    resolved = materialize(resolve_requests(requests, marts))
+    outcomes = report_outcomes(resolved, report_narratives(spark, folder))
+    return render_pages(materialize(outcomes), marts)
+
+
 def report_narratives(spark: SparkSession, folder: str) -> DataFrame:
     """Every model reply as commentary fields, or as plain text where it isn't JSON."""
     return parse_narratives(read_input(spark, folder, "questions"))
 
 
-def _inputs(spark: SparkSession, folder: str, marts: Iterable[str]) -> tuple[DataFrame, Tables]:
+def _inputs(spark: SparkSession, folder: str, marts: Collection[str]) -> tuple[DataFrame, Tables]:
     """The parsed requests and the named marts, each computed once."""
     return side_by_side(
         spark,

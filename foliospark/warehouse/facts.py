@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from foliospark.functions.dates import date_key
 from foliospark.operators.joins import lookup
-from foliospark.operators.numbering import number_by_id, running_totals
+from foliospark.operators.numbering import number_by_id, running_total_by_id
+from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import LazyTables, Tables
-from foliospark.warehouse.holdings import HOLDING, booked_spans, position_ledger, value_spans
+from foliospark.warehouse.holdings import HOLDING, booked_spans, client_trades, value_spans
 
 MEMBER_KEY_COLUMNS = ("client_key", "advisor_key", "scheme_key")
 
@@ -135,15 +136,13 @@ class Facts:
         fact = EVENT_FACTS[name]
         events = self.events(name, MEMBER_KEY_COLUMNS)
         keys = [key for key in MEMBER_KEY_COLUMNS if key in events.columns]
-        numbered = number_by_id(events, fact.event_id, fact.key, fact.sections)
+        numbered = number_by_id(events, fact.event_id, fact.key, fact.sections, self._source(fact))
         return numbered.select(fact.key, *fact.shown_ids, *keys, "date_key", *fact.details)
 
     def events(self, name: str, keys: Collection[str]) -> DataFrame:
         """A fact's source rows with `date_key` and only the wanted dimension keys."""
         fact = EVENT_FACTS[name]
-        is_feed = fact.source != "commissions"
-        rows = self.silver[fact.source] if is_feed else commissions(self.silver)
-        dated = rows.withColumn("date_key", date_key(fact.day))
+        dated = self._source(fact).withColumn("date_key", date_key(fact.day))
         return self.resolve(dated, fact.event_id, fact.links, keys)
 
     def holdings_fact(self) -> DataFrame:
@@ -153,13 +152,11 @@ class Facts:
         their keys by subtraction and are never sorted.
         """
         prices = self.silver["nav_history"]
-        spans = running_totals(
-            booked_spans(position_ledger(self.silver), prices),
-            [*HOLDING, "first_day"],
-            {"last_key": F.col("last_day") - F.col("first_day") + 1},
-        )
+        spans = materialize(booked_spans(client_trades(self.silver), prices))
+        length = F.col("last_day") - F.col("first_day") + 1
+        keyed = running_total_by_id(spans, [*HOLDING, "first_day"], length, "last_key")
         aum_key = F.col("last_key") - F.col("last_day") + F.col("day_no")
-        return value_spans(self.resolve_holdings(spans), prices).select(
+        return value_spans(self.resolve_holdings(keyed), prices).select(
             aum_key.alias("aum_key"), *holdings_columns()
         )
 
@@ -186,6 +183,10 @@ class Facts:
                 rows = lookup(rows, parents.select(column, *reached), column, row_id)
         return rows
 
+    def _source(self, fact: EventFact) -> DataFrame:
+        is_feed = fact.source != "commissions"
+        return self.silver[fact.source] if is_feed else commissions(self.silver)
+
 
 def holdings_columns() -> list:
     """The columns of the holdings fact after its own key, taken from valued holdings."""

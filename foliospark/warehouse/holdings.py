@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliospark.functions.exact import MONEY, UNITS, gain, market_value, or_zero
+from foliospark.functions.exact import MONEY, UNITS, gain, market_value, or_zero, sum_or_zero
 from foliospark.operators.joins import lookup
 from foliospark.operators.numbering import number_by_id
 from foliospark.operators.sizing import spread
@@ -30,6 +30,9 @@ TRADE_FEEDS = {
 # About how many times larger the daily rows are than the data they are generated from.
 DAILY_GROWTH = 30
 
+# The price days whose daily rows are generated, and so stored, together.
+PERIOD_DAYS = 16
+
 
 def folio_trades(silver: Tables, feeds: Sequence[str] = tuple(TRADE_FEEDS)) -> DataFrame:
     """Trades of all kinds in one signed shape; an installment has its plan's folio and scheme."""
@@ -59,100 +62,79 @@ def client_trades(silver: Tables, feeds: Sequence[str] = tuple(TRADE_FEEDS)) ->
     return lookup(folio_trades(silver, feeds), owners, "folio_id", row_id="trade_id")
 
 
-def position_ledger(silver: Tables) -> DataFrame:
-    """Each holding's net change per day and its running units and cost, undated trades first."""
-    so_far = _by_holding("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        client_trades(silver)
-        .groupBy(*HOLDING, "event_date")
-        .agg(F.sum("units_delta").alias("units_delta"), F.sum("cost_delta").alias("cost_delta"))
-        .withColumns(
-            {
-                "cum_units": F.sum("units_delta").over(so_far).cast(UNITS),
-                "cum_cost": F.sum("cost_delta").over(so_far).cast(MONEY),
-            }
-        )
-    )
+def daily_trades(silver: Tables) -> DataFrame:
+    """Each holding's net change in units and cost per day; null is grouped like any value."""
+    return client_trades(silver).groupBy(*HOLDING, "event_date").agg(*_net_changes())
 
 
-def daily_holdings(ledger: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every known client's true holding on each price day from their first trade on.
+def position_ledger(silver: Tables) -> DataFrame:
+    """`daily_trades` with running units and cost, undated trades first."""
+    units, cost = _running_position("event_date")
+    return daily_trades(silver).withColumns({"cum_units": units, "cum_cost": cost})
 
-    A trade counts from the first price day on or after its date, so trades older than the price
-    history are carried in.
-    """
-    day_before = F.lag("nav_date").over(Window.partitionBy("scheme_id").orderBy("nav_date"))
-    next_price_day = (
-        _price_days(prices)
-        .withColumn("since", F.coalesce(F.date_add(day_before, 1), "nav_date"))
-        .select(
-            "scheme_id", F.explode(F.sequence("since", "nav_date")).alias("event_date"), "day_no"
-        )
-    )
-    starts = (
-        _with_price_history(ledger.where(F.col("client_id").isNotNull()), prices)
-        .where(_on_or_before(F.col("last_date")))
-        .join(next_price_day, ["scheme_id", "event_date"], "left")
-        .select(
-            *HOLDING,
-            "event_date",
-            "day_count",
-            F.coalesce("day_no", F.lit(1)).alias("first_day"),
-            F.col("cum_units").alias("units_held"),
-            F.col("cum_cost").alias("cost_value"),
-        )
-    )
-    return value_spans(_close_spans(starts, "event_date"), prices).select(
+
+def daily_holdings(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every known client's true holding on each price day from their first trade on."""
+    steps = _steps(trades.dropna(subset=["client_id"]), prices)
+    return value_spans(_spans(_with_position(steps)), prices).select(
         *HOLDING, "nav_date", "nav", "units_held", "cost_value", "market_value", "gain_loss"
     )
 
 
-def booked_spans(ledger: DataFrame, prices: DataFrame) -> DataFrame:
+def booked_spans(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """The spans of the holdings fact, which cover every price day of every traded scheme.
 
     The fact books a holding only when it is traded on a price day. It is zero until then, other
     trades show from the next such day on, and trades without a client never show.
     """
-
-    def start(first_day: Column, units: Column, cost: Column, step: Column) -> Column:
-        return F.struct(
-            first_day.alias("first_day"),
-            units.cast(UNITS).alias("units_held"),
-            cost.cast(MONEY).alias("cost_value"),
-            step.alias("step"),
-        )
-
-    zero, day_no = F.lit(0), F.col("day_no")
-    opening = F.when(F.col("is_first"), start(F.lit(1), zero, zero, zero))
-    booking = F.when(_is_booked(), start(day_no, F.col("cum_units"), F.col("cum_cost"), day_no))
-    marked = ledger.withColumn("is_first", F.row_number().over(_by_holding("event_date")) == 1)
-    starts = (
-        _with_price_day(_with_price_history(marked, prices), prices)
-        .select(*HOLDING, "day_count", F.inline(F.array(opening, booking)))
-        .where(F.col("step").isNotNull())
+    steps = _with_position(_steps(trades, prices)).withColumn(
+        "is_first", F.row_number().over(_by_holding("day_no")) == 1
     )
-    return _close_spans(starts, "step")
+    # A holding's first step also opens it, at zero, just before the first price day.
+    zero = [F.lit(0).alias(name) for name in ("day_no", "units_held", "cost_value")]
+    opening = F.when(F.col("is_first"), F.struct(*zero))
+    booking = F.when(F.col("is_booked"), F.struct("day_no", "units_held", "cost_value"))
+    starts = steps.select(*HOLDING, "day_count", F.inline(F.array(opening, booking)))
+    return _spans(starts.dropna(subset=["day_no"]))
 
 
-def closing_holdings(ledger: DataFrame, prices: DataFrame) -> DataFrame:
+def closing_holdings(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """The booked holdings on each scheme's last price day, without generating the days before."""
-    booked_day = F.when(_is_booked(), F.col("day_no"))
-    last_booking = (
-        _with_price_day(ledger, prices)
+    day_no = F.col("day_no")
+    last_booking = F.max(F.when(F.col("is_booked"), day_no)).over(Window.partitionBy(*HOLDING))
+    held = (
+        _steps(trades, prices)
+        .withColumn("shows", day_no <= last_booking)
         .groupBy(*HOLDING)
         .agg(
-            or_zero(F.max_by("cum_units", booked_day)).alias("units_held"),
-            or_zero(F.max_by("cum_cost", booked_day)).alias("cost_value"),
+            sum_or_zero(F.when(F.col("shows"), F.col("units_delta"))).alias("units_held"),
+            sum_or_zero(F.when(F.col("shows"), F.col("cost_delta"))).alias("cost_value"),
         )
     )
-    priced = _with_price_history(last_booking, prices)
+    priced = lookup(held, _price_histories(prices), "scheme_id", row_id="client_id", how="inner")
     return _valued(priced.withColumnsRenamed({"last_date": "nav_date", "last_nav": "nav"}))
 
 
 def value_spans(spans: DataFrame, prices: DataFrame) -> DataFrame:
-    """One valued row for each `day_no` from a span's `first_day` to its `last_day`."""
-    daily = spread(spans, *HOLDING, growth=DAILY_GROWTH).withColumn(
-        "day_no", F.explode(F.sequence("first_day", "last_day"))
+    """One valued row for each `day_no` from a span's `first_day` to its `last_day`.
+
+    Each task generates its rows period by period, counting back from the last price day. In the
+    stored files the rows of a date then lie close together, and a reader that filters by date
+    skips the others, although the daily rows were never sorted.
+    """
+
+    def period_of(day: str) -> Column:
+        return F.floor((F.col("day_count") - F.col(day)) / PERIOD_DAYS).cast("int")
+
+    period_end = F.col("day_count") - F.col("period") * PERIOD_DAYS
+    days = F.sequence(
+        F.greatest("first_day", period_end - PERIOD_DAYS + 1), F.least("last_day", period_end)
+    )
+    daily = (
+        spread(spans, *HOLDING, growth=DAILY_GROWTH)
+        .withColumn("period", F.explode(F.sequence(period_of("last_day"), period_of("first_day"))))
+        .sortWithinPartitions("period")
+        .withColumn("day_no", F.explode(days))
     )
     return _valued(lookup(daily, _price_days(prices), ["scheme_id", "day_no"], row_id="client_id"))
 
@@ -219,42 +201,81 @@ def _on_or_before(day: Column) -> Column:
     return F.isnull("event_date") | (F.col("event_date") <= day)
 
 
-def _is_booked() -> Column:
-    return F.col("day_no").isNotNull() & F.col("client_id").isNotNull()
+def _net_changes() -> list[Column]:
+    return [F.sum(delta).alias(delta) for delta in ("units_delta", "cost_delta")]
 
 
-def _price_days(prices: DataFrame) -> DataFrame:
-    """Each scheme's prices with their `day_no`, counted from 1."""
-    day_no = F.row_number().over(Window.partitionBy("scheme_id").orderBy("nav_date"))
-    return prices.select("scheme_id", "nav_date", "nav", day_no.alias("day_no"))
+def _running_position(order: str) -> tuple[Column, Column]:
+    so_far = _by_holding(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        F.sum("units_delta").over(so_far).cast(UNITS),
+        F.sum("cost_delta").over(so_far).cast(MONEY),
+    )
 
 
-def _with_price_day(ledger: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the `day_no` of rows that fall on one of their scheme's price days."""
-    days = _price_days(prices).select("scheme_id", F.col("nav_date").alias("event_date"), "day_no")
-    return lookup(ledger, days, ["scheme_id", "event_date"], row_id="client_id")
+def _price_days(prices: DataFrame) -> DataFrame:
+    """Each scheme's prices with their `day_no`, counted from 1, and the first date each covers."""
+    by_date = Window.partitionBy("scheme_id").orderBy("nav_date")
+    covers_from = F.coalesce(F.date_add(F.lag("nav_date").over(by_date), 1), "nav_date")
+    return prices.select(
+        "scheme_id",
+        "nav_date",
+        "nav",
+        F.row_number().over(by_date).alias("day_no"),
+        covers_from.alias("covers_from"),
+    )
 
 
-def _with_price_history(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Keep the rows of schemes that have prices, and add how their history ends."""
-    history = prices.groupBy("scheme_id").agg(
+def _price_histories(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("scheme_id").agg(
         F.count("*").cast("int").alias("day_count"),
         F.max("nav_date").alias("last_date"),
         F.max_by("nav", "nav_date").alias("last_nav"),
     )
-    return lookup(rows, history, "scheme_id", row_id="client_id", how="inner")
 
 
-def _close_spans(starts: DataFrame, order: str) -> DataFrame:
-    """End each span before the holding's next one starts, and drop those left without a day."""
-    last_day = F.coalesce(F.lead("first_day").over(_by_holding(order)) - 1, "day_count")
+def _steps(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """The trades of priced schemes, netted per holding and the first price day that they count on.
+
+    Undated trades and all those before the price history fall on day 1, so years of history shrink
+    to one row. Trades after it fall on the day past the last. A step `is_booked` if a known client
+    traded on that very day.
+    """
+    calendar = _price_days(prices).select(
+        "scheme_id",
+        "nav_date",
+        "day_no",
+        F.explode(F.sequence("covers_from", "nav_date")).alias("event_date"),
+    )
+    outside = F.when(_on_or_before(F.col("last_date")), 1).otherwise(F.col("day_count") + 1)
+    on_the_day = (F.col("event_date") == F.col("nav_date")) & F.isnotnull("client_id")
+    histories = _price_histories(prices)
     return (
-        starts.withColumn("last_day", last_day)
-        .where(F.col("first_day") <= F.col("last_day"))
-        .drop(order, "day_count")
+        lookup(trades, histories, "scheme_id", row_id=("client_id", "event_date"), how="inner")
+        .join(calendar, ["scheme_id", "event_date"], "left")
+        .groupBy(*HOLDING, "day_count", F.coalesce("day_no", outside).alias("day_no"))
+        .agg(*_net_changes(), F.bool_or(on_the_day).alias("is_booked"))
     )
 
 
+def _with_position(steps: DataFrame) -> DataFrame:
+    units, cost = _running_position("day_no")
+    return steps.withColumns({"units_held": units, "cost_value": cost})
+
+
+def _spans(starts: DataFrame) -> DataFrame:
+    """Let each position last until the holding's next one, and drop those left without a day."""
+    last_day = F.coalesce(F.lead("day_no").over(_by_holding("day_no")) - 1, "day_count")
+    return starts.select(
+        *HOLDING,
+        "units_held",
+        "cost_value",
+        "day_count",
+        F.greatest("day_no", F.lit(1)).alias("first_day"),
+        last_day.alias("last_day"),
+    ).where("first_day <= last_day")
+
+
 def _valued(holdings: DataFrame) -> DataFrame:
     valued = holdings.withColumn("market_value", market_value("units_held", "nav"))
     return valued.withColumn("gain_loss", gain("market_value", "cost_value"))

@@ -18,14 +18,39 @@ from foliospark.warehouse.silver import clean_tables, read_silver
 from foliospark.warehouse.star import read_star
 
 
+def silver_advisors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One current row per advisor, with the status in upper case."""
+    return _store_silver(spark, folder, "advisors", target)
+
+
+def silver_investors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One current row per client with a valid tax code; the nested goals are stored, not shown."""
+    return _store_silver(spark, folder, "investors", target).drop("goals")
+
+
+def silver_schemes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One current row per scheme with a plausible expense ratio."""
+    return _store_silver(spark, folder, "schemes", target)
+
+
+def silver_installments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One current row per plan payment with a positive amount and units."""
+    return _store_silver(spark, folder, "sip_installments", target)
+
+
+def silver_redemptions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One current row per sale with positive units and proceeds."""
+    return _store_silver(spark, folder, "redemptions", target)
+
+
 def silver_purchases(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """One current, valid row per purchase."""
-    return store_silver(spark, folder, "purchases", target)
+    return _store_silver(spark, folder, "purchases", target)
 
 
 def silver_nav_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """One current price per scheme and day."""
-    return store_silver(spark, folder, "nav_history", target)
+    return _store_silver(spark, folder, "nav_history", target)
 
 
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,52 +60,52 @@ def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_client(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clients with standardised contact data, address and risk profile."""
-    return store_dimension(spark, folder, "dim_client", target)
+    return _store_dimension(spark, folder, "dim_client", target)
 
 
 def dim_advisor(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Advisors with branch, region and zone."""
-    return store_dimension(spark, folder, "dim_advisor", target)
+    return _store_dimension(spark, folder, "dim_advisor", target)
 
 
 def dim_amc(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every fund house that the scheme feed has ever named."""
-    return store_dimension(spark, folder, "dim_amc", target)
+    return _store_dimension(spark, folder, "dim_amc", target)
 
 
 def dim_scheme(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Schemes with fund house, category and asset class."""
-    return store_dimension(spark, folder, "dim_scheme", target)
+    return _store_dimension(spark, folder, "dim_scheme", target)
 
 
 def dim_goal(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The savings goals nested in the client feed."""
-    return store_dimension(spark, folder, "dim_goal", target)
+    return _store_dimension(spark, folder, "dim_goal", target)
 
 
 def fact_transactions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Purchases with their client, advisor, scheme and date keys."""
-    return store_fact(spark, folder, "fact_transactions", target)
+    return _store_fact(spark, folder, "fact_transactions", target)
 
 
 def fact_sip_installments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Plan payments, with keys resolved through each plan's registration."""
-    return store_fact(spark, folder, "fact_sip_installments", target)
+    return _store_fact(spark, folder, "fact_sip_installments", target)
 
 
 def fact_redemptions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Sales of units with their client, advisor, scheme and date keys."""
-    return store_fact(spark, folder, "fact_redemptions", target)
+    return _store_fact(spark, folder, "fact_redemptions", target)
 
 
 def fact_commissions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Upfront and then trail commissions, under keys that are the same on every run."""
-    return store_fact(spark, folder, "fact_commissions", target)
+    return _store_fact(spark, folder, "fact_commissions", target)
 
 
 def fact_portfolio_aum(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Booked units, cost, value and gain per client, scheme and price day."""
-    return store_fact(spark, folder, "fact_portfolio_aum", target)
+    return _store_fact(spark, folder, "fact_portfolio_aum", target)
 
 
 def position_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +116,8 @@ def position_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def daily_holdings_carry_in(spark: SparkSession, folder: str) -> DataFrame:
     """True daily holdings, which also count trades made on days without a price."""
     silver = read_silver(spark, folder)
-    ledger = holdings.position_ledger(silver)
-    return with_doubles(holdings.daily_holdings(ledger, silver["nav_history"]))
+    trades = holdings.client_trades(silver)
+    return with_doubles(holdings.daily_holdings(trades, silver["nav_history"]))
 
 
 def portfolio_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,21 +131,21 @@ def advisor_aum_check(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(quality.largest_advisor_books(read_star(spark, folder)))
 
 
-def store_silver(spark: SparkSession, folder: str, feed: str, target: str | None) -> DataFrame:
-    """Clean and store any one feed."""
+def _store_silver(spark: SparkSession, folder: str, feed: str, target: str | None) -> DataFrame:
     stored = Lake.at(spark, target).silver.write(feed, read_silver(spark, folder)[feed])
     return with_doubles(stored.drop("received_at"))
 
 
-def store_dimension(spark: SparkSession, folder: str, name: str, target: str | None) -> DataFrame:
-    """Build and store any one dimension."""
+def _store_dimension(spark: SparkSession, folder: str, name: str, target: str | None) -> DataFrame:
     warehouse = Lake.at(spark, target).warehouse
     return with_doubles(warehouse.write(name, _dimensions(spark, folder)[name]))
 
 
-def store_fact(spark: SparkSession, folder: str, name: str, target: str | None) -> DataFrame:
-    """Build and store any one fact, after the dimensions that its keys point to."""
-    members = ["dim_advisor", "dim_scheme"] + ["dim_client"] * (name != "fact_commissions")
+def _store_fact(spark: SparkSession, folder: str, name: str, target: str | None) -> DataFrame:
+    """Store a fact after the dimensions that its keys point to."""
+    members = ["dim_advisor", "dim_scheme"]
+    if name != "fact_commissions":
+        members.append("dim_client")
     warehouse = Lake.at(spark, target).warehouse.write_all(_dimensions(spark, folder), members)
     facts = Facts(read_silver(spark, folder), warehouse).tables()
     return with_doubles(warehouse.write(name, facts[name]))

@@ -1,25 +1,25 @@
 WITH uses (table_name, column_name, id) AS (
-    SELECT 'investors', 'advisor_id', advisor_id FROM clean_investors
-    UNION ALL SELECT 'folios', 'client_id', client_id FROM clean_folios
+    SELECT 'investors', 'advisor_id', advisor_id FROM silver_investors
+    UNION ALL SELECT 'folios', 'client_id', client_id FROM silver_folios
     UNION ALL SELECT 'nav_history', 'scheme_id', scheme_id FROM silver_nav_history
     UNION ALL SELECT 'purchases', 'folio_id', folio_id FROM silver_purchases
     UNION ALL SELECT 'purchases', 'scheme_id', scheme_id FROM silver_purchases
-    UNION ALL SELECT 'redemptions', 'folio_id', folio_id FROM clean_redemptions
-    UNION ALL SELECT 'redemptions', 'scheme_id', scheme_id FROM clean_redemptions
-    UNION ALL SELECT 'sip_registrations', 'folio_id', folio_id FROM clean_registrations
-    UNION ALL SELECT 'sip_registrations', 'scheme_id', scheme_id FROM clean_registrations
-    UNION ALL SELECT 'sip_installments', 'sip_id', sip_id FROM clean_installments
-    UNION ALL SELECT 'brokerage', 'transaction_id', transaction_id FROM clean_brokerage
-    UNION ALL SELECT 'brokerage', 'advisor_id', advisor_id FROM clean_brokerage
-    UNION ALL SELECT 'brokerage', 'scheme_id', scheme_id FROM clean_brokerage
-    UNION ALL SELECT 'trail_commissions', 'advisor_id', advisor_id FROM clean_trail_commissions
-    UNION ALL SELECT 'trail_commissions', 'scheme_id', scheme_id FROM clean_trail_commissions
+    UNION ALL SELECT 'redemptions', 'folio_id', folio_id FROM silver_redemptions
+    UNION ALL SELECT 'redemptions', 'scheme_id', scheme_id FROM silver_redemptions
+    UNION ALL SELECT 'sip_registrations', 'folio_id', folio_id FROM silver_registrations
+    UNION ALL SELECT 'sip_registrations', 'scheme_id', scheme_id FROM silver_registrations
+    UNION ALL SELECT 'sip_installments', 'sip_id', sip_id FROM silver_installments
+    UNION ALL SELECT 'brokerage', 'transaction_id', transaction_id FROM silver_brokerage
+    UNION ALL SELECT 'brokerage', 'advisor_id', advisor_id FROM silver_brokerage
+    UNION ALL SELECT 'brokerage', 'scheme_id', scheme_id FROM silver_brokerage
+    UNION ALL SELECT 'trail_commissions', 'advisor_id', advisor_id FROM silver_trail_commissions
+    UNION ALL SELECT 'trail_commissions', 'scheme_id', scheme_id FROM silver_trail_commissions
 ), parents (parent_column, parent_id) AS (
-    SELECT 'advisor_id', advisor_id FROM clean_advisors
-    UNION ALL SELECT 'client_id', client_id FROM clean_investors
-    UNION ALL SELECT 'scheme_id', scheme_id FROM clean_schemes
-    UNION ALL SELECT 'folio_id', folio_id FROM clean_folios
-    UNION ALL SELECT 'sip_id', sip_id FROM clean_registrations
+    SELECT 'advisor_id', advisor_id FROM silver_advisors
+    UNION ALL SELECT 'client_id', client_id FROM silver_investors
+    UNION ALL SELECT 'scheme_id', scheme_id FROM silver_schemes
+    UNION ALL SELECT 'folio_id', folio_id FROM silver_folios
+    UNION ALL SELECT 'sip_id', sip_id FROM silver_registrations
     UNION ALL SELECT 'transaction_id', transaction_id FROM silver_purchases
 )
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(id) AS null_rows,

@@ -5,4 +5,4 @@ SELECT row_number() OVER (ORDER BY scheme_id) AS scheme_key, scheme_id, scheme_n
             WHEN category_name IN ('Debt', 'Liquid') THEN 'Debt'
             WHEN category_name = 'Hybrid' THEN 'Hybrid' END AS asset_class,
        risk_level, expense_ratio
-FROM clean_schemes LEFT JOIN dim_amc AS house USING (amc_id)
+FROM silver_schemes LEFT JOIN dim_amc AS house USING (amc_id)

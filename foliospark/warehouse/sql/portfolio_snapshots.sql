@@ -1,7 +1,7 @@
 -- doubles: total_market_value, total_cost_value
 WITH grid AS (
     SELECT client_id, DATE '2026-06-01' - unnest([0, 30, 60, 90, 120, 150]) AS snapshot_date
-    FROM clean_investors
+    FROM silver_investors
 ), held AS (
     SELECT client_id, snapshot_date, scheme_id, cum_units, cum_cost
     FROM grid JOIN position_ledger USING (client_id)

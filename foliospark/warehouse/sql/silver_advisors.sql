@@ -1,4 +1,4 @@
-SELECT * REPLACE (upper(status) AS status)
+SELECT * EXCLUDE (received_at) REPLACE (upper(status) AS status)
 FROM (
     SELECT * FROM (
         SELECT * REPLACE (

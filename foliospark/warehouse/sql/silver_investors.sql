@@ -1,4 +1,4 @@
-SELECT * REPLACE (upper(pan) AS pan, lower(email) AS email)
+SELECT * EXCLUDE (received_at) REPLACE (upper(pan) AS pan, lower(email) AS email)
 FROM (
     SELECT * FROM (
         SELECT * EXCLUDE (goals) REPLACE (

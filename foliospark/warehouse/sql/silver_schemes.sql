@@ -1,4 +1,5 @@
-SELECT * FROM (
+-- doubles: expense_ratio
+SELECT * EXCLUDE (received_at) FROM (
     SELECT * REPLACE (
         trim(scheme_name, ' ') AS scheme_name, trim(amc_name, ' ') AS amc_name,
         trim(category_name, ' ') AS category_name, trim(risk_level, ' ') AS risk_level)

@@ -16,7 +16,7 @@ from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import Tables
 from foliospark.warehouse.dimensions import dimension_tables
 from foliospark.warehouse.facts import HOLDINGS_FACT, Facts, holdings_columns
-from foliospark.warehouse.holdings import closing_holdings, position_ledger
+from foliospark.warehouse.holdings import client_trades, closing_holdings
 from foliospark.warehouse.silver import active_plans, clean_tables
 
 
@@ -86,8 +86,15 @@ class LiveStar(Star):
     needed, and values only each scheme's last price day.
     """
 
-    def __init__(self, spark: SparkSession, delivered: Tables, calendar: Calendar = CALENDAR):
-        silver = clean_tables(delivered)
+    def __init__(
+        self,
+        spark: SparkSession,
+        delivered: Tables,
+        silver: Tables | None = None,
+        calendar: Calendar = CALENDAR,
+    ):
+        """`silver` may give the clean tables where they are already stored."""
+        silver = clean_tables(delivered) if silver is None else silver
         dimensions = dimension_tables(spark, delivered, silver, calendar, dense_keys=False)
         super().__init__(silver, dimensions, calendar)
 
@@ -98,7 +105,7 @@ class LiveStar(Star):
         prices = self.silver["nav_history"]
         if until is not None:
             prices = prices.where(F.col("nav_date") <= until)
-        closing = closing_holdings(position_ledger(self.silver), prices)
+        closing = closing_holdings(client_trades(self.silver), prices)
         return materialize(self._facts.resolve_holdings(closing).select(*holdings_columns()))
 
 
