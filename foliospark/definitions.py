@@ -21,7 +21,8 @@ def sources_of(name: str) -> list[str]:
     """The definitions that `name` builds on, each after its own sources, and then `name`."""
     mentioned = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions()[name])
     direct = [other for other in dict.fromkeys(mentioned) if other in definitions()]
-    return list(dict.fromkeys([*(source for other in direct for source in sources_of(other)), name]))
+    steps = [step for other in direct for step in sources_of(other)]
+    return [*dict.fromkeys(steps), name]
 
 
 def final_select(name: str) -> str:

@@ -22,10 +22,11 @@ def investor_reach(silver: Tables) -> DataFrame:
     The payments are sketched once per scheme and year, and subtotals merge those sketches.
     """
     payments = client_trades(silver, ["purchases", "sip_installments"])
+    sketch = F.hll_sketch_agg("client_id", SKETCH_BITS)
     return (
         payments.dropna(subset=["client_id", "scheme_id", "event_date"])
         .groupBy("scheme_id", financial_year_start("event_date").alias("year"))
-        .agg(F.count("*").alias("events"), F.hll_sketch_agg("client_id", SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("events"), sketch.alias("sketch"))
         .withColumn("financial_year", financial_year_label(F.col("year")))
         .cube("scheme_id", "financial_year")
         .agg(

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliospark.functions.exact import MONEY
-from foliospark.operators.numbering import forward_fill, running_totals
 from foliospark.operators.joins import salted_lookup
+from foliospark.operators.numbering import forward_fill, running_totals
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import Tables, union_all
 from foliospark.warehouse.holdings import folio_trades
@@ -88,13 +88,15 @@ def _costs(stretches: DataFrame, queue: DataFrame) -> DataFrame:
         F.col("cost_delta").alias("amount"),
         "spent",
     )
-    # Where one lot ends and the next begins, a stretch ends in the first but starts in the second.
     lots = queue.where(~F.col("is_sale")).select(
         (F.col("bought") - F.col("units_delta")).alias("point"),
         F.lit("lot").alias("kind"),
         lot.alias("lot"),
     )
-    edges = stretches.where("end > start").unpivot("redemption_id", ["end", "start"], "kind", "point")
+    taken = stretches.where("end > start")
+    edges = taken.unpivot("redemption_id", ["end", "start"], "kind", "point")
+    # At a point between two lots the kinds sort as end, lot, start: a stretch ends in the earlier
+    # lot but starts in the later.
     located = forward_fill(union_all([lots, edges], fill_missing=True), ["point", "kind"], "lot")
 
     edge = F.col("lot").withField("point", F.col("point"))
@@ -105,13 +107,12 @@ def _costs(stretches: DataFrame, queue: DataFrame) -> DataFrame:
         + (last.spent - last.amount - first.spent).cast("double")
         + _share(last.amount, last.units - (last.end - last.point), last.units)
     )
+    cost = F.when(first.end == last.end, within_one).otherwise(across)
     return (
         located.where(F.col("kind") != "lot")
         .groupBy("redemption_id")
         .agg(F.min_by(edge, "point").alias("first"), F.max_by(edge, "point").alias("last"))
-        .select(
-            "redemption_id", F.when(first.end == last.end, within_one).otherwise(across).alias("cost")
-        )
+        .select("redemption_id", cost.alias("cost"))
     )
 
 

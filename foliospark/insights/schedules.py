@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliospark.functions.exact import or_zero, rounded_ratio
@@ -18,9 +18,9 @@ def installment_schedule(silver: Tables, last_day: date, days_apart: int = 30) -
     A payment belongs to the last due date on or before it. Its installment number follows from
     the plan's start by division, so payments meet due dates in an equi-join.
     """
-    plans = active_plans(silver).where((F.col("sip_amount") > 0) & (F.col("start_date") <= last_day))
+    plans = active_plans(silver).where("sip_amount > 0").where(F.col("start_date") <= last_day)
 
-    def installment_on(day):
+    def installment_on(day: Column | str) -> Column:
         return (F.floor(F.datediff(day, "start_date") / days_apart) + 1).cast("int")
 
     starts = plans.select("sip_id", "start_date")
@@ -29,12 +29,13 @@ def installment_schedule(silver: Tables, last_day: date, days_apart: int = 30) -
         .groupBy("sip_id", installment_on("installment_date").alias("installment_no"))
         .agg(F.sum("installment_amount").alias("paid"))
     )
+    days_after_start = (F.col("installment_no") - 1) * days_apart
     dues = (
         plans.withColumn(
             "installment_no", F.explode(F.sequence(F.lit(1), installment_on(F.lit(last_day))))
         )
         .join(payments, ["sip_id", "installment_no"], "left")
-        .withColumn("due_date", F.date_add("start_date", (F.col("installment_no") - 1) * days_apart))
+        .withColumn("due_date", F.date_add("start_date", days_after_start))
     )
     prices = silver["nav_history"].selectExpr("scheme_id", "nav_date AS due_date", "nav")
     outcome = first_true(

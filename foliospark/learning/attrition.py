@@ -28,7 +28,8 @@ def plan_features(silver: Tables, as_of: date) -> DataFrame:
 
     clients = silver["investors"].select("client_id", "dob", "risk_category", "risk_score")
     schemes = silver["schemes"].select("scheme_id", "category_name", "risk_level")
-    owners = lookup(silver["folios"].select("folio_id", "client_id"), clients, "client_id", "folio_id")
+    folios = silver["folios"].select("folio_id", "client_id")
+    owners = lookup(folios, clients, "client_id", row_id="folio_id")
     plans = lookup(silver["sip_registrations"], owners, "folio_id", row_id="sip_id")
     status, plan_years = F.upper("status"), years_since("start_date", 50)
     return lookup(plans, schemes, "scheme_id", row_id="sip_id").select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliospark.learning.training import in_fixed_order
-from foliospark.session import in_parallel
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import Tables
 from foliospark.warehouse.holdings import client_trades
@@ -18,9 +17,6 @@ AMOUNTS = {
 }
 BEHAVIOUR = ("purchase_count", *AMOUNTS)
 
-# K-means can settle in a poor optimum, so the best fit of several starts is used.
-SEEDS = (1, 2, 3)
-
 
 def client_behaviour(silver: Tables) -> DataFrame:
     """How often and how much every clean investor has bought, saved and sold."""
@@ -38,17 +34,16 @@ def client_behaviour(silver: Tables) -> DataFrame:
     return silver["investors"].select("client_id").join(totals, "client_id", "left").fillna(0)
 
 
-def segment_clients(behaviour: DataFrame, segments: int = 5) -> DataFrame:
+def segment_clients(behaviour: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add a `segment` from 1 up: k-means on the standardised logarithms of the behaviour."""
     clients = materialize(behaviour)
     logs = [F.log1p(name) for name in BEHAVIOUR]
     # Rounding hides the last digits, which vary with the order in which tasks finish.
-    count, means, deviations = clients.agg(
-        F.count("*"),
+    means, deviations = clients.agg(
         F.array(*[F.round(F.avg(value), 8) for value in logs]),
         F.array(*[F.round(F.stddev_pop(value), 8) for value in logs]),
     ).first()
-    if count == 0:
+    if not any(deviations):
         return clients.withColumn("segment", F.lit(1))
 
     scaled = [
@@ -56,11 +51,7 @@ def segment_clients(behaviour: DataFrame, segments: int = 5) -> DataFrame:
         for value, mean, deviation in zip(logs, means, deviations)
     ]
     points = clients.withColumn("features", array_to_vector(F.array(*scaled)))
-    training = in_fixed_order(points, "client_id")
-    fits = in_parallel(
-        clients.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, maxIter=30, tol=0.02).fit(training),
-        SEEDS,
-    )
-    best = min(fits.values(), key=lambda fit: round(fit.summary.trainingCost / count, 6))
-    return best.transform(points).select(*clients.columns, (F.col("prediction") + 1).alias("segment"))
+    learner = KMeans(k=segments, seed=seed, initSteps=4, maxIter=30, tol=0.02)
+    model = learner.fit(in_fixed_order(points, "client_id"))
+    segment = (F.col("prediction") + 1).alias("segment")
+    return model.transform(points).select(*clients.columns, segment)

@@ -8,6 +8,6 @@ WITH totals AS (
 SELECT amc_id, amc_name, coalesce(worth, 0) AS total_aum, coalesce(holders, 0) AS investor_count,
        coalesce(offered, 0) AS scheme_count,
        CASE WHEN cost > 0 AND worth IS NOT NULL THEN round(
-           (((worth - cost) * 100000000)::HUGEINT // (cost * 1000)::HUGEINT)::DECIMAL(30) * 0.001, 2)
-           ELSE 0 END AS average_return
+           (((worth - cost) * 100000000)::HUGEINT // (cost * 1000)::HUGEINT)::DECIMAL(30)
+           * 0.001, 2) ELSE 0 END AS average_return
 FROM dim_amc LEFT JOIN totals USING (amc_id)

@@ -8,8 +8,8 @@ WITH totals AS (
 SELECT scheme_id, scheme_name, amc_name, category_name, coalesce(holders, 0) AS investor_count,
        coalesce(worth, 0) AS total_aum,
        CASE WHEN cost > 0 AND worth IS NOT NULL THEN round(
-           (((worth - cost) * 100000000)::HUGEINT // (cost * 1000)::HUGEINT)::DECIMAL(30) * 0.001, 2)
-           ELSE 0 END AS average_return,
+           (((worth - cost) * 100000000)::HUGEINT // (cost * 1000)::HUGEINT)::DECIMAL(30)
+           * 0.001, 2) ELSE 0 END AS average_return,
        coalesce(units, 0) AS units_held, latest_nav,
        (SELECT full_date FROM valuation_date) AS last_updated_date
 FROM dim_scheme LEFT JOIN totals USING (scheme_key)

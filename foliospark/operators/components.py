@@ -16,7 +16,7 @@ from foliospark.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` that an edge (`a`, `b`) links to another, with a `component` that names its set."""
+    """Each `node` that an edge (`a`, `b`) links to another, with the id of its `component`."""
     edges = materialize(_without_loops_or_repeats(edges))
     renamings = []
     for step in count():

@@ -42,7 +42,7 @@ def number_by_id(
 def running_total_by_id(
     frame: DataFrame, order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
-    """A running total along an order that begins with an integer id of few rows each, null first."""
+    """A running total in an order led by an integer id with few rows each; null comes first."""
     rows = _with_block(frame, order[0])
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within_block = rows.withColumn(name, F.sum(amount).over(so_far))

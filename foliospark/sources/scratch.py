@@ -12,7 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder that every executor can reach; it goes when the application ends."""
-    return Folder(spark, _shared_root(spark)).create_temporary(f"foliospark-{uuid4().hex}")
+    return Folder(spark, shared_root(spark)).create_temporary(f"foliospark-{uuid4().hex}")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return scratch_folder(frame.sparkSession).write(frame)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:

@@ -33,15 +33,16 @@ class RevenueStream(CorrectedTotals):
     def _contributions(self, silver: Tables, sign: int) -> DataFrame:
         advisors = silver["advisors"].selectExpr("advisor_id", "advisor_name", "true AS known")
         paid = commissions(silver).withColumn("date_key", date_key("commission_date"))
-        amounts = revenue_amounts().items()
+        figures = [F.lit(sign).alias("commissions")]
+        for name, amount in revenue_amounts().items():
+            figures.append((amount * sign).alias(name))
+            figures.append((amount.isNotNull().cast("int") * sign).alias(f"{name}_values"))
         return lookup(paid, advisors, "advisor_id", row_id="commission_id").select(
             F.when(F.col("known"), F.col("advisor_id")).alias("advisor_id"),
             "advisor_name",
             self.calendar.year().alias("year"),
             self.calendar.month().alias("month"),
-            F.lit(sign).alias("commissions"),
-            *[(amount * sign).alias(name) for name, amount in amounts],
-            *[F.nvl2(amount, F.lit(sign), F.lit(0)).alias(f"{name}_values") for name, amount in amounts],
+            *figures,
         )
 
     def _add_up(self, contributions: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -1,6 +1,10 @@
 """Expected results from the SQL definitions, and comparing Spark results with them."""
 
 import math
+from contextlib import redirect_stdout
+from datetime import date
+from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -63,3 +67,26 @@ def _close(value: object, wanted: object) -> bool:
     if isinstance(value, float) and isinstance(wanted, float):
         return math.isclose(value, wanted, rel_tol=1e-12)
     return value == wanted
+
+
+def values(frame: DataFrame, *columns: str) -> list:
+    """The sorted rows of some or all columns as tuples, or the bare values of a single column.
+
+    Nulls sort first, decimals become floats and dates text.
+    """
+
+    def simple(value: object) -> object:
+        if isinstance(value, Decimal):
+            return float(value)
+        return value.isoformat() if isinstance(value, date) else value
+
+    chosen = frame.select(*columns) if columns else frame
+    rows = [tuple(map(simple, row)) for row in chosen.collect()]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in rows] if len(chosen.columns) == 1 else rows
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
