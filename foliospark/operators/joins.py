@@ -18,15 +18,18 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
-    row_id: str | Sequence[str],
+    row_id: str | Sequence[str] | None,
     how: str = "left",
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key; `how` is "left" or "inner".
 
-    The table is broadcast if its size allows, and otherwise joined by `salted_lookup`.
+    The table is broadcast if its size allows, and otherwise joined by `salted_lookup`. A `row_id`
+    of None says that the rows per key are bounded, which saves looking for hot keys.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), _names(on), how)
+    if row_id is None:
+        return rows.join(table, _names(on), how)
     return salted_lookup(rows, table, on, row_id, how)
 
 

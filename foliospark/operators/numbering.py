@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from foliospark.functions.exact import or_zero
 from foliospark.operators.joins import lookup
+from foliospark.operators.sizing import shuffle_partitions
 from foliospark.sources.scratch import materialize
 
-# A block spans 2**16 ids and a range 2**24 blocks, which leaves 2**24 ranges for 64-bit ids.
-BLOCK_BITS = 16
-RANGE_BITS = 24
+# A block spans 2**12 ids and a range 2**26 blocks, which leaves 2**26 ranges for 64-bit ids.
+BLOCK_BITS = 12
+RANGE_BITS = 26
 
 
 def number_by_id(
@@ -131,9 +132,11 @@ def _running(
     in_slice = Window.partitionBy("_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = {name: aggregate(value).over(so_far) for name, value in values.items()}
+    slices = shuffle_partitions(frame.sparkSession)
     sliced = materialize(
         frame.repartitionByRange(*order)
         .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(slices, "_slice")
         .withColumns({**local, "_is_last": F.lead("_slice").over(in_slice).isNull()})
     )
 

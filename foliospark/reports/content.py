@@ -65,9 +65,15 @@ RELATIONS = (
     Relation("executive", "top_schemes", "scheme", None, "scheme_name", "total_aum", shown=5),
 )
 
+ENTITY = ["mart", "entity_id"]
 LINK = ["mart", "relation", "link"]
 
 
+def by_entity(rows: DataFrame) -> DataFrame:
+    """Fold the `ENTITY` columns into one `entity` key, where the firm's null id equals itself."""
+    return rows.withColumn("entity", F.struct(*ENTITY)).drop(*ENTITY)
+
+
 def entity_rows(marts: Tables, mart: str, *columns: Column) -> DataFrame:
     """`mart`, `entity_id` and the given columns for everything in a mart that can have a report.
 

@@ -10,13 +10,16 @@ from foliospark.operators.joins import lookup, matching
 from foliospark.operators.ranking import best_first, top_n
 from foliospark.reports.content import (
     CARDS,
+    ENTITY,
     LINK,
     RELATIONS,
     Relation,
+    by_entity,
     entity_links,
     entity_rows,
     linked_rows,
 )
+from foliospark.retrieval.generation import LanguageModel, generate
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import Tables, union_all
 
@@ -37,8 +40,6 @@ Reply with one JSON object and nothing else. Its fields are:
 ENTITY_DATA = '{{"mart":"{mart}","entity":{row},"related":{{{lists}}}}}'
 EXECUTIVE_DATA = '{{"mart":"{mart}","summary":{row},{lists}}}'
 
-ENTITY = ["mart", "entity_id"]
-
 
 def report_prompts(
     resolved: DataFrame, marts: Tables, rows_per_part: int | None = None
@@ -79,12 +80,19 @@ def report_prompts(
     own_rows = union_all(entity_rows(marts, mart, _as_json(marts[mart])) for mart in CARDS)
     data = F.when(F.col("mart") == "executive", fill(EXECUTIVE_DATA)).otherwise(fill(ENTITY_DATA))
     return (
-        own_rows.withColumn("entity", F.struct(*ENTITY))
+        by_entity(own_rows)
         .join(members, "entity")
-        .select(*ENTITY, "part", "related_rows", fill(PROMPT, data=data).alias("prompt"))
+        .select("entity.*", "part", "related_rows", fill(PROMPT, data=data).alias("prompt"))
     )
 
 
+def model_replies(resolved: DataFrame, marts: Tables, model: LanguageModel) -> DataFrame:
+    """`question_id` and `reply` for each resolved request; the model is asked once per entity."""
+    replies = generate(by_entity(report_prompts(resolved, marts)), model, row_id="entity")
+    answered = lookup(by_entity(resolved), replies, "entity", row_id="question_id", how="inner")
+    return answered.select("question_id", "reply")
+
+
 def _json_rows(marts: Tables, relation: Relation) -> DataFrame:
     """A relation's whole rows as JSON: all that are linked, or the firm's leaders in order."""
     source = marts[relation.source]

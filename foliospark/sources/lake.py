@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from foliospark.session import in_parallel
 from foliospark.sources.folders import Folder
 from foliospark.sources.scratch import scratch_folder
-from foliospark.sources.tables import Tables, from_rows, union_all
+from foliospark.sources.tables import Tables, row_counts, union_all
 
 LAYERS = ("raw", "bronze", "silver", "warehouse", "mart")
 
@@ -24,7 +24,9 @@ class Layer(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"no table {name} is stored in {self.folder.uri}")
-        return (self.folder / name).read(self._schemas.get(name))
+        table = (self.folder / name).read(self._schemas.get(name))
+        self._schemas[name] = table.schema
+        return table
 
     def __contains__(self, name: object) -> bool:
         return (self.folder / str(name)).is_complete()
@@ -49,17 +51,8 @@ class Layer(Tables):
 
     def row_counts(self, names: Iterable[str] | None = None) -> DataFrame:
         """`table_name`, `column_count` and `row_count` of the stored tables; no column is read."""
-        counts = [self._row_count(name) for name in (self if names is None else names)]
-        columns = "table_name string, column_count int, row_count bigint"
-        return union_all(counts) if counts else from_rows(self.folder.spark, [], columns)
-
-    def _row_count(self, name: str) -> DataFrame:
-        table = self[name]
-        return table.agg(
-            F.lit(name).alias("table_name"),
-            F.lit(len(table.columns)).alias("column_count"),
-            F.count("*").alias("row_count"),
-        )
+        tables = self if names is None else {name: self[name] for name in names}
+        return row_counts(self.folder.spark, tables)
 
 
 class Lake:

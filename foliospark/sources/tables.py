@@ -49,3 +49,19 @@ def from_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataF
     return spark.range(1, numPartitions=1).select(
         F.inline(literals.cast(f"array<struct<{columns}>>"))
     )
+
+
+def row_counts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """`table_name`, `column_count` and `row_count` of each table, all in one job."""
+    frames = dict(tables)
+    listed = from_rows(
+        spark,
+        [(name, len(frame.columns), 0) for name, frame in frames.items()],
+        "table_name string, column_count int, rows int",
+    )
+    ones = [frame.select(F.lit(name), F.lit(0), F.lit(1)) for name, frame in frames.items()]
+    return (
+        reduce(lambda left, right: left.union(right), ones, listed)
+        .groupBy("table_name")
+        .agg(F.max("column_count").alias("column_count"), F.sum("rows").alias("row_count"))
+    )

@@ -100,12 +100,18 @@ def advisors(clean_advisors: DataFrame) -> DataFrame:
 
 
 def fund_houses(delivered_schemes: DataFrame) -> DataFrame:
-    """Every fund house under the name it was last delivered with."""
-    mentions = delivered_schemes.where(F.col("amc_id").isNotNull()).select(
-        "amc_id", F.trim("amc_name").alias("amc_name"), "received_at"
+    """Every fund house under the name it was last delivered with.
+
+    This is an aggregate so that Spark knows the ids to be unique, and drops the join wherever a
+    reader of the schemes doesn't use the name.
+    """
+    name, age = F.trim("amc_name"), F.expr("TIMESTAMP_NTZ '2000-01-01' - received_at")
+    latest_then_least = F.when(name.isNotNull(), F.struct(age, name))
+    return (
+        delivered_schemes.where(F.col("amc_id").isNotNull())
+        .groupBy("amc_id")
+        .agg(F.min_by(name, latest_then_least).alias("amc_name"))
     )
-    named_first = [F.isnull("amc_name"), *best_first("received_at", "amc_name")]
-    return first_per_group(mentions, ["amc_id"], named_first).drop("received_at")
 
 
 def schemes(clean_schemes: DataFrame, houses: DataFrame) -> DataFrame:

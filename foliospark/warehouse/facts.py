@@ -161,12 +161,14 @@ class Facts:
         )
 
     def resolve_holdings(self, holdings: DataFrame) -> DataFrame:
-        return self.resolve(holdings, HOLDING, HOLDING, MEMBER_KEY_COLUMNS)
+        """Add all keys. No client has many holdings, but a scheme may."""
+        with_clients = self.resolve(holdings, None, ["client_id"], MEMBER_KEY_COLUMNS)
+        return self.resolve(with_clients, "client_id", ["scheme_id"], MEMBER_KEY_COLUMNS)
 
     def resolve(
         self,
         rows: DataFrame,
-        row_id: str | Sequence[str],
+        row_id: str | Sequence[str] | None,
         links: Sequence[str],
         keys: Collection[str],
     ) -> DataFrame:

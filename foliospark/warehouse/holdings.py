@@ -105,14 +105,13 @@ def closing_holdings(trades: DataFrame, prices: DataFrame) -> DataFrame:
     held = (
         _steps(trades, prices)
         .withColumn("shows", day_no <= last_booking)
-        .groupBy(*HOLDING)
+        .groupBy(*HOLDING, F.col("last_date").alias("nav_date"), F.col("last_nav").alias("nav"))
         .agg(
             sum_or_zero(F.when(F.col("shows"), F.col("units_delta"))).alias("units_held"),
             sum_or_zero(F.when(F.col("shows"), F.col("cost_delta"))).alias("cost_value"),
         )
     )
-    priced = lookup(held, _price_histories(prices), "scheme_id", row_id="client_id", how="inner")
-    return _valued(priced.withColumnsRenamed({"last_date": "nav_date", "last_nav": "nav"}))
+    return _valued(held)
 
 
 def value_spans(spans: DataFrame, prices: DataFrame) -> DataFrame:
@@ -136,7 +135,7 @@ def value_spans(spans: DataFrame, prices: DataFrame) -> DataFrame:
         .sortWithinPartitions("period")
         .withColumn("day_no", F.explode(days))
     )
-    return _valued(lookup(daily, _price_days(prices), ["scheme_id", "day_no"], row_id="client_id"))
+    return _valued(lookup(daily, _price_days(prices), ["scheme_id", "day_no"], row_id=None))
 
 
 def snapshot_dates(last_day: date, count: int = 6, days_apart: int = 30) -> list[date]:
@@ -250,10 +249,11 @@ def _steps(trades: DataFrame, prices: DataFrame) -> DataFrame:
     outside = F.when(_on_or_before(F.col("last_date")), 1).otherwise(F.col("day_count") + 1)
     on_the_day = (F.col("event_date") == F.col("nav_date")) & F.isnotnull("client_id")
     histories = _price_histories(prices)
+    row_id = "trade_id" if "trade_id" in trades.columns else ("client_id", "event_date")
     return (
-        lookup(trades, histories, "scheme_id", row_id=("client_id", "event_date"), how="inner")
+        lookup(trades, histories, "scheme_id", row_id, how="inner")
         .join(calendar, ["scheme_id", "event_date"], "left")
-        .groupBy(*HOLDING, "day_count", F.coalesce("day_no", outside).alias("day_no"))
+        .groupBy("client_id", *histories.columns, F.coalesce("day_no", outside).alias("day_no"))
         .agg(*_net_changes(), F.bool_or(on_the_day).alias("is_booked"))
     )
 

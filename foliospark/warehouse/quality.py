@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliospark.functions.exact import or_zero, sum_or_zero
+from foliospark.functions.exact import or_zero
 from foliospark.functions.text import first_true
 from foliospark.operators.ranking import best_first, top_n
 from foliospark.sources.feeds import FEEDS
 from foliospark.sources.lake import Layer
-from foliospark.sources.tables import Tables, from_rows, union_all
+from foliospark.sources.tables import Tables, from_rows, row_counts, union_all
 from foliospark.warehouse.dimensions import DIMENSION_KEYS
 from foliospark.warehouse.facts import FACT_KEYS, MEMBER_KEY_COLUMNS
 from foliospark.warehouse.silver import has_key
@@ -34,26 +34,33 @@ def cleaning_account(delivered: Tables, silver: Tables) -> DataFrame:
     tally would count a retried task twice.
     """
 
-    def account(feed: str) -> DataFrame:
-        per_key = delivered[feed].groupBy(*FEEDS[feed].keys).count()
-        arrived = per_key.agg(
-            sum_or_zero("count").alias("rows_in"),
-            sum_or_zero(F.when(has_key(feed), F.col("count"))).alias("keyed_rows"),
-            F.count_if(has_key(feed)).alias("keys"),
-        )
-        kept = silver[feed].agg(F.count("*").alias("rows_out"))
-        return union_all([arrived, kept], fill_missing=True).withColumn("table_name", F.lit(feed))
+    def keys_of(feed: str) -> DataFrame:
+        parts = [F.col(key).alias(f"part_{no}") for no, key in enumerate(FEEDS[feed].keys)]
+        named = F.lit(feed).alias("table_name")
+        return delivered[feed].select(named, has_key(feed).alias("has_key"), *parts)
 
-    rows_in, keyed, keys, rows_out = map(F.sum, ("rows_in", "keyed_rows", "keys", "rows_out"))
-    return (
-        union_all(map(account, FEEDS))
+    keys = union_all(map(keys_of, FEEDS), fill_missing=True)
+    arrived = (
+        keys.groupBy(keys.columns)
+        .count()
         .groupBy("table_name")
         .agg(
-            rows_in.alias("rows_in"),
-            (rows_in - keyed).alias("null_key_rows"),
-            (keyed - keys).alias("repeated_rows"),
-            (keys - rows_out).alias("rule_rows"),
-            rows_out.alias("rows_out"),
+            F.sum("count").alias("rows_in"),
+            F.sum(F.when(F.col("has_key"), F.col("count"))).alias("keyed_rows"),
+            F.count_if("has_key").alias("distinct_keys"),
+        )
+    )
+    return (
+        row_counts(keys.sparkSession, {feed: silver[feed] for feed in FEEDS})
+        .join(arrived, "table_name", "left")
+        .fillna(0)
+        .selectExpr(
+            "table_name",
+            "rows_in",
+            "rows_in - keyed_rows AS null_key_rows",
+            "keyed_rows - distinct_keys AS repeated_rows",
+            "distinct_keys - row_count AS rule_rows",
+            "row_count AS rows_out",
         )
     )
 
