@@ -4,9 +4,10 @@ The vocabulary is turned into column expressions, so routing needs no shuffle an
 works the same on a table and on a stream.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,12 @@ def first_fitting(rules: Rules) -> Column:
 
 
 def _fits(patterns: Sequence[str]) -> Column:
-    text = F.col("lowered")
-    tests = [~text.rlike(p[1:]) if p.startswith("!") else text.rlike(p) for p in patterns]
-    return reduce(and_, tests) if tests else F.lit(True)
+    tests = [f"NOT {_occurs(p[1:])}" if p.startswith("!") else _occurs(p) for p in patterns]
+    return F.expr(" AND ".join(tests) or "true")
+
+
+def _occurs(pattern: str) -> str:
+    """The test as SQL. Plain words are searched for directly, which is several times faster."""
+    if re.fullmatch("[a-z |]+", pattern):
+        return "(" + " OR ".join(f"contains(lowered, '{w}')" for w in pattern.split("|")) + ")"
+    return f"rlike(lowered, r'{pattern}')"

@@ -37,12 +37,19 @@ def fifo_costs(silver: Tables) -> DataFrame:
     )
 
 
+def _up_to_last_sale(silver: Tables) -> DataFrame:
+    """The dated trades of each account up to its last redemption; no other lot is ever taken."""
+    sales = silver["redemptions"].groupBy(ACCOUNT).agg(F.max("redemption_date").alias("last_sale"))
+    trades = lookup(folio_trades(silver), sales, ACCOUNT, row_id="trade_id", how="inner")
+    return materialize(trades.where("event_date <= last_sale").drop("last_sale"))
+
+
 def _queue(silver: Tables) -> DataFrame:
     """All trades with the units `bought`, the units `sought` and the cost `spent` up to them.
 
     Within a day purchases come first, then installments, then redemptions.
     """
-    trades = folio_trades(silver).dropna(subset=DAY).withColumn("is_sale", F.col("units_delta") < 0)
+    trades = _up_to_last_sale(silver).withColumn("is_sale", F.col("units_delta") < 0)
     zero = F.lit(0)
     totals = {
         "bought": F.greatest("units_delta", zero),
@@ -59,23 +66,28 @@ def _stretches(queue: DataFrame) -> DataFrame:
 
     A redemption would end at the units sought so far, moved by a `shift`: to where its account
     begins on the axis, and back by whatever earlier redemptions couldn't get. Both together are
-    the lowest balance of bought less sought with which any of the account's days began. It never
-    ends past the units bought so far.
+    the lowest balance of bought less sought that the account opened with or had on an earlier day.
+    A redemption never ends past the units bought so far.
     """
-    balance_before = F.col("bought") - F.col("sought") - F.col("units_delta")
-    up_to_today = Window.partitionBy(ACCOUNT).orderBy("event_date")
-    shifts = (
-        queue.groupBy(DAY)
-        .agg(F.min_by(balance_before, F.col("bought") + F.col("sought")).alias("opening"))
-        .select(*DAY, F.min("opening").over(up_to_today).alias("shift"))
-    )
-    wanted_end = F.col("sought") + F.col("shift")
+    bought, sought, change = F.col("bought"), F.col("sought"), F.col("units_delta")
+    # Only sales lower the balance, so an account shrinks to its sale days and one row of lots.
+    days = queue.groupBy(*ACCOUNT, F.when(change < 0, F.col("event_date")).alias("event_date"))
+    account = Window.partitionBy(ACCOUNT)
+    earlier_days = account.orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.min("bought_before").over(account) - F.min("sought_before").over(account)
+    shifts = days.agg(
+        F.min(F.least(bought, bought - change)).alias("bought_before"),
+        F.min(F.least(sought, sought + change)).alias("sought_before"),
+        F.min(F.when(F.col("is_sale"), bought - sought)).alias("balance"),
+    ).select(*DAY, F.least(opening, F.min("balance").over(earlier_days)).alias("shift"))
+
+    wanted_end = sought + F.col("shift")
     return salted_lookup(queue.where("is_sale"), shifts, DAY, row_id="trade_id").select(
         F.col("trade_id").alias("redemption_id"),
         *ACCOUNT,
-        (-F.col("units_delta")).alias("asked"),
+        (-change).alias("asked"),
         (-F.col("cost_delta")).alias("proceeds"),
-        F.least(wanted_end + F.col("units_delta"), "bought").cast(AXIS).alias("start"),
+        F.least(wanted_end + change, "bought").cast(AXIS).alias("start"),
         F.least(wanted_end, "bought").cast(AXIS).alias("end"),
     )
 

@@ -60,7 +60,8 @@ def _solve(end_values: pa.Array, years: pa.Array, payments: pa.Array) -> pa.Arra
     age, paid = years.flatten().to_numpy(), payments.flatten().to_numpy()
 
     def sign_at(factor: np.ndarray) -> np.ndarray:
-        return np.sign(end_value - np.bincount(client, paid * factor[client] ** age, count))
+        grown = paid * np.exp(age * np.log(factor)[client])
+        return np.sign(end_value - np.bincount(client, grown, count))
 
     low, high = np.full(count, LOWEST_FACTOR), np.full(count, HIGHEST_FACTOR)
     low_sign = sign_at(low)

@@ -7,45 +7,55 @@ from pyspark.sql import functions as F
 
 from foliospark.assistant.routing import non_blank
 from foliospark.learning.training import in_fixed_order, is_held_out
+from foliospark.operators.sizing import spread
 
 HASHED_FEATURES = 2**13
 
+# About how many times larger the terms are than the texts.
+TERM_GROWTH = 4
+
 
 def predict_topics(questions: DataFrame) -> DataFrame:
     """A `predicted_topic` for every non-blank question, by logistic regression on its text."""
-    rows = non_blank(questions).select(
-        "question_id", "topic", is_held_out("question_id").alias("held_out"), "text"
+    rows = spread(non_blank(questions), "question_id", growth=TERM_GROWTH).select(
+        "question_id",
+        "topic",
+        is_held_out("question_id").alias("held_out"),
+        F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}]+", " ")).alias("words"),
     )
     labelled = rows.where(F.col("topic").isNotNull() & ~F.col("held_out"))
     counts = dict(labelled.groupBy("topic").count().collect())
     topics = sorted(counts)
     if len(topics) < 2:
         only_topic = F.lit(topics[0] if topics else None).cast("string")
-        return rows.drop("text").withColumn("predicted_topic", only_topic)
+        return rows.drop("words").withColumn("predicted_topic", only_topic)
 
     def with_features(texts: DataFrame) -> DataFrame:
         hasher = HashingTF(
             inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
         )
-        return hasher.transform(texts.withColumn("terms", _terms("text")))
+        return hasher.transform(texts.withColumn("terms", _terms("words")))
 
-    training = with_features(in_fixed_order(labelled, "question_id")).withColumn(
-        "label", (F.array_position(F.lit(topics), F.col("topic")) - 1).cast("double")
-    )
+    # Questions repeat, so each wording is trained on once, weighted by how often it was asked.
+    label = (F.array_position(F.lit(topics), F.col("topic")) - 1).cast("double").alias("label")
+    wordings = in_fixed_order(labelled.groupBy("words", label).count(), "words", "label")
     # Unstandardised, the penalty holds back rare terms most, such as names and typing errors.
     learner = LogisticRegression(
-        regParam=2 / sum(counts.values()), standardization=False, maxIter=25, tol=1e-4
+        weightCol="count",
+        regParam=2 / sum(counts.values()),
+        standardization=False,
+        maxIter=20,
+        tol=1e-4,
     )
     predicted = F.get(F.lit(topics), F.col("prediction").cast("int"))
     return (
-        learner.fit(training)
+        learner.fit(with_features(wordings))
         .transform(with_features(rows))
         .select("question_id", "topic", "held_out", predicted.alias("predicted_topic"))
     )
 
 
-def _terms(text: str) -> Column:
+def _terms(words: str) -> Column:
     """Words, pairs of words, and each word's first four letters, which outlast most typos."""
-    spaced = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
     patterns = (r"(\S+)", r"(?<!\S)(?=(\S+ \S+))", r"(?<!\S)(\S{4})")
-    return F.concat(*[F.regexp_extract_all(spaced, F.lit(pattern)) for pattern in patterns])
+    return F.concat(*[F.regexp_extract_all(words, F.lit(pattern)) for pattern in patterns])

@@ -13,6 +13,6 @@ def is_held_out(id_column: str) -> Column:
     return F.col(id_column) % HOLD_OUT_EVERY == 0
 
 
-def in_fixed_order(rows: DataFrame, id_column: str) -> DataFrame:
-    """The rows placed and sorted by their id, so that a seeded fit repeats itself."""
-    return spread(rows, id_column).sortWithinPartitions(id_column)
+def in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows placed and sorted by their key, so that a seeded fit repeats itself."""
+    return spread(rows, *keys).sortWithinPartitions(*keys)

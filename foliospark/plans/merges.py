@@ -1,6 +1,6 @@
 """Merging deliveries into stored tables without rebuilding them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliospark.functions.text import first_true
@@ -10,7 +10,7 @@ from foliospark.sources.folders import Folder
 from foliospark.sources.keyed import KeyedTable
 from foliospark.sources.scratch import materialize
 from foliospark.warehouse import dimensions
-from foliospark.warehouse.silver import current_versions, valid_rows, version_order
+from foliospark.warehouse.silver import current_versions, valid_rows, version_window
 
 
 class SilverTable:
@@ -34,18 +34,15 @@ class SilverTable:
         incoming = current_versions(delivery, self.feed)
         rivals = incoming.withColumn("_is_new", F.lit(True))
         if table.last_version() is not None:
-            stored = table.read(only=delivery.select(table.keys).distinct())
+            stored = table.history(delivery)
             rivals = rivals.unionByName(stored.withColumn("_is_new", F.lit(False)))
 
-        # Each key has at most two rivals, and the stored one wins against its own copy.
-        contest = Window.partitionBy(table.keys).orderBy(
-            *version_order(self.feed, incoming.columns), "_is_new"
-        )
-        ranked = rivals.withColumns(
-            {
-                "_place": F.row_number().over(contest),
-                "_replaced": F.lead(F.struct(*incoming.columns)).over(contest),
-            }
+        # A stored row wins against its own copy. The runner-up is what a new winner replaces.
+        contest = version_window(self.feed, rivals.columns)
+        ranked = rivals.selectExpr(
+            "*",
+            f"row_number() OVER ({contest}) AS _place",
+            f"lead(struct({', '.join(incoming.columns)})) OVER ({contest}) AS _replaced",
         )
         table.commit(ranked.where("_is_new AND _place = 1").drop("_is_new", "_place"), version)
         return version
@@ -101,7 +98,7 @@ class ClientDimension:
 
         touched = self._investors.versions.changes(version)
         values = F.struct(*members.columns)
-        stored = self._table.read(only=touched).select(
+        stored = self._table.read_keys(touched).select(
             "client_id", "client_key", values.alias("old")
         )
         compared = materialize(

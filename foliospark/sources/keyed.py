@@ -60,26 +60,28 @@ class KeyedTable:
     def changes(self, version: int) -> DataFrame:
         return self._changes[_name(version)]
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in `only`.
-
-        The oldest folder, normally by far the largest, is filtered but never sorted or grouped.
-        """
+    def read(self) -> DataFrame:
+        """The current rows. The oldest folder, normally by far the largest, is only filtered."""
         oldest, *later = self._folders_to_read()
-        columns = [name for name in oldest.columns if not name.startswith("_")]
+        if not later:
+            return _present(oldest)
+        changed = union_all(later)
+        return _present(not_matching(oldest, changed, self.keys).unionByName(self._newest(changed)))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given keys."""
+        return _present(self._newest(self._stored_for(keys)))
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else matching(rows, only, self.keys)
+    def history(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given keys, among earlier ones; this saves choosing."""
+        return _present(self._stored_for(keys))
 
-        current = wanted(oldest).select(*columns, DELETED)
-        if later:
-            stacked = union_all(
-                rows.select(*columns, DELETED, F.lit(age).alias("_age"))
-                for age, rows in enumerate(reversed(later))
-            )
-            newest = first_per_group(wanted(stacked), self.keys, [F.asc("_age")]).drop("_age")
-            current = not_matching(current, stacked, self.keys).unionByName(newest)
-        return current.where(~F.col(DELETED)).drop(DELETED)
+    def _stored_for(self, keys: DataFrame) -> DataFrame:
+        wanted = keys.select(self.keys).distinct()
+        return matching(union_all(self._folders_to_read()), wanted, self.keys)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.keys, [F.desc("_folder")])
 
     def _folders_to_read(self) -> list[DataFrame]:
         snapshot = _last_in(self._snapshots)
@@ -89,7 +91,15 @@ class KeyedTable:
         folders = start + [self._changes[name] for name in after if name in self._changes]
         if not folders:
             raise FileNotFoundError(f"nothing has been stored in {self._changes.folder.uri}")
-        return folders
+        columns = [name for name in folders[0].columns if not name.startswith("_")]
+        return [
+            rows.selectExpr(*columns, DELETED, f"{number} AS _folder")
+            for number, rows in enumerate(folders)
+        ]
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED, "_folder")
 
 
 def _name(version: int) -> str:

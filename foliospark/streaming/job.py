@@ -99,6 +99,6 @@ class CorrectedTotals(StreamJob):
         contributions = self._contributions(static | added, 1).unionByName(
             self._contributions(static | withdrawn, -1)
         )
-        touched = contributions.select(*self.keys).distinct()
-        stored = None if self._totals.last_version() is None else self._totals.read(only=touched)
+        is_first = self._totals.last_version() is None
+        stored = None if is_first else self._totals.read_keys(contributions)
         self._totals.commit(self._add_up(contributions, stored), number)

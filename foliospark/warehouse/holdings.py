@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliospark.functions.exact import MONEY, UNITS, gain, market_value, or_zero, sum_or_zero
+from foliospark.functions.text import first_true
 from foliospark.operators.joins import lookup
 from foliospark.operators.numbering import number_by_id
 from foliospark.operators.sizing import spread
@@ -146,8 +147,8 @@ def snapshot_dates(last_day: date, count: int = 6, days_apart: int = 30) -> list
 def portfolio_snapshots(silver: Tables, dates: Sequence[date]) -> DataFrame:
     """Every client's cost and value on each date, at the last price known by then.
 
-    A holding on a date is the sum of the trades up to it, so one pass of conditional sums serves
-    all dates and no ledger is needed.
+    Trades are first netted per holding and the first date they count on. What is left of a client
+    is so little that one more shuffle, by client, serves all remaining steps.
     """
     latest_first = sorted(set(dates), reverse=True)
 
@@ -168,7 +169,15 @@ def portfolio_snapshots(silver: Tables, dates: Sequence[date]) -> DataFrame:
     def price(day: Column) -> list[Column]:
         return [F.max_by("nav", F.when(F.col("nav_date") <= day, F.col("nav_date"))).alias("nav")]
 
-    holdings = per_date(client_trades(silver).dropna(subset=list(HOLDING)), HOLDING, held)
+    first_counted = first_true((_on_or_before(F.lit(day)), day) for day in reversed(latest_first))
+    netted = (
+        client_trades(silver)
+        .withColumn("event_date", first_counted)
+        .dropna(subset=[*HOLDING, "event_date"])
+        .groupBy(*HOLDING, "event_date")
+        .agg(*_net_changes())
+    )
+    holdings = per_date(netted.repartition("client_id"), HOLDING, held)
     prices = per_date(silver["nav_history"].dropna(subset=["nav"]), ["scheme_id"], price)
     totals = {
         "total_market_value": F.sum(market_value("units", "nav")),

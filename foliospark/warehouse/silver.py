@@ -5,10 +5,11 @@ Validity is judged only after that choice, so a correction that cancels a trade
 instead of letting the older version through.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliospark.operators.ranking import best_first, first_per_group
 from foliospark.sources.feeds import FEEDS, read_feeds
 from foliospark.sources.tables import LazyTables, Tables
 from foliospark.warehouse.bronze import LINEAGE_COLUMNS
@@ -43,9 +44,15 @@ def clean(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def current_versions(rows: DataFrame, feed: str) -> DataFrame:
-    """The trimmed, latest version of every non-null key, valid or not."""
-    keyed = trim_strings(rows.drop(*LINEAGE_COLUMNS)).where(has_key(feed))
-    return first_per_group(keyed, FEEDS[feed].keys, version_order(feed, keyed.columns))
+    """The trimmed, latest version of every non-null key, valid or not.
+
+    Spark picks a winner within each task before the shuffle, so a key with very many versions
+    sends only one row from each.
+    """
+    keyed = trim_strings(rows.where(has_key(feed)))
+    columns = [column for column in rows.columns if column not in LINEAGE_COLUMNS]
+    place = f"row_number() OVER ({version_window(feed, columns)}) AS _place"
+    return keyed.selectExpr(*columns, place).where("_place = 1").drop("_place")
 
 
 def valid_rows(versions: DataFrame, feed: str) -> DataFrame:
@@ -57,10 +64,11 @@ def valid_rows(versions: DataFrame, feed: str) -> DataFrame:
     return versions.where(RULES[feed]) if feed in RULES else versions
 
 
-def version_order(feed: str, columns: list[str]) -> list[Column]:
-    """Latest delivery first. The other columns settle ties, so row order never matters."""
-    decided = {*FEEDS[feed].keys, "received_at"}
-    return best_first("received_at", *[column for column in columns if column not in decided])
+def version_window(feed: str, columns: Sequence[str]) -> str:
+    """A key's versions, latest first. The other columns settle ties, so row order never matters."""
+    keys = FEEDS[feed].keys
+    ties = [f"{column} NULLS LAST" for column in columns if column not in (*keys, "received_at")]
+    return f"PARTITION BY {', '.join(keys)} ORDER BY received_at DESC, {', '.join(ties)}"
 
 
 def has_key(feed: str) -> Column:
@@ -69,7 +77,9 @@ def has_key(feed: str) -> Column:
 
 def trim_strings(rows: DataFrame) -> DataFrame:
     """Strip outer spaces, but no other white space, from every top-level string column."""
-    return rows.withColumns({name: F.trim(name) for name, kind in rows.dtypes if kind == "string"})
+    return rows.selectExpr(
+        [f"trim({name}) AS {name}" if kind == "string" else name for name, kind in rows.dtypes]
+    )
 
 
 def active_plans(silver: Tables) -> DataFrame:
