@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliospark.functions.exact import MONEY
-from foliospark.operators.joins import salted_lookup
+from foliospark.operators.joins import lookup, salted_lookup
 from foliospark.operators.numbering import forward_fill, running_totals
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import Tables, union_all

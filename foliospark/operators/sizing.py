@@ -32,7 +32,8 @@ def spread(frame: DataFrame, *by: Column | str, growth: int = 1) -> DataFrame:
     """Partition rows for a step that multiplies their size or cost by about `growth`.
 
     Adaptive execution sizes tasks by what they read, and would give a small input with a large
-    fan-out to a single task.
+    fan-out to a single task. `by` should differ from the keys of the shuffle before, or Spark
+    keeps that shuffle, with its merged partitions, in place of this one.
     """
     spark, size = frame.sparkSession, input_bytes(frame)
     known = size < UNKNOWN_BYTES

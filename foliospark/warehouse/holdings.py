@@ -131,7 +131,7 @@ def value_spans(spans: DataFrame, prices: DataFrame) -> DataFrame:
         F.greatest("first_day", period_end - PERIOD_DAYS + 1), F.least("last_day", period_end)
     )
     daily = (
-        spread(spans, *HOLDING, growth=DAILY_GROWTH)
+        spread(spans, *HOLDING, "first_day", growth=DAILY_GROWTH)
         .withColumn("period", F.explode(F.sequence(period_of("last_day"), period_of("first_day"))))
         .sortWithinPartitions("period")
         .withColumn("day_no", F.explode(days))
