@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from foliospark.assistant.routing import non_blank
 from foliospark.learning.training import in_fixed_order, is_held_out
-from foliospark.operators.sizing import spread
+from foliospark.operators.sizing import on_all_cores
 
 HASHED_FEATURES = 2**13
 
-# About how many times larger the terms are than the texts.
-TERM_GROWTH = 4
-
 
 def predict_topics(questions: DataFrame) -> DataFrame:
     """A `predicted_topic` for every non-blank question, by logistic regression on its text."""
-    rows = spread(non_blank(questions), "question_id", growth=TERM_GROWTH).select(
+    rows = on_all_cores(non_blank(questions), "question_id").select(
         "question_id",
         "topic",
         is_held_out("question_id").alias("held_out"),

@@ -39,3 +39,9 @@ def spread(frame: DataFrame, *by: Column | str, growth: int = 1) -> DataFrame:
     known = size < UNKNOWN_BYTES
     needed = ceil(size * growth / BYTES_PER_TASK) if known else shuffle_partitions(spark)
     return frame.repartition(max(needed, spark.sparkContext.defaultParallelism), *by)
+
+
+def on_all_cores(frame: DataFrame, *by: Column | str) -> DataFrame:
+    """`spread` stored rows for costly work per row, unless their files give enough tasks."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return spread(frame, *by) if input_bytes(frame) < cores * BYTES_PER_TASK else frame

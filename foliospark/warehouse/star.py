@@ -27,6 +27,12 @@ class Valuation:
     day: date | None
     holdings: DataFrame
 
+    @classmethod
+    def of_last_day(cls, fact: DataFrame) -> "Valuation":
+        last_key = fact.agg(F.max("date_key")).first()[0]
+        day = None if last_key is None else date_of_key(last_key)
+        return cls(day, fact.where(F.col("date_key") == last_key))
+
 
 class Star(ABC):
     """What the marts need from a warehouse."""
@@ -44,19 +50,14 @@ class Star(ABC):
         """An event fact with its measures, `date_key` and at least the given dimension keys."""
 
     @abstractmethod
-    def _holdings(self, until: date | None) -> DataFrame:
-        """Rows of the holdings fact up to a day, among them all rows of the last such day."""
+    def _value(self, until: date | None) -> Valuation:
+        """Find the last price day up to `until`, and store its holdings apart from the rest."""
 
     def latest(self, until: date | None = None) -> Valuation:
         """The holdings on the last price day, found once so that all readers share one date."""
         with self._lock:
             if until not in self._valuations:
-                holdings = self._holdings(until)
-                last_key = holdings.agg(F.max("date_key")).first()[0]
-                self._valuations[until] = Valuation(
-                    None if last_key is None else date_of_key(last_key),
-                    holdings.where(F.col("date_key") == last_key),
-                )
+                self._valuations[until] = self._value(until)
         return self._valuations[until]
 
     def active_plans(self, *keys: str) -> DataFrame:
@@ -74,9 +75,12 @@ class StoredStar(Star):
     def events(self, fact: str, *keys: str) -> DataFrame:
         return self._warehouse[fact]
 
-    def _holdings(self, until: date | None) -> DataFrame:
+    def _value(self, until: date | None) -> Valuation:
         fact = self._warehouse[HOLDINGS_FACT]
-        return fact if until is None else fact.where(F.col("date_key") <= key_of_date(until))
+        if until is not None:
+            fact = fact.where(F.col("date_key") <= key_of_date(until))
+        last = Valuation.of_last_day(fact)
+        return Valuation(last.day, materialize(last.holdings))
 
 
 class LiveStar(Star):
@@ -101,12 +105,13 @@ class LiveStar(Star):
     def events(self, fact: str, *keys: str) -> DataFrame:
         return self._facts.events(fact, keys)
 
-    def _holdings(self, until: date | None) -> DataFrame:
+    def _value(self, until: date | None) -> Valuation:
         prices = self.silver["nav_history"]
         if until is not None:
             prices = prices.where(F.col("nav_date") <= until)
         closing = closing_holdings(client_trades(self.silver), prices)
-        return materialize(self._facts.resolve_holdings(closing).select(*holdings_columns()))
+        rows = self._facts.resolve_holdings(closing).select(*holdings_columns())
+        return Valuation.of_last_day(materialize(rows))
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
