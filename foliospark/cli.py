@@ -6,13 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliospark.assistant.desk import answer_all
 from foliospark.plans import publish
 from foliospark.plans.refresh import STAGES, refresh
 from foliospark.queries import all_queries
+from foliospark.retrieval.index import read_index
 from foliospark.session import build_session
 from foliospark.sources.feeds import FEEDS, read_input
 from foliospark.sources.folders import Folder
 from foliospark.sources.lake import Lake
+from foliospark.sources.tables import from_rows
 from foliospark.streaming.bronze import BronzeStream
 from foliospark.streaming.positions import PositionStream
 from foliospark.streaming.revenue import RevenueStream
@@ -46,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:32}{query.__doc__.splitlines()[0]}")
         return
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    options.run(spark, options).show(SHOWN_ROWS, truncate=60)
+    if (result := options.run(spark, options)) is not None:
+        result.show(SHOWN_ROWS, truncate=60)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -59,7 +63,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.stop_after,
         options.from_scratch,
     )
-    return lake.row_counts()
+    return lake.row_counts().orderBy("layer", "table_name")
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -86,6 +90,18 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return outcomes.groupBy("mart", "status").count()
 
 
+def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer the given questions, and write the pages of any reports among them."""
+    lake = Lake(spark, options.lake)
+    rows = [(number, "chat", text, None) for number, text in enumerate(options.questions)]
+    asked = from_rows(spark, rows, "question_id bigint, channel string, text string, reply string")
+    answers = answer_all(asked, lake.mart, read_index(lake.root / "index")).collect()
+    if any(row.handler == "report" for row in answers):
+        publish.publish_reports(lake, asked)
+    for row in sorted(answers):
+        print(f"> {options.questions[row.question_id]}\n{row.answer}\n")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take in the files that have arrived in an inbox since the last time."""
     lake = Lake(spark, options.lake)
@@ -133,6 +149,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("feeds", help="the folder with questions.parquet")
         sub.add_argument("lake")
 
+    sub = command(_ask)
+    sub.add_argument("lake")
+    sub.add_argument("questions", nargs="+")
+
     sub = command(_stream)
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("inbox", help="a folder with one subfolder per feed")

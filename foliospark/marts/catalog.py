@@ -8,22 +8,23 @@ from pyspark.sql.types import NumericType
 
 @dataclass(frozen=True)
 class Mart:
-    """The column whose total reconciles a mart, and the columns that name and identify a row."""
+    """A mart's title in SQL, the column that reconciles it, and a row's name and id columns."""
 
+    title: str
     control: str
     name: str | None = None
     entity_id: str | None = None
 
 
 MARTS = {
-    "client": Mart("current_value", "client_name", "client_id"),
-    "advisor": Mart("total_aum", "advisor_name", "advisor_id"),
-    "scheme": Mart("total_aum", "scheme_name", "scheme_id"),
-    "revenue": Mart("total_revenue", "advisor_name"),
-    "sip": Mart("total_sip_amount", "scheme_name"),
-    "redemption": Mart("redeemed_amount", "scheme_name"),
-    "amc": Mart("total_aum", "amc_name", "amc_id"),
-    "executive": Mart("total_aum"),
+    "client": Mart("client_portfolio_summary", "current_value", "client_name", "client_id"),
+    "advisor": Mart("advisor_performance", "total_aum", "advisor_name", "advisor_id"),
+    "scheme": Mart("scheme_performance", "total_aum", "scheme_name", "scheme_id"),
+    "revenue": Mart("revenue", "total_revenue", "advisor_name"),
+    "sip": Mart("sip_analytics", "total_sip_amount", "scheme_name"),
+    "redemption": Mart("redemption_analytics", "redeemed_amount", "scheme_name"),
+    "amc": Mart("amc_business", "total_aum", "amc_name", "amc_id"),
+    "executive": Mart("executive_dashboard", "total_aum"),
 }
 
 # The marts with one row per client, advisor, scheme or fund house.

@@ -66,7 +66,8 @@ class KeyedTable:
         if not later:
             return _present(oldest)
         changed = union_all(later)
-        return _present(not_matching(oldest, changed, self.keys).unionByName(self._newest(changed)))
+        newest = self._newest(changed) if len(later) > 1 else changed
+        return _present(not_matching(oldest, changed, self.keys).unionByName(newest))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys."""

@@ -82,18 +82,3 @@ class Lake:
             layer.row_counts().select(F.lit(name).alias("layer"), "table_name", "row_count")
             for name, layer in self.layers.items()
         )
-
-    def register_views(self, prefix: str = "") -> None:
-        """Show every stored table in the catalog, for SQL such as `SELECT * FROM mart.client`."""
-        for name, layer in self.layers.items():
-            schema = _quoted(prefix + name)
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-            for table in layer:
-                self.spark.sql(
-                    f"CREATE OR REPLACE VIEW {schema}.{_quoted(table)} AS "
-                    f"SELECT * FROM parquet.{_quoted((layer.folder / table).uri)}"
-                )
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict, deque
 from datetime import date
+from fractions import Fraction
 from itertools import product
 
 import pytest
@@ -11,14 +12,18 @@ from foliospark.insights.queries import (
     approx_investor_reach,
     approx_portfolio_percentiles,
     client_money_weighted_return,
+    redemption_fifo_cost,
 )
 from foliospark.insights.reconciliation import reconcile_brokerage
+from foliospark.insights.returns import money_weighted_returns
 from foliospark.insights.schedules import installment_schedule
 from foliospark.settings import LAST_TRADING_DAY
 from foliospark.warehouse.silver import clean_tables
 from tests.expected import rows_of, values
 from tests.samples import feed, feeds, investor, purchase, redemption
 
+BUY, SAVE, SELL = range(3)
+
 
 def test_payments_belong_to_the_last_due_date_before_them(spark):
     delivered = feeds(
@@ -60,20 +65,12 @@ def test_each_purchase_gets_its_first_fault(spark):
     ]
 
 
-def test_fifo_equals_walking_through_each_queue(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    chance = random.Random(5)
-    days = [None, *(f"2026-01-{day:02d}" for day in range(1, 25))]
-    buy, save, sell = range(3)
-    trades = [
-        (chance.choice([1, 1, 1, 2, 3, None]), chance.choice(days), kind, no)
-        + (chance.randint(1, 9 if kind == sell else 4) / 2, chance.randint(1, 999))
-        for kind, no in product((buy, save, sell), range(150))
-    ]
-    queues, wanted = defaultdict(deque), []
-    for folio, _, kind, no, units, amount in sorted(t for t in trades if None not in t):
-        lots, taken, cost = queues[folio], 0, 0
-        if kind != sell:
+def walk_the_queues(trades: list[tuple]) -> list:
+    """FIFO results for (folio, scheme, day, kind, id, units, amount), taking lot after lot."""
+    queues, results = defaultdict(deque), []
+    for folio, scheme, _, kind, no, units, amount in sorted(t for t in trades if None not in t):
+        lots, units, taken, cost = queues[folio, scheme], Fraction(str(units)), 0, 0
+        if kind != SELL:
             lots.append([units, amount / units])
             continue
         while lots and taken < units:
@@ -81,21 +78,76 @@ def test_fifo_equals_walking_through_each_queue(spark, configure):
             taken, cost, lots[0][0] = taken + step, cost + step * lots[0][1], lots[0][0] - step
             if lots[0][0] == 0:
                 lots.popleft()
-        wanted.append((no, folio, 1, taken, units - taken, cost, amount * taken / units))
+        figures = (taken, units - taken, cost, amount * taken / units)
+        results.append((no, folio, scheme, *map(float, figures)))
+    return [pytest.approx(row, rel=1e-12) for row in sorted(results)]
+
+
+def test_fifo_of_the_delivered_trades(spark, untidy, expected):
+    def picked(definition: str, *columns: str) -> list[tuple]:
+        return [tuple(row[column] for column in columns) for row in expected.rows(definition)]
+
+    account = ("folio_id", "scheme_id")
+    plans = {plan: rest for plan, *rest in picked("silver_registrations", "sip_id", *account)}
+    bought = ("transaction_date", "transaction_id", "units", "amount")
+    saved = ("installment_date", "sip_installment_id", "units", "installment_amount")
+    sold = ("redemption_date", "redemption_id", "redeemed_units", "redeemed_amount")
+    by_kind = {
+        BUY: picked("silver_purchases", *account, *bought),
+        SAVE: [
+            (*plans.get(plan, (None, None)), *rest)
+            for plan, *rest in picked("silver_installments", "sip_id", *saved)
+        ],
+        SELL: picked("silver_redemptions", *account, *sold),
+    }
+    trades = [(*row[:3], kind, *row[3:]) for kind, rows in by_kind.items() for row in rows]
+    assert values(redemption_fifo_cost(spark, untidy)) == walk_the_queues(trades)
 
-    def of_kind(wanted_kind: int) -> list[tuple]:
-        return [(no, f, 1, day, u, a) for f, day, kind, no, u, a in trades if kind == wanted_kind]
+
+def test_fifo_with_oversold_accounts_and_busy_days(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    chance = random.Random(5)
+    days = [None, *(f"2026-01-{day:02d}" for day in range(1, 25))]
+    trades = [
+        (chance.choice([1, 1, 1, 2, 3, None]), 1, chance.choice(days), kind, no)
+        + (chance.randint(1, 9 if kind == SELL else 4) / 2, chance.randint(1, 999))
+        for kind, no in product((BUY, SAVE, SELL), range(150))
+    ]
+    trades += [(4, 1, days[1], SELL, 200, 5, 9), (4, 1, days[2], BUY, 200, 2, 9)]
+    trades += [(4, 1, days[2], SELL, 201, 3, 9), (5, 1, days[1], SELL, 202, 1, 9)]
+
+    def of_kind(wanted: int) -> list[tuple]:
+        return [(no, f, s, day, u, a) for f, s, day, kind, no, u, a in trades if kind == wanted]
 
     delivered = feeds(
         spark,
-        purchases=[purchase(*trade) for trade in of_kind(buy)],
-        redemptions=[redemption(*trade) for trade in of_kind(sell)],
+        purchases=[purchase(*trade) for trade in of_kind(BUY)],
+        redemptions=[redemption(*trade) for trade in of_kind(SELL)],
         sip_registrations=[(folio, folio, 1) for folio in (1, 2, 3)],
-        sip_installments=[(no, plan, day, a, u) for no, plan, _, day, u, a in of_kind(save)],
+        sip_installments=[(no, plan, day, a, u) for no, plan, _, day, u, a in of_kind(SAVE)],
+    )
+    assert values(fifo_costs(clean_tables(delivered))) == walk_the_queues(trades)
+
+
+def test_return_is_the_yearly_growth_or_null_without_a_root(spark):
+    delivered = feeds(
+        spark,
+        folios=[(no, no) for no in (1, 2, 3, 4)],
+        nav_history=[(1, "2026-06-01", "12.1"), (1, "2026-06-02", 0), (1, "2026-07-01", 99)],
+        purchases=[
+            purchase(1, 1, day="2024-06-30"),
+            purchase(2, 1, day=None),
+            purchase(3, 1, day="2026-07-01"),
+            purchase(4, 2, day="2026-06-30"),
+            purchase(5, 3, day="2025-06-30", amount=1),
+            purchase(6, 4, scheme_id=2, day="2025-06-30"),
+        ],
     )
-    assert any(0 < row[3] and 0 < row[4] for row in wanted)
-    found = values(fifo_costs(clean_tables(delivered)))
-    assert found == [pytest.approx(row, rel=1e-12) for row in sorted(wanted)]
+    assert values(money_weighted_returns(clean_tables(delivered), LAST_TRADING_DAY)) == [
+        (1, 1, 12.1, pytest.approx(1.1)),
+        (2, 1, 12.1, None),
+        (3, 1, 12.1, None),
+    ]
 
 
 def test_returns_equal_bisecting_for_each_client(spark, untidy, expected):
