@@ -1,4 +1,4 @@
-"""Decimal arithmetic that never rounds by accident.
+"""Decimal arithmetic that never loses digits by accident.
 
 Figures stay decimal through every layer, so sums don't depend on row order and selling every
 unit leaves exactly zero. Spark silently shortens the scale of a result that could need more than
@@ -27,7 +27,7 @@ def gain(value: str, cost: str) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient with halves rounded away from zero; null unless the denominator is positive.
 
-    Decimal division rounds by itself, and rounding that again turns 0.00499996 into 0.01.
+    A decimal quotient is already rounded, and rounding it again turns 0.00499996 into 0.01.
     Cutting the quotient off one digit past the wanted places leaves a single rounding.
     """
     shift = 10 ** (places + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -74,7 +74,7 @@ class KeyedTable:
         return _present(self._newest(self._stored_for(keys)))
 
     def history(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys, among earlier ones; this saves choosing."""
+        """The given keys' current rows and some they replaced, without a shuffle to choose."""
         return _present(self._stored_for(keys))
 
     def _stored_for(self, keys: DataFrame) -> DataFrame:
