@@ -4,7 +4,7 @@ Functions with a `target` replace their mart in the lake at that location, or in
 and return the stored rows. Stored figures are exact decimals; returned ones are doubles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,9 +132,11 @@ def dash_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(dashboards.net_flow(star, dashboards.dated_redemptions(star)))
 
 
-def top_by_any_metric(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The top `n` clients, advisors, schemes and fund houses by each metric of their mart."""
-    return serving.top_by_every_metric(staged_marts(spark, folder, ENTITY_MARTS), n)
+def top_by_any_metric(
+    spark: SparkSession, folder: str, wanted: Mapping[str, Sequence[str]] | None = None, n: int = 10
+) -> DataFrame:
+    """The top `n` clients, advisors, schemes and fund houses by the wanted metrics, or by all."""
+    return serving.top_by_metrics(staged_marts(spark, folder, ENTITY_MARTS), wanted, n)
 
 
 def advisor_name_search(

@@ -23,6 +23,7 @@ from foliospark.plans.refresh import (
     store_facts,
 )
 from foliospark.plans.restatement import HoldingsTable
+from foliospark.retrieval.generation import LanguageModel, grounded_answers, quote_named_records
 from foliospark.settings import RUN_DATE
 from foliospark.sources.feeds import FEEDS, read_feeds, read_input
 from foliospark.sources.lake import Lake
@@ -118,12 +119,29 @@ def vector_index_build(spark: SparkSession, folder: str, target: str | None = No
     return publish.publish_index(lake).select("chunk_id", "mart", "embedding")
 
 
+def rag_context(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Retrieve the most relevant chunks for every descriptive question, and store its prompt."""
+    lake = _lake_with_index(spark, folder, target)
+    prompts = publish.publish_prompts(lake, read_input(spark, folder, "questions"))
+    return prompts.drop("text", "prompt")
+
+
+def rag_answers(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    model: LanguageModel = quote_named_records,
+) -> DataFrame:
+    """Have a model answer every descriptive question from its context; offline, by quoting it."""
+    lake = _lake_with_index(spark, folder, target)
+    prompts = publish.publish_prompts(lake, read_input(spark, folder, "questions"))
+    return grounded_answers(prompts, model)
+
+
 def answer_questions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Answer the whole question log by report, exact figures or retrieval."""
-    lake = _lake_with_marts(spark, folder, target)
-    publish.publish_manifest(lake)
-    publish.publish_index(lake)
-    return publish.publish_answers(lake, read_input(spark, folder, "questions"))
+    lake = _lake_with_index(spark, folder, target)
+    return publish.publish_answers(lake, read_input(spark, folder, "questions")).drop("route")
 
 
 def report_generation(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -188,5 +206,12 @@ def _lake_with_marts(spark: SparkSession, folder: str, target: str | None) -> La
     return lake
 
 
+def _lake_with_index(spark: SparkSession, folder: str, target: str | None) -> Lake:
+    lake = _lake_with_marts(spark, folder, target)
+    publish.publish_manifest(lake)
+    publish.publish_index(lake)
+    return lake
+
+
 def _received_before(day: date) -> Column:
     return F.col("received_at") < F.lit(day).cast("timestamp_ntz")

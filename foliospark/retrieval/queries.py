@@ -1,18 +1,13 @@
-"""Chunk texts, vector search and retrieval over a folder of feeds."""
+"""Chunk texts and vector search over a folder of feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliospark.assistant.routing import needs_retrieval, with_branch, with_route
 from foliospark.marts.build import read_marts, staged_marts
 from foliospark.operators.neighbors import approximate_neighbors, exact_neighbors, is_usable
-from foliospark.retrieval.chunks import STYLES, chunk_text, mart_chunks, write_manifest
-from foliospark.retrieval.generation import LanguageModel, grounded_answers, quote_named_records
-from foliospark.retrieval.index import build_index
-from foliospark.retrieval.search import HITS, retrieve
-from foliospark.session import side_by_side
+from foliospark.retrieval.chunks import STYLES, chunk_text, mart_chunks
+from foliospark.retrieval.search import HITS
 from foliospark.sources.feeds import read_input
-from foliospark.sources.scratch import materialize, scratch_folder
 from foliospark.sources.tables import union_all
 
 STORED_DIMENSIONS = 64
@@ -43,34 +38,8 @@ def vector_top_k_approx(spark: SparkSession, folder: str, k: int = HITS) -> Data
     return approximate_neighbors(vectors, vectors, k, skip_self=True)
 
 
-def rag_context(spark: SparkSession, folder: str) -> DataFrame:
-    """The most relevant chunks of every descriptive question, joined into its prompt's context."""
-    return _retrieved(spark, folder).drop("text")
-
-
-def rag_answers(
-    spark: SparkSession, folder: str, model: LanguageModel = quote_named_records
-) -> DataFrame:
-    """Every descriptive question answered from its context; offline, by quoting from it."""
-    return grounded_answers(_retrieved(spark, folder), model)
-
-
 def _usable_vectors(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_input(spark, folder, "embeddings")
     return stored.where(is_usable("embedding", STORED_DIMENSIONS)).selectExpr(
         "vec_id AS id", "embedding AS vector", "label AS scope"
     )
-
-
-def _retrieved(spark: SparkSession, folder: str) -> DataFrame:
-    def descriptive_questions() -> DataFrame:
-        routed = with_branch(with_route(read_input(spark, folder, "questions")))
-        columns = routed.select("question_id", "text", "mart", "route", "branch")
-        return materialize(columns).where(needs_retrieval())
-
-    def index() -> DataFrame:
-        store = scratch_folder(spark)
-        write_manifest(staged_marts(spark, folder), store / "manifest")
-        return build_index(store / "manifest", store / "index")
-
-    return retrieve(*side_by_side(spark, descriptive_questions, index))

@@ -138,7 +138,7 @@ def test_every_kind_of_question_gets_its_answer(spark, firm, folder):
     }
     write_manifest(firm, folder / "manifest")
     index = build_index(folder / "manifest", folder / "index")
-    given = values(answer_all(questions(spark, *cases, " "), firm, index).drop("branch"))
+    given = values(answer_all(questions(spark, *cases, " "), firm, index).drop("route", "branch"))
     assert [no for no, _, _ in given] == list(range(len(cases)))
     for (_, handler, answer), (wanted_handler, piece) in zip(given, cases.values()):
         assert handler == wanted_handler

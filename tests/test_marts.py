@@ -108,3 +108,5 @@ def test_thresholds_never_match_null(firm, comparison, clients):
 def test_unknown_marts_and_metrics_are_rejected(firm, mart, metric):
     with pytest.raises(ValueError, match="choose"):
         serving.top_by_metric(firm, mart, metric)
+    with pytest.raises(ValueError, match="choose"):
+        serving.top_by_metrics(firm, {"amc": ["total_aum"], mart: [metric]})
