@@ -7,7 +7,7 @@ from foliospark.functions.text import first_true
 from foliospark.operators.numbering import number_by_id
 from foliospark.sources.feeds import FEEDS
 from foliospark.sources.folders import Folder
-from foliospark.sources.keyed import KeyedTable
+from foliospark.sources.keyed import NEW_KEY, KeyedTable
 from foliospark.sources.scratch import materialize
 from foliospark.warehouse import dimensions
 from foliospark.warehouse.silver import current_versions, valid_rows, version_window
@@ -32,10 +32,10 @@ class SilverTable:
         if table.has_version(version):
             return version
         incoming = current_versions(delivery, self.feed)
-        rivals = incoming.withColumn("_is_new", F.lit(True))
+        rivals = incoming.withColumn("_delivered", F.lit(True))
         if table.last_version() is not None:
             stored = table.history(delivery)
-            rivals = rivals.unionByName(stored.withColumn("_is_new", F.lit(False)))
+            rivals = rivals.unionByName(stored.withColumn("_delivered", F.lit(False)))
 
         # A stored row wins against its own copy. The runner-up is what a new winner replaces.
         contest = version_window(self.feed, rivals.columns)
@@ -44,7 +44,8 @@ class SilverTable:
             f"row_number() OVER ({contest}) AS _place",
             f"lead(struct({', '.join(incoming.columns)})) OVER ({contest}) AS _replaced",
         )
-        table.commit(ranked.where("_is_new AND _place = 1").drop("_is_new", "_place"), version)
+        winners = ranked.where("_delivered AND _place = 1").drop("_delivered", "_place")
+        table.commit(winners.withColumn(NEW_KEY, F.isnull("_replaced")), version)
         return version
 
     def read(self) -> DataFrame:

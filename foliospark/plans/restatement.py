@@ -7,7 +7,7 @@ from foliospark.functions.exact import sum_or_zero
 from foliospark.functions.text import first_true
 from foliospark.session import side_by_side
 from foliospark.sources.folders import Folder
-from foliospark.sources.keyed import DELETED, KeyedTable
+from foliospark.sources.keyed import DELETED, NEW_KEY, KeyedTable
 from foliospark.sources.lake import Layer
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import Tables, union_all
@@ -106,7 +106,8 @@ def _changed_rows(old: Tables, new: Tables) -> DataFrame:
         affected(old, "old")
         .join(affected(new, "new"), ROW, "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*ROW, "new.*", change.alias("_change"), F.isnull("new").alias(DELETED))
+        .withColumns({"_change": change, NEW_KEY: F.isnull("old"), DELETED: F.isnull("new")})
+        .select(*ROW, "new.*", "_change", NEW_KEY, DELETED)
     )
 
 

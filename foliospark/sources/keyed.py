@@ -17,7 +17,9 @@ from foliospark.sources.folders import Folder
 from foliospark.sources.lake import Layer
 from foliospark.sources.tables import union_all
 
+# Optional marks on a changed row: it removes its key, or its key is known not to be in the table.
 DELETED = "_deleted"
+NEW_KEY = "_new_key"
 
 # After this many changes the table is written out whole, so that reads stay simple.
 CHANGES_PER_SNAPSHOT = 16
@@ -51,23 +53,27 @@ class KeyedTable:
         """
         version = self.next_version() if version is None else version
         if not self.has_version(version):
-            marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-            self._changes.write(_name(version), marked)
+            self._changes.write(_name(version), _marked(rows))
             if version - (_last_in(self._snapshots) or 0) >= CHANGES_PER_SNAPSHOT:
-                self._snapshots.write(_name(version), self.read().withColumn(DELETED, F.lit(False)))
+                self._snapshots.write(_name(version), _marked(self.read()))
         return self.changes(version)
 
     def changes(self, version: int) -> DataFrame:
         return self._changes[_name(version)]
 
     def read(self) -> DataFrame:
-        """The current rows. The oldest folder, normally by far the largest, is only filtered."""
+        """The current rows.
+
+        The oldest folder, normally by far the largest, is only filtered, and only by the keys that
+        may be in it. Most changes add new keys, so the rest is often small enough to broadcast.
+        """
         oldest, *later = self._folders_to_read()
         if not later:
             return _present(oldest)
         changed = union_all(later)
         newest = self._newest(changed) if len(later) > 1 else changed
-        return _present(not_matching(oldest, changed, self.keys).unionByName(newest))
+        untouched = not_matching(oldest, changed.where(~F.col(NEW_KEY)), self.keys)
+        return _present(untouched.unionByName(newest))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys."""
@@ -94,13 +100,18 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been stored in {self._changes.folder.uri}")
         columns = [name for name in folders[0].columns if not name.startswith("_")]
         return [
-            rows.selectExpr(*columns, DELETED, f"{number} AS _folder")
+            rows.selectExpr(*columns, DELETED, NEW_KEY, f"{number} AS _folder")
             for number, rows in enumerate(folders)
         ]
 
 
+def _marked(rows: DataFrame) -> DataFrame:
+    absent = [mark for mark in (DELETED, NEW_KEY) if mark not in rows.columns]
+    return rows.withColumns(dict.fromkeys(absent, F.lit(False)))
+
+
 def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(DELETED)).drop(DELETED, "_folder")
+    return rows.where(~F.col(DELETED)).drop(DELETED, NEW_KEY, "_folder")
 
 
 def _name(version: int) -> str:
