@@ -38,6 +38,11 @@ class LazyTables(Tables):
         return len(self._locks)
 
 
+def opened_once(tables: Tables, names: Iterable[str]) -> Tables:
+    """A view of stored tables that lists each one's files once, however often it is used."""
+    return LazyTables(names, tables.__getitem__)
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of the frames, by column name; `fill_missing` pads absent columns with null."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

@@ -9,16 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliospark.functions.dates import Calendar, date_of_key, key_of_date
+from foliospark.session import in_parallel
 from foliospark.settings import CALENDAR
-from foliospark.sources.feeds import read_feeds
+from foliospark.sources.feeds import FEEDS, read_feeds
 from foliospark.sources.lake import Lake
 from foliospark.sources.scratch import materialize
-from foliospark.sources.tables import Tables
-from foliospark.warehouse.dimensions import dimension_tables
-from foliospark.warehouse.facts import HOLDINGS_FACT, Facts, holdings_columns
+from foliospark.sources.tables import Tables, opened_once
+from foliospark.warehouse.dimensions import DIMENSION_KEYS, dimension_tables
+from foliospark.warehouse.facts import (
+    COMMISSION_FEEDS,
+    FACT_KEYS,
+    HOLDINGS_FACT,
+    Facts,
+    holdings_columns,
+)
 from foliospark.warehouse.holdings import client_trades, closing_holdings
 from foliospark.warehouse.silver import active_plans, clean_tables
 
+VALUED_FEEDS = [feed for feed in FEEDS if feed not in COMMISSION_FEEDS]
+
 
 @dataclass(frozen=True)
 class Valuation:
@@ -69,8 +78,8 @@ class StoredStar(Star):
     """The warehouse layer of a lake."""
 
     def __init__(self, lake: Lake, calendar: Calendar = CALENDAR):
-        super().__init__(lake.silver, lake.warehouse, calendar)
-        self._warehouse = lake.warehouse
+        self._warehouse = opened_once(lake.warehouse, [*DIMENSION_KEYS, *FACT_KEYS])
+        super().__init__(opened_once(lake.silver, FEEDS), self._warehouse, calendar)
 
     def events(self, fact: str, *keys: str) -> DataFrame:
         return self._warehouse[fact]
@@ -98,7 +107,8 @@ class LiveStar(Star):
         calendar: Calendar = CALENDAR,
     ):
         """`silver` may give the clean tables where they are already stored."""
-        silver = clean_tables(delivered) if silver is None else silver
+        self._spark = spark
+        silver = clean_tables(delivered) if silver is None else opened_once(silver, FEEDS)
         dimensions = dimension_tables(spark, delivered, silver, calendar, dense_keys=False)
         super().__init__(silver, dimensions, calendar)
 
@@ -106,7 +116,8 @@ class LiveStar(Star):
         return self._facts.events(fact, keys)
 
     def _value(self, until: date | None) -> Valuation:
-        prices = self.silver["nav_history"]
+        # Opening a table lists its files, which for all of them in turn takes a while.
+        prices = in_parallel(self._spark, self.silver.__getitem__, VALUED_FEEDS)["nav_history"]
         if until is not None:
             prices = prices.where(F.col("nav_date") <= until)
         closing = closing_holdings(client_trades(self.silver), prices)
