@@ -134,7 +134,7 @@ def _running(
     local = {name: aggregate(value).over(so_far) for name, value in values.items()}
     slices = shuffle_partitions(frame.sparkSession)
     sliced = materialize(
-        frame.repartitionByRange(*order)
+        frame.repartitionByRange(slices, *order)
         .withColumn("_slice", F.spark_partition_id())
         .repartitionById(slices, "_slice")
         .withColumns({**local, "_is_last": F.lead("_slice").over(in_slice).isNull()})
@@ -142,7 +142,9 @@ def _running(
 
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*[aggregate(F.col(name)).over(earlier).alias(name) for name in values])
-    one_per_slice = sliced.where("_is_last").select("_slice", carried.alias("_earlier"))
+    # The limit cuts nothing; it tells Spark how few rows are gathered and broadcast here.
+    summaries = sliced.where("_is_last").select("_slice", *values).orderBy("_slice").limit(slices)
+    one_per_slice = summaries.select("_slice", carried.alias("_earlier"))
     return (
         sliced.join(F.broadcast(one_per_slice), "_slice")
         .withColumns({name: combine(F.col("_earlier")[name], F.col(name)) for name in values})

@@ -113,8 +113,11 @@ def card_text(field: str) -> Column:
     return formats.plain(field, 4) if field in formats.QUANTITY_COLUMNS else formats.grouped(field)
 
 
-def entity_links(marts: Tables) -> DataFrame:
-    """One row per entity and `relation`, with the `link` value that its related rows have."""
+def entity_links(marts: Tables, only: DataFrame | None = None) -> DataFrame:
+    """One row per entity and `relation`, with the `link` value that its related rows have.
+
+    `only` may list the wanted entities, each once.
+    """
 
     def links(mart: str) -> DataFrame:
         entries = [
@@ -124,7 +127,11 @@ def entity_links(marts: Tables) -> DataFrame:
         ]
         return entity_rows(marts, mart, F.inline(F.array(*entries)))
 
-    return union_all(map(links, CARDS))
+    every_link = union_all(map(links, CARDS))
+    if only is None:
+        return every_link
+    wanted = by_entity(every_link).join(by_entity(only.select(ENTITY)), "entity")
+    return wanted.select("entity.*", "relation", "link")
 
 
 def linked_rows(marts: Tables, relation: Relation, *columns: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliospark.functions.exact import or_zero
 from foliospark.functions.text import fill, joined_in_order
 from foliospark.marts.catalog import MARTS
-from foliospark.operators.joins import lookup, matching
+from foliospark.operators.joins import lookup
 from foliospark.operators.ranking import best_first, top_n
 from foliospark.reports.content import (
     CARDS,
@@ -51,8 +51,8 @@ def report_prompts(
     the form for schemes and advisors whose lists outgrow a model's context. Without it, each
     entity has a single part.
     """
-    wanted = materialize(resolved.where(F.col("status") == "ok").select(ENTITY).distinct())
-    links = materialize(matching(entity_links(marts), wanted, ENTITY))
+    wanted = resolved.where(F.col("status") == "ok").select(ENTITY).distinct()
+    links = materialize(entity_links(marts, only=wanted))
     rows = union_all(_json_rows(marts, relation) for relation in RELATIONS)
 
     if rows_per_part is None:

@@ -90,3 +90,8 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
+
+
+def assert_only_equi_joins(frame: DataFrame) -> None:
+    plan = plan_of(frame)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
