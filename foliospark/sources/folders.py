@@ -56,14 +56,25 @@ class Folder:
         return child
 
     def subfolders(self) -> list[str]:
-        files, path = self._files, self._path
-        entries = files.listStatus(path) if files.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
+
+    def file_names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of this folder a name that is still free."""
+        source, target = self / name, self / new_name
+        if self.has(new_name) or not self._files.rename(source._path, target._path):
+            raise OSError(f"cannot rename {source.uri} to {target.uri}")
 
     def qualified(self) -> str:
         """The location with its scheme, as tools without the Hadoop configuration need it."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def _entries(self):
+        files, path = self._files, self._path
+        return files.listStatus(path) if files.exists(path) else []
+
     @property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
