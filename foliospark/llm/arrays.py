@@ -11,6 +11,7 @@ import xxhash
 
 # Texts are worked on in slices of about this size, which bounds the arrays derived from them.
 SLICE_BYTES = 2 * 2**20
+ZSTD_LEVEL = 3
 
 # Odd multipliers of the SplitMix64 generator: its increment and its two mixing constants.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -120,8 +121,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def packed(values: np.ndarray) -> bytes:
     """An array as compressed bytes, to travel through a shuffle as one value."""
-    raw = np.ascontiguousarray(values).view(np.uint8)
-    return raw.size.to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+    raw = values.ravel().view(np.uint8)
+    return raw.size.to_bytes(8, "little") + pa.Codec("zstd", ZSTD_LEVEL).compress(raw, asbytes=True)
 
 
 def unpacked(blob: bytes, dtype: np.dtype) -> np.ndarray:
