@@ -3,16 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliospark.llm import bpe
 from foliospark.llm.exact_dedup import mark_copies, single_spaced
 from foliospark.llm.frames import id_remainder, ids_and_texts, read_table, with_enough_tasks
+from foliospark.llm.jaccard_join import similar_groups
+from foliospark.llm.lm_scoring import score_texts, train_language_model
 from foliospark.llm.mixing import BALANCED, mix, with_tokens_and_topic
 from foliospark.llm.quality import classify_quality, fit_quality_model
+from foliospark.llm.signatures import Similarity
+from foliospark.llm.suffix_dedup import remove_repeats
 from foliospark.llm.top_k import quantized, top_inner_products
 from foliospark.llm.warc_reader import capture_index, read_warc
 from foliospark.llm.warc_writer import write_warc
 from foliospark.sources.scratch import scratch_folder
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model that learns from six in seven of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = id_remainder(7).eqNullSafe(2)
+    scores = score_texts(docs, train_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, and index what the salvage reader gets back from the archives."""
     archives = (scratch_folder(spark) / "archives").uri
@@ -28,6 +41,18 @@ def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20, exclude_self=True)
 
 
+def token_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, with a digest of the ids and of the bytes."""
+    ranks = bpe.load_ranks(rank_file)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return bpe.encode(read_table(spark, folder, "documents"), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def balanced_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance and draw in a half-size mix raked by source, language and topic."""
     docs = with_tokens_and_topic(with_enough_tasks(read_table(spark, folder, "documents")))
@@ -43,8 +68,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where documents link that share 90 % of their 3-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return similar_groups(docs, Similarity(shingle_words=3, percent=90))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of those that equal it but for white space."""
     marked = mark_copies(ids_and_texts(read_table(spark, folder, "documents")))
     digest = F.sha2(single_spaced("text"), 256)
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every 100-byte string that occurred before is cut out."""
+    return remove_repeats(read_table(spark, folder, "documents"), length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
