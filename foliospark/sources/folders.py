@@ -1,15 +1,22 @@
 """Folders on any file system that the cluster can reach."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# Rows with an integer column of this name are stored in one subfolder per value. Readers can ask
+# for some parts only, and never see the column.
+PART = "_part"
+
 
 def overwriting(frame: DataFrame) -> DataFrameWriter:
     """A writer that replaces its target and marks it complete, whatever the cluster's default."""
-    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return frame.write.mode("overwrite").option(marker, True)
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option(SUCCESS_MARKER, True)
 
 
 @dataclass(frozen=True)
@@ -24,18 +31,41 @@ class Folder:
 
     def write(self, frame: DataFrame) -> DataFrame:
         """Store the rows here as Parquet and return them as read from here."""
-        overwriting(frame).parquet(self.uri)
+        if PART not in frame.columns:
+            overwriting(frame).parquet(self.uri)
+            return self.read(frame.schema)
+        overwriting(frame).option(SUCCESS_MARKER, False).partitionBy(PART).parquet(self.uri)
+        if not self.parts():
+            # Without any part there would be no file to tell the columns.
+            return self.write(frame.drop(PART).limit(0))
+        self.mark("_SUCCESS")
         return self.read(frame.schema)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The Parquet rows stored here; a known schema saves the job that would infer it."""
+    def read(
+        self, schema: StructType | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """The Parquet rows stored here; a known schema saves the job that would infer it.
+
+        `parts` may name the only ones worth reading. A table without parts is read whole.
+        """
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.uri)
+        rows = reader.parquet(self.uri)
+        if PART not in rows.columns:
+            return rows
+        return (rows if parts is None else rows.where(rows[PART].isin(*parts))).drop(PART)
+
+    def parts(self) -> list[int]:
+        """The stored parts in ascending order, from the listing alone."""
+        names = [name.partition("=") for name in self.subfolders()]
+        return sorted(int(value) for column, _, value in names if column == PART)
 
     def is_complete(self) -> bool:
         """Whether a write to this folder ran to its end."""
         return self.has("_SUCCESS")
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def has(self, name: str) -> bool:
         return self._files.exists((self / name)._path)
 
@@ -55,6 +85,10 @@ class Folder:
         self._files.deleteOnExit(child._path)
         return child
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for one that the caller itself has just written."""
+        self._files.delete(self._path, True)
+
     def subfolders(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
@@ -68,8 +102,14 @@ class Folder:
             raise OSError(f"cannot rename {source.uri} to {target.uri}")
 
     def qualified(self) -> str:
-        """The location with its scheme, as tools without the Hadoop configuration need it."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """Where an existing folder really is, with its scheme and behind any mount table."""
+        files = self._files
+        return files.resolvePath(files.makeQualified(self._path)).toUri().toASCIIString()
+
+    def settings(self, pattern: str) -> dict[str, str]:
+        """The session's Hadoop settings whose names match, for tools that don't read them."""
+        configuration = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return dict(configuration.getValByRegex(pattern))
 
     def _entries(self):
         files, path = self._files, self._path

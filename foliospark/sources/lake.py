@@ -1,6 +1,6 @@
 """The stored layers: one folder per layer, and in it one Parquet folder per table."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,13 @@ class Layer(Tables):
         self._schemas: dict[str, StructType] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """One table, or of a table that is stored in parts only the given ones."""
         if name not in self:
             raise KeyError(f"no table {name} is stored in {self.folder.uri}")
-        table = (self.folder / name).read(self._schemas.get(name))
+        table = (self.folder / name).read(self._schemas.get(name), parts)
         self._schemas[name] = table.schema
         return table
 
@@ -40,7 +44,7 @@ class Layer(Tables):
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace one table and return the stored rows."""
         stored = (self.folder / name).write(frame)
-        self._schemas[name] = frame.schema
+        self._schemas[name] = stored.schema
         return stored
 
     def write_all(self, tables: Tables, names: Iterable[str] | None = None) -> "Layer":
