@@ -9,6 +9,7 @@ from foliospark.sources.feeds import FEEDS
 from foliospark.sources.folders import Folder
 from foliospark.sources.keyed import NEW_KEY, KeyedTable
 from foliospark.sources.scratch import materialize
+from foliospark.sources.tables import union_all
 from foliospark.warehouse import dimensions
 from foliospark.warehouse.silver import current_versions, valid_rows, version_window
 
@@ -72,16 +73,17 @@ class ClientDimension:
     def __init__(self, folder: Folder):
         self._investors = SilverTable(folder / "investors", "investors")
         self._table = KeyedTable(folder / "dim_client", ["client_id"])
+        self._last_key = KeyedTable(folder / "last_key", ["row"], by_range=False)
 
     def merge(self, delivery: DataFrame) -> int:
         """Merge delivered investor rows and return the change's version.
 
         Changes to the investors that an interrupted merge left behind are applied first.
         """
-        last = self._investors.merge(delivery)
-        for version in range(self._table.next_version(), last + 1):
-            self._table.commit(self._changed_members(version), version)
-        return last
+        self._catch_up()
+        version = self._investors.merge(delivery)
+        self._catch_up()
+        return version
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -91,6 +93,19 @@ class ClientDimension:
         changed = self._table.changes(version).selectExpr("client_id", "_change AS change")
         return self.read().join(changed, "client_id", "left").fillna({"change": "unchanged"})
 
+    def _catch_up(self) -> None:
+        for version in range(self._table.next_version(), self._investors.versions.next_version()):
+            self._table.commit(self._changed_members(version), version)
+
+    def _last_key_before(self, version: int) -> int:
+        """The highest key so far, carried from change to change instead of searched for."""
+        known = [self._table.changes(version - 1)]
+        if version > 1:
+            known.append(self._last_key.read())
+        keys = union_all(rows.select("client_key") for rows in known)
+        highest = keys.selectExpr("0 AS row", "coalesce(max(client_key), 0) AS client_key")
+        return self._last_key.commit(highest, version).first().client_key
+
     def _changed_members(self, version: int) -> DataFrame:
         valid = dimensions.clients(self._investors.added(version))
         members = valid.withColumn("is_current", F.lit(True))
@@ -112,9 +127,8 @@ class ClientDimension:
             .select("client_key", final.alias("final"), change.alias("_change"))
             .select("client_key", "final.*", "_change")
         )
-        last_key = self.read().agg(F.max("client_key")).first()[0] or 0
         newcomers = compared.where(F.isnull("old")).select("new.*")
-        return altered.unionByName(self._inserted(newcomers, last_key))
+        return altered.unionByName(self._inserted(newcomers, self._last_key_before(version)))
 
     @staticmethod
     def _inserted(members: DataFrame, last_key: int) -> DataFrame:

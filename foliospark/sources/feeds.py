@@ -1,13 +1,20 @@
 """The delivered Parquet feeds and their declared schemas."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foliospark.sources.folders import Folder
 from foliospark.sources.tables import LazyTables, Tables
 
+BATCH_SETTING = "spark.foliospark.streamBatchBytes"
+DEFAULT_BATCH_BYTES = str(32 * 2**30)
+
 
 class FeedError(ValueError):
     """A feed is missing or doesn't have its declared columns."""
@@ -117,24 +124,41 @@ def read_feeds(spark: SparkSession, folder: str) -> Tables:
 
 
 def stream_input(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """The Parquet files that arrive anywhere below `inbox/name`, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(f"{inbox}/{name}")
+    """The Parquet files that arrive anywhere below `inbox/name`; a backlog comes in portions."""
+    batch_bytes = spark.conf.get(BATCH_SETTING, DEFAULT_BATCH_BYTES)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.schema(SCHEMAS[name]).parquet(f"{inbox}/{name}")
 
 
 def check_input(spark: SparkSession, folder: str, name: str) -> None:
-    """Raise `FeedError` unless the table exists and has every declared column and type."""
+    """Raise `FeedError` unless every file of the table has every declared column and type.
+
+    The executors merge the schemas of all files, which shows a wrong type in any of them. A column
+    that only some files lack reads as null there, so the files in which a column has no value at
+    all are then looked at one by one.
+    """
+    rows = _checked(spark, _path(folder, name), name)
+    if not Folder(spark, _path(folder, name)).is_file():
+        filled = [F.count(column) for column in StructType.fromDDL(SCHEMAS[name]).names]
+        per_file = rows.groupBy("_metadata.file_path").agg(F.least(*filled).alias("fewest"))
+        for file, _ in per_file.where("fewest = 0").toLocalIterator():
+            _checked(spark, unquote(file), name)
+
+
+def _checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     try:
-        found = dict(spark.read.parquet(_path(folder, name)).dtypes)
-    except AnalysisException as error:
-        raise FeedError(f"{name}: cannot read {_path(folder, name)}") from error
+        rows = spark.read.parquet(path, mergeSchema=True)
+    except (PySparkException, Py4JJavaError) as error:
+        raise FeedError(f"{name}: cannot read {path} under one schema") from error
+    found = dict(rows.dtypes)
     faults = [
         f"column {field.name} should be {declared} but is {found.get(field.name, 'missing')}"
         for field in StructType.fromDDL(SCHEMAS[name])
         if found.get(field.name) != (declared := field.dataType.simpleString())
     ]
     if faults:
-        raise FeedError(f"{name}: {'; '.join(faults)}")
+        raise FeedError(f"{name}: {'; '.join(faults)} in {path}")
+    return rows
 
 
 def _path(folder: str, name: str) -> str:

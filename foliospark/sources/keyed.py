@@ -4,16 +4,23 @@ Plain Parquet can't update a row, and rewriting a large table for every delivery
 change therefore goes into a numbered folder of its own, and a reader lets later folders override
 earlier ones. A folder counts only once its write has completed, so an interrupted change leaves
 the table as it was. There must be only one writer at a time.
+
+A change costs about what its rows cost. Folders are partitioned and sorted by ranges of the first
+key, so looking keys up reads only their surroundings. And a folder is merged with the later ones
+only when those have grown as large, so a row is rewritten a logarithmic number of times.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from math import inf
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliospark.operators.joins import matching, not_matching
 from foliospark.operators.ranking import first_per_group
-from foliospark.sources.folders import Folder
+from foliospark.operators.sizing import input_bytes
+from foliospark.sources.folders import PART, Folder
 from foliospark.sources.lake import Layer
 from foliospark.sources.tables import union_all
 
@@ -21,28 +28,52 @@ from foliospark.sources.tables import union_all
 DELETED = "_deleted"
 NEW_KEY = "_new_key"
 
-# After this many changes the table is written out whole, so that reads stay simple.
-CHANGES_PER_SNAPSHOT = 16
+# Ranges of 2**RANGE_BITS ids are dealt to so many parts in turn.
+RANGE_BITS = 20
+PARTS = 251
+
+# With no more folders to read than this, none are merged.
+FEW_FOLDERS = 8
+
+
+class _Versions(NamedTuple):
+    """The changes that one folder holds."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def named(cls, name: str) -> "_Versions":
+        numbers = name.split("-")
+        return cls(int(numbers[0]), int(numbers[-1]))
+
+    @property
+    def name(self) -> str:
+        return "-".join(f"{version:010d}" for version in dict.fromkeys(self))
 
 
 class KeyedTable:
-    """One row per value of `keys`, where null equals null."""
+    """One row per value of `keys`, where null equals null. The first key is an integer.
+
+    A table that is never read by key can do without `by_range`, which saves a shuffle per change.
+    """
 
-    def __init__(self, folder: Folder, keys: Sequence[str]):
+    def __init__(self, folder: Folder, keys: Sequence[str], by_range: bool = True):
         self.keys = list(keys)
+        self._by_range = by_range
         self._changes = Layer(folder / "changes")
-        self._snapshots = Layer(folder / "snapshots")
+        self._written: set[_Versions] = set()
 
     def last_version(self) -> int | None:
         """The number of the last completed change; None for a table never written."""
-        return _last_in(self._changes)
+        return next((one.last for one in self._newest_first() if one.name in self._changes), None)
 
     def next_version(self) -> int:
         last = self.last_version()
         return 0 if last is None else last + 1
 
     def has_version(self, version: int) -> bool:
-        return _name(version) in self._changes
+        return version < self.next_version()
 
     def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace `rows`, remove those marked `DELETED`, and return them as stored.
@@ -53,13 +84,15 @@ class KeyedTable:
         """
         version = self.next_version() if version is None else version
         if not self.has_version(version):
-            self._changes.write(_name(version), _marked(rows))
-            if version - (_last_in(self._snapshots) or 0) >= CHANGES_PER_SNAPSHOT:
-                self._snapshots.write(_name(version), _marked(self.read()))
+            absent = [mark for mark in (DELETED, NEW_KEY) if mark not in rows.columns]
+            marked = rows.withColumns(dict.fromkeys(absent, F.lit(False)))
+            self._write(_Versions(version, version), marked)
+            self._merge_folders()
         return self.changes(version)
 
     def changes(self, version: int) -> DataFrame:
-        return self._changes[_name(version)]
+        """The rows of one change. Only the last change is sure to be kept by itself."""
+        return self._changes[_Versions(version, version).name]
 
     def read(self) -> DataFrame:
         """The current rows.
@@ -67,7 +100,7 @@ class KeyedTable:
         The oldest folder, normally by far the largest, is only filtered, and only by the keys that
         may be in it. Most changes add new keys, so the rest is often small enough to broadcast.
         """
-        oldest, *later = self._folders_to_read()
+        oldest, *later = self._open(self._current())
         if not later:
             return _present(oldest)
         changed = union_all(later)
@@ -76,7 +109,7 @@ class KeyedTable:
         return _present(untouched.unionByName(newest))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys."""
+        """The current rows that agree with `keys` in the first key and any other that it has."""
         return _present(self._newest(self._stored_for(keys)))
 
     def history(self, keys: DataFrame) -> DataFrame:
@@ -84,20 +117,71 @@ class KeyedTable:
         return _present(self._stored_for(keys))
 
     def _stored_for(self, keys: DataFrame) -> DataFrame:
-        wanted = keys.select(self.keys).distinct()
-        return matching(union_all(self._folders_to_read()), wanted, self.keys)
+        """Read only the parts that the keys fall in, and there only from the lowest to highest."""
+        first, given = self.keys[0], [key for key in self.keys if key in keys.columns]
+        spans = keys.groupBy(self._part()).agg(F.min(first), F.max(first)).collect()
+        tests = [
+            f"{first} IS NULL" if low is None else f"{first} >= {low} AND {first} <= {high}"
+            for _, low, high in spans
+        ]
+        stored = union_all(self._open(self._current(), [part for part, *_ in spans]))
+        nearby = stored.where(" OR ".join(tests) or "false")
+        return matching(nearby, keys.select(given).distinct(), given)
+
+    def _part(self) -> Column:
+        return F.expr(f"coalesce(int(pmod(shiftright({self.keys[0]}, {RANGE_BITS}), {PARTS})), -1)")
+
+    def _write(self, versions: _Versions, rows: DataFrame) -> None:
+        if self._by_range:
+            dealt = rows.withColumn(PART, self._part()).hint("rebalance", PART)
+            rows = dealt.sortWithinPartitions(PART, self.keys[0])
+        self._changes.write(versions.name, rows)
+        self._written.add(versions)
+
+    def _merge_folders(self) -> None:
+        """Merge the newest folders, and remove those that an earlier merge made obsolete.
+
+        Readers thus have until the next merge to finish. Folders that this object didn't write
+        itself are never removed.
+        """
+        current = self._current()
+        if len(current) <= FEW_FOLDERS:
+            return
+        folders = self._open(current)
+        sizes = [input_bytes(rows) for rows in folders]
+        start = next((no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :])), None)
+        if start is None:
+            return
+        always_new = F.bool_and(NEW_KEY).over(Window.partitionBy(*self.keys))
+        rows = self._newest(union_all(folders[start:]).withColumn(NEW_KEY, always_new))
+        needed = rows if start else rows.where(~F.col(DELETED))
+        self._write(_Versions(current[start].first, current[-1].last), needed.drop("_folder"))
+        for obsolete in self._written - {*current, *self._current()}:
+            (self._changes.folder / obsolete.name).remove()
+            self._written.remove(obsolete)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc("_folder")])
 
-    def _folders_to_read(self) -> list[DataFrame]:
-        snapshot = _last_in(self._snapshots)
-        start = [] if snapshot is None else [self._snapshots[_name(snapshot)]]
-        names = self._changes.folder.subfolders()
-        after = [name for name in names if snapshot is None or int(name) > snapshot]
-        folders = start + [self._changes[name] for name in after if name in self._changes]
-        if not folders:
+    def _newest_first(self) -> list[_Versions]:
+        listed = map(_Versions.named, self._changes.folder.subfolders())
+        return sorted(listed, key=lambda versions: (-versions.last, versions.first))
+
+    def _current(self) -> list[_Versions]:
+        """The fewest complete folders that hold all changes, oldest first."""
+        found, reached = [], inf
+        for versions in self._newest_first():
+            if versions.last < reached and versions.name in self._changes:
+                found.insert(0, versions)
+                reached = versions.first
+        if not found:
             raise FileNotFoundError(f"nothing has been stored in {self._changes.folder.uri}")
+        return found
+
+    def _open(
+        self, wanted: Sequence[_Versions], parts: Collection[int] | None = None
+    ) -> list[DataFrame]:
+        folders = [self._changes.read(versions.name, parts) for versions in wanted]
         columns = [name for name in folders[0].columns if not name.startswith("_")]
         return [
             rows.selectExpr(*columns, DELETED, NEW_KEY, f"{number} AS _folder")
@@ -105,18 +189,5 @@ class KeyedTable:
         ]
 
 
-def _marked(rows: DataFrame) -> DataFrame:
-    absent = [mark for mark in (DELETED, NEW_KEY) if mark not in rows.columns]
-    return rows.withColumns(dict.fromkeys(absent, F.lit(False)))
-
-
 def _present(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED)).drop(DELETED, NEW_KEY, "_folder")
-
-
-def _name(version: int) -> str:
-    return f"{version:010d}"
-
-
-def _last_in(layer: Layer) -> int | None:
-    return next((int(name) for name in reversed(layer.folder.subfolders()) if name in layer), None)
