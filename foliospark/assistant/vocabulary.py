@@ -14,8 +14,17 @@ LOWER_LIMIT_WORDS = ("more than", "greater than", "above")
 ASCENDING = "lowest|worst|least|bottom|smallest|minimum"
 DEFAULT_LIST_LENGTH = 10
 
-# The mart, and the two names, of a comparison; matched ignoring case on the original text.
-COMPARISON = r"(?id)compare\s+(amc|advisor|scheme)s?\s+(.+?)\s+(?:and|vs)\s+(.+?)[\s.?!]*\z"
+# The mart, and the two names, of a comparison; matched ignoring case on the original text. Names
+# are as short as possible and lie within one line. No part may rescan a run of blanks, so a name
+# ends on a visible character, and a later "and" is tried only where it ends or opens a line.
+_NAME = r".(?:.*?\S)??"
+_AND = "(?:and|vs)"
+_BLANK = r"[^\S\n]"
+COMPARISON = (
+    rf"(?id)compare\s++(amc|advisor|scheme)s?(?:\s++|(?>\s+(?={_BLANK}\s)))"
+    rf"((?>{_NAME}(?=\s++{_AND}\s))|{_NAME}(?={_BLANK}*+(?:{_AND}{_BLANK}*+)?\n))"
+    rf"\s++{_AND}(?>\s+(?=.))(.(?:.*?[^\s.?!])??)[\s.?!]*+\z"
+)
 
 # Signs that a question wants exact figures.
 ANALYTICAL = (

@@ -10,6 +10,8 @@ COMMENTARIES = ("executive_summary", "portfolio_commentary", "sip_commentary", "
 # A reply that isn't JSON becomes a summary of this many characters.
 FALLBACK_LENGTH = 400
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_narratives(questions: DataFrame) -> DataFrame:
     """The commentaries and recommendations of every `reply`, and whether it was valid JSON."""
@@ -20,13 +22,13 @@ def parse_narratives(questions: DataFrame) -> DataFrame:
     # Spark's parser ignores whatever follows the first JSON value. To notice trailing text, the
     # body goes into a list in front of its own hash, which must then be the second element.
     seal = F.sha2("body", 256)
-    sealed = F.try_parse_json(fill('[{body},"{seal}"]', seal=seal))
-    is_one_object = F.col("body").startswith("{") & F.try_variant_get(
-        "sealed", "$[1]", "string"
-    ).eqNullSafe(seal)
+    sealed = F.from_json(fill('[{body},"{seal}"]', seal=seal), "array<string>", STRICT_JSON)
+    is_one_object = F.col("body").startswith("{") & F.get(sealed, 1).eqNullSafe(seal)
+    fields = F.col("fields")
+    advice = F.from_json(fields["recommendations"], "array<string>")
 
-    def field(name: str, kind: str, empty: Column, unparsed: Column | None = None) -> Column:
-        decoded = F.coalesce(F.try_variant_get("sealed", f"$[0].{name}", kind), empty)
+    def field(name: str, value: Column, empty: Column, unparsed: Column | None = None) -> Column:
+        decoded = F.coalesce(value, empty)
         fallback = empty if unparsed is None else unparsed
         return F.when(F.col("parsed"), decoded).otherwise(fallback).alias(name)
 
@@ -34,13 +36,13 @@ def parse_narratives(questions: DataFrame) -> DataFrame:
     return (
         questions.dropna(subset=["reply"])
         .withColumn("body", body)
-        .withColumn("sealed", sealed)
+        .withColumn("fields", F.from_json("body", "map<string, string>"))
         .withColumn("parsed", is_one_object)
         .select(
             "question_id",
             "parsed",
-            field(summary, "string", F.lit(""), F.substring("reply", 1, FALLBACK_LENGTH)),
-            *[field(name, "string", F.lit("")) for name in others],
-            field("recommendations", "array<string>", F.array()),
+            field(summary, fields[summary], F.lit(""), F.substring("reply", 1, FALLBACK_LENGTH)),
+            *[field(name, fields[name], F.lit("")) for name in others],
+            field("recommendations", advice, F.array()),
         )
     )
