@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliospark.marts.build import read_marts, staged_marts
 from foliospark.operators.neighbors import approximate_neighbors, exact_neighbors, is_usable
 from foliospark.retrieval.chunks import STYLES, chunk_text, mart_chunks
-from foliospark.retrieval.search import HITS
+from foliospark.retrieval.index import HITS
 from foliospark.sources.feeds import read_input
 from foliospark.sources.tables import union_all
 
