@@ -1,10 +1,11 @@
 """The first rows of a table or of each group."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliospark.functions.text import first_true
 from foliospark.operators.numbering import number_within
 
 
@@ -31,8 +32,7 @@ def top_per_group(
     For short lists Spark applies the limit before the shuffle, so a group sends at most `n` rows
     from each task, however large it is. Longer lists are numbered across partitions instead.
     """
-    short = int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if n <= short:
+    if n <= _short_list(frame):
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         numbered = frame.withColumn("position", position)
     else:
@@ -40,6 +40,26 @@ def top_per_group(
     return numbered.where(F.col("position") <= n)
 
 
+def top_of_lists(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column], lengths: Mapping[tuple, int]
+) -> DataFrame:
+    """`top_per_group` for a few groups that each have their own length, given by their key.
+
+    Only the groups of which many rows are wanted are sorted whole.
+    """
+    limit = _short_list(frame)
+    length = first_true((F.array(*keys) == F.lit(list(key)), n) for key, n in lengths.items())
+    short = max((n for n in lengths.values() if n <= limit), default=0)
+    ranked = top_per_group(frame.where(length <= limit), keys, order, short)
+    if (longest := max(lengths.values(), default=0)) > limit:
+        ranked = ranked.union(top_per_group(frame.where(length > limit), keys, order, longest))
+    return ranked.where(F.col("position") <= length)
+
+
 def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first in the given order."""
     return top_per_group(frame, keys, order, 1).drop("position")
+
+
+def _short_list(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

@@ -1,5 +1,6 @@
 """What a report shows: key figure cards and the leading related rows."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -141,11 +142,17 @@ def linked_rows(marts: Tables, relation: Relation, *columns: Column) -> DataFram
     return rows.dropna(subset=["link"])
 
 
-def related_rows(marts: Tables, links: DataFrame | None = None) -> DataFrame:
+def related_rows(
+    marts: Tables,
+    links: DataFrame | None = None,
+    details: Callable[[Relation], Column] | None = None,
+) -> DataFrame:
     """The leading related rows of every entity, or of those in `links`, and how many there are.
 
     The leaders are chosen once per link value, so namesakes share the work as they share the rows.
+    `details` may give one more column of a relation's source rows to carry along under that name.
     """
+    carried = ["details"] if details else []
     candidates = union_all(
         linked_rows(
             marts,
@@ -153,13 +160,14 @@ def related_rows(marts: Tables, links: DataFrame | None = None) -> DataFrame:
             F.lit(relation.shown).alias("shown"),
             F.col(relation.label).alias("label"),
             F.col(relation.value).cast(VALUE).alias("value"),
+            *[details(relation).alias(name) for name in carried],
         )
         for relation in RELATIONS
     )
     longest = max(relation.shown for relation in RELATIONS)
-    leader = F.struct("position", "label", F.col("value").cast("double").alias("value"))
+    leader = F.struct("position", "label", F.col("value").cast("double").alias("value"), *carried)
     per_link = (
-        top_per_group(candidates, LINK, best_first("value", "label"), longest)
+        top_per_group(candidates, LINK, best_first("value", "label", *carried), longest)
         .where(F.col("position") <= F.col("shown"))
         .groupBy(LINK)
         .agg(F.collect_list(leader).alias("leaders"))

@@ -7,7 +7,8 @@ from foliospark.functions.exact import or_zero
 from foliospark.functions.text import fill, joined_in_order
 from foliospark.marts.catalog import MARTS
 from foliospark.operators.joins import lookup
-from foliospark.operators.ranking import best_first, top_n
+from foliospark.operators.numbering import number_within
+from foliospark.operators.ranking import ascending, best_first, top_n
 from foliospark.reports.content import (
     CARDS,
     ENTITY,
@@ -36,6 +37,10 @@ Reply with one JSON object and nothing else. Its fields are:
 {data}
 --- END DATA ---
 """
+MERGE_NOTE = "The data are drafts of this commentary, each on a part of the records. Merge them.\n"
+
+ROWS_PER_PART = 200
+DRAFTS_PER_MERGE = 8
 
 ENTITY_DATA = '{{"mart":"{mart}","entity":{row},"related":{{{lists}}}}}'
 EXECUTIVE_DATA = '{{"mart":"{mart}","summary":{row},{lists}}}'
@@ -46,26 +51,28 @@ def report_prompts(
 ) -> DataFrame:
     """The prompts for every entity that a request was resolved to, with all its related rows.
 
-    With `rows_per_part`, a long list is dealt over as many prompts, numbered by `part`, as keeps
-    each near that many rows. No row is left out and no task holds more than one part, which is
-    the form for schemes and advisors whose lists outgrow a model's context. Without it, each
-    entity has a single part.
+    With `rows_per_part`, an entity's rows are dealt over prompts, numbered by `part`, of at most
+    that many rows from all its lists together. No row is left out and no task holds more than one
+    part, which is the form for schemes and advisors whose lists outgrow a model's context. Without
+    it, each entity has a single part.
     """
     wanted = resolved.where(F.col("status") == "ok").select(ENTITY).distinct()
     links = materialize(entity_links(marts, only=wanted))
-    rows = union_all(_json_rows(marts, relation) for relation in RELATIONS)
+    every_row = union_all(_json_rows(marts, relation) for relation in RELATIONS)
+    rows = lookup(every_row, links.select(LINK).distinct(), LINK, row_id="row", how="inner")
 
     if rows_per_part is None:
-        links = links.withColumn("parts", F.lit(1))
+        rows, links = rows.withColumn("part", F.lit(1)), links.withColumn("parts", F.lit(1))
     else:
-        parts = F.ceil(F.count("*") / rows_per_part).cast("int").alias("parts")
-        sized = links.join(rows.groupBy(LINK).agg(parts), LINK, "left")
-        links = materialize(sized.fillna({"parts": 1}))
-
-    lists = (
-        lookup(rows, links.select(*LINK, "parts").distinct(), LINK, row_id="row", how="inner")
-        .groupBy(*LINK, (F.pmod(F.hash("row"), "parts") + 1).alias("part"))
-        .agg(F.count("*").alias("length"), joined_in_order("position", "row", ",").alias("rows"))
+        # All lists of one entity have the same link value.
+        owner, order = ["mart", "link"], ascending("relation", "position", "row")
+        part = F.ceil(F.col("part") / rows_per_part).cast("int")
+        rows = number_within(rows, owner, order, "part").withColumn("part", part)
+        counted = rows.groupBy(owner).agg(F.max("part").alias("parts"))
+        links = links.join(counted, owner, "left").fillna({"parts": 1})
+
+    lists = rows.groupBy(*LINK, "part").agg(
+        F.count("*").alias("length"), joined_in_order("position", "row", ",").alias("rows")
     )
     members = (
         links.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
@@ -86,10 +93,28 @@ def report_prompts(
     )
 
 
-def model_replies(resolved: DataFrame, marts: Tables, model: LanguageModel) -> DataFrame:
-    """`question_id` and `reply` for each resolved request; the model is asked once per entity."""
-    replies = generate(by_entity(report_prompts(resolved, marts)), model, row_id="entity")
-    answered = lookup(by_entity(resolved), replies, "entity", row_id="question_id", how="inner")
+def model_replies(
+    resolved: DataFrame, marts: Tables, model: LanguageModel, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """`question_id` and `reply` for each resolved request.
+
+    The model is asked once per entity and part. Where there are several parts, it then merges its
+    drafts a few at a time until one is left, so every row is read and no prompt is unbounded.
+    """
+    prompts, finished = by_entity(report_prompts(resolved, marts, rows_per_part)), []
+    while True:
+        drafts = generate(prompts.select("entity", "part", "prompt"), model, row_id="entity")
+        drafts = materialize(lookup(drafts, drafts.groupBy("entity").count(), "entity", "part"))
+        finished.append(drafts.where("count = 1"))
+        if (several := drafts.where("count > 1")).isEmpty():
+            break
+        prompts = (
+            several.groupBy("entity", F.ceil(F.col("part") / DRAFTS_PER_MERGE).alias("merge"))
+            .agg(joined_in_order("part", "reply", "\n\n").alias("data"))
+            .withColumn("part", F.col("merge"))
+            .withColumn("prompt", fill(PROMPT + MERGE_NOTE, mart=F.col("entity.mart")))
+        )
+    answered = lookup(by_entity(resolved), union_all(finished), "entity", "question_id", "inner")
     return answered.select("question_id", "reply")
 
 

@@ -45,7 +45,9 @@ def report_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return prompts.report_prompts(resolve_requests(requests, marts), marts).drop("part")
 
 
-def report_prompt_parts(spark: SparkSession, folder: str, rows_per_part: int = 200) -> DataFrame:
+def report_prompt_parts(
+    spark: SparkSession, folder: str, rows_per_part: int = prompts.ROWS_PER_PART
+) -> DataFrame:
     """The same data dealt over prompts of bounded size, for entities with very many rows."""
     requests, marts = _inputs(spark, folder, SHOWN_MARTS)
     return prompts.report_prompts(resolve_requests(requests, marts), marts, rows_per_part)

@@ -3,7 +3,7 @@
 from foliospark.assistant import answers, thresholds
 from foliospark.assistant.desk import answer_all
 from foliospark.assistant.routing import interpret
-from foliospark.assistant.wording import NO_FIGURES
+from foliospark.assistant.wording import NO_FIGURES, about_rankings
 from foliospark.retrieval.chunks import write_manifest
 from foliospark.retrieval.index import build_index
 from tests.expected import values
@@ -73,6 +73,19 @@ def test_ranked_lists_of_any_length(spark, firm, monkeypatch):
     ]
 
 
+def test_a_list_is_worded_once_however_many_ask_for_it(spark, firm, monkeypatch):
+    ranked, rank = [], answers.ranked_lists
+
+    def recording(asked, marts):
+        ranked.extend(values(asked, "question_id"))
+        return rank(asked, marts)
+
+    monkeypatch.setattr(answers, "ranked_lists", recording)
+    asked = asking(spark, *[f"top {n} customers" for n in (10**9, 1, 999, 1)])
+    worded = dict(values(about_rankings(asked, firm)))
+    assert ranked == [0, 1] and worded[0] == worded[2] != worded[1] == worded[3]
+
+
 def test_aggregates_work_per_name(spark, firm):
     asked = asking(spark, "count customers", "count agents", "average aum of agents", "count sips")
     assert values(answers.aggregates(asked, firm), "question_id", "name_count", "value") == [
@@ -117,7 +130,7 @@ def test_thresholds_equal_testing_every_client(spark):
 def test_every_kind_of_question_gets_its_answer(spark, firm, folder):
     cases = {
         "report for client 3": ("report", "client_3_report.html"),
-        "report for Rao": ("report", "ambiguous"),
+        "report for Rao": ("report", "are:\nAsha <b>Rao</b> (ID: 1)\nÉmile Rao (ID: 3)"),
         "any worries about Émile Rao": ("rag", "client_3\n"),
         "what about Émile Rao": ("rag", "client_3\n"),
         "everything about client 1": ("analytical", "Plan in Oak Fund: 1 installments, Rs.40.00"),
