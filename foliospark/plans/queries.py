@@ -22,13 +22,14 @@ from foliospark.plans.refresh import (
     store_dimensions,
     store_facts,
 )
-from foliospark.plans.restatement import HoldingsTable
-from foliospark.retrieval.generation import LanguageModel, grounded_answers, quote_named_records
-from foliospark.settings import RUN_DATE
+from foliospark.plans.restatement import HOLDINGS_FEEDS, HoldingsTable
+from foliospark.settings import CALENDAR, RUN_DATE
 from foliospark.sources.feeds import FEEDS, read_feeds, read_input
 from foliospark.sources.lake import Lake
-from foliospark.sources.tables import LazyTables, union_all
+from foliospark.sources.tables import union_all
 from foliospark.warehouse import quality
+from foliospark.warehouse.dimensions import dimension_tables
+from foliospark.warehouse.facts import Facts
 from foliospark.warehouse.silver import clean_tables
 from foliospark.warehouse.star import StoredStar
 
@@ -97,8 +98,10 @@ def nightly_refresh_restart(
 
 def dashboards_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the data set of each of the 28 dashboard widgets."""
-    lake = Lake.at(spark, target)
-    widgets = publish.publish_dashboards(lake, store_marts(lake, folder))
+    lake, fact = _lake_with_marts(spark, folder, target), "fact_sip_installments"
+    dimensions = dimension_tables(spark, read_feeds(spark, folder), lake.silver, CALENDAR)
+    lake.warehouse.write(fact, Facts(lake.silver, dimensions).event_fact(fact))
+    widgets = publish.publish_dashboards(lake, StoredStar(lake))
     return widgets.row_counts().select(F.col("table_name").alias("widget"), "row_count")
 
 
@@ -116,7 +119,7 @@ def vector_index_build(spark: SparkSession, folder: str, target: str | None = No
     """Embed every chunk of the stored manifest into the index."""
     lake = _lake_with_marts(spark, folder, target)
     publish.publish_manifest(lake)
-    return publish.publish_index(lake).select("chunk_id", "mart", "embedding")
+    return publish.publish_index(lake).entries.select("chunk_id", "mart", "embedding")
 
 
 def rag_context(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -126,18 +129,6 @@ def rag_context(spark: SparkSession, folder: str, target: str | None = None) ->
     return prompts.drop("text", "prompt")
 
 
-def rag_answers(
-    spark: SparkSession,
-    folder: str,
-    target: str | None = None,
-    model: LanguageModel = quote_named_records,
-) -> DataFrame:
-    """Have a model answer every descriptive question from its context; offline, by quoting it."""
-    lake = _lake_with_index(spark, folder, target)
-    prompts = publish.publish_prompts(lake, read_input(spark, folder, "questions"))
-    return grounded_answers(prompts, model)
-
-
 def answer_questions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Answer the whole question log by report, exact figures or retrieval."""
     lake = _lake_with_index(spark, folder, target)
@@ -187,10 +178,10 @@ def holdings_incremental_refresh(
 ) -> DataFrame:
     """Store daily holdings as known at `cutoff`, bring them up to date, and say what changed."""
     feeds = read_feeds(spark, folder)
-    known_then = LazyTables(FEEDS, lambda feed: feeds[feed].where(_received_before(cutoff)))
     table = HoldingsTable(Lake.at(spark, target).root / "merged" / "holdings")
-    table.refresh(clean_tables(known_then))
-    return with_doubles(table.daily_summary(table.refresh(clean_tables(feeds))))
+    for delivered in (_received_before(cutoff), ~_received_before(cutoff)):
+        version = table.merge({feed: feeds[feed].where(delivered) for feed in HOLDINGS_FEEDS})
+    return with_doubles(table.daily_summary(version))
 
 
 def _lake_with_warehouse(spark: SparkSession, folder: str, target: str | None) -> Lake:

@@ -1,59 +1,68 @@
 """Keeping the stored daily holdings in step with late and corrected input."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliospark.functions.exact import sum_or_zero
 from foliospark.functions.text import first_true
-from foliospark.session import side_by_side
+from foliospark.operators.joins import lookup
+from foliospark.plans.merges import SilverTable
+from foliospark.plans.positions import FIGURES, add_up, as_contributions, days_of, netted, signed
+from foliospark.session import in_parallel, side_by_side
 from foliospark.sources.folders import Folder
 from foliospark.sources.keyed import DELETED, NEW_KEY, KeyedTable
-from foliospark.sources.lake import Layer
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import Tables, union_all
-from foliospark.warehouse.holdings import HOLDING, daily_holdings, daily_trades
+from foliospark.warehouse.holdings import HOLDING, TRADE_FEEDS, daily_holdings
+
+HOLDINGS_FEEDS = (*TRADE_FEEDS, "sip_registrations", "folios", "nav_history")
 
+PLAN = ["sip_id"]
+ACCOUNT = ["folio_id", "scheme_id"]
 PRICE_DAY = ["scheme_id", "nav_date"]
 ROW = [*HOLDING, "nav_date"]
 
 
 class HoldingsTable:
-    """The true daily holdings, of which a refresh writes only the rows that change.
+    """The true daily holdings, of which a delivery writes only the rows that change.
 
-    The table follows entirely from the daily trades and the prices, which are far smaller. Each
-    version keeps a copy of those two. A refresh compares them with the present ones to learn
-    which holdings and price days are affected, and so never has to read the large table itself.
+    Trades reach a client through a plan and a folio, and each of the three keeps its positions in a
+    table. A delivery adds its own trades to them, and a plan or folio that changes hands takes its
+    stored position along, so no other trade is read again. New price days are valued from the
+    closing positions. The large daily table itself is never read.
     """
 
     def __init__(self, folder: Folder):
-        self._folder = folder
-        self._table = KeyedTable(folder / "daily", ROW)
-
-    def refresh(self, silver: Tables) -> int:
-        """Make the table match the given silver tables, and return the change's version."""
+        self._spark = folder.spark
+        self._feeds = {feed: SilverTable(folder / feed, feed) for feed in HOLDINGS_FEEDS}
+        self._by_plan = KeyedTable(folder / "plan_positions", PLAN)
+        self._by_folio = KeyedTable(folder / "folio_positions", ACCOUNT)
+        self.positions = KeyedTable(folder / "client_positions", HOLDING)
+        self._table = KeyedTable(folder / "daily", ROW, by_range=False)
+
+    def merge(self, delivery: Tables) -> int:
+        """Apply newly delivered rows of the `HOLDINGS_FEEDS`, and return the change's version.
+
+        A merge that was interrupted is completed first. Rows seen before change nothing.
+        """
         version = self._table.next_version()
-        basis = self._basis(version).write_all(
-            {
-                "trades": daily_trades(silver).dropna(subset=list(HOLDING)),
-                "prices": silver["nav_history"].select(*PRICE_DAY, "nav"),
-            }
-        )
-        if version == 0:
-            rows = daily_holdings(basis["trades"], basis["prices"])
-            self._table.commit(rows.withColumn("_change", F.lit("inserted")), version)
-        else:
-            self._table.commit(_changed_rows(self._basis(version - 1), basis), version)
+        if any(feed.versions.has_version(version) for feed in self._feeds.values()):
+            self._apply(delivery, version)
+            version += 1
+        self._apply(delivery, version)
         return version
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that a refresh "inserted", "deleted" or "restated", by their `_change`."""
+        """The rows that a merge "inserted", "deleted" or "restated", by their `_change`."""
         return self._table.changes(version)
 
     def daily_summary(self, version: int) -> DataFrame:
-        """Per scheme and day, the present totals and how many rows that refresh changed."""
+        """Per scheme and day, the present totals and how many rows that merge changed."""
         present = self.read().select(*PRICE_DAY, "units_held", "market_value")
         changed = self.changes(version).select(*PRICE_DAY, "_change")
         return (
@@ -70,47 +79,112 @@ class HoldingsTable:
             )
         )
 
-    def _basis(self, version: int) -> Layer:
-        return Layer(self._folder / "basis" / str(version))
-
-
-def _changed_rows(old: Tables, new: Tables) -> DataFrame:
-    """Value the affected rows on the old and on the new basis, and keep those that differ."""
-    # An undated trade precedes every day, so a holding's changes then reach back without limit.
-    first_change = F.when(F.every(F.isnotnull("event_date")), F.min("event_date"))
-    holdings, days = side_by_side(
-        new["trades"].sparkSession,
-        lambda: materialize(
-            _in_one_only(old, new, "trades").groupBy(*HOLDING).agg(first_change.alias("since"))
-        ),
-        lambda: materialize(_in_one_only(old, new, "prices").select(PRICE_DAY).distinct()),
-    )
-
-    def affected(basis: Tables, name: str) -> DataFrame:
-        trades, prices = basis["trades"], basis["prices"]
-        on_changed_days = daily_holdings(trades, prices.join(days, PRICE_DAY, "left_semi"))
-        on_other_days = (
-            daily_holdings(
-                trades.join(holdings, list(HOLDING), "left_semi"),
-                prices.join(days, PRICE_DAY, "left_anti"),
-            )
-            .join(holdings, list(HOLDING))
-            .where(F.isnull("since") | (F.col("nav_date") >= F.col("since")))
-            .drop("since")
+    def _apply(self, delivery: Tables, version: int) -> None:
+        feeds = self._feeds
+        in_parallel(self._spark, lambda feed: feeds[feed].merge(delivery[feed], version), feeds)
+        change, prices = side_by_side(
+            self._spark,
+            lambda: self._book_trades(version),
+            lambda: materialize(feeds["nav_history"].read().select(*PRICE_DAY, "nav")),
+        )
+        if version == 0:
+            rows = _valued(change, prices).withColumn("_change", F.lit("inserted"))
+        else:
+            # An undated trade precedes every day, so its change reaches back without limit.
+            first_day = F.min(F.coalesce(F.unix_date("event_date"), F.lit(-(2**31)))).alias("since")
+            since = materialize(change.groupBy(*HOLDING).agg(first_day))
+            traded = self._traded_rows(change, since, prices, version)
+            rows = traded.unionByName(self._repriced_rows(since, version))
+        marks = {NEW_KEY: F.col("_change") == "inserted", DELETED: F.col("_change") == "deleted"}
+        self._table.commit(rows.withColumns(marks), version)
+
+    def _book_trades(self, version: int) -> DataFrame:
+        """Update the positions of plans, folios and clients; return the net change of the last."""
+
+        def trades(feed: str, keys: Sequence[str]) -> DataFrame:
+            _, day, units, cost = TRADE_FEEDS[feed]
+            named = [f"{day} AS event_date", f"{units} AS units_delta", f"{cost} AS cost_delta"]
+            rows = self._signed_rows(feed, version, *keys, *named)
+            return as_contributions(rows, keys, F.col("sign"))
+
+        def book(table: KeyedTable, *contributions: DataFrame) -> DataFrame:
+            known = union_all(contributions).dropna(subset=table.keys)
+            change = materialize(netted(known, table.keys))
+            stored = table.read_keys(change) if version else None
+            table.commit(add_up(change, stored, table.keys), version)
+            return change
+
+        def passed_on(table: KeyedTable, change: DataFrame, feed: str, to: list[str]) -> DataFrame:
+            """The change under its present owners, and earlier positions that changed hands."""
+            link, owner = table.keys[0], [key for key in to if key not in table.keys]
+            owners = self._feeds[feed].versions.read_keys(change).select(link, *owner)
+            moved = change.join(owners, link)
+            if version:
+                links = self._signed_rows(feed, version, link, *owner).groupBy(link, *owner)
+                moves = links.agg(F.sum("sign").alias("sign")).where("sign <> 0")
+                earlier = days_of(table.read_keys(moves), table.keys).union(signed(change, -1))
+                handed_over = signed(earlier.join(moves, link), F.col("sign"))
+                moved = moved.unionByName(handed_over.drop("sign"))
+            return moved.select(*to, "event_date", *FIGURES)
+
+        of_plans = book(self._by_plan, trades("sip_installments", PLAN))
+        of_folios = book(
+            self._by_folio,
+            trades("purchases", ACCOUNT),
+            trades("redemptions", ACCOUNT),
+            passed_on(self._by_plan, of_plans, "sip_registrations", ACCOUNT),
         )
-        rows = on_changed_days.unionByName(on_other_days)
-        return rows.select(*ROW, F.struct(*rows.drop(*ROW).columns).alias(name))
-
-    change = first_true([(F.isnull("old"), "inserted"), (F.isnull("new"), "deleted")], "restated")
-    return (
-        affected(old, "old")
-        .join(affected(new, "new"), ROW, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .withColumns({"_change": change, NEW_KEY: F.isnull("old"), DELETED: F.isnull("new")})
-        .select(*ROW, "new.*", "_change", NEW_KEY, DELETED)
-    )
-
-
-def _in_one_only(old: Tables, new: Tables, name: str) -> DataFrame:
-    both = old[name].unionByName(new[name])
-    return both.groupBy(both.columns).count().where(F.col("count") == 1)
+        return book(self.positions, passed_on(self._by_folio, of_folios, "folios", list(HOLDING)))
+
+    def _signed_rows(self, feed: str, version: int, *columns: str) -> DataFrame:
+        """The clean rows that a change added with a `sign` of 1, and those it withdrew with -1."""
+        added = self._feeds[feed].added(version).selectExpr(*columns, "1 AS sign")
+        return added.union(self._feeds[feed].withdrawn(version).selectExpr(*columns, "-1"))
+
+    def _traded_rows(
+        self, change: DataFrame, since: DataFrame, prices: DataFrame, version: int
+    ) -> DataFrame:
+        """Value the touched holdings before and after, from their first changed trade on."""
+        quotes = self._signed_rows("nav_history", version, *prices.columns)
+        old_prices = prices.join(quotes, PRICE_DAY, "left_anti").union(
+            quotes.where("sign < 0").drop("sign")
+        )
+        new_days = days_of(self.positions.changes(version), HOLDING)
+        old_days = netted(new_days.union(signed(change, -1)), HOLDING)
+
+        def side(name: str, days: DataFrame, known_prices: DataFrame) -> DataFrame:
+            rows = _valued(days, known_prices)
+            later = lookup(rows, since, HOLDING, row_id=None).where("unix_date(nav_date) >= since")
+            return later.select(*ROW, F.struct(*rows.drop(*ROW).columns).alias(name))
+
+        kind = first_true([(F.isnull("old"), "inserted"), (F.isnull("new"), "deleted")], "restated")
+        return (
+            side("old", old_days, materialize(old_prices))
+            .join(side("new", new_days, prices), ROW, "full")
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(*ROW, "new.*", kind.alias("_change"))
+        )
+
+    def _repriced_rows(self, since: DataFrame, version: int) -> DataFrame:
+        """The rows of new and corrected price days whose position is as it was."""
+        quotes = (
+            self._feeds["nav_history"]
+            .added(version)
+            .where("_replaced IS NULL OR nav IS DISTINCT FROM _replaced.nav")
+            .withColumn("_change", F.when(F.isnull("_replaced"), "inserted").otherwise("restated"))
+        )
+        first_day = F.lit(quotes.agg(F.min("nav_date")).first()[0]).cast("date")
+        positions = self.positions.read().where(first_day.isNotNull())
+        traded_later = F.col("last_event_date") > first_day
+        closing = positions.where(F.isnull("last_event_date") | ~traded_later)
+        days = days_of(positions.where(traded_later), HOLDING).union(
+            closing.select(*HOLDING, "last_event_date", *FIGURES)
+        )
+        rows = lookup(_valued(days, quotes), since, HOLDING, row_id=None)
+        untraded = rows.where("since IS NULL OR unix_date(nav_date) < since").drop("since")
+        return lookup(untraded, quotes.select(*PRICE_DAY, "_change"), PRICE_DAY, "client_id")
+
+
+def _valued(days: DataFrame, prices: DataFrame) -> DataFrame:
+    trades = days.withColumnsRenamed({"units_held": "units_delta", "cost_value": "cost_delta"})
+    return daily_holdings(trades, prices)

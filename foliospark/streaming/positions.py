@@ -1,23 +1,15 @@
 """Live positions from the three trade feeds."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foliospark.functions.exact import MONEY, UNITS
-from foliospark.sources.keyed import DELETED
+from foliospark.plans.positions import add_up, as_contributions
 from foliospark.sources.tables import Tables
 from foliospark.streaming.job import CorrectedTotals
 from foliospark.warehouse.holdings import HOLDING, TRADE_FEEDS, client_trades
 
-FIGURES = {"event_count": "bigint", "units_held": UNITS, "cost_value": MONEY}
-
 
 class PositionStream(CorrectedTotals):
-    """Each client's units and cost per scheme.
-
-    A sum can be undone, but a latest date can't. Each position therefore also stores its figures
-    per trading day, a list that is no longer than the calendar however busy the account is.
-    """
+    """Each client's units and cost per scheme."""
 
     inputs = tuple(TRADE_FEEDS)
     static_inputs = ("folios", "sip_registrations")
@@ -27,27 +19,7 @@ class PositionStream(CorrectedTotals):
         return self._totals.read().drop("days")
 
     def _contributions(self, silver: Tables, sign: int) -> DataFrame:
-        return client_trades(silver).select(
-            *HOLDING,
-            "event_date",
-            F.lit(sign).alias("event_count"),
-            (F.col("units_delta") * sign).alias("units_held"),
-            (F.col("cost_delta") * sign).alias("cost_value"),
-        )
+        return as_contributions(client_trades(silver), HOLDING, sign)
 
     def _add_up(self, contributions: DataFrame, stored: DataFrame | None) -> DataFrame:
-        if stored is not None:
-            contributions = contributions.unionByName(stored.select(*HOLDING, F.inline("days")))
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in FIGURES.items()]
-        has_events = F.col("event_count") > 0
-        return (
-            contributions.groupBy(*HOLDING, "event_date")
-            .agg(*sums)
-            .groupBy(*HOLDING)
-            .agg(
-                *sums,
-                F.max(F.when(has_events, F.col("event_date"))).alias("last_event_date"),
-                F.collect_list(F.when(has_events, F.struct("event_date", *FIGURES))).alias("days"),
-            )
-            .withColumn(DELETED, ~has_events)
-        )
+        return add_up(contributions, stored, HOLDING)

@@ -8,8 +8,7 @@ from foliospark.functions.exact import with_doubles
 from foliospark.plans.merges import ClientDimension, SilverTable
 from foliospark.plans.queries import dim_client_upsert, holdings_incremental_refresh
 from foliospark.plans.restatement import HoldingsTable
-from foliospark.sources.feeds import FEEDS, SCHEMAS
-from foliospark.warehouse.silver import clean_tables, read_silver
+from foliospark.sources.feeds import FEEDS, SCHEMAS, read_feeds
 from tests.expected import Definitions, assert_same_rows, rows_of, values
 from tests.samples import feed, feeds, investor, purchase
 
@@ -84,9 +83,8 @@ def test_holdings_follow_moved_folios_cancellations_and_new_prices(spark, folder
         "purchases": [purchase(2, 2, amount=0)],
     }
     table = HoldingsTable(folder)
-    table.refresh(clean_tables(feeds(spark, **first)))
-    everything = {name: first[name] + later[name] for name in first}
-    changes = table.changes(table.refresh(clean_tables(feeds(spark, **everything))))
+    table.merge(feeds(spark, **first))
+    changes = table.changes(table.merge(feeds(spark, **later)))
     assert values(changes.groupBy("client_id", "_change").count()) == [
         (10, "deleted", 2),
         (11, "inserted", 3),
@@ -96,11 +94,40 @@ def test_holdings_follow_moved_folios_cancellations_and_new_prices(spark, folder
     ]
 
 
+def test_a_day_nets_only_the_holdings_it_touches_even_after_a_crash(spark, folder, tmp_path):
+    early, first_day, next_day = "2026-01-01", "2026-01-05", "2026-01-06"
+    first = {
+        "folios": [(no, no) for no in range(1, 40)],
+        "nav_history": [(1, first_day, 10)],
+        "purchases": [purchase(no, no, day=early) for no in range(1, 40)],
+        "sip_registrations": [(1, 2, 1, 50, early, "MONTHLY", "ACTIVE", early)],
+        "sip_installments": [(1, 1, early, 50, 5, 10)],
+    }
+    one_day = {
+        "nav_history": [(1, next_day, 11)],
+        "purchases": [purchase(100, 1, day=next_day)],
+        "sip_registrations": [(1, 3, 1, 50, early, "MONTHLY", "ACTIVE")],
+    }
+    HoldingsTable(folder).merge(feeds(spark, **first))
+    table = HoldingsTable(folder)
+    version = table.merge(feeds(spark, **one_day))
+    netted = values(table.positions.changes(version), "client_id", "units_held")
+    assert netted == [(1, 2), (2, 1), (3, 6)]
+    written = values(table.changes(version).groupBy("nav_date", "_change").count())
+    assert written == [(first_day, "restated", 2), (next_day, "inserted", 39)]
+
+    final = values(table.read())
+    for name in ("client_positions", "daily"):
+        (tmp_path / name / "changes" / "0000000001" / "_SUCCESS").unlink()
+    table.merge(feeds(spark))
+    assert values(table.read()) == final
+
+
 def test_refreshed_holdings_equal_a_full_build(spark, untidy, expected, folder, tmp_path):
     summary = rows_of(holdings_incremental_refresh(spark, untidy, folder.uri))
     table = HoldingsTable(folder / "merged" / "holdings")
     assert_same_rows(with_doubles(table.read()), expected.table("daily_holdings_carry_in"))
-    assert table.changes(table.refresh(read_silver(spark, untidy))).isEmpty()
+    assert table.changes(table.merge(read_feeds(spark, untidy))).isEmpty()
 
     early = known_before(datetime(2026, 6, 1), untidy, tmp_path / "early")
     days: dict[tuple, tuple[dict, dict]] = {}
