@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliospark.operators.sizing import fits_broadcast, shuffle_partitions
+from foliospark.operators.sizing import fits_broadcast, input_bytes, shuffle_partitions
 
 # A key is hot if it has about HOT_KEY_ROWS rows, as estimated from one row in ESTIMATE_STRIDE.
 # Any key beyond the HOT_KEYS hottest holds at most a thousandth of the rows and joins unsalted.
@@ -13,6 +13,9 @@ HOT_KEY_ROWS = 2_000
 ESTIMATE_STRIDE = 100
 HOT_KEYS = 1_000
 
+REMEMBERED_ESTIMATES = 500
+_estimates: dict[tuple[int, int], list[int]] = {}
+
 
 def lookup(
     rows: DataFrame,
@@ -81,7 +84,8 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], ids: Sequence[str]) ->
     """Estimate the hot keys. The estimate steers the partitioning only, never the result.
 
     Choosing rows by their id lets Spark push the choice below the step that removes repeated
-    versions, so the estimate costs little more than a scan.
+    versions, so the estimate costs little more than a scan. It is made once for the same rows
+    and key, and again when their files have changed in size.
     """
     counted = (
         rows.where(F.pmod(F.xxhash64(*ids), F.lit(ESTIMATE_STRIDE)) == 0)
@@ -89,7 +93,14 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], ids: Sequence[str]) ->
         .count()
         .where(F.col("count") * ESTIMATE_STRIDE >= HOT_KEY_ROWS)
     )
-    return [row.key_hash for row in counted.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
+    hottest = counted.orderBy(F.desc("count")).limit(HOT_KEYS)
+    subject = hottest.semanticHash(), input_bytes(hottest)
+    if (hashes := _estimates.get(subject)) is None:
+        hashes = [row.key_hash for row in hottest.collect()]
+        if len(_estimates) >= REMEMBERED_ESTIMATES:
+            _estimates.clear()
+        _estimates[subject] = hashes
+    return hashes
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

@@ -13,6 +13,7 @@ from foliospark.marts.catalog import MARTS
 from foliospark.session import in_parallel
 from foliospark.settings import CALENDAR
 from foliospark.sources.feeds import FEEDS, check_input, read_feeds
+from foliospark.sources.folders import Folder
 from foliospark.sources.lake import Lake, Layer
 from foliospark.sources.tables import LazyTables, Tables
 from foliospark.warehouse.bronze import add_lineage
@@ -53,8 +54,8 @@ def refresh(
 
     Each table is marked with the run once it is completely stored, and replacing a table removes
     its mark. Calling this again for the same `run_date` thus does only what is left, and whatever
-    comes after it; `from_scratch` begins a new run instead. `stop_after` names the last of
-    `STAGES` to do.
+    comes after it; another calendar redoes the dimensions and on, and `from_scratch` everything.
+    `stop_after` names the last of `STAGES` to do.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"unknown stage {stop_after!r}; choose one of {', '.join(STAGES)}")
@@ -77,11 +78,13 @@ def refresh(
         Stage(lake.warehouse, FACT_KEYS, Facts(lake.silver, lake.warehouse).tables),
         Stage(lake.mart, MARTS, marts),
     )
-    mark, inputs_changed = _run_mark(lake, run_date, from_scratch), False
+    run, mark = _current_run(lake, run_date, from_scratch)
     for name, stage in zip(STAGES, stages):
-        written = _run_stage(stage, mark, everything=inputs_changed)
+        if name == "dimensions":
+            mark += f"_{calendar.first_day}_{calendar.last_day}"
+        written = _run_stage(stage, mark, attempts=run / name)
         log.info("%s: stored %d of %d tables", name, len(written), len(stage.names))
-        inputs_changed = bool(written)
+        mark += f"_{len((run / name).subfolders())}"
         if name == stop_after:
             break
     return lake
@@ -117,26 +120,31 @@ def check_warehouse(warehouse: Layer) -> None:
         raise IncompleteWarehouse(f"missing warehouse tables: {', '.join(missing)}")
 
 
-def _run_mark(lake: Lake, run_date: date, from_scratch: bool) -> str:
-    """The mark of the date's latest run, after recording a new run if there is to be one."""
+def _current_run(lake: Lake, run_date: date, from_scratch: bool) -> tuple[Folder, str]:
+    """The record and the mark of the date's latest run, after beginning one if that is due."""
     runs = lake.root / "_runs" / str(run_date)
     number = len(runs.subfolders())
     if from_scratch or number == 0:
         number += 1
         (runs / str(number)).create()
-    return f"_REFRESHED_{run_date}_{number}"
+    return runs / str(number), f"_REFRESHED_{run_date}_{number}"
 
 
-def _run_stage(stage: Stage, mark: str, everything: bool) -> list[str]:
-    """Store the stage's unfinished tables side by side and return their names."""
+def _run_stage(stage: Stage, mark: str, attempts: Folder) -> list[str]:
+    """Store the stage's unfinished tables side by side and return their names.
+
+    The attempt is recorded first. The marks of all later stages count these records, so their
+    tables are out of date before any of their inputs changes, wherever this run stops.
+    """
     folder = stage.layer.folder
 
     def is_finished(name: str) -> bool:
         return name in stage.layer and (folder / name).has(mark)
 
-    pending = [name for name in stage.names if everything or not is_finished(name)]
+    pending = [name for name in stage.names if not is_finished(name)]
     if pending:
         tables = stage.tables()
+        (attempts / str(len(attempts.subfolders()) + 1)).create()
 
         def store(name: str) -> None:
             stage.layer.write(name, tables[name])

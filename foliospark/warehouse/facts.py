@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foliospark.functions.dates import date_key
 from foliospark.operators.joins import lookup
 from foliospark.operators.numbering import number_by_id, running_total_by_id
+from foliospark.sources.folders import PART
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import LazyTables, Tables
 from foliospark.warehouse.holdings import HOLDING, booked_spans, client_trades, value_spans
@@ -125,11 +126,14 @@ class Facts:
     dimensions: Tables
 
     def tables(self) -> Tables:
-        """All five facts as they are stored."""
-        return LazyTables(
-            FACT_KEYS,
-            lambda name: self.holdings_fact() if name == HOLDINGS_FACT else self.event_fact(name),
-        )
+        """All five facts as they are stored, the holdings in one part per month."""
+
+        def build(name: str) -> DataFrame:
+            if name != HOLDINGS_FACT:
+                return self.event_fact(name)
+            return self.holdings_fact().withColumn(PART, F.expr("int(date_key div 100)"))
+
+        return LazyTables(FACT_KEYS, build)
 
     def event_fact(self, name: str) -> DataFrame:
         """One row per event, numbered 1 to N by its id."""

@@ -14,6 +14,9 @@ from foliospark.sources.feeds import FEEDS, read_feeds
 from foliospark.sources.tables import LazyTables, Tables
 from foliospark.warehouse.bronze import LINEAGE_COLUMNS
 
+# Goals have versions of their own, and their dimension gathers them from all delivered rows.
+LEFT_OUT = (*LINEAGE_COLUMNS, "goals")
+
 LETTER_CASE = {
     "investors": {"pan": F.upper, "email": F.lower},
     "advisors": {"status": F.upper},
@@ -50,7 +53,7 @@ def current_versions(rows: DataFrame, feed: str) -> DataFrame:
     sends only one row from each.
     """
     keyed = trim_strings(rows.where(has_key(feed)))
-    columns = [column for column in rows.columns if column not in LINEAGE_COLUMNS]
+    columns = [column for column in rows.columns if column not in LEFT_OUT]
     place = f"row_number() OVER ({version_window(feed, columns)}) AS _place"
     return keyed.selectExpr(*columns, place).where("_place = 1").drop("_place")
 

@@ -78,17 +78,25 @@ class StoredStar(Star):
     """The warehouse layer of a lake."""
 
     def __init__(self, lake: Lake, calendar: Calendar = CALENDAR):
+        self._layer = lake.warehouse
         self._warehouse = opened_once(lake.warehouse, [*DIMENSION_KEYS, *FACT_KEYS])
         super().__init__(opened_once(lake.silver, FEEDS), self._warehouse, calendar)
 
     def events(self, fact: str, *keys: str) -> DataFrame:
         return self._warehouse[fact]
 
+    def last_stored_day(self, until: date | None = None) -> Valuation:
+        """The last day up to `until`. Its month comes from the listing, and no other is read."""
+        last_key = key_of_date(until or date.max)
+        months = (self._layer.folder / HOLDINGS_FACT).parts()
+        for month in [*(month for month in reversed(months) if month <= last_key // 100), 0]:
+            rows = self._layer.read(HOLDINGS_FACT, [month]).where(F.col("date_key") <= last_key)
+            if (last := Valuation.of_last_day(rows)).day:
+                break
+        return last
+
     def _value(self, until: date | None) -> Valuation:
-        fact = self._warehouse[HOLDINGS_FACT]
-        if until is not None:
-            fact = fact.where(F.col("date_key") <= key_of_date(until))
-        last = Valuation.of_last_day(fact)
+        last = self.last_stored_day(until)
         return Valuation(last.day, materialize(last.holdings))
 
 

@@ -85,6 +85,17 @@ def test_lookup_in_a_large_table_spreads_hot_keys(spark, configure, many_partiti
     assert max(count for _, count in per_task) < 0.25 * sum(count for _, count in per_task)
 
 
+def test_hot_keys_are_estimated_once_for_the_same_rows(spark, configure):
+    configure(BROADCAST_SETTING, 0)
+    tracker, last_jobs = spark.sparkContext.statusTracker(), []
+    for size in (10, 20):
+        rows = spark.range(123_456).selectExpr("id AS no", "id % 3 AS id")
+        lookup(rows, spark.range(size), "id", "no")
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        last_jobs.append(max(tracker.getJobIdsForGroup()))
+    assert last_jobs[0] == last_jobs[1]
+
+
 def test_filtering_joins_take_null_as_a_key(spark):
     rows, others = (frame(spark, "key int", [(None,), (key,)]) for key in (1, 2))
     assert values(matching(rows, others, ["key"])) == [None]
