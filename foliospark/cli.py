@@ -7,11 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from foliospark.assistant.desk import answer_all
+from foliospark.functions.dates import Calendar
 from foliospark.plans import publish
 from foliospark.plans.refresh import STAGES, refresh
 from foliospark.queries import all_queries
+from foliospark.reports.requests import REPORT_MARTS
 from foliospark.retrieval.index import read_index
 from foliospark.session import build_session
+from foliospark.settings import CALENDAR
 from foliospark.sources.feeds import FEEDS, read_input
 from foliospark.sources.folders import Folder
 from foliospark.sources.lake import Lake
@@ -26,18 +29,19 @@ from foliospark.warehouse.star import StoredStar
 SHOWN_ROWS = 80
 
 PUBLICATIONS = {
-    "dashboards": lambda lake: publish.publish_dashboards(lake, StoredStar(lake)).row_counts(),
-    "json": lambda lake: publish.column_profile(publish.publish_json(lake)),
-    "manifest": lambda lake: publish.publish_manifest(lake).groupBy("mart").count(),
-    "index": lambda lake: publish.publish_index(lake).groupBy("mart").count(),
+    "dashboards": lambda lake, star: publish.publish_dashboards(lake, star).row_counts(),
+    "json": lambda lake, _: publish.column_profile(publish.publish_json(lake)),
+    "manifest": lambda lake, _: publish.publish_manifest(lake).groupBy("mart").count(),
+    "index": lambda lake, _: publish.publish_index(lake).entries.groupBy("mart").count(),
 }
 
+# Each job from its inbox, its own folder, the lake's silver tables and the calendar.
 STREAMS = {
-    "positions": lambda inbox, folder, lake: PositionStream(inbox, folder, lake.silver),
-    "revenue": lambda inbox, folder, lake: RevenueStream(inbox, folder, lake.silver),
-    "routes": lambda inbox, folder, lake: RouteStream(inbox, folder),
+    "positions": lambda inbox, folder, silver, _: PositionStream(inbox, folder, silver),
+    "revenue": RevenueStream,
+    "routes": lambda inbox, folder, *_: RouteStream(inbox, folder),
 } | {
-    f"bronze_{feed}": lambda inbox, folder, lake, feed=feed: BronzeStream(inbox, folder, feed)
+    f"bronze_{feed}": lambda inbox, folder, *_, feed=feed: BronzeStream(inbox, folder, feed)
     for feed in FEEDS
 }
 
@@ -62,6 +66,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.run_date,
         options.stop_after,
         options.from_scratch,
+        _calendar(options),
     )
     return lake.row_counts().orderBy("layer", "table_name")
 
@@ -73,7 +78,8 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish dashboards, JSON, the chunk manifest or its vector index from the marts."""
-    return PUBLICATIONS[options.what](Lake(spark, options.lake))
+    lake = Lake(spark, options.lake)
+    return PUBLICATIONS[options.what](lake, StoredStar(lake, _calendar(options)))
 
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -90,6 +96,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return outcomes.groupBy("mart", "status").count()
 
 
+def _page(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the HTML page of one client, advisor, scheme or fund house, or of the firm."""
+    return publish.publish_report(Lake(spark, options.lake), options.mart, options.id)
+
+
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer the given questions, and write the pages of any reports among them."""
     lake = Lake(spark, options.lake)
@@ -105,8 +116,8 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take in the files that have arrived in an inbox since the last time."""
     lake = Lake(spark, options.lake)
-    folder = lake.root / "streams" / options.job
-    job = STREAMS[options.job](Folder(spark, options.inbox), folder, lake)
+    inbox, folder = Folder(spark, options.inbox), lake.root / "streams" / options.job
+    job = STREAMS[options.job](inbox, folder, lake.silver, _calendar(options))
     job.start(options.every).awaitTermination()
     return job.read()
 
@@ -120,18 +131,30 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(options.output)
 
 
+def _calendar(options: argparse.Namespace) -> Calendar:
+    return Calendar(*options.calendar) if options.calendar else CALENDAR
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foliospark", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(run) -> argparse.ArgumentParser:
+    def command(run, dated: bool = False) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         sub.set_defaults(run=run)
+        if dated:
+            sub.add_argument(
+                "--calendar",
+                nargs=2,
+                type=date.fromisoformat,
+                metavar=("FIRST", "LAST"),
+                help=f"days reported on; {CALENDAR.first_day} to {CALENDAR.last_day} if not set",
+            )
         return sub
 
-    sub = command(_refresh)
+    sub = command(_refresh, dated=True)
     sub.add_argument("feeds")
     sub.add_argument("lake")
     sub.add_argument("--run-date", type=date.fromisoformat, default=date.today())
@@ -140,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_check).add_argument("lake")
 
-    sub = command(_publish)
+    sub = command(_publish, dated=True)
     sub.add_argument("what", choices=PUBLICATIONS)
     sub.add_argument("lake")
 
@@ -149,11 +172,16 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("feeds", help="the folder with questions.parquet")
         sub.add_argument("lake")
 
+    sub = command(_page)
+    sub.add_argument("lake")
+    sub.add_argument("mart", choices=REPORT_MARTS)
+    sub.add_argument("id", type=int, nargs="?")
+
     sub = command(_ask)
     sub.add_argument("lake")
     sub.add_argument("questions", nargs="+")
 
-    sub = command(_stream)
+    sub = command(_stream, dated=True)
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("inbox", help="a folder with one subfolder per feed")
     sub.add_argument("lake")

@@ -5,6 +5,8 @@ advisor or scheme with a large share of the rows thus shrinks before it is shuff
 travels with fact rows.
 """
 
+import logging
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
@@ -22,11 +24,34 @@ from foliospark.functions.exact import (
 from foliospark.marts.catalog import MARTS
 from foliospark.operators.joins import lookup
 from foliospark.settings import RUN_DATE
-from foliospark.sources.feeds import read_feeds
+from foliospark.sources.feeds import FEEDS, read_feeds
 from foliospark.sources.lake import Lake
 from foliospark.sources.tables import LazyTables, Tables, union_all
+from foliospark.warehouse.facts import COMMISSION_FEEDS
 from foliospark.warehouse.silver import clean_tables
-from foliospark.warehouse.star import LiveStar, Star, read_star
+from foliospark.warehouse.star import VALUED_FEEDS, LiveStar, Star, read_star
+
+log = logging.getLogger(__name__)
+
+# The feeds that each mart reads besides the latest holdings, which all but two of them share.
+OWN_FEEDS = {
+    "client": ("investors", "advisors"),
+    "advisor": (*COMMISSION_FEEDS, "sip_registrations", "folios", "investors", "advisors"),
+    "scheme": ("schemes",),
+    "revenue": (*COMMISSION_FEEDS, "advisors"),
+    "sip": ("sip_installments", "sip_registrations", "folios", "investors", "schemes"),
+    "redemption": ("redemptions", "folios", "investors", "schemes"),
+    "amc": ("schemes",),
+    "executive": (
+        *COMMISSION_FEEDS,
+        "purchases",
+        "redemptions",
+        "sip_registrations",
+        "investors",
+        "advisors",
+    ),
+}
+UNVALUED_MARTS = ("revenue", "redemption")
 
 
 def mart_tables(star: Star, run_date: date = RUN_DATE) -> Tables:
@@ -52,10 +77,15 @@ def read_marts(spark: SparkSession, folder: str) -> Tables:
 def store_marts(lake: Lake, folder: str, names: Collection[str] = tuple(MARTS)) -> Star:
     """Store marts of the feeds in `folder` without building a warehouse; return their star.
 
-    More than two marts share most feeds, so these are then cleaned once and stored as well.
+    A feed that would be cleaned more than once for these marts is cleaned once and stored.
     """
     feeds = read_feeds(lake.spark, folder)
-    silver = lake.silver.write_all(clean_tables(feeds)) if len(names) > 2 else None
+    uses = Counter(feed for name in names for feed in OWN_FEEDS[name])
+    if any(name not in UNVALUED_MARTS for name in names):
+        uses.update(VALUED_FEEDS)
+    clean = clean_tables(feeds)
+    stored = lake.silver.write_all(clean, [feed for feed in FEEDS if uses[feed] > 1])
+    silver = LazyTables(FEEDS, lambda feed: stored[feed] if uses[feed] > 1 else clean[feed])
     star = LiveStar(lake.spark, feeds, silver)
     lake.mart.write_all(mart_tables(star), names)
     return star
@@ -272,4 +302,11 @@ def _dated(star: Star, mart: DataFrame) -> DataFrame:
     """Stamp the valuation date; a date that the calendar doesn't have leaves the mart empty."""
     day = star.latest().day
     stamped = mart.withColumn("last_updated_date", F.lit(day).cast("date"))
+    if day and day not in star.calendar:
+        log.warning(
+            "a mart stays empty: the last price day, %s, is outside the calendar from %s to %s",
+            day,
+            star.calendar.first_day,
+            star.calendar.last_day,
+        )
     return stamped if day in star.calendar else stamped.where(F.lit(False))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliospark.functions.dates import date_key
+from foliospark.functions.dates import Calendar, date_key
 from foliospark.functions.exact import MONEY
 from foliospark.marts.build import revenue_amounts
 from foliospark.operators.joins import lookup
 from foliospark.settings import CALENDAR
+from foliospark.sources.folders import Folder
 from foliospark.sources.keyed import DELETED
 from foliospark.sources.tables import Tables
 from foliospark.streaming.job import CorrectedTotals
@@ -24,7 +25,13 @@ class RevenueStream(CorrectedTotals):
     inputs = tuple(COMMISSION_FEEDS)
     static_inputs = ("advisors",)
     keys = ("advisor_id", "year", "month")
-    calendar = CALENDAR
+
+    def __init__(
+        self, inbox: Folder, folder: Folder, silver: Tables, calendar: Calendar = CALENDAR
+    ):
+        """The calendar may be extended between starts, but only before it runs out."""
+        super().__init__(inbox, folder, silver)
+        self.calendar = calendar
 
     def read(self) -> DataFrame:
         totals = self._totals.read()

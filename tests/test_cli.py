@@ -1,7 +1,7 @@
 from foliospark.cli import main
 from foliospark.queries import all_queries
 from tests.expected import values
-from tests.samples import purchase, write_inputs
+from tests.samples import investor, purchase, scheme, write_inputs
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -42,3 +42,25 @@ def test_empty_feeds_pass_through_every_command(spark, tmp_path, caplog, capsys)
 
     main(["ask", root, "how many funds"])
     assert "> how many funds\nThe scheme count is 0." in capsys.readouterr().out
+
+
+def test_a_price_beyond_the_calendar_warns_and_a_wider_calendar_fills_the_marts(
+    spark, tmp_path, caplog
+):
+    inputs = write_inputs(
+        tmp_path / "in",
+        investors=[investor(1, "Fund Agent")],
+        folios=[(1, 1)],
+        schemes=[scheme(1)],
+        nav_history=[(1, "2027-01-04", 12)],
+        purchases=[purchase(1, day="2027-01-04")],
+    )
+    root = str(tmp_path / "lake")
+    main(["refresh", inputs, root])
+    assert "2027-01-04, is outside the calendar" in caplog.text
+    assert spark.read.parquet(f"{root}/mart/client").isEmpty()
+
+    main(["refresh", inputs, root, "--calendar", "2023-01-01", "2027-12-31"])
+    assert values(spark.read.parquet(f"{root}/mart/client"), "current_value") == [12]
+    main(["page", root, "client", "1"])
+    assert "Fund Agent" in (tmp_path / "lake" / "reports" / "client_1_report.html").read_text()
