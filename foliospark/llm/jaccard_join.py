@@ -1,7 +1,7 @@
-"""An exact Jaccard self-join of texts, reduced to the groups that its links connect.
+"""An exact Jaccard self-join of texts: its links, or the groups that they connect.
 
 Candidates share prefix signatures (see `signatures`), and each is verified on its whole texts.
-Groups of copies would make the candidates quadratic, so they come in two steps. First every text
+Near copies would make the candidates quadratic, so groups are found in two steps. First every text
 meets only one leader per signature, which already connects most of each group. Then texts meet all
 others of a signature that they are not yet connected with. A link that is never looked at thus
 lies inside a group and cannot change the result.
@@ -25,6 +25,7 @@ from foliospark.operators.components import connected_components
 from foliospark.operators.joins import lookup
 from foliospark.operators.sizing import input_bytes, spread
 from foliospark.sources.scratch import materialize
+from foliospark.sources.tables import from_rows
 
 # Frequencies are estimated in a table of this range of sizes. They steer the work, not the result.
 COUNTER_BITS = (12, 24)
@@ -47,15 +48,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """
     texts = ids_and_texts(docs)
     sets = materialize(_with_prefixes(texts, similarity))
-    linkable = sets.where("doc_id IS NOT NULL AND size > 0")
-
-    # Of texts with the same set only the first is indexed, and the others link to it.
-    ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
-    firsts = materialize(linkable.groupBy("digest").agg(*ends).where("first < last").drop("last"))
-    linkable = lookup(linkable, firsts, "digest", row_id="doc_id")
-    twins = linkable.where("doc_id > first").selectExpr("first AS a", "doc_id AS b")
-    index = _with_leaders(_shared_postings(linkable.where("first IS NULL OR doc_id = first")))
-
+    members, index = _indexed(sets)
+    twins = members.where("doc_id > first_id").selectExpr("first_id AS a", "doc_id AS b")
     to_leaders = index.where("own.doc_id <> leader.doc_id").withColumnRenamed("leader", "other")
     first_pairs = twins.union(_candidates(to_leaders, similarity.percent))
     parts = connected_components(_verified(first_pairs, texts, similarity))
@@ -63,15 +57,30 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     other_pairs = _candidates(_across_parts(index, parts), similarity.percent)
     links = _verified(other_pairs, texts, similarity)
     links = _renamed(_renamed(links, "a", parts, "b"), "b", parts, "a")
-    members = sets.select("doc_id", "size", F.col("doc_id").alias("group"))
-    members = _renamed(members, "group", parts, "doc_id")
-    members = materialize(_renamed(members, "group", connected_components(links), "doc_id"))
-    smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return lookup(members, smallest, "group", row_id="doc_id").select(
+    rows = _renamed(sets.selectExpr("doc_id", "size", "doc_id AS group"), "group", parts, "doc_id")
+    rows = materialize(_renamed(rows, "group", connected_components(links), "doc_id"))
+    smallest = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return lookup(rows, smallest, "group", row_id="doc_id").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id"
     )
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets, and which documents have each set.
+
+    A set goes by the smallest id that has it. The links are pairs `a` < `b` of those, and the
+    members are each `doc_id` with that `first_id`. Rows without an id or words are in neither.
+    A large group of near copies has quadratically many links; `similar_groups` doesn't need them.
+    """
+    texts = ids_and_texts(docs)
+    members, index = _indexed(materialize(_with_prefixes(texts, similarity)))
+    no_parts = from_rows(docs.sparkSession, [], "node long, component long")
+    pairs = _candidates(_across_parts(index, no_parts), similarity.percent)
+    return _verified(pairs, texts, similarity).distinct(), members.distinct()
+
+
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows with the smallest id of each of `similar_groups`, and those without an id."""
     later = similar_groups(docs, similarity).where("doc_id > component_id")
@@ -119,6 +128,17 @@ def _prefixes(
         )
 
 
+def _indexed(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `doc_id` with the `first_id` that has the same set, and the postings of those first."""
+    linkable = sets.where("doc_id IS NOT NULL AND size > 0")
+    ends = [F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")]
+    repeated = linkable.groupBy("digest").agg(*ends).where("first_id < last_id").drop("last_id")
+    named = lookup(linkable, materialize(repeated), "digest", row_id="doc_id")
+    named = named.withColumn("first_id", F.coalesce("first_id", "doc_id"))
+    postings = _shared_postings(named.where("doc_id = first_id"))
+    return named.select("doc_id", "first_id"), _with_leaders(postings)
+
+
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """One row per text and signature, without the many rare tokens that only one text has.
 

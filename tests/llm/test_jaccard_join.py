@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from foliospark.llm import jaccard_join
-from foliospark.llm.jaccard_join import drop_near_copies, similar_groups
+from foliospark.llm.jaccard_join import drop_near_copies, similar_groups, similar_pairs
 from foliospark.llm.signatures import Similarity
 from foliospark.operators.sizing import BROADCAST_SETTING
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words
@@ -20,36 +20,63 @@ def edited(original: list[str], edits: int, chance: random.Random) -> list[str]:
     return copy
 
 
-def brute_force(rows, width, percent):
+def shingle_sets(rows, width):
     def shingles(text):
         found = (text or "").encode().lower().split()
-        return {tuple(found[at : at + width]) for at in range(max(len(found) - width, 0) + 1)} - {()}
+        starts = range(max(len(found) - width, 0) + 1)
+        return frozenset(tuple(found[at : at + width]) for at in starts if found)
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
-    group = {doc_id: {doc_id} for doc_id, _ in sets}
-    for (a, left), (b, right) in combinations([s for s in sets if s[0] is not None and s[1]], 2):
+    return [(doc_id, shingles(text)) for doc_id, text in rows]
+
+
+def links_of(sets, percent):
+    pairs = combinations([(doc_id, own) for doc_id, own in sets if doc_id is not None and own], 2)
+    for (a, left), (b, right) in pairs:
         shared = len(left & right)
         if 100 * shared >= percent * (len(left) + len(right) - shared):
-            joined = group[a] | group[b]
-            group.update(dict.fromkeys(joined, joined))
+            yield a, b
+
+
+def brute_force(rows, width, percent):
+    sets = shingle_sets(rows, width)
+    group = {doc_id: {doc_id} for doc_id, _ in sets}
+    for a, b in links_of(sets, percent):
+        joined = group[a] | group[b]
+        group.update(dict.fromkeys(joined, joined))
     return Counter((doc_id, len(own), min(group[doc_id])) for doc_id, own in sets)
 
 
-@pytest.mark.parametrize("width, percent, broadcast_bytes", [(3, 90, 2**24), (5, 80, 0)])
-def test_groups_equal_brute_force(spark, configure, monkeypatch, width, percent, broadcast_bytes):
-    configure(BROADCAST_SETTING, broadcast_bytes)
-    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 20)
+def families() -> list[list[str]]:
+    """Chains of edited copies, many of them just above or just below the threshold."""
     chance, texts = random.Random(8), []
     for seed, (size, copies) in enumerate([(2, 30), (12, 40), (33, 60), (66, 90), (140, 9)] * 2):
         family = [words(seed, size)]
         for _ in range(copies):
             family.append(edited(chance.choice(family), chance.randrange(4), chance))
         texts += family
+    return texts
+
+
+@pytest.mark.parametrize("width, percent, broadcast_bytes", [(3, 90, 2**24), (5, 80, 0)])
+def test_groups_equal_brute_force(spark, configure, monkeypatch, width, percent, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 20)
+    texts = families()
     long, tied = words(50, 60_000), words(51, 9 + width)
     texts += [long, long[:57_000], long[:30_000] + words(52, 30_000), tied, tied[:-1], tied[:-3]]
     rows = [*enumerate(map(" ".join, texts)), *ODD_ROWS, (8000, "ONE"), (8001, prose(904, 40))]
     docs = documents(spark, rows, clashing="size group component_id n_shingles digest a")
-    assert bag(similar_groups(docs, Similarity(width, percent))) == brute_force(rows, width, percent)
+    found = similar_groups(docs, Similarity(width, percent))
+    assert bag(found) == brute_force(rows, width, percent)
+
+
+def test_no_link_between_different_sets_is_lost(spark):
+    rows, firsts = [*enumerate(map(" ".join, families())), (None, "x")], {}
+    sets = [(doc_id, own) for doc_id, own in shingle_sets(rows[:-1], 5) if own]
+    wanted = Counter((doc_id, firsts.setdefault(own, doc_id)) for doc_id, own in sets)
+    links, members = similar_pairs(documents(spark, rows + rows[::7]))
+    assert bag(members) == wanted
+    assert bag(links) == Counter(links_of([(first, own) for own, first in firsts.items()], 80))
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
