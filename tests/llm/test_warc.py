@@ -61,13 +61,14 @@ def test_pages_come_back_with_revisits_resolved(spark, configure, tmp_path, broa
 
 def test_a_lost_response_is_logged_and_leaves_its_revisit_unresolved(spark, tmp_path):
     pages = table(spark, [(1, "a", "x" * 100), (2, "b", "x" * 100), (3, "c", "y")], COLUMNS)
-    write_warc(pages.coalesce(1).sortWithinPartitions("page_id"), str(tmp_path / "sound"))
+    write_warc(pages.coalesce(1), str(tmp_path / "sound"))
     (archive,) = tmp_path.glob("sound/*.warc.gz")
-    first, damaged = next(salvage(archive.read_bytes(), LIMIT)), bytearray(archive.read_bytes())
-    damaged[40] ^= 0xFF
+    (lost,) = [entry for entry in salvage(archive.read_bytes(), LIMIT) if entry["page_id"] == 1]
+    damaged = bytearray(archive.read_bytes())
+    damaged[lost["offset"] + 40] ^= 0xFF
     (tmp_path / "damaged.warc.gz").write_bytes(damaged)
     entries = read_warc(spark, str(tmp_path / "damaged.warc.gz"))
-    assert bag(quarantined_gaps(entries), "offset", "length") == {(0, first["length"]): 1}
+    assert bag(quarantined_gaps(entries), "offset", "length") == {(lost["offset"], lost["length"]): 1}
     assert bag(capture_index(entries), "page_id", "payload_bytes") == {(2, None): 1, (3, 1): 1}
 
 
@@ -78,7 +79,7 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 DAMAGED = {
     "no version line": b"noise WARC/1.0 noise",
-    "malformed header": record(2)[:60],
+    "malformed header": record(2).replace(b"WARC-Date:", b"WARC Date"),
     "missing required field": record(2).replace(b"WARC-Date", b"WARC-Data"),
     "malformed content length": record(2).replace(b"Length: ", b"Length: -"),
     "truncated block": record(2).replace(b"Length: ", b"Length: 99"),
@@ -98,9 +99,10 @@ def test_each_failed_check_costs_only_its_own_bytes(intact, reason):
     assert (gap["offset"], gap["length"]) == (len(intact(1)), len(DAMAGED[reason]))
 
 
-def test_damage_at_the_end_and_inside_an_archive_gzipped_whole():
+def test_cut_records_and_damage_inside_an_archive_gzipped_whole():
     assert outline(member(1) + member(2)[:-20]) == ["1", "truncated gzip member"]
     assert outline(record(1) + record(2)[:30]) == ["1", "unterminated header"]
+    assert outline(record(1)[:60] + record(2)) == ["malformed header", "2"]
     assert outline(gzip.compress(record(1) + b"?" + record(2))) == ["1", "no version line", "2"]
 
 
