@@ -7,8 +7,9 @@ is how a passage in a third of all texts gets spread; what is left of those in e
 compared across the boundaries.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +22,37 @@ from foliospark.llm.frames import ids_and_texts
 from foliospark.llm.suffixes import WORD, RunFormat, bytes_at, lots, rank_runs, rank_suffixes
 from foliospark.operators.joins import lookup
 from foliospark.sources.scratch import materialize
+from foliospark.sources.tables import union_all
 
 SAMPLES_PER_BUCKET = 32
-MAX_SPLITTERS = 2**21
 MAX_LENGTH = 2**13
+
+# No more splitters than this are broadcast. A corpus that needs more is sorted in several passes.
+SPLITTERS_PER_PASS = 2**21
+
+# A task deals so many bytes at a time to at most so many ranges, so that each gets enough to
+# compress well. Where there are more buckets, wide ranges are dealt again into narrower ones.
 BYTES_PER_DELIVERY = 32 * 2**20
+FAN_OUT = 2_048
 
 LAST_POSITION = 2**63 - 1
 DOCUMENT = ["position", "version"]
 
 
+class _Pass(NamedTuple):
+    """Some consecutive splitters, and which of the buckets around them are sorted in this pass."""
+
+    splitters: np.ndarray
+    buckets: range
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 24 * 2**20) -> DataFrame:
     """`doc_id`, `n_bytes`, the `removed` spans and the `kept` bytes for each input row.
 
     Texts are UTF-8 bytes. A byte goes if it lies in a string of `length` bytes that also starts
     earlier: in a document with a smaller id, or further left in the same one. Occurrences may
     overlap and are judged on the input, so a cut may fall inside a character. Spans are maximal,
-    count from 0 and exclude their end. A sorting task holds about `bucket_bytes` of suffixes; a
-    corpus that needs more than `MAX_SPLITTERS` such buckets is refused until they are made larger.
+    count from 0 and exclude their end. A sorting task holds about `bucket_bytes` of suffixes.
 
     A null text is empty, and one shorter than `length` is left alone. A null id comes after all
     others. Different texts under one id are ordered by their hash, while repeated rows are the same
@@ -48,17 +62,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 24 *
         raise ValueError(f"length must be from {WORD} to {MAX_LENGTH} bytes")
     texts, form = _in_order(ids_and_texts(docs)), RunFormat(length)
     suffixes = texts.select(*DOCUMENT, "text")
-    splitters = docs.sparkSession.sparkContext.broadcast(_splitters(suffixes, form, bucket_bytes))
-
-    def sort(bucket: pa.Table) -> pa.Table:
-        return _sort_bucket(bucket, form, splitters.value)
+    passes = _passes(_splitters(suffixes, form, bucket_bytes), form)
+    found = union_all(materialize(_sorted_buckets(suffixes, form, one)) for one in passes)
 
-    deal = partial(_deal, form=form, splitters=splitters)
-    found = materialize(
-        suffixes.mapInArrow(deal, "bucket long, places binary, texts binary")
-        .groupBy("bucket")
-        .applyInArrow(sort, "position long, version long, start int, count int, unsettled binary")
-    )
     # A string is unsettled at most once per bucket, so these windows are small.
     equal = Window.partitionBy("unsettled").orderBy(*DOCUMENT, "start")
     across_boundaries = (
@@ -91,7 +97,7 @@ def _in_order(texts: DataFrame) -> DataFrame:
     return placed.withColumn("version", F.lit(0).cast("long") if is_unique else F.xxhash64("text"))
 
 
-def _splitters(suffixes: DataFrame, form: RunFormat, bucket_bytes: int) -> np.ndarray:
+def _splitters(suffixes: DataFrame, form: RunFormat, bucket_bytes: int) -> DataFrame:
     """Sample the runs of all texts, sort the sample on the executors, and take evenly spaced keys.
 
     The splitters only decide where work is done, never the result.
@@ -106,33 +112,75 @@ def _splitters(suffixes: DataFrame, form: RunFormat, bucket_bytes: int) -> np.nd
 
     ordered = materialize(suffixes.mapInArrow(sample, "key binary")).orderBy("key")
     is_splitter = (F.monotonically_increasing_id() + 1) % SAMPLES_PER_BUCKET == 0
-    keys = materialize(ordered.where(is_splitter)).limit(MAX_SPLITTERS + 1).toArrow()["key"]
-    if len(keys) > MAX_SPLITTERS:
-        raise ValueError(f"more than {MAX_SPLITTERS} buckets are needed; raise bucket_bytes")
-    return np.sort(np.array(keys.to_pylist(), f"S{form.token_bytes + WORD}"))
+    return materialize(ordered.where(is_splitter))
+
+
+def _passes(splitters: DataFrame, form: RunFormat) -> Iterator[_Pass]:
+    """The splitters a bounded number at a time; a pass begins with the last of the one before."""
+    begun, rest = [], splitters
+    while True:
+        keys = rest.orderBy("key").limit(SPLITTERS_PER_PASS).toArrow()["key"].to_pylist()
+        is_last = len(keys) < SPLITTERS_PER_PASS
+        bounds = np.array(begun + keys, f"S{form.token_bytes + WORD}")
+        yield _Pass(bounds, range(len(begun), len(bounds) + is_last))
+        if is_last:
+            return
+        begun, rest = keys[-1:], splitters.where(F.col("key") > keys[-1])
+
+
+def _sorted_buckets(suffixes: DataFrame, form: RunFormat, one_pass: _Pass) -> DataFrame:
+    shared = suffixes.sparkSession.sparkContext.broadcast(one_pass)
+
+    def dealt(width: int) -> DataFrame:
+        """The runs in ranges of `width` buckets."""
+        rows, runs_of = suffixes, form.cut
+        if one_pass.buckets.stop > width * FAN_OUT:
+            wider = dealt(width * FAN_OUT).hint("rebalance", "bucket")
+            rows, runs_of = wider.sortWithinPartitions("bucket"), partial(_unpacked, form)
+        deal = partial(_deal, runs_of=runs_of, form=form, shared=shared, width=width)
+        return rows.mapInArrow(deal, "bucket long, places binary, texts binary")
+
+    def sort(bucket: pa.Table) -> pa.Table:
+        return _sort_bucket(bucket, form, shared.value.splitters)
+
+    reported = "position long, version long, start int, count int, unsettled binary"
+    return dealt(width=1).groupBy("bucket").applyInArrow(sort, reported)
 
 
 def _deal(
-    batches: Iterator[pa.RecordBatch], form: RunFormat, splitters: Broadcast
+    batches: Iterator[pa.RecordBatch],
+    runs_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
+    form: RunFormat,
+    shared: Broadcast,
+    width: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Send each bucket its runs, many at a time in one compressed row."""
+    """Send each range its runs, many at a time in one compressed row."""
+    splitters, wanted = shared.value
 
-    def deliver(waiting: bytearray) -> pa.RecordBatch:
+    def deliver(waiting: bytearray) -> Iterator[pa.RecordBatch]:
         runs = np.frombuffer(waiting, form.record)
-        buckets = np.searchsorted(splitters.value, form.sort_keys(runs))
-        order = np.argsort(buckets, kind="stable")
-        starts = arrays.run_edges(buckets[order])[:-1]
-        places, texts = zip(*[form.pack(runs.take(rows)) for rows in np.split(order, starts[1:])])
-        return pa.record_batch({"bucket": buckets[order[starts]], "places": places, "texts": texts})
+        buckets = np.searchsorted(splitters, form.sort_keys(runs))
+        order = np.argsort(buckets // width, kind="stable")
+        order = order[(buckets[order] >= wanted.start) & (buckets[order] < wanted.stop)]
+        if len(order):
+            ranges = buckets[order] // width
+            starts = arrays.run_edges(ranges)[:-1]
+            places, texts = zip(*[form.pack(runs.take(at)) for at in np.split(order, starts[1:])])
+            yield pa.record_batch({"bucket": ranges[starts], "places": places, "texts": texts})
 
     waiting = bytearray()
-    for runs in (runs for batch in batches for runs in form.cut(batch)):
+    for runs in (runs for batch in batches for runs in runs_of(batch)):
         waiting += runs.tobytes()
         if len(waiting) >= BYTES_PER_DELIVERY:
-            yield deliver(waiting)
+            yield from deliver(waiting)
             waiting = bytearray()
     if waiting:
-        yield deliver(waiting)
+        yield from deliver(waiting)
+
+
+def _unpacked(form: RunFormat, parcels: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+    for places, texts in zip(parcels["places"], parcels["texts"]):
+        yield form.unpack(places.as_py(), texts.as_py())
 
 
 def _sort_bucket(bucket: pa.Table, form: RunFormat, splitters: np.ndarray) -> pa.Table:
@@ -141,8 +189,8 @@ def _sort_bucket(bucket: pa.Table, form: RunFormat, splitters: np.ndarray) -> pa
     The sort deepens in three steps, each on what the one before left open: by leading token, by
     whole run, which settles the inside of long repeats at a stroke, and by single suffix.
     """
-    parcels = map(form.unpack, bucket["places"].to_pylist(), bucket["texts"].to_pylist())
-    runs = np.concatenate([parcel.view(np.uint8) for parcel in parcels]).view(form.record)
+    parcels = (parcel.view(np.uint8) for parcel in _unpacked(form, bucket))
+    runs = np.concatenate(list(parcels)).view(form.record)
     rows = np.arange(len(runs))
     tokens = rank_suffixes(runs, rows, runs["anchor"], form.token_bytes, np.zeros_like(rows))
 

@@ -20,7 +20,8 @@ TARGETS = {
 def test_every_margin_meets_its_target(spark, configure, broadcast_bytes):
     configure(BROADCAST_SETTING, broadcast_bytes)
     chance = random.Random(1)
-    values = (["hot"] * 3 + ["wiki", None, "spam"], ["en", "en", "de"], [0, 1, 1], [None, -1, 9, 30])
+    sources = ["hot", "hot", "hot", "wiki", None, "spam"]
+    values = (sources, ["en", "en", "de"], [0, 1, 1], [None, -1, 9, 30])
     rows = [(i, *map(chance.choice, values)) for i in range(20_000)]
     docs = with_clashes(table(spark, rows, COLUMNS), "cell tokens row probability")
     found = mix(docs, TARGETS, token_share=0.2).toPandas().fillna({"source": "?", "n_tokens": 0})
@@ -57,7 +58,7 @@ def test_the_first_of_contradicting_targets_prevails():
 def test_odd_rows_are_counted_and_drawn_alike_on_every_run(spark):
     rows = [*ODD_ROWS, (1, prose(1, 400_000)), *[(i, prose(i, 9_000)) for i in range(2, 60)]]
     docs = documents(spark, rows, clashing="source lang topic n_tokens selected found")
-    counts = {row.doc_id: row.n_tokens for row in with_tokens_and_topic(docs).drop("text").collect()}
+    counts = dict(with_tokens_and_topic(docs).select("doc_id", "n_tokens").collect())
     assert [counts[i] for i in (9001, 9002, 9003, 9004, 9005, 1)] == [0, 0, 0, 1, 4, 400_000]
     sample = balanced_sample(docs)
     assert sample.columns == docs.columns

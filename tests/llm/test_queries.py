@@ -37,7 +37,8 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, tables):
 
 def test_quality_is_predicted_for_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.01")
-    judged = queries.quality_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    judged = queries.quality_scores(spark, folder).join(labels, "doc_id")
     hits = judged.where("held_out").groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
     assert [share > 0.9 for _, share in hits.collect()] == [True, True]
 
@@ -53,7 +54,7 @@ def test_each_stage_takes_effect_and_bears_odd_rows(spark, tables):
     good = given.join(read_table(spark, tables, "labels").where("quality = 1"), "doc_id", "semi")
     text = good.where("n_chars > 2000").orderBy("doc_id").first().text
     # Made up for the test: junk, a copy with other white space, and a near copy.
-    planted = [(7001, "BUY!! NOW!! " * 100_000), (7002, text.replace(" ", "\t")), (7003, text + " So.")]
+    planted = enumerate(["BUY!! NOW!! " * 100_000, text.replace(" ", "\t"), text + " So."], 7001)
     extra = table(spark, [*planted, *ODD_ROWS], "doc_id long, text string")
     docs = given.unionByName(extra, allowMissingColumns=True)
     docs = with_clashes(docs, "row score kept component_id selected token_ids")

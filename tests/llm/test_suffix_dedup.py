@@ -29,8 +29,12 @@ def found(result) -> Counter:
     return Counter((i, n, tuple(map(tuple, spans)), kept) for i, n, spans, kept in result.collect())
 
 
-@pytest.mark.parametrize("length, bucket_bytes", [(100, 2**24), (100, 2**15), (9, 2**14)])
-def test_removal_equals_brute_force_in_one_bucket_and_in_many(spark, length, bucket_bytes):
+@pytest.mark.parametrize("length, bucket_bytes", [(100, 2**24), (100, 2**15), (9, 2**15)])
+def test_removal_equals_brute_force_in_one_bucket_in_many_and_in_passes(
+    spark, monkeypatch, length, bucket_bytes
+):
+    monkeypatch.setattr(suffix_dedup, "SPLITTERS_PER_PASS", 70)
+    monkeypatch.setattr(suffix_dedup, "FAN_OUT", 9)
     chance, source, hot = random.Random(4), prose(1, 400), prose(2, 30)
 
     def excerpt() -> str:
@@ -55,7 +59,7 @@ def test_of_two_texts_under_one_id_only_one_loses_their_shared_passage(spark):
 def test_a_passage_in_every_document_is_spread_over_the_buckets(spark):
     docs = documents(spark, [(i, prose(1, 20)) for i in range(6_000)])
     form, suffixes = RunFormat(100), docs.selectExpr("doc_id AS position", "0L AS version", "text")
-    splitters = suffix_dedup._splitters(suffixes, form, bucket_bytes=100_000)
+    ((splitters, _),) = suffix_dedup._passes(suffix_dedup._splitters(suffixes, form, 100_000), form)
     runs = np.concatenate([r for batch in suffixes.toArrow().to_batches() for r in form.cut(batch)])
     sizes = np.bincount(np.searchsorted(splitters, form.sort_keys(runs))) * runs.itemsize
     assert sizes.max() < 3 * 100_000

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from operator import mul
 
 from foliospark.llm.top_k import quantized, top_inner_products
 from tests.expected import assert_only_equi_joins
@@ -11,14 +12,14 @@ FLOATS = "vec_id long, embedding array<float>"
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id]
+        scores = [(-sum(map(mul, query, vector)), i) for i, vector in candidates if i != query_id]
         for rank, (cost, vec_id) in enumerate(sorted(scores)[:k], start=1):
             yield query_id, rank, vec_id, -cost
 
 
 def test_many_tiles_and_ties_equal_brute_force(spark):
     chance = random.Random(3)
-    rows = [(i - 9, chance.choices(range(-2, 3), k=4) if i % 3 else [2, 2, 2, 2]) for i in range(300)]
+    rows = [(i - 9, chance.choices(range(-2, 3), k=4) if i % 3 else [2] * 4) for i in range(300)]
     rows += [(500, []), (501, [3]), (502, [1, 1, 1, 1, 9])]
     vectors = with_clashes(table(spark, rows, LONGS), "shard block rank score best")
     queries = vectors.where("vec_id % 10 = 0 OR vec_id > 500")
@@ -36,8 +37,9 @@ def test_sums_beyond_doubles_stay_exact_and_beyond_longs_saturate(spark):
 
 
 def test_odd_vectors_take_no_part(spark):
-    odd = [(3, None), (4, [None, 1]), (5, [float("nan"), 1]), (6, [float("-inf"), 1]), (None, [1, 1])]
-    vectors = table(spark, [(1, [0.5, -0.125]), (2, [1, 1]), (2, [1, 1]), (2, [9, 9]), *odd], FLOATS)
+    odd = enumerate([None, [None, 1], [float("nan"), 1], [float("-inf"), 1]], start=3)
+    rows = [(1, [0.5, -0.125]), (2, [1, 1]), (2, [1, 1]), (2, [9, 9]), (None, [1, 1]), *odd]
+    vectors = table(spark, rows, FLOATS)
     found = top_inner_products(vectors, vectors, 1)
     assert sorted(bag(found)) == [(1, 1, 2, 0.375), (2, 1, 2, 2.0)]
     levels = vectors.withColumn("embedding", quantized("embedding", 4))
@@ -46,4 +48,5 @@ def test_odd_vectors_take_no_part(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = table(spark, [(1, [1])], LONGS), table(spark, [], LONGS)
-    assert top_inner_products(some, none, 3).count() == top_inner_products(none, some, 3).count() == 0
+    assert top_inner_products(some, none, 3).count() == 0
+    assert top_inner_products(none, some, 3).count() == 0

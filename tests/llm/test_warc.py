@@ -68,7 +68,8 @@ def test_a_lost_response_is_logged_and_leaves_its_revisit_unresolved(spark, tmp_
     damaged[lost["offset"] + 40] ^= 0xFF
     (tmp_path / "damaged.warc.gz").write_bytes(damaged)
     entries = read_warc(spark, str(tmp_path / "damaged.warc.gz"))
-    assert bag(quarantined_gaps(entries), "offset", "length") == {(lost["offset"], lost["length"]): 1}
+    (gap,) = quarantined_gaps(entries).collect()
+    assert (gap.offset, gap.length) == (lost["offset"], lost["length"])
     assert bag(capture_index(entries), "page_id", "payload_bytes") == {(2, None): 1, (3, 1): 1}
 
 
