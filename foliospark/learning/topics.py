@@ -10,6 +10,7 @@ from foliospark.learning.training import in_fixed_order, is_held_out
 from foliospark.operators.sizing import on_all_cores
 
 HASHED_FEATURES = 2**13
+MAX_TOPICS = 1_000
 
 
 def predict_topics(questions: DataFrame) -> DataFrame:
@@ -21,7 +22,9 @@ def predict_topics(questions: DataFrame) -> DataFrame:
         F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}]+", " ")).alias("words"),
     )
     labelled = rows.where(F.col("topic").isNotNull() & ~F.col("held_out"))
-    counts = dict(labelled.groupBy("topic").count().collect())
+    counts = dict(labelled.groupBy("topic").count().take(MAX_TOPICS + 1))
+    if len(counts) > MAX_TOPICS:
+        raise ValueError(f"the questions have more than {MAX_TOPICS} different topics")
     topics = sorted(counts)
     if len(topics) < 2:
         only_topic = F.lit(topics[0] if topics else None).cast("string")
