@@ -21,7 +21,8 @@ class RouteStream(StreamJob):
 
     def __init__(self, inbox: Folder, folder: Folder):
         super().__init__(inbox, folder)
-        self._counts = KeyedTable(folder / "counts", ["asked_date", "asked_hour", "route", "mart"], by_range=False)
+        keys = ["asked_date", "asked_hour", "route", "mart"]
+        self._counts = KeyedTable(folder / "counts", keys, by_range=False)
 
     def read(self) -> DataFrame:
         return self._counts.read()
