@@ -22,8 +22,8 @@ from foliospark.llm.counters import count_slots
 from foliospark.llm.frames import ids_and_texts, row_with, whole_row
 from foliospark.llm.signatures import Similarity, frequency_levels
 from foliospark.operators.components import connected_components
-from foliospark.operators.joins import lookup
-from foliospark.operators.sizing import input_bytes, spread
+from foliospark.operators.joins import lookup, salted_lookup
+from foliospark.operators.sizing import input_bytes
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import from_rows
 
@@ -206,16 +206,16 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose texts are similar. Only texts that are in a pair are moved."""
+    """The pairs whose texts are similar. Only the texts in a pair are moved, and by shuffle."""
     pairs = materialize(pairs)
     if pairs.isEmpty():
         return pairs
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     needed = materialize(lookup(texts, ids, "doc_id", row_id=None, how="inner"))
-    with_texts = spread(pairs, "a", "b")
+    with_texts = pairs
     for end, other_end in ("ab", "ba"):
         side = needed.selectExpr(f"doc_id AS {end}", f"binary(text) AS text_{end}")
-        with_texts = lookup(with_texts, side, end, row_id=other_end, how="inner")
+        with_texts = salted_lookup(with_texts, side, end, row_id=other_end, how="inner")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
