@@ -32,10 +32,12 @@ def vector_top_k(spark: SparkSession, folder: str, k: int = HITS) -> DataFrame:
     return exact_neighbors(vectors, vectors, k, skip_self=True)
 
 
-def vector_top_k_approx(spark: SparkSession, folder: str, k: int = HITS) -> DataFrame:
+def vector_top_k_approx(
+    spark: SparkSession, folder: str, k: int = HITS, recall: float = 0.58
+) -> DataFrame:
     """`k` near other vectors of each vector in the whole collection, without trying all pairs."""
     vectors = _usable_vectors(spark, folder).withColumn("scope", F.lit("all"))
-    return approximate_neighbors(vectors, vectors, k, skip_self=True)
+    return approximate_neighbors(vectors, vectors, k, skip_self=True, recall=recall)
 
 
 def _usable_vectors(spark: SparkSession, folder: str) -> DataFrame:
