@@ -21,10 +21,13 @@ from foliospark.llm import arrays
 from foliospark.llm.frames import ids_and_texts
 from foliospark.llm.suffixes import WORD, RunFormat, bytes_at, lots, rank_runs, rank_suffixes
 from foliospark.operators.joins import lookup
+from foliospark.operators.sizing import shuffle_partitions
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import union_all
 
 SAMPLES_PER_BUCKET = 32
+BUCKETS_PER_TASK = 16
+SUFFIXES_PER_SORT = 2**17
 MAX_LENGTH = 2**13
 
 # No more splitters than this are broadcast. A corpus that needs more is sorted in several passes.
@@ -129,7 +132,8 @@ def _passes(splitters: DataFrame, form: RunFormat) -> Iterator[_Pass]:
 
 
 def _sorted_buckets(suffixes: DataFrame, form: RunFormat, one_pass: _Pass) -> DataFrame:
-    shared = suffixes.sparkSession.sparkContext.broadcast(one_pass)
+    spark = suffixes.sparkSession
+    shared = spark.sparkContext.broadcast(one_pass)
 
     def dealt(width: int) -> DataFrame:
         """The runs in ranges of `width` buckets."""
@@ -138,13 +142,19 @@ def _sorted_buckets(suffixes: DataFrame, form: RunFormat, one_pass: _Pass) -> Da
             wider = dealt(width * FAN_OUT).hint("rebalance", "bucket")
             rows, runs_of = wider.sortWithinPartitions("bucket"), partial(_unpacked, form)
         deal = partial(_deal, runs_of=runs_of, form=form, shared=shared, width=width)
-        return rows.mapInArrow(deal, "bucket long, places binary, texts binary")
+        return rows.mapInArrow(deal, "bucket int, places binary, texts binary")
 
-    def sort(bucket: pa.Table) -> pa.Table:
-        return _sort_bucket(bucket, form, shared.value.splitters)
+    def sort(key: tuple, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, runs = key[0].as_py(), bytearray()
+        for part in (part for batch in parcels for part in _unpacked(form, batch)):
+            runs += part.tobytes()
+        bounds = shared.value.splitters[max(number - 1, 0) : number + 1]
+        yield from _sort_bucket(np.frombuffer(runs, form.record), form, bounds)
 
     reported = "position long, version long, start int, count int, unsettled binary"
-    return dealt(width=1).groupBy("bucket").applyInArrow(sort, reported)
+    tasks = max(shuffle_partitions(spark), len(one_pass.buckets) // BUCKETS_PER_TASK)
+    buckets = dealt(width=1).repartitionById(min(tasks, len(one_pass.buckets)), "bucket")
+    return buckets.groupBy("bucket").applyInArrow(sort, reported)
 
 
 def _deal(
@@ -163,7 +173,7 @@ def _deal(
         order = np.argsort(buckets // width, kind="stable")
         order = order[(buckets[order] >= wanted.start) & (buckets[order] < wanted.stop)]
         if len(order):
-            ranges = buckets[order] // width
+            ranges = (buckets[order] // width).astype(np.int32)
             starts = arrays.run_edges(ranges)[:-1]
             places, texts = zip(*[form.pack(runs.take(at)) for at in np.split(order, starts[1:])])
             yield pa.record_batch({"bucket": ranges[starts], "places": places, "texts": texts})
@@ -178,25 +188,22 @@ def _deal(
         yield from deliver(waiting)
 
 
-def _unpacked(form: RunFormat, parcels: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+def _unpacked(form: RunFormat, parcels: pa.RecordBatch) -> Iterator[np.ndarray]:
     for places, texts in zip(parcels["places"], parcels["texts"]):
         yield form.unpack(places.as_py(), texts.as_py())
 
 
-def _sort_bucket(bucket: pa.Table, form: RunFormat, splitters: np.ndarray) -> pa.Table:
-    """The bucket's repeated suffixes, and with their bytes those that another bucket may precede.
+def _sort_bucket(runs: np.ndarray, form: RunFormat, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A bucket's repeated suffixes, and with their bytes those that another bucket may precede.
 
     The sort deepens in three steps, each on what the one before left open: by leading token, by
     whole run, which settles the inside of long repeats at a stroke, and by single suffix.
     """
-    parcels = (parcel.view(np.uint8) for parcel in _unpacked(form, bucket))
-    runs = np.concatenate(list(parcels)).view(form.record)
     rows = np.arange(len(runs))
     tokens = rank_suffixes(runs, rows, runs["anchor"], form.token_bytes, np.zeros_like(rows))
 
-    number, token_type = bucket["bucket"][0].as_py(), f"S{form.token_bytes}"
-    bounds = splitters[max(number - 1, 0) : number + 1].astype(token_type)
-    straddles = np.isin(form.leading_tokens(runs).view(token_type)[:, 0], bounds)
+    token_type = f"S{form.token_bytes}"
+    straddles = np.isin(form.leading_tokens(runs).view(token_type)[:, 0], bounds.astype(token_type))
     rows = rows[straddles | (np.bincount(tokens)[tokens] > 1)]
 
     # One integer per suffix that orders the occurrences.
@@ -206,34 +213,56 @@ def _sort_bucket(bucket: pa.Table, form: RunFormat, splitters: np.ndarray) -> pa
     moments[by_document] += documents << 32
 
     is_first, is_later = _first_and_later(rank_runs(runs, rows, tokens[rows]), moments[rows])
-    whole = rows[is_later]
-
-    counts = runs["count"][rows[is_first]]
-    rows, offsets = np.repeat(rows[is_first], counts), arrays.ranges(np.zeros_like(counts), counts)
-    same_anchor = tokens[rows] * form.longest_run + runs["anchor"][rows] - offsets
-    ranks = rank_suffixes(runs, rows, offsets, form.length, same_anchor)
-    is_first, is_later = _first_and_later(ranks, moments[rows] + offsets)
-    edges = arrays.run_edges(2 * rows + is_later)
-    stretch = edges[:-1][is_later[edges[:-1]]]
-    doubtful = np.flatnonzero(is_first & straddles[rows])
-    strings = bytes_at(runs, rows[doubtful], offsets[doubtful], form.length)
-
-    def report(at: np.ndarray, offset, count, unsettled: list | None = None) -> pa.Table:
-        return pa.table(
-            {
-                **{name: runs[name][at] for name in DOCUMENT},
-                "start": (runs["start"][at] + offset).astype(np.int32),
-                "count": np.full(len(at), count, np.int32),
-                "unsettled": pa.array(unsettled or pa.nulls(len(at)), pa.binary()),
-            }
-        )
-
-    return pa.concat_tables(
-        [
-            report(whole, 0, runs["count"][whole]),
-            report(rows[stretch], offsets[stretch], np.diff(edges)[is_later[edges[:-1]]]),
-            report(rows[doubtful], offsets[doubtful], 1, [row.tobytes() for row in strings]),
-        ]
+    whole, rows = rows[is_later], rows[is_first]
+
+    is_first, is_later = _single_suffixes(runs, rows, tokens[rows], moments[rows], form)
+    turns = np.argwhere(np.diff(is_later, axis=1, prepend=False, append=False))
+    (at, starts), (_, ends) = turns[::2].T, turns[1::2].T
+    yield _report(runs, whole, 0, runs["count"][whole])
+    yield _report(runs, rows[at], starts, ends - starts)
+
+    at_boundary = np.flatnonzero(straddles[rows])
+    for part in arrays.runs_of(runs["count"][rows[at_boundary]], SUFFIXES_PER_SORT):
+        at, offsets = np.nonzero(is_first[at_boundary[part]])
+        at = rows[at_boundary[part]][at]
+        yield _report(runs, at, offsets, 1, bytes_at(runs, at, offsets, form.length))
+
+
+def _single_suffixes(
+    runs: np.ndarray, rows: np.ndarray, tokens: np.ndarray, moments: np.ndarray, form: RunFormat
+) -> np.ndarray:
+    """`_first_and_later` of all suffixes in the given runs, by run and offset.
+
+    Equal suffixes are equally far from their anchor, so a few distances are sorted at a time.
+    """
+    anchors, counts = runs["anchor"][rows].astype(np.int64), runs["count"][rows]
+    marks = np.zeros((2, len(rows), form.longest_run), bool)
+    step = max(SUFFIXES_PER_SORT // max(len(rows), 1), 1)
+    for nearest in range(0, form.longest_run, step):
+        first = np.maximum(anchors - nearest - step + 1, 0)
+        sizes = np.maximum(np.minimum(anchors - nearest + 1, counts) - first, 0)
+        at, offsets = arrays.owners_of(sizes), arrays.ranges(first, sizes)
+        alike = tokens[at] * form.longest_run + anchors[at] - offsets
+        ranks = rank_suffixes(runs, rows[at], offsets, form.length, alike)
+        marks[:, at, offsets] = _first_and_later(ranks, moments[at] + offsets)
+    return marks
+
+
+def _report(
+    runs: np.ndarray,
+    rows: np.ndarray,
+    offsets: np.ndarray | int,
+    counts: np.ndarray | int,
+    unsettled: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    strings = pa.nulls(len(rows)) if unsettled is None else [row.tobytes() for row in unsettled]
+    return pa.record_batch(
+        {
+            **{name: runs[name][rows] for name in DOCUMENT},
+            "start": (runs["start"][rows] + offsets).astype(np.int32),
+            "count": np.full(len(rows), counts, np.int32),
+            "unsettled": pa.array(strings, pa.binary()),
+        }
     )
 
 

@@ -35,6 +35,7 @@ def test_removal_equals_brute_force_in_one_bucket_in_many_and_in_passes(
 ):
     monkeypatch.setattr(suffix_dedup, "SPLITTERS_PER_PASS", 70)
     monkeypatch.setattr(suffix_dedup, "FAN_OUT", 9)
+    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_SORT", 1_000)
     chance, source, hot = random.Random(4), prose(1, 400), prose(2, 30)
 
     def excerpt() -> str:
