@@ -4,6 +4,9 @@ A table of documents has an integer `doc_id` and a `text`. An operator that hand
 back carries them in one struct while it works, so that no input column can clash with its own.
 """
 
+import pickle
+
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +54,13 @@ def row_with(frame: DataFrame, **added: Column) -> DataFrame:
 def id_remainder(folds: int) -> Column:
     """A document's fold, from the CRC-32 of its id as text; null without an id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its classes, so executors need no copy of this package."""
+
+    class Parcel:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from foliospark.llm import arrays
 from foliospark.llm.context_mixing import PrefixCode, code_lengths, counts_so_far, log_odds
 from foliospark.llm.counters import count_slots
-from foliospark.llm.frames import ids_and_texts
+from foliospark.llm.frames import broadcast_with_code, ids_and_texts
 from foliospark.operators.joins import lookup
 from foliospark.sources.scratch import materialize
 
@@ -138,7 +138,7 @@ def train_language_model(
     """
     if not 0 <= coded_words <= min(cached_words, 2**16):
         raise ValueError("coded_words must be at most cached_words and at most 65,536")
-    texts, context = ids_and_texts(docs), docs.sparkSession.sparkContext
+    texts, spark = ids_and_texts(docs), docs.sparkSession
     counted = texts.select("text").mapInArrow(_token_counts, "word binary, count long")
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     total, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
@@ -157,11 +157,11 @@ def train_language_model(
         slot_bits=min(max(total.bit_length() + 3, 16), MAX_SLOT_BITS),
     )
 
-    shared = context.broadcast(coder)
+    shared = broadcast_with_code(spark, coder)
     seen = count_slots(texts, lambda part: shared.value.counter_slots(part), coder.slot_bits + 2)
     shared.unpersist()
     odds = log_odds(seen[::2], seen[1::2], CORPUS_SMOOTHING).reshape(2, -1)
-    trained = context.broadcast(replace(coder, corpus_odds=odds))
+    trained = broadcast_with_code(spark, replace(coder, corpus_odds=odds))
     return LanguageModel(vocabulary, total, distinct, trained)
 
 

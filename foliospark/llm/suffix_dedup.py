@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliospark.llm import arrays
-from foliospark.llm.frames import ids_and_texts
+from foliospark.llm.frames import broadcast_with_code, ids_and_texts
 from foliospark.llm.suffixes import WORD, RunFormat, bytes_at, lots, rank_runs, rank_suffixes
 from foliospark.operators.joins import lookup
 from foliospark.operators.sizing import shuffle_partitions
@@ -133,7 +133,7 @@ def _passes(splitters: DataFrame, form: RunFormat) -> Iterator[_Pass]:
 
 def _sorted_buckets(suffixes: DataFrame, form: RunFormat, one_pass: _Pass) -> DataFrame:
     spark = suffixes.sparkSession
-    shared = spark.sparkContext.broadcast(one_pass)
+    shared = broadcast_with_code(spark, one_pass)
 
     def dealt(width: int) -> DataFrame:
         """The runs in ranges of `width` buckets."""
