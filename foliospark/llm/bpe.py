@@ -1,48 +1,48 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Texts are taken a block at a time and reduced to the block's distinct words. Spark folds the ranked
-merges over the bytes of each of those once, and then spells every text from their ids. The ranks
-are a literal of the plan, so nothing is shuffled or joined.
+Texts are taken a block at a time and reduced to distinct words. Spark folds the ranked merges over
+the bytes of those, with the ranks as a literal of the plan: once per corpus for the words of many
+blocks, and once per block for the others. Each text is then spelled from its words' ids where it
+was read, so no text is shuffled.
 """
 
 import base64
-import heapq
 import json
 import os
-import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliospark.llm import arrays
 from foliospark.llm.frames import ids_and_texts
-
-Ranks = Mapping[bytes, int]
+from foliospark.llm.pretokens import Ranks, split
+from foliospark.sources.scratch import materialize
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# The GPT-2 split pattern; no merge crosses from one of its matches to the next.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The bytes that a white-space character can start with in UTF-8.
-WHITE_SPACE_STARTS = b"\x09\x0a\x0b\x0c\x0d\x20\xc2\xe1\xe2\xe3"
+BLOCK_BYTES = 8 * 2**20
+MAX_SHARED_WORD_BYTES = 32
 
-BLOCK_BYTES = 32 * 2**20
-PHRASES_AT_ONCE = 2**15
+# A part of a word is one integer. From the top it holds the rank of merging it with the next part,
+# its offset in the word, and its id. The smallest part is thus the next to merge.
+ID_BITS = 22
+NO_ID = 2**ID_BITS - 1
+RANK_SHIFT = 40
 
-# A part of a word is one integer: the rank of merging it with the next part, then its offset.
-OFFSET_BITS = 8
-MAX_FOLDED_BYTES = 2**OFFSET_BITS - 1
-NO_MERGE = 2**22
+# Two parts that merge with nothing enclose every word. Their offsets are beyond those of any word.
+CLOSING = 2 ** (RANK_SHIFT + ID_BITS) - 1
+OPENING = CLOSING - 2**ID_BITS
 
 # Spark searches a map entry by entry, so the rank map is hashed into maps of about this size.
-ENTRIES_PER_MAP = 4
+ENTRIES_PER_MAP = 6
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -52,22 +52,35 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, shared_words: int = 2**19) -> DataFrame:
     """`doc_id` and `token_ids` for each input row, as tiktoken encodes ordinary text.
 
+    The ids of at most `shared_words` widespread words are sent to all executors, which saves work
+    and changes no result.
+
     A null or empty text has no ids, and texts and words of any length are encoded whole. Of equal
     ranks the leftmost pair merges first. Null and repeated ids are passed through, other columns
     are ignored, and no rows give no rows.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= NO_MERGE:
-        raise ValueError(f"the ranks must cover every single byte and stay below {NO_MERGE}")
-    blocks = ids_and_texts(docs).mapInArrow(
-        partial(_blocks, ranks=docs.sparkSession.sparkContext.broadcast(dict(ranks))),
-        "doc_ids array<long>, spellings array<array<int>>, words array<binary>",
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= NO_ID:
+        raise ValueError(f"the ranks must cover every single byte and stay below {NO_ID}")
+    texts, context = ids_and_texts(docs), docs.sparkSession.sparkContext
+    shared_ranks, rank_maps = context.broadcast(dict(ranks)), _rank_maps(ranks)
+
+    # A word that is a token as a whole is never folded.
+    whole = {"word": list(ranks), "ids": [[rank] for rank in ranks.values()]}
+    folded = _let(rank_maps, lambda maps: _merged(F.col("bytes"), maps)).alias("ids")
+    common = _widespread_words(texts, shared_ranks, shared_words).select("word", folded).toArrow()
+    known = pa.concat_tables([pa.table(whole, common.schema), common]).combine_chunks()
+
+    blocks = texts.mapInArrow(
+        partial(_blocks, ranks=shared_ranks, known=context.broadcast(known)),
+        """doc_ids array<long>, spellings array<array<int>>,
+           known_words array<array<int>>, new_words array<array<int>>""",
     )
 
     def encode_words(maps: Column) -> Column:
-        return F.transform("words", lambda word: _word_ids(word, partial(_rank, maps)))
+        return F.concat("known_words", F.transform("new_words", lambda word: _merged(word, maps)))
 
     def spell_texts(word_ids: Column) -> Column:
         def text(doc_id: Column, spelling: Column) -> Column:
@@ -76,7 +89,7 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
         return F.zip_with("doc_ids", "spellings", text)
 
-    return blocks.select(F.inline(_let(_let(_rank_maps(ranks), encode_words), spell_texts)))
+    return blocks.select(F.inline(_let(_let(rank_maps, encode_words), spell_texts)))
 
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:
@@ -84,155 +97,119 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
     pieces = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = base64.b64encode(piece).decode()
+    by_id = F.from_json(F.lit(json.dumps(pieces)), "array<binary>")
+    found = F.transform(token_ids, lambda rank: F.get(by_id, rank))
     # Only strings can be joined in one go. The casts keep the bytes, valid UTF-8 or not.
-    by_id = F.from_json(F.lit(json.dumps(pieces)), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda rank: F.get(by_id, rank)), "").cast("binary")
+    return F.array_join(found.cast("array<string>"), "").cast("binary")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
+    """Evaluate `value` once, however often `body` uses it: a fold over nothing passes it on."""
+    return F.aggregate(F.array().cast("array<int>"), value, lambda same, _: same, body)
 
 
 def _rank_maps(ranks: Ranks) -> Column:
-    maps = [{} for _ in range(len(ranks) // ENTRIES_PER_MAP)]
-    for piece, rank in ranks.items():
-        maps[zlib.crc32(piece) % len(maps)][piece.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(maps, separators=",:")), "array<map<string, int>>")
-
-
-def _rank(maps: Column, piece: Column) -> Column:
-    """Null for a piece that is null or not in the vocabulary."""
-    return _let(piece, lambda key: maps[(F.crc32(key) % F.size(maps)).cast("int")][F.hex(key)])
-
-
-def _word_ids(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """Start from single bytes, and merge the pair of lowest rank for as long as there is one."""
-    size = F.length(word)
-
-    def offset(part: Column) -> Column:
-        return part.bitwiseAND(MAX_FOLDED_BYTES)
+    """The rank of every two ids whose bytes make a token together."""
+    pairs = {
+        ranks[token[:cut]] << ID_BITS | ranks[token[cut:]]: rank
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    }
+    maps = [{} for _ in range(len(pairs) // ENTRIES_PER_MAP | 1)]
+    for pair, rank in pairs.items():
+        maps[pair % len(maps)][pair] = rank
+    parsed = F.from_json(F.lit(json.dumps(maps, separators=",:")), "array<map<string, long>>")
+    return parsed.cast("array<map<long, long>>")
+
+
+def _merged(word: Column, maps: Column) -> Column:
+    """Start from the ids of single bytes, and merge the pair of lowest rank while there is one."""
+    no_id = F.lit(NO_ID).cast("long")
+
+    def id_of(part: Column) -> Column:
+        return part.bitwiseAND(no_id)
+
+    def rank_bits(left: Column, right: Column) -> Column:
+        pair = F.shiftleft(left, ID_BITS).bitwiseOR(right)
+        rank = _let(pair, lambda key: maps[(key % F.size(maps)).cast("int")][key])
+        return F.shiftleft(F.coalesce(rank, no_id), RANK_SHIFT)
+
+    def single_byte(byte: Column, at: Column) -> Column:
+        own, offset = byte.cast("long"), F.shiftleft(at.cast("long"), ID_BITS)
+        return rank_bits(own, F.get(word, at + 1)).bitwiseOR(offset).bitwiseOR(own)
+
+    def absorb(parts: Column, best: Column, next_at: Column, before: Column) -> Column:
+        """The best part absorbs the next, which gives it and the one before it a new pair."""
+        token, after = F.shiftright(best, RANK_SHIFT), parts[next_at + 1]
+        offset = best.bitwiseAND(2**RANK_SHIFT - 2**ID_BITS)
+        grown = rank_bits(token, id_of(after)).bitwiseOR(offset).bitwiseOR(token)
+        reranked = rank_bits(id_of(before), token).bitwiseOR(before.bitwiseAND(2**RANK_SHIFT - 1))
+        return F.transform(
+            F.array_remove(parts, parts[next_at]),
+            lambda part: F.when(part == best, grown).when(part == before, reranked).otherwise(part),
+        )
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank(F.substring(word, start + 1, end - start))
+    def step(parts: Column, _: Column) -> Column:
+        def merge(best: Column) -> Column:
+            next_at = F.array_position(parts, best).cast("int")
+            fewer = _let(next_at, lambda at: _let(parts[at - 2], partial(absorb, parts, best, at)))
+            return F.when(best < NO_ID << RANK_SHIFT, fewer).otherwise(parts)
 
-    def part_at(start: Column, pair_end: Column) -> Column:
-        pair_rank = F.coalesce(rank_between(start, pair_end), F.lit(NO_MERGE))
-        return F.shiftleft(pair_rank, OFFSET_BITS).bitwiseOR(start)
+        return _let(F.array_min(parts), merge)
 
-    def absorb(parts: Column, right: Column) -> Column:
-        """Without the part at `right`, only the two parts before it have a new pair."""
+    def ids(parts: Column) -> Column:
+        return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda p: id_of(p).cast("int"))
 
-        def rerank(part: Column, place: Column) -> Column:
-            changed = (place < right) & (place + 2 >= right)
-            renewed = part_at(offset(part), offset(F.get(parts, place + 3)))
-            return F.when(changed, renewed).otherwise(part)
+    single_bytes = F.array_append(F.array_prepend(F.transform(word, single_byte), OPENING), CLOSING)
+    return F.aggregate(word, single_bytes, step, ids)
 
-        return F.transform(F.array_remove(parts, parts[right]), rerank)
 
-    def merge(parts: Column, _: Column) -> Column:
-        def merged(best: Column) -> Column:
-            right = F.array_position(parts, best).cast("int")
-            fewer = _let(right, lambda place: absorb(parts, place))
-            return F.when(best < NO_MERGE << OFFSET_BITS, fewer).otherwise(parts)
+def _widespread_words(texts: DataFrame, ranks: Broadcast, most: int) -> DataFrame:
+    """Each `word`, with its `bytes`, that is in several blocks; the `most` widespread at most."""
 
-        return _let(F.array_min(parts), merged)
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.batch_slices(batches, BLOCK_BYTES):
+            yield pa.record_batch({"word": split(block["text"], ranks.value)[0]})
 
-    def ids(parts: Column) -> Column:
-        return F.transform(
-            F.slice(parts, 2, size), lambda end, at: rank_between(offset(parts[at]), offset(end))
-        )
+    def as_bytes(found: pa.Array) -> pa.Array:
+        return _byte_ids(found, ranks.value)
 
-    # One more part than bytes marks the end of the word.
-    single_bytes = F.transform(
-        F.sequence(F.lit(0), size), lambda at: part_at(at, F.when(at + 2 <= size, at + 2))
+    in_blocks = texts.select("text").mapInArrow(words, "word binary")
+    counted = in_blocks.where(F.length("word") <= MAX_SHARED_WORD_BYTES).groupBy("word").count()
+    repeated = materialize(counted.where("count > 1").withColumnRenamed("count", "blocks"))
+    histogram = repeated.groupBy("blocks").count().orderBy(F.desc("blocks")).take(most)
+    totals = accumulate(count for _, count in histogram)
+    fitting = [row.blocks for row, total in zip(histogram, totals) if total <= most]
+    return (
+        repeated.where(F.col("blocks") >= min(fitting, default=None))
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
+        .select("word", F.arrow_udf(as_bytes, "array<int>")("word").alias("bytes"))
     )
-    folded = F.aggregate(F.sequence(F.lit(2), size), single_bytes, merge, ids)
-    return _let(rank(word), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, and each text as numbers of those."""
+def _blocks(
+    batches: Iterator[pa.RecordBatch], ranks: Broadcast, known: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """One row per block. Its texts are spelled as numbers of the known and then the new words."""
     for block in arrays.batch_slices(batches, BLOCK_BYTES):
-        by_text = [_phrases(texts) for texts in arrays.text_slices(block["text"])]
-        phrases = _numbered([lists.values for lists in by_text])
-        by_phrase = [
-            _words(phrases.dictionary[start : start + PHRASES_AT_ONCE], ranks)
-            for start in range(0, len(phrases.dictionary), PHRASES_AT_ONCE)
-        ]
-        words = _numbered([lists.values for lists in by_phrase])
-        phrase_words = arrays.as_lists(words.indices, _list_sizes(by_phrase)).take(phrases.indices)
-        text_offsets = phrase_words.offsets.take(arrays.offsets_of(_list_sizes(by_text)))
+        words, spellings = split(block["text"], ranks.value)
+        met = known.value.filter(pc.is_in(known.value["word"], value_set=words))
+        places = pc.index_in(words, value_set=met["word"])
+        known_first = np.argsort(places.is_null().to_numpy(zero_copy_only=False), kind="stable")
+        numbers = np.argsort(known_first).astype(np.int32).take(spellings.values)
         columns = {
             "doc_ids": block["doc_id"],
-            "spellings": pa.ListArray.from_arrays(text_offsets, phrase_words.values),
-            "words": words.dictionary,
+            "spellings": pa.ListArray.from_arrays(spellings.offsets, numbers),
+            "known_words": met["ids"].take(places.drop_null()).combine_chunks(),
+            "new_words": _byte_ids(words.filter(places.is_null()), ranks.value),
         }
         yield pa.record_batch(
             {name: arrays.as_lists(values, [len(values)]) for name, values in columns.items()}
         )
 
 
-def _phrases(texts: pa.Array) -> pa.ListArray:
-    """Cut each text before every space that something visible follows.
-
-    The split pattern always starts a new match there, so it need only see the distinct phrases.
-    """
-    data, offsets = arrays.raw_bytes(texts)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    cuts = spaces[~np.isin(data[spaces + 1], list(WHITE_SPACE_STARTS), kind="table")]
-    before = np.searchsorted(cuts, offsets)
-    edges = np.insert(cuts, before, offsets).astype(np.int32)
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-    phrases = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
-    return arrays.as_lists(phrases, np.diff(before) + 1)
-
-
-def _words(phrases: pa.Array, ranks: Broadcast) -> pa.ListArray:
-    split = regex.compile(WORD_PATTERN).findall
-
-    def words(phrase: bytes) -> list:
-        found = split(phrase.decode(errors="replace"))
-        if len(phrase) <= MAX_FOLDED_BYTES // 3:
-            return found
-        return [part for word in found for part in _foldable(word.encode(), ranks.value)]
-
-    lists = [words(phrase) for phrase in phrases.to_numpy(zero_copy_only=False)]
-    return pa.array(lists, pa.list_(pa.binary()))
-
-
-def _foldable(word: bytes, ranks: Ranks) -> list[bytes]:
-    """The word itself, or its finished tokens if it is too long to fold.
-
-    A fold copies its parts at every merge, which would take hours for a megabyte without a break.
-    Here the same merges are taken from a heap.
-    """
-    if len(word) <= MAX_FOLDED_BYTES or word in ranks:
-        return [word]
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    pairs = []
-
-    def offer(cut: int) -> None:
-        start, end = start_of.get(cut), end_of.get(cut)
-        if start is not None and end is not None and word[start:end] in ranks:
-            heapq.heappush(pairs, (ranks[word[start:end]], start, cut, end))
-
-    for cut in end_of:
-        offer(cut)
-    while pairs:
-        _, start, cut, end = heapq.heappop(pairs)
-        if start_of.get(cut) == start and end_of.get(cut) == end:
-            del start_of[cut], end_of[cut]
-            end_of[start], start_of[end] = end, start
-            offer(start)
-            offer(end)
-    return [word[start:end] for start, end in end_of.items()]
-
-
-def _numbered(parts: list[pa.Array]) -> pa.DictionaryArray:
-    return pa.chunked_array(parts).dictionary_encode().combine_chunks()
-
-
-def _list_sizes(parts: list[pa.ListArray]) -> np.ndarray:
-    return np.concatenate([lists.value_lengths().to_numpy() for lists in parts])
+def _byte_ids(words: pa.Array, ranks: Ranks) -> pa.ListArray:
+    data, offsets = arrays.raw_bytes(words)
+    ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    return arrays.as_lists(ids.take(data), np.diff(offsets))

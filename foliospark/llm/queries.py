@@ -44,8 +44,9 @@ def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and of the bytes."""
     ranks = bpe.load_ranks(rank_file)
-    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.encode(read_table(spark, folder, "documents"), ranks).select(
+    encoded = bpe.encode(read_table(spark, folder, "documents"), ranks)
+    listed = F.expr("substring(bracketed, 2, length(bracketed) - 2)")
+    return encoded.withColumn("bracketed", F.to_json("token_ids").cast("binary")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),

@@ -5,16 +5,17 @@ import pytest
 import tiktoken
 
 from foliospark.llm import bpe
+from foliospark.llm.pretokens import WORD_PATTERN
 from tests.expected import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-PIECES = [*"ab1 \n\t\r!é語😀  　\u0085\x1c€\0", "  ", "'s", "'LL", " the", "<|endoftext|>"]
+PIECES = [*"ab1,. \n\t\r!é語😀  　\u0085\x1c€\0", "  ", "'s", "'LL", " the", "<|endoftext|>"]
 
 
-def assert_encodes_like_tiktoken(spark, rows, ranks):
-    own = tiktoken.Encoding("own", pat_str=bpe.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = bpe.encode(documents(spark, rows, clashing="token_ids words spellings"), ranks)
+def assert_encodes_like_tiktoken(spark, rows, ranks, **options):
+    own = tiktoken.Encoding("", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = bpe.encode(documents(spark, rows, clashing="token_ids words word"), ranks, **options)
     found = encoded.select("*", bpe.decode("token_ids", ranks)).toArrow().to_pydict().values()
     assert Counter((i, tuple(ids), back) for i, ids, back in zip(*found)) == Counter(
         (i, tuple(own.encode_ordinary(text or "")), (text or "").encode()) for i, text in rows
@@ -25,16 +26,17 @@ def test_odd_random_and_very_long_texts_equal_tiktoken_and_decode_to_themselves(
     chance = random.Random(5)
     texts = ["".join(chance.choices(PIECES, k=chance.randrange(25))) for _ in range(1_500)]
     unbroken = prose(2, 3_000).replace(" ", "").replace(".", "")
-    texts += [prose(1, 400_000), unbroken, "a" * 254, "a" * 255, "a" * 256, " " * 20_000 + "x"]
+    texts += [prose(1, 8_000) * 50, unbroken, "a" * 254, "a" * 255, "a" * 256, " " * 20_000 + "x"]
     assert_encodes_like_tiktoken(spark, [*ODD_ROWS, *enumerate(texts)], bpe.load_ranks())
 
 
-def test_ties_go_left_and_a_merge_may_enable_a_lower_rank(spark):
+@pytest.mark.parametrize("shared_words", [0, 20])
+def test_ties_go_left_and_a_merge_may_enable_a_lower_rank(spark, shared_words):
     merges = [b"abc", b"aa", b"bc", b"ab", b"aaa", b"caab", b"ca", b"bbb"]
     chance = random.Random(6)
     texts = ["".join(chance.choices("abc", k=size)) for size in [*range(12), 300] * 30]
     ranks = BYTES | {piece: 256 + rank for rank, piece in enumerate(merges)}
-    assert_encodes_like_tiktoken(spark, list(enumerate(texts)), ranks)
+    assert_encodes_like_tiktoken(spark, list(enumerate(texts)), ranks, shared_words=shared_words)
 
 
 def test_decoding_null_and_unknown_ids(spark):
@@ -43,7 +45,7 @@ def test_decoding_null_and_unknown_ids(spark):
     assert [row[0] for row in decoded.collect()] == [None, b"\xffa"]
 
 
-def test_no_rows_give_no_rows_and_nothing_is_shuffled(spark):
+def test_no_rows_give_no_rows_and_no_text_is_shuffled(spark):
     encoded = bpe.encode(documents(spark, []), BYTES)
     assert "Exchange" not in plan_of(encoded) and "from_json" not in plan_of(encoded)
     assert encoded.count() == 0
