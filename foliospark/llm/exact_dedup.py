@@ -29,7 +29,7 @@ def mark_copies(
     Texts that merely share their `fingerprint` are told apart.
 
     Null and empty texts form one group, and texts of any length are compared whole. A null id
-    ranks after all others. Repeated rows each count towards `group_size` and get the same verdict.
+    ranks after all others. Repeated rows each count towards `group_size` and get the same result.
     Input columns named like a result column are replaced. No rows give no rows.
     """
     grouped = _with_groups(docs, content, fingerprint)

@@ -14,7 +14,7 @@ ROWS = [
     *enumerate(["a  b\n", "a\tb ", "a b", "A b", " a b", "a b", LONG, LONG + "!", LONG]),
     (20, prose(901, 40)),
 ]
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+RESULT = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def brute_force(rows):
@@ -29,7 +29,7 @@ def brute_force(rows):
 def test_groups_equal_brute_force_even_if_fingerprints_collide(spark, fingerprint):
     docs = documents(spark, ROWS, clashing="row fingerprint variants content KEPT keep_id")
     marked = mark_copies(docs, fingerprint=fingerprint)
-    assert bag(marked, *VERDICT) == Counter(brute_force(ROWS))
+    assert bag(marked, *RESULT) == Counter(brute_force(ROWS))
     assert marked.columns[2:] == "row fingerprint variants content keep_id group_size kept".split()
 
 
