@@ -24,6 +24,9 @@ MAP_RATE = 0.002
 MAX_LOG_ODDS = 12
 MAP_ENTRIES = 4 * MAX_LOG_ODDS + 1
 
+# The arrays for about so many bits stay in the processor's cache.
+CACHED_BITS = 2**14
+
 
 @dataclass(frozen=True)
 class PrefixCode:
@@ -53,7 +56,7 @@ class PrefixCode:
         """The length of each symbol's code, and the nodes and bits of all codes end to end."""
         lengths = np.diff(self.offsets)[symbols]
         steps = arrays.ranges(self.offsets[symbols], lengths)
-        return lengths, self.nodes[steps], self.bits[steps]
+        return lengths, self.nodes.take(steps), self.bits.take(steps)
 
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray, smoothing: float) -> np.ndarray:
@@ -64,13 +67,16 @@ def counts_so_far(
     slots: np.ndarray, bits: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each bit, the zeros and ones that its 16-bit slot has seen earlier in its passage."""
-    order = np.argsort(slots, kind="stable")
-    passages = np.repeat(np.arange(len(sizes), dtype=np.int64) << 16, sizes)
-    edges = arrays.run_edges((passages | slots)[order])
-    # One running sum counts both: zeros in its lower half and ones in its upper half.
-    running = arrays.offsets_of(np.int64(1) << (bits[order].view(np.uint8) << 5))
-    counts = np.empty(len(bits), "<i8")
-    counts[order] = running[:-1] - np.repeat(running[edges[:-1]], np.diff(edges))
+    counts, offsets = np.empty(len(bits), "<i8"), arrays.offsets_of(sizes)
+    for run in arrays.runs_of(sizes, CACHED_BITS):
+        span = slice(offsets[run.start], offsets[run.stop])
+        order = np.argsort(slots[span], kind="stable")
+        passages = np.repeat(np.arange(len(sizes[run])) << 16, sizes[run])
+        keys = (passages | slots[span]).take(order)
+        # One running sum counts both: zeros in its lower half and ones in its upper half.
+        running = arrays.offsets_of(np.int64(1) << bits[span].take(order) * np.uint8(32))[:-1]
+        running[1:] -= np.maximum.accumulate(running[1:] * (keys[1:] != keys[:-1]))
+        counts[span][order] = running
     return counts.view("<i4")[::2], counts.view("<i4")[1::2]
 
 
@@ -101,29 +107,32 @@ def code_lengths(
     gate_numbers = np.arange(len(first_weights), dtype=gates.dtype)[:, None]
 
     longest_first = np.argsort(-steps)
-    starts, ends = first_step[longest_first], first_step[longest_first + 1]
+    starts = first_step[longest_first]
+    live_at = np.searchsorted(-steps[longest_first], -np.arange(steps.max(initial=0)))
     weights = np.tile(first_weights.astype(np.float32), (len(sizes), 1, 1))
     corrections = np.zeros(len(sizes) * MAP_ENTRIES, np.float32)
     own_map = np.arange(len(sizes))[:, None] * MAP_ENTRIES + MAP_ENTRIES // 2
     misses = np.zeros(is_real.shape, np.float32)
-    for step in range(steps.max(initial=0)):
-        live = np.count_nonzero(starts + step < ends)
+    for step, live in enumerate(live_at.tolist()):
         rows = starts[:live] + step
-        given, seen, counted = inputs[rows], bits[rows], is_real[rows]
-        is_open = (gates[rows][:, None] == gate_numbers).astype(np.float32)
+        given, seen = inputs.take(rows, axis=0), bits.take(rows, axis=0).astype(np.float32)
+        is_open = (gates.take(rows, axis=0)[:, None] == gate_numbers).astype(np.float32)
 
-        mixed = ((weights[:live] @ given) * is_open).sum(axis=1).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        mixed = _limited(np.einsum("pgb,pgb->pb", weights[:live] @ given, is_open))
         entries = own_map[:live] + np.rint(2 * mixed).astype(np.int64)
-        refined = (mixed + corrections[entries]).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
-        misses[rows] = missed = (seen - _squash(refined)) * counted
+        misses[rows] = missed = seen - _squash(_limited(mixed + corrections.take(entries)))
 
-        errors = (seen - _squash(mixed))[:, None] * is_open
-        weights[:live] += MIXER_RATE * (errors @ given.transpose(0, 2, 1))
+        is_open *= (seen - _squash(mixed))[:, None]
+        weights[:live] += MIXER_RATE * (is_open @ given.transpose(0, 2, 1))
         np.add.at(corrections, entries.ravel(), MAP_RATE * missed.ravel())
 
-    per_step = -np.log2(1 - np.abs(misses)).sum(axis=1, dtype=np.float64)
+    per_step = -np.log2(1 - np.abs(misses) * is_real).sum(axis=1, dtype=np.float64)
     return np.bincount(arrays.owners_of(steps), per_step, minlength=len(sizes))
 
 
+def _limited(log_odds: np.ndarray) -> np.ndarray:
+    return np.minimum(np.maximum(log_odds, -MAX_LOG_ODDS), MAX_LOG_ODDS)
+
+
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))

@@ -24,7 +24,7 @@ from foliospark.llm import arrays
 from foliospark.llm.context_mixing import PrefixCode, code_lengths, counts_so_far, log_odds
 from foliospark.llm.counters import count_slots
 from foliospark.llm.frames import broadcast_with_code, ids_and_texts
-from foliospark.operators.joins import lookup
+from foliospark.operators.joins import salted_lookup
 from foliospark.sources.scratch import materialize
 
 # No word is empty, so the empty word can stand for the end of a text.
@@ -36,7 +36,8 @@ MAX_SLOT_BITS = 22
 
 # What a text teaches is forgotten after so many tokens, which bounds the memory for any text.
 PASSAGE_TOKENS = 2**14
-TOKENS_AT_ONCE = 2**16
+TOKENS_AT_ONCE = 2**15
+SCORING_SLICE_BYTES = 6 * 2**20
 COUNTING_SLICE_BYTES = 16 * 2**20
 
 CORPUS_SMOOTHING = 4.0
@@ -57,9 +58,12 @@ class _Passages(NamedTuple):
     bits: np.ndarray
 
     def slots(self, order: int, slot_bits: int) -> np.ndarray:
-        """For each bit, a hash of its node and of the `order` tokens before its own."""
-        hashed = (np.repeat(self.contexts[order - 1], self.lengths) ^ self.nodes) * arrays.GOLDEN
-        return (hashed >> np.uint64(64 - slot_bits)).view(np.int64)
+        """For each bit, its node mixed into a hash of the `order` tokens before its own.
+
+        The slots of one token thus lie close together in memory.
+        """
+        hashed = (self.contexts[order - 1] >> np.uint64(64 - slot_bits)).view(np.int64)
+        return np.repeat(hashed, self.lengths) ^ self.nodes
 
 
 @dataclass(frozen=True)
@@ -85,12 +89,15 @@ class _Coder:
         last = np.where(places > 0, np.roll(tokens.hashes(), 1), 0)
         last_two = arrays.scramble(last) + np.where(places > 1, np.roll(last, 1), 0)
         edges = np.append(np.flatnonzero(places % PASSAGE_TOKENS == 0), len(places))
-        texts = tokens.owners()[edges[:-1]]
-        for run in arrays.runs_of(np.diff(edges), TOKENS_AT_ONCE):
-            span = slice(edges[run.start], edges[run.stop])
-            lengths, nodes, bits = self.code.spell(np.minimum(ranks[span], self.escape))
-            sizes = np.add.reduceat(lengths, edges[run] - span.start)
-            yield _Passages(texts[run], sizes, lengths, [last[span], last_two[span]], nodes, bits)
+        # Passages advance side by side, so those of similar length go together.
+        by_size = np.argsort(np.diff(edges))
+        starts, sizes = edges[by_size], np.diff(edges)[by_size]
+        texts = np.searchsorted(tokens.offsets, starts, side="right") - 1
+        for run in arrays.runs_of(sizes, TOKENS_AT_ONCE):
+            at = arrays.ranges(starts[run], sizes[run])
+            lengths, nodes, bits = self.code.spell(np.minimum(ranks[at], self.escape))
+            in_bits = np.add.reduceat(lengths, arrays.offsets_of(sizes[run])[:-1])
+            yield _Passages(texts[run], in_bits, lengths, [last[at], last_two[at]], nodes, bits)
 
     def counter_slots(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The counter of every bit, in a table laid out by order, slot and value."""
@@ -105,9 +112,9 @@ class _Coder:
         first, second = part.slots(1, self.slot_bits), part.slots(2, self.slot_bits)
         zeros, ones = counts_so_far(first.astype(np.uint16), part.bits, part.sizes)
         inputs = [
-            self.code.log_odds[part.nodes],
-            self.corpus_odds[0][first],
-            self.corpus_odds[1][second],
+            self.code.log_odds.take(part.nodes),
+            self.corpus_odds[0].take(first),
+            self.corpus_odds[1].take(second),
             log_odds(*counts_so_far(part.nodes, part.bits, part.sizes), TEXT_SMOOTHING),
             log_odds(zeros, ones, TEXT_SMOOTHING),
         ]
@@ -187,7 +194,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     uncached = coded.select("row_no", F.explode("uncached").alias("word"))
     joined = (
-        lookup(uncached, model.vocabulary, "word", row_id="row_no", how="inner")
+        salted_lookup(uncached, model.vocabulary.hint("shuffle_hash"), "word", "row_no", "inner")
         .groupBy("row_no")
         .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
     )
@@ -226,7 +233,7 @@ def _code_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterato
     """Score each text as if its uncached tokens were unknown, and list those tokens."""
     coder: _Coder = shared.value
     logs_by_rank = np.log10(np.append(coder.counts, 0) + 1)
-    for batch in arrays.batch_slices(batches):
+    for batch in arrays.batch_slices(batches, SCORING_SLICE_BYTES):
         tokens = _tokens(batch["text"])
         ranks, per_text = coder.ranks(tokens), partial(np.add.reduceat, indices=tokens.offsets[:-1])
         logs, is_uncached = logs_by_rank[ranks], ranks == len(coder.words)
