@@ -157,13 +157,26 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
 def _with_leaders(postings: DataFrame) -> DataFrame:
     """Add each signature's `leader` and number of `texts`.
 
-    For a combination that is the text with the fewest rarer tokens, the likeliest original.
+    For a combination that is the text with the fewest rarer tokens, the likeliest original. A
+    shared passage gives many signatures with the same texts. They become one, which counts `weight`
+    times and stands where the earliest of them stood, so that those texts meet only once.
     """
     oddity = F.when(F.col("signature") % 2 == 0, 0).otherwise(F.col("own.covered"))
-    leader = F.min(F.struct(oddity.alias("oddity"), "own"))["own"]
-    leaders = postings.groupBy("signature").agg(leader.alias("leader"), F.count("*").alias("texts"))
-    shared = materialize(leaders.where("texts > 1"))
-    return materialize(lookup(postings, shared, "signature", row_id="own", how="inner"))
+    leaders = postings.groupBy("signature").agg(
+        F.min(F.struct(oddity.alias("oddity"), "own"))["own"].alias("leader"),
+        F.count("*").alias("texts"),
+        F.bit_xor(F.xxhash64("own.doc_id")).alias("members"),
+    )
+    led = lookup(postings, materialize(leaders.where("texts > 1")), "signature", "own", "inner")
+    alike, sides = F.xxhash64("members", "texts", "leader.doc_id"), ("own", "leader")
+    whose = [F.col(side).dropFields("covered").alias(side) for side in sides]
+    earliest = [F.min(f"{side}.covered").alias(f"{side}_at") for side in sides]
+    placed = [F.col(side).withField("covered", F.col(f"{side}_at")).alias(side) for side in sides]
+    return materialize(
+        led.groupBy(alike.alias("signature"), "texts", *whose)
+        .agg(*earliest, F.count("*").alias("weight"))
+        .select("signature", "texts", "weight", *placed)
+    )
 
 
 def _across_parts(index: DataFrame, parts: DataFrame) -> DataFrame:
@@ -171,9 +184,8 @@ def _across_parts(index: DataFrame, parts: DataFrame) -> DataFrame:
     rows = index.selectExpr("*", "own.doc_id AS part", "leader.doc_id AS main")
     rows = _renamed(_renamed(rows, "part", parts, "signature"), "main", parts, "own")
     tiles = F.ceil(F.col("texts") / TILE_TEXTS)
-    outsiders = rows.where("part <> main").select(
-        "signature", "own", "part", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    )
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    outsiders = rows.where("part <> main").select("signature", "own", "weight", "part", every_tile)
     others = rows.select(
         "signature",
         F.col("own").alias("other"),
@@ -199,7 +211,7 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     return (
         meetings.where(overlap * (100 + percent) >= (sizes[0] + sizes[1]) * percent)
         .groupBy(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
-        .agg((F.count("*") >= F.min(matches)).alias("enough"))
+        .agg((F.sum("weight") >= F.min(matches)).alias("enough"))
         .where("enough")
         .drop("enough")
     )
