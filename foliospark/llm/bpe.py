@@ -30,6 +30,7 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 BLOCK_BYTES = 8 * 2**20
 MAX_SHARED_WORD_BYTES = 32
+WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 # A part of a word is one integer. From the top it holds the rank of merging it with the next part,
 # its offset in the word, and its id. The smallest part is thus the next to merge.
@@ -41,8 +42,8 @@ RANK_SHIFT = 40
 CLOSING = 2 ** (RANK_SHIFT + ID_BITS) - 1
 OPENING = CLOSING - 2**ID_BITS
 
-# Spark searches a map entry by entry, so the rank map is hashed into maps of about this size.
-ENTRIES_PER_MAP = 6
+# Spark searches a map entry by entry, so the rank map is hashed into one per so many tokens.
+TOKENS_PER_MAP = 3
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -67,11 +68,10 @@ def encode(docs: DataFrame, ranks: Ranks, shared_words: int = 2**19) -> DataFram
     texts, context = ids_and_texts(docs), docs.sparkSession.sparkContext
     shared_ranks, rank_maps = context.broadcast(dict(ranks)), _rank_maps(ranks)
 
-    # A word that is a token as a whole is never folded.
-    whole = {"word": list(ranks), "ids": [[rank] for rank in ranks.values()]}
     folded = _let(rank_maps, lambda maps: _merged(F.col("bytes"), maps)).alias("ids")
-    common = _widespread_words(texts, shared_ranks, shared_words).select("word", folded).toArrow()
-    known = pa.concat_tables([pa.table(whole, common.schema), common]).combine_chunks()
+    common = _widespread_words(texts, shared_ranks, shared_words).select("word", folded)
+    parcels = materialize(common).mapInArrow(_packed, "parcel binary")
+    known = [row.parcel for row in parcels.collect()]
 
     blocks = texts.mapInArrow(
         partial(_blocks, ranks=shared_ranks, known=context.broadcast(known)),
@@ -110,16 +110,15 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _rank_maps(ranks: Ranks) -> Column:
     """The rank of every two ids whose bytes make a token together."""
-    pairs = {
-        ranks[token[:cut]] << ID_BITS | ranks[token[cut:]]: rank
-        for token, rank in ranks.items()
-        for cut in range(1, len(token))
-        if token[:cut] in ranks and token[cut:] in ranks
-    }
-    maps = [{} for _ in range(len(pairs) // ENTRIES_PER_MAP | 1)]
-    for pair, rank in pairs.items():
-        maps[pair % len(maps)][pair] = rank
-    parsed = F.from_json(F.lit(json.dumps(maps, separators=",:")), "array<map<string, long>>")
+    count = len(ranks) // TOKENS_PER_MAP | 1
+    maps = [""] * count
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                pair = ranks[token[:cut]] << ID_BITS | ranks[token[cut:]]
+                maps[pair % count] += f',"{pair}":{rank}'
+    listed = ",".join(f"{{{entries[1:]}}}" for entries in maps)
+    parsed = F.from_json(F.lit(f"[{listed}]"), "array<map<string, long>>")
     return parsed.cast("array<map<long, long>>")
 
 
@@ -188,13 +187,26 @@ def _widespread_words(texts: DataFrame, ranks: Broadcast, most: int) -> DataFram
     )
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and their ids as compressed values, which only the executors unpack."""
+    for batch in batches:
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, WORD_IDS, options=options) as writer:
+            writer.write_batch(batch.cast(WORD_IDS))
+        yield pa.record_batch({"parcel": [sink.getvalue().to_pybytes()]})
+
+
 def _blocks(
     batches: Iterator[pa.RecordBatch], ranks: Broadcast, known: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """One row per block. Its texts are spelled as numbers of the known and then the new words."""
+    # A word that is a token as a whole is never folded.
+    whole = {"word": list(ranks.value), "ids": [[rank] for rank in ranks.value.values()]}
+    folded = [pa.ipc.open_stream(parcel).read_all() for parcel in known.value]
+    table = pa.concat_tables([pa.table(whole, WORD_IDS), *folded])
     for block in arrays.batch_slices(batches, BLOCK_BYTES):
         words, spellings = split(block["text"], ranks.value)
-        met = known.value.filter(pc.is_in(known.value["word"], value_set=words))
+        met = table.filter(pc.is_in(table["word"], value_set=words))
         places = pc.index_in(words, value_set=met["word"])
         known_first = np.argsort(places.is_null().to_numpy(zero_copy_only=False), kind="stable")
         numbers = np.argsort(known_first).astype(np.int32).take(spellings.values)

@@ -12,12 +12,15 @@ SEGMENT_BITS = 16
 
 
 def count_slots(
-    texts: DataFrame, slots_of: Callable[[pa.Array], Iterable[np.ndarray]], bits: int
+    texts: DataFrame,
+    slots_of: Callable[[pa.Array], Iterable[np.ndarray]],
+    bits: int,
+    summarize: Callable[[np.ndarray], np.ndarray],
 ) -> np.ndarray:
     """How often `slots_of` names each of 2**bits slots, over the `text` of all rows.
 
     Each task counts its own rows, and the tables are added up segment by segment on the executors.
-    What is collected is thus one table of the given size, whatever the size of the corpus.
+    Only what `summarize` makes of each segment is collected, whatever the size of the corpus.
     """
     segments = 2 ** max(bits - SEGMENT_BITS, 0)
 
@@ -35,11 +38,12 @@ def count_slots(
         for batch in batches:
             for part in batch["counts"]:
                 total += arrays.unpacked(part.as_py(), np.uint32)
-        yield pa.record_batch({"segment": [key[0].as_py()], "counts": [arrays.packed(total)]})
+        summary = arrays.packed(summarize(total))
+        yield pa.record_batch({"segment": [key[0].as_py()], "counts": [summary]})
 
     schema = "segment long, counts binary"
     per_task = texts.select("text").mapInArrow(count, schema)
-    table = np.zeros((segments, 2**bits // segments), np.float32)
+    table = np.tile(summarize(np.zeros(2**bits // segments, np.uint64)), (segments, 1))
     for segment, counts in per_task.groupBy("segment").applyInArrow(add, schema).collect():
-        table[segment] = arrays.unpacked(counts, np.uint64)
+        table[segment] = arrays.unpacked(counts, table.dtype)
     return table.ravel()

@@ -95,7 +95,7 @@ def _with_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def slots_of(part: pa.Array) -> list[np.ndarray]:
         return [np.concatenate(similarity.hashed_sets(part)).view(np.int64) & (2**bits - 1)]
 
-    levels = frequency_levels(count_slots(texts, slots_of, bits))
+    levels = count_slots(texts, slots_of, bits, frequency_levels)
     shared = texts.sparkSession.sparkContext.broadcast(levels)
     return texts.mapInArrow(
         partial(_prefixes, similarity=similarity, shared_levels=shared),

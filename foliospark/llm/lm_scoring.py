@@ -165,9 +165,13 @@ def train_language_model(
     )
 
     shared = broadcast_with_code(spark, coder)
-    seen = count_slots(texts, lambda part: shared.value.counter_slots(part), coder.slot_bits + 2)
+    odds = count_slots(
+        texts,
+        lambda part: shared.value.counter_slots(part),
+        coder.slot_bits + 2,
+        lambda seen: log_odds(seen[::2], seen[1::2], CORPUS_SMOOTHING),
+    ).reshape(2, -1)
     shared.unpersist()
-    odds = log_odds(seen[::2], seen[1::2], CORPUS_SMOOTHING).reshape(2, -1)
     trained = broadcast_with_code(spark, replace(coder, corpus_odds=odds))
     return LanguageModel(vocabulary, total, distinct, trained)
 

@@ -108,5 +108,4 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """The level of each hashed counter, judged by what it holds beyond the usual collisions."""
     noise = float(np.median(counts))
     rare = RARE_TEXTS + 4 * noise**0.5
-    levels = (np.ceil(np.log2(np.maximum((p - noise) / rare, 1))) for p in np.split(counts, 16))
-    return np.concatenate([part.astype(np.uint8) for part in levels])
+    return np.ceil(np.log2(np.maximum((counts - noise) / rare, 1))).astype(np.uint8)
