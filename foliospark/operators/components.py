@@ -4,10 +4,16 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 (ICDE 2020). Each step renames every node to whichever of itself and its neighbours has the lowest
 hash, and drops the edges that became loops. That removes a constant share of the nodes whatever
 the graph's shape, so a chain of n nodes takes about log n steps, each smaller than the last.
+
+Here a node's neighbours are all that one block of edges connects it with. A block then shrinks to
+one node per component at once, which leaves far fewer steps.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +21,17 @@ from foliospark.operators.joins import lookup
 from foliospark.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` that an edge (`a`, `b`) links to another, with the id of its `component`."""
-    edges = materialize(_without_loops_or_repeats(edges))
+def connected_components(edges: DataFrame, block_edges: int = 2**19) -> DataFrame:
+    """Each integer `node` that an edge (`a`, `b`) links to another, with its `component`.
+
+    A component goes by any one of its nodes. A task holds `block_edges` edges at a time.
+    """
+    edges = materialize(_without_loops_or_repeats(edges.selectExpr("bigint(a)", "bigint(b)")))
     renamings = []
     for step in count():
         if edges.isEmpty():
             break
-        names = materialize(_lowest_neighbours(edges, seed=step))
+        names = materialize(_lowest_neighbours(edges, block_edges, seed=step))
         renamings.append(names)
         renamed = _rename(_rename(edges, "a", names, row_id="b"), "b", names, row_id="a")
         edges = materialize(_without_loops_or_repeats(renamed))
@@ -34,18 +43,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, block_edges: int, seed: int) -> DataFrame:
     def rank(node: str):
         return F.xxhash64(F.lit(seed), node)
 
-    lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_lowest_in_block, _blocks(batches, block_edges))
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
+        edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
+        .mapInArrow(by_block, "node long, lowest long")
         .groupBy("node")
-        .agg(F.min_by("lower", rank("lower")).alias("component"))
+        .agg(F.min_by("lowest", rank("lowest")).alias("component"))
     )
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= size:
+            yield rows[:size]
+            rows = rows[size:]
+        waiting = rows.to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+def _lowest_in_block(edges: pa.Table) -> pa.RecordBatch:
+    """A union-find on whole arrays: hang each root under its lowest neighbour, then flatten."""
+    ends, ranks = (np.concatenate([edges[f"{kind}a"], edges[f"{kind}b"]]) for kind in ("", "rank_"))
+    nodes, first_at, numbers = np.unique(ends, return_index=True, return_inverse=True)
+    by_rank = np.argsort(ranks[first_at])
+    nodes, links = nodes[by_rank], np.argsort(by_rank)[numbers].reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while links.size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        links = roots[links]
+        links = links[:, links[0] != links[1]]
+    return pa.record_batch({"node": nodes, "lowest": nodes[roots]})
+
+
 def _rename(rows: DataFrame, column: str, names: DataFrame, row_id: str) -> DataFrame:
     new_names = names.selectExpr(f"node AS {column}", "component AS _new")
     renamed = lookup(rows, new_names, column, row_id)

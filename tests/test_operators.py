@@ -129,10 +129,11 @@ def test_order_keys_join_each_ascending_pair_exactly_once(spark):
     assert values(pairs, "low", "high") == [(a, b) for a in numbers for b in numbers if a < b]
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("block_edges", [7, 1_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, block_edges):
     chain = [(no, no + 1) for no in range(300)]
     star = [(1000, no) for no in range(1001, 1050)]
     edges = chain + star + [(-1, -2), (-2, -3), (-3, -1), (-2, -1), (5000, 5000)]
-    found = connected_components(frame(spark, "a long, b long", edges))
+    found = connected_components(frame(spark, "a long, b long", edges), block_edges)
     sets = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert values(sets.drop("component")) == [(-3, -1, 3), (0, 300, 301), (1000, 1049, 50)]
