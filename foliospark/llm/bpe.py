@@ -11,7 +11,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -109,19 +109,34 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _rank_maps(ranks: Ranks) -> Column:
-    """The rank of every two ids whose bytes make a token together."""
+    """The rank of every two ids that can meet in a word and make a token together."""
     count = len(ranks) // TOKENS_PER_MAP | 1
     maps = [""] * count
     for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            if token[:cut] in ranks and token[cut:] in ranks:
-                pair = ranks[token[:cut]] << ID_BITS | ranks[token[cut:]]
-                maps[pair % count] += f',"{pair}":{rank}'
+        if len(halves := _before_last_merge(token, ranks)) == 2:
+            pair = ranks[halves[0]] << ID_BITS | ranks[halves[1]]
+            maps[pair % count] += f',"{pair}":{rank}'
     listed = ",".join(f"{{{entries[1:]}}}" for entries in maps)
     parsed = F.from_json(F.lit(f"[{listed}]"), "array<map<string, long>>")
     return parsed.cast("array<map<long, long>>")
 
 
+def _before_last_merge(token: bytes, ranks: Ranks) -> list[bytes]:
+    """A token's bytes merged until two parts are left, or until no pair has a rank.
+
+    Within any word these bytes merge in the same order, unless a merge takes one of them away.
+    No other two parts can thus make the token, and its other splits need no entry in the map.
+    """
+    parts = [bytes([byte]) for byte in token]
+    while len(parts) > 2:
+        pairs = [ranks.get(left + right, NO_ID) for left, right in pairwise(parts)]
+        at = pairs.index(min(pairs))
+        if pairs[at] == NO_ID:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
 def _merged(word: Column, maps: Column) -> Column:
     """Start from the ids of single bytes, and merge the pair of lowest rank while there is one."""
     no_id = F.lit(NO_ID).cast("long")

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 import tiktoken
@@ -39,6 +40,14 @@ def test_ties_go_left_and_a_merge_may_enable_a_lower_rank(spark, shared_words):
     assert_encodes_like_tiktoken(spark, list(enumerate(texts)), ranks, shared_words=shared_words)
 
 
+def test_ranks_in_any_order_equal_tiktoken_although_tokens_have_many_splits(spark):
+    chance = random.Random(7)
+    merges = [bytes(piece) for size in range(2, 7) for piece in product(b"ab", repeat=size)]
+    ranks = BYTES | {piece: 256 + rank for rank, piece in enumerate(chance.sample(merges, 100))}
+    texts = ["".join(chance.choices("ab", k=chance.randrange(30))) for _ in range(2_000)]
+    assert_encodes_like_tiktoken(spark, list(enumerate(texts)), ranks)
+
+
 def test_decoding_null_and_unknown_ids(spark):
     ids = table(spark, [(0, None), (1, [255, None, -1, 999, 97])], "no int, ids array<int>")
     decoded = ids.orderBy("no").select(bpe.decode("ids", BYTES))
