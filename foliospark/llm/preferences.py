@@ -1,6 +1,7 @@
 """Preference pairs for training: one shared prompt and two masked completions.
 
-Everything here is a built-in Spark expression, and the turns are shuffled once.
+Everything here is a built-in Spark expression. The turns of an ordinary pair are shuffled once. A
+pair of very many turns is first numbered across all tasks and cut into parts of bounded size.
 """
 
 from dataclasses import dataclass
@@ -9,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliospark.llm.frames import or_empty
+from foliospark.operators.joins import lookup
+from foliospark.operators.numbering import number_within
+from foliospark.sources.scratch import materialize
 
 SIDES = ("chosen", "rejected")
 
@@ -25,7 +29,10 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = 4_096,
 ) -> DataFrame:
     """One row per `conv_id` of two tables of turns (`conv_id`, `turn`, `role`, `text`).
 
@@ -35,26 +42,31 @@ def format_preferences(
     of the trained role, in characters from 0 within the completion, the end excluded. The prompt is
     never trained on. `usable` says that both completions have such a span.
 
+    A pair with over `turns_per_part` turns on a side goes on in further rows, numbered by `part`
+    from 0. Its prompt and completions are those of its parts end to end, each with its own masks.
+
     Turns are ordered by `turn`, nulls last, then by role and text, and they are compared by their
     place in that order. A repeated row counts once. A null text is empty, a null role is the
     template's missing role, and turns without a `conv_id` belong to no pair. Equal conversations
     give empty completions, and a missing side an empty prompt. Texts are never cut or escaped.
     Other columns are ignored, and no turns give no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    in_order = Window.partitionBy("conv_id", "side").orderBy(
-        F.asc_nulls_last("turn"), "role", "text"
-    )
+    in_order = Window.partitionBy("conv_id", "part", "side").orderBy(*_turn_order())
     length = F.length(_rendered(F.struct("role", "text"), template))
     end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     turn = F.struct(F.row_number().over(in_order).alias("place"), end.alias("end"), "role", "text")
+    agreeing = _common_prefix(F.col("chosen_turns"), F.col("rejected_turns"))
     pairs = (
-        turns.repartition("conv_id")
+        _in_parts(turns, turns_per_part)
+        .repartition("conv_id", "part")
         .distinct()
-        .select("conv_id", "side", turn.alias("turn"))
-        .groupBy("conv_id")
+        .select("conv_id", "part", "forked", "side", turn.alias("turn"))
+        .groupBy("conv_id", "part", "forked")
         .agg(*[_turns_of(side).alias(f"{side}_turns") for side in SIDES])
-        .withColumn("shared", _common_prefix(F.col("chosen_turns"), F.col("rejected_turns")))
+        .withColumn("shared", F.when(F.col("forked"), 0).otherwise(agreeing))
     )
 
     shared = F.col("shared")
@@ -62,6 +74,7 @@ def format_preferences(
     rests = {side: F.slice(f"{side}_turns", shared + 1, F.size(f"{side}_turns")) for side in SIDES}
     formatted = pairs.select(
         "conv_id",
+        "part",
         shared.alias("prompt_turns"),
         _joined(F.slice("chosen_turns", 1, shared), template).alias("prompt"),
         *[_joined(rest, template).alias(side) for side, rest in rests.items()],
@@ -82,6 +95,35 @@ def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataF
     )
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's `part`, and whether the sides have `forked` in an earlier one."""
+    only_part = {"part": F.lit(0).cast("long"), "forked": F.lit(False)}
+    long_pairs = materialize(turns.groupBy("conv_id").count().where(F.col("count") > size))
+    if long_pairs.isEmpty():
+        return turns.withColumns(only_part)
+
+    counted = lookup(turns, long_pairs, "conv_id", row_id=["turn", "text"])
+    short = counted.where("count IS NULL").select(turns.columns)
+    long = counted.where("count IS NOT NULL").select(turns.columns).distinct()
+    placed = number_within(long, ["conv_id", "side"], _turn_order(), "place")
+    placed = placed.withColumn("part", F.expr(f"(place - 1) div {size}"))
+    forks = (
+        placed.groupBy("conv_id", "part", "place", "role", "text")
+        .count()
+        .where(F.col("count") < len(SIDES))
+        .groupBy("conv_id")
+        .agg(F.min("part").alias("fork"))
+    )
+    cut = lookup(placed, materialize(forks), "conv_id", row_id="place").selectExpr(
+        *turns.columns, "part", "coalesce(part > fork, false) AS forked"
+    )
+    return short.withColumns(only_part).union(cut)
+
+
 def _turns_of(side: str) -> Column:
     return F.sort_array(F.collect_list(F.when(F.col("side") == side, F.col("turn"))))
 

@@ -31,7 +31,7 @@ def rendered(turns) -> str:
 
 
 @pytest.fixture(scope="module")
-def formatted(spark):
+def conversations(spark):
     def side(which: int):
         rows = [
             (conv_id, place * (which + 1), *turn)
@@ -40,7 +40,12 @@ def formatted(spark):
         ]
         return with_clashes(table(spark, rows, COLUMNS), "side shared prompt chosen")
 
-    rows = format_preferences(side(0), side(1), TEMPLATE).orderBy("conv_id").collect()
+    return side(0), side(1)
+
+
+@pytest.fixture(scope="module")
+def formatted(conversations):
+    rows = format_preferences(*conversations, TEMPLATE).orderBy("conv_id").collect()
     return dict(zip(CASES, rows, strict=True))
 
 
@@ -56,6 +61,22 @@ def test_prompt_completions_and_masks(formatted, name):
     assert row.usable == bool(row.chosen_mask and row.rejected_mask)
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_the_bounded_parts_of_a_long_pair_add_up_to_it(conversations, formatted, turns_per_part):
+    repeated = [side.union(side) for side in conversations]
+    rows = sorted(format_preferences(*repeated, TEMPLATE, turns_per_part).collect())
+    for conv_id, whole in enumerate(formatted.values()):
+        parts = [row for row in rows if row.conv_id == conv_id]
+        assert [row.part for row in parts] == list(range(len(parts)))
+        assert sum(row.prompt_turns for row in parts) == whole.prompt_turns
+        for column in ("prompt", "chosen", "rejected"):
+            assert "".join(row[column] for row in parts) == whole[column]
+        for side in ("chosen", "rejected"):
+            trained = [row[side][slice(*span)] for row in parts for span in row[f"{side}_mask"]]
+            assert trained == [whole[side][slice(*span)] for span in whole[f"{side}_mask"]]
+            assert all((row.prompt + row[side]).count("<") <= turns_per_part for row in parts)
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     shared = [(1, 0, "u", "b"), (1, 0, "u", "a"), (1, 0, "u", "a"), (None, 0, "u", "lost")]
     chosen = table(spark, [*shared, (1, 1, None, None), (1, None, "a", "last")], COLUMNS)
