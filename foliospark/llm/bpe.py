@@ -45,6 +45,9 @@ OPENING = CLOSING - 2**ID_BITS
 # Spark searches a map entry by entry, so the rank map is hashed into one per so many tokens.
 TOKENS_PER_MAP = 3
 
+# By default a plan's description shows no more than so many arguments of an expression.
+DESCRIBED_ARGUMENTS = 25
+
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
     """Read a .tiktoken file, by default the multilingual one in the folder TOKENIZER_DIR."""
@@ -97,8 +100,8 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
     pieces = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = base64.b64encode(piece).decode()
-    by_id = F.from_json(F.lit(json.dumps(pieces)), "array<binary>")
-    found = F.transform(token_ids, lambda rank: F.get(by_id, rank))
+    listed = _undescribed(F.from_json(F.lit(json.dumps(pieces)), "array<binary>"))
+    found = _let(listed, lambda by_id: F.transform(token_ids, lambda rank: F.get(by_id, rank)))
     # Only strings can be joined in one go. The casts keep the bytes, valid UTF-8 or not.
     return F.array_join(found.cast("array<string>"), "").cast("binary")
 
@@ -108,6 +111,19 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array().cast("array<int>"), value, lambda same, _: same, body)
 
 
+def _undescribed(literal: Column) -> Column:
+    """A large literal, placed after so many other arguments that plan descriptions leave it out.
+
+    Spark logs and retains several descriptions of every plan, and each would hold the vocabulary.
+    """
+
+    def padded(filler: Column) -> Column:
+        fillers = [filler.alias(f"filler_{number}") for number in range(DESCRIBED_ARGUMENTS)]
+        return F.struct(*fillers, literal.alias("value"))
+
+    return _let(F.lit(0), padded)["value"]
+
+
 def _rank_maps(ranks: Ranks) -> Column:
     """The rank of every two ids that can meet in a word and make a token together."""
     count = len(ranks) // TOKENS_PER_MAP | 1
@@ -118,7 +134,7 @@ def _rank_maps(ranks: Ranks) -> Column:
             maps[pair % count] += f',"{pair}":{rank}'
     listed = ",".join(f"{{{entries[1:]}}}" for entries in maps)
     parsed = F.from_json(F.lit(f"[{listed}]"), "array<map<string, long>>")
-    return parsed.cast("array<map<long, long>>")
+    return _undescribed(parsed.cast("array<map<long, long>>"))
 
 
 def _before_last_merge(token: bytes, ranks: Ranks) -> list[bytes]:

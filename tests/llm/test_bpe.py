@@ -60,6 +60,16 @@ def test_no_rows_give_no_rows_and_no_text_is_shuffled(spark):
     assert encoded.count() == 0
 
 
+def test_the_vocabulary_is_parsed_once_and_stays_out_of_the_plan_description(spark, configure):
+    ranks = BYTES | {bytes(divmod(number, 256)): 256 + number for number in range(5_000)}
+    encoded = bpe.encode(documents(spark, []), ranks)
+    decoded = encoded.select(bpe.decode("token_ids", ranks).alias("bytes"))
+    assert len(plan_of(decoded)) < 20_000
+    configure("spark.sql.debug.maxToStringFields", 1_000)
+    in_full = plan_of(decoded.select("bytes"))
+    assert len(in_full) > 100_000 and "from_json" not in in_full
+
+
 def test_ranks_must_cover_all_bytes(spark):
     with pytest.raises(ValueError, match="every single byte"):
         bpe.encode(documents(spark, []), {b"a": 0})
