@@ -167,7 +167,9 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
         F.count("*").alias("texts"),
         F.bit_xor(F.xxhash64("own.doc_id")).alias("members"),
     )
-    led = lookup(postings, materialize(leaders.where("texts > 1")), "signature", "own", "inner")
+    # The leaders are many narrow rows, which take several times their stored size in a broadcast.
+    shared = materialize(leaders.where("texts > 1"))
+    led = salted_lookup(postings, shared, "signature", row_id="own", how="inner")
     alike, sides = F.xxhash64("members", "texts", "leader.doc_id"), ("own", "leader")
     whose = [F.col(side).dropFields("covered").alias(side) for side in sides]
     earliest = [F.min(f"{side}.covered").alias(f"{side}_at") for side in sides]
