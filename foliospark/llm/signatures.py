@@ -18,7 +18,7 @@ import pyarrow as pa
 
 from foliospark.llm import arrays
 
-# A token is rare, level 0, in up to about so many texts. Each further level doubles that.
+# A token is rare, of level 0 or less, in up to about so many texts. Each level doubles the number.
 RARE_TEXTS = 16
 FIRST_TRIPLE_LEVEL = 7
 
@@ -70,17 +70,22 @@ class Similarity:
         return [tokens[arrays.run_edges(tokens)[:-1]] for tokens in ordered]
 
     def prefix(self, tokens: np.ndarray, levels: np.ndarray) -> Prefix:
-        """The prefix of one of `hashed_sets`, given each token's frequency level."""
+        """The prefix of one of `hashed_sets`, given each token's frequency level.
+
+        Rare tokens are ordered by level too, so a text's own words come before a passage that it
+        shares with a dozen others, and those texts never meet.
+        """
         size = len(tokens)
         least_overlap = -(-size * self.percent // 100)
         may_lack = size - least_overlap
-        rare = tokens[levels == 0] & ~np.uint64(1)
+        order = np.argsort(levels, kind="stable")
+        tokens, levels = tokens[order], levels[order]
+        rare = tokens[levels <= 0] & ~np.uint64(1)
         if len(rare) > may_lack or not size:
             matches = min(len(rare) - may_lack, 2 + size // TOKENS_PER_EXTRA_MATCH)
             return Prefix(rare[: may_lack + matches], np.arange(may_lack + matches), matches)
 
-        order = np.argsort(levels, kind="stable")[len(rare) :]
-        frequent = list(zip(tokens[order].tolist(), levels[order].tolist()))
+        frequent = list(zip(tokens.tolist(), levels.tolist()))[len(rare) :]
         found = dict(zip(rare.tolist(), range(len(rare))))
         # The number of subclasses follows the smaller set of a pair, so that a subclass holds only
         # a few tokens however long the texts are. They are too few to use up the overlap.
@@ -108,4 +113,4 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """The level of each hashed counter, judged by what it holds beyond the usual collisions."""
     noise = float(np.median(counts))
     rare = RARE_TEXTS + 4 * noise**0.5
-    return np.ceil(np.log2(np.maximum((counts - noise) / rare, 1))).astype(np.uint8)
+    return np.ceil(np.log2(np.maximum(counts - noise, 1) / rare)).astype(np.int8)

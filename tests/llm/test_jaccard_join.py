@@ -7,7 +7,7 @@ import pytest
 
 from foliospark.llm import jaccard_join
 from foliospark.llm.jaccard_join import drop_near_copies, similar_groups, similar_pairs
-from foliospark.llm.signatures import Similarity
+from foliospark.llm.signatures import Similarity, frequency_levels
 from foliospark.operators.sizing import BROADCAST_SETTING
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words
 
@@ -95,6 +95,13 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(verified) < 3 * len(rows)
 
 
+def test_a_passage_of_a_dozen_texts_stays_out_of_a_prefix_that_own_words_can_fill():
+    tokens = np.arange(0, 200, 2, dtype=np.uint64)
+    counters = np.concatenate([np.full(60, 12), np.ones(40), np.zeros(1_000)]).astype(np.uint64)
+    prefix = Similarity().prefix(tokens, frequency_levels(counters)[:100])
+    assert len(prefix.signatures) > 20 and set(prefix.signatures) <= set(tokens[60:])
+
+
 def test_no_rows_give_no_rows(spark):
     assert similar_groups(documents(spark, [])).count() == 0
 
@@ -105,7 +112,7 @@ def test_barely_similar_sets_share_enough_signatures_whatever_the_frequencies(pe
     for _ in range(1_500):
         union = int(chance.integers(1, 2 ** chance.integers(1, 9)))
         tokens = np.sort(chance.integers(2**64, size=union, dtype=np.uint64))
-        levels = chance.choice(chance.choice([0, 0, 1, 3, 7, 9], 3), union)
+        levels = chance.choice(chance.choice([-4, -1, 0, 1, 1, 3, 7, 7, 9], 3), union)
         # The tokens that only one set has are the earliest, which is the hardest case, or any.
         order = np.argsort(levels, kind="stable") if union % 2 else chance.permutation(union)
         lacking = order[: union * (100 - percent) // 100]
