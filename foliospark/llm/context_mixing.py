@@ -48,7 +48,7 @@ class PrefixCode:
                     paths[symbol].insert(0, (len(odds), bit))
             odds.append(one[0] / zero[0])
             heapq.heappush(trees, (zero[0] + one[0], zero[1] + one[1]))
-        steps = np.array([step for path in paths for step in path], np.uint16).reshape(-1, 2)
+        steps = np.array([step for path in paths for step in path], np.int32).reshape(-1, 2)
         offsets = arrays.offsets_of(np.array([len(path) for path in paths]))
         return cls(offsets, steps[:, 0].copy(), steps[:, 1] > 0, np.log(odds, dtype=np.float32))
 
@@ -58,6 +58,13 @@ class PrefixCode:
         steps = arrays.ranges(self.offsets[symbols], lengths)
         return lengths, self.nodes.take(steps), self.bits.take(steps)
 
+    def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The length of each symbol's code, and the code as a number with its first bit lowest."""
+        lengths = np.diff(self.offsets)
+        paths, depths = np.zeros_like(lengths), arrays.ranges(np.zeros_like(lengths), lengths)
+        np.add.at(paths, arrays.owners_of(lengths), self.bits.astype(np.int64) << depths)
+        return lengths[symbols], paths[symbols]
+
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray, smoothing: float) -> np.ndarray:
     return np.log((ones.astype(np.float32) + smoothing) / (zeros.astype(np.float32) + smoothing))
@@ -66,16 +73,16 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray, smoothing: float) -> np.ndarra
 def counts_so_far(
     slots: np.ndarray, bits: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each bit, the zeros and ones that its 16-bit slot has seen earlier in its passage."""
+    """For each bit, the zeros and ones that its slot has seen earlier in its passage."""
     counts, offsets = np.empty(len(bits), "<i8"), arrays.offsets_of(sizes)
     for run in arrays.runs_of(sizes, CACHED_BITS):
         span = slice(offsets[run.start], offsets[run.stop])
-        order = np.argsort(slots[span], kind="stable")
-        passages = np.repeat(np.arange(len(sizes[run])) << 16, sizes[run])
-        keys = (passages | slots[span]).take(order)
+        order = _stable_order(slots[span])
+        keys, passages = slots[span].take(order), arrays.owners_of(sizes[run]).take(order)
+        is_new = (keys[1:] != keys[:-1]) | (passages[1:] != passages[:-1])
         # One running sum counts both: zeros in its lower half and ones in its upper half.
         running = arrays.offsets_of(np.int64(1) << bits[span].take(order) * np.uint8(32))[:-1]
-        running[1:] -= np.maximum.accumulate(running[1:] * (keys[1:] != keys[:-1]))
+        running[1:] -= np.maximum.accumulate(running[1:] * is_new)
         counts[span][order] = running
     return counts.view("<i4")[::2], counts.view("<i4")[1::2]
 
@@ -130,6 +137,14 @@ def code_lengths(
     return np.bincount(arrays.owners_of(steps), per_step, minlength=len(sizes))
 
 
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """A plain sort is much faster, if the values leave room for their places in the low bits."""
+    shift = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + shift > 63:
+        return np.argsort(values, kind="stable")
+    return np.sort(values.astype(np.int64) << shift | np.arange(len(values))) & (2**shift - 1)
+
+
 def _limited(log_odds: np.ndarray) -> np.ndarray:
     return np.minimum(np.maximum(log_odds, -MAX_LOG_ODDS), MAX_LOG_ODDS)
 

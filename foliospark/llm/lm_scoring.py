@@ -4,11 +4,11 @@ A text is its lower-cased words and one end token. Each of the commonest tokens
 by a Huffman code, and those bits are predicted by mixing five predictors: the corpus without
 context, the corpus after the last word and after the last two, and the text so far without context
 and after the last word. Any other token is spelled as an escape, and then costs what its count in
-the whole vocabulary says. That vocabulary grows with the corpus and stays in a table.
+the whole vocabulary says. Vocabulary and context counts grow with the corpus and stay in tables.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from math import log10
 from typing import NamedTuple
@@ -21,18 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliospark.llm import arrays
+from foliospark.llm.context_counts import ContextCounts, unpacked_odds
 from foliospark.llm.context_mixing import PrefixCode, code_lengths, counts_so_far, log_odds
-from foliospark.llm.counters import count_slots
 from foliospark.llm.frames import broadcast_with_code, ids_and_texts
-from foliospark.operators.joins import salted_lookup
+from foliospark.operators.numbering import number_in_order
 from foliospark.sources.scratch import materialize
 
 # No word is empty, so the empty word can stand for the end of a text.
 END = b""
 
-# Limits on what is sent to the executors. Words beyond them are looked up by a join.
+# Longer words are not sent to the executors, but looked up by a join.
 MAX_CACHED_WORD_BYTES = 64
-MAX_SLOT_BITS = 22
 
 # What a text teaches is forgotten after so many tokens, which bounds the memory for any text.
 PASSAGE_TOKENS = 2**14
@@ -40,95 +39,87 @@ TOKENS_AT_ONCE = 2**15
 SCORING_SLICE_BYTES = 6 * 2**20
 COUNTING_SLICE_BYTES = 16 * 2**20
 
-CORPUS_SMOOTHING = 4.0
 TEXT_SMOOTHING = 1.0
 LEADING_BITS = 4
 GATES = 4
 FIRST_WEIGHTS = (0.2, 0.6, 0.2, 0.2, 0.1)
 
 
-class _Passages(NamedTuple):
-    """Some passages in bits. `lengths` and each of `contexts` have one value per token."""
+class _Block(NamedTuple):
+    """Some whole texts of `sizes` tokens. `codes` names each token's word, which has a rank."""
 
-    texts: np.ndarray
     sizes: np.ndarray
-    lengths: np.ndarray
-    contexts: list[np.ndarray]
-    nodes: np.ndarray
-    bits: np.ndarray
-
-    def slots(self, order: int, slot_bits: int) -> np.ndarray:
-        """For each bit, its node mixed into a hash of the `order` tokens before its own.
-
-        The slots of one token thus lie close together in memory.
+    codes: np.ndarray
+    word_ranks: np.ndarray
+
+    @classmethod
+    def of(cls, row: dict) -> "_Block":
+        ranks = arrays.unpacked(row["ranks"], np.int64).copy()
+        if row["found_at"]:
+            ranks[row["found_at"]] = row["found_ranks"]
+        return cls(np.array(row["n_tokens"]), arrays.unpacked(row["codes"], np.int32), ranks)
+
+    def before(self, values: np.ndarray, start: int) -> np.ndarray:
+        """For each token the value of the one before it, or `start` if it opens a text."""
+        shifted = np.roll(values, 1)
+        shifted[arrays.offsets_of(self.sizes)[:-1]] = start
+        return shifted
+
+    def pairs(self, unknown: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every token's rank after its last word, and again after its last two.
+
+        The ranks of those words are the digits of a context's number, so no two contexts share one.
         """
-        hashed = (self.contexts[order - 1] >> np.uint64(64 - slot_bits)).view(np.int64)
-        return np.repeat(hashed, self.lengths) ^ self.nodes
+        ranks, start = self.word_ranks[self.codes], unknown + 1
+        last = self.before(ranks, start)
+        last_two = (self.before(last, start) + 1) * (start + 1) + last
+        return np.concatenate([last, last_two]), np.tile(ranks, 2)
+
+    def passages(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Groups of passages: the text and the size of each, and the places of their tokens."""
+        places = arrays.ranges(np.zeros_like(self.sizes), self.sizes)
+        edges = np.append(np.flatnonzero(places % PASSAGE_TOKENS == 0), len(places))
+        # Passages advance side by side, so those of similar length go together.
+        by_size = np.argsort(np.diff(edges))
+        starts, sizes = edges[by_size], np.diff(edges)[by_size]
+        texts = np.searchsorted(arrays.offsets_of(self.sizes), starts, side="right") - 1
+        for run in arrays.runs_of(sizes, TOKENS_AT_ONCE):
+            yield texts[run], sizes[run], arrays.ranges(starts[run], sizes[run])
 
 
 @dataclass(frozen=True)
 class _Coder:
-    """The bounded part of a model. The last symbol of `code` is the escape."""
+    """The part of a model that is sent to the executors.
+
+    `words` are the cached ones, with their `ranks`. From each rank in `firsts` on, words have the
+    same one of `counts`. The last rank stands for the words that were not seen in training.
+    """
 
     words: pa.Array
+    ranks: np.ndarray
+    firsts: np.ndarray
     counts: np.ndarray
     code: PrefixCode
     escape: int
     escape_mass: int
-    slot_bits: int
-    corpus_odds: np.ndarray | None = None
-
-    def ranks(self, tokens: arrays.Words) -> np.ndarray:
-        """Each token's place among the cached words, or one past the last."""
-        found = pc.index_in(tokens.vocabulary, value_set=self.words).fill_null(len(self.words))
-        return found.to_numpy()[tokens.codes]
-
-    def passages(self, tokens: arrays.Words, ranks: np.ndarray) -> Iterator[_Passages]:
-        counts = tokens.counts()
-        places = arrays.ranges(np.zeros_like(counts), counts)
-        last = np.where(places > 0, np.roll(tokens.hashes(), 1), 0)
-        last_two = arrays.scramble(last) + np.where(places > 1, np.roll(last, 1), 0)
-        edges = np.append(np.flatnonzero(places % PASSAGE_TOKENS == 0), len(places))
-        # Passages advance side by side, so those of similar length go together.
-        by_size = np.argsort(np.diff(edges))
-        starts, sizes = edges[by_size], np.diff(edges)[by_size]
-        texts = np.searchsorted(tokens.offsets, starts, side="right") - 1
-        for run in arrays.runs_of(sizes, TOKENS_AT_ONCE):
-            at = arrays.ranges(starts[run], sizes[run])
-            lengths, nodes, bits = self.code.spell(np.minimum(ranks[at], self.escape))
-            in_bits = np.add.reduceat(lengths, arrays.offsets_of(sizes[run])[:-1])
-            yield _Passages(texts[run], in_bits, lengths, [last[at], last_two[at]], nodes, bits)
-
-    def counter_slots(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The counter of every bit, in a table laid out by order, slot and value."""
-        tokens = _tokens(texts)
-        for part in self.passages(tokens, self.ranks(tokens)):
-            for order in (1, 2):
-                slots = part.slots(order, self.slot_bits) + ((order - 1) << self.slot_bits)
-                yield 2 * slots + part.bits
-
-    def mixed_bits(self, part: _Passages) -> np.ndarray:
-        """The gate tells early bits of a code from late ones, and new contexts from known ones."""
-        first, second = part.slots(1, self.slot_bits), part.slots(2, self.slot_bits)
-        zeros, ones = counts_so_far(first.astype(np.uint16), part.bits, part.sizes)
-        inputs = [
-            self.code.log_odds.take(part.nodes),
-            self.corpus_odds[0].take(first),
-            self.corpus_odds[1].take(second),
-            log_odds(*counts_so_far(part.nodes, part.bits, part.sizes), TEXT_SMOOTHING),
-            log_odds(zeros, ones, TEXT_SMOOTHING),
-        ]
-        is_late = arrays.ranges(np.zeros_like(part.lengths), part.lengths) >= LEADING_BITS
-        gates = 2 * is_late.view(np.uint8) + (zeros + ones > 0)
-        weights = np.tile(FIRST_WEIGHTS, (GATES, 1))
-        return code_lengths(inputs, gates, part.bits, part.sizes, weights)
+
+    @property
+    def unknown(self) -> int:
+        return int(self.firsts[-1])
+
+    def counts_of(self, ranks: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.firsts, ranks, side="right") - 1]
+
+    def paths(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.code.paths(np.minimum(ranks, self.escape))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` has the `count` of every `word` among the training tokens."""
+    """`vocabulary` has the `count` of every `word` among the training tokens, and its `rank`."""
 
     vocabulary: DataFrame
+    contexts: ContextCounts
     train_tokens: int
     distinct_tokens: int
     coder: Broadcast
@@ -139,7 +130,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the tokens and the bit contexts of all whole texts; a repeated row counts each time.
 
-    The `coded_words` commonest tokens are predicted from their context. The counts of the
+    The `coded_words` commonest tokens are predicted from their context. The ranks of the
     `cached_words` commonest are sent to the executors, which only saves joining them. Ties go to
     the smaller word. Null texts are empty, and without any text every token has probability 1.
     """
@@ -147,33 +138,33 @@ def train_language_model(
         raise ValueError("coded_words must be at most cached_words and at most 65,536")
     texts, spark = ids_and_texts(docs), docs.sparkSession
     counted = texts.select("text").mapInArrow(_token_counts, "word binary, count long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    total, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-
-    short = vocabulary.where(F.length("word") <= MAX_CACHED_WORD_BYTES)
-    cached = short.orderBy(F.desc("count"), "word").limit(cached_words).toArrow()
-    counts = cached["count"].to_numpy()
-    weights = counts[:coded_words] + 1
+    totals = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    numbered = number_in_order(totals, [F.desc("count"), "word"], "rank")
+    vocabulary = materialize(numbered.withColumn("rank", F.col("rank") - 1))
+    # Among n tokens there are fewer than the root of 2n different counts.
+    alike = totals.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    counts, sizes = (column.to_numpy() for column in alike.sort_by([("count", "descending")]))
+    total, distinct = int(counts @ sizes), int(sizes.sum())
+
+    is_cached = (F.col("rank") < cached_words) & (F.length("word") <= MAX_CACHED_WORD_BYTES)
+    cached = vocabulary.where(is_cached).select("word", "rank").toArrow()
+    firsts, escape = arrays.offsets_of(sizes), min(coded_words, distinct)
+    weights = counts[np.searchsorted(firsts, np.arange(escape), side="right") - 1] + 1
     escape_mass = total + distinct + 1 - int(weights.sum())
     coder = _Coder(
         words=cached["word"].combine_chunks().cast(pa.binary()),
-        counts=counts,
+        ranks=cached["rank"].to_numpy(),
+        firsts=firsts,
+        counts=np.append(counts, 0),
         code=PrefixCode.for_weights(np.append(weights, escape_mass)),
-        escape=len(weights),
+        escape=escape,
         escape_mass=escape_mass,
-        slot_bits=min(max(total.bit_length() + 3, 16), MAX_SLOT_BITS),
     )
 
     shared = broadcast_with_code(spark, coder)
-    odds = count_slots(
-        texts,
-        lambda part: shared.value.counter_slots(part),
-        coder.slot_bits + 2,
-        lambda seen: log_odds(seen[::2], seen[1::2], CORPUS_SMOOTHING),
-    ).reshape(2, -1)
-    shared.unpersist()
-    trained = broadcast_with_code(spark, replace(coder, corpus_odds=odds))
-    return LanguageModel(vocabulary, total, distinct, trained)
+    blocks = _ranked_blocks(texts, vocabulary, shared)
+    contexts = ContextCounts.of(blocks, partial(_pairs, unknown=distinct), 2 * total)
+    return LanguageModel(vocabulary, contexts, total, distinct, shared)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -187,32 +178,27 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts tie. A null text is empty and has just the end token. Other columns are ignored, and no
     rows give no rows.
     """
-    coded = materialize(
-        ids_and_texts(docs)
-        .mapInArrow(
-            partial(_code_texts, shared=model.coder),
-            """doc_id long, n_bytes long, n_tokens long, cached_logs double, coded_score double,
-               uncached array<binary>""",
-        )
-        .withColumn("row_no", F.monotonically_increasing_id())
+    shared, mass = model.coder, model.train_tokens + model.distinct_tokens + 1
+    blocks = _ranked_blocks(ids_and_texts(docs), model.vocabulary, shared)
+    odds = model.contexts.odds_for(
+        blocks,
+        partial(_pairs, unknown=model.distinct_tokens),
+        lambda ranks: shared.value.paths(ranks),
     )
-    uncached = coded.select("row_no", F.explode("uncached").alias("word"))
-    joined = (
-        salted_lookup(uncached, model.vocabulary.hint("shuffle_hash"), "word", "row_no", "inner")
-        .groupBy("row_no")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
+    buckets = model.contexts.buckets
+    by_block = blocks.groupBy("block").cogroup(odds.groupBy("block"))
+    scored = by_block.applyInArrow(
+        lambda block, answers: _score_block(*block.to_pylist(), answers, shared.value, buckets),
+        "doc_id long, n_bytes long, n_tokens long, n_known long, logs double, score double",
     )
-    logs, mass = F.coalesce("logs", F.lit(0.0)), model.train_tokens + model.distinct_tokens + 1
-    score = F.col("coded_score") + logs
-    total_bits = (0 - score) / log10(2)
-    sized = coded.withColumn("uncached", F.size("uncached"))
-    return sized.join(joined, "row_no", "left").select(
+    total_bits = (0 - F.col("score")) / log10(2)
+    return scored.select(
         "doc_id",
         "n_tokens",
-        F.expr("n_tokens - uncached + coalesce(found, 0) AS n_known"),
+        "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("cached_logs") + logs - F.col("n_tokens") * log10(mass)).alias("base_score"),
-        score.alias("score"),
+        (F.col("logs") - F.col("n_tokens") * log10(mass)).alias("base_score"),
+        "score",
         total_bits.alias("total_bits"),
         (total_bits / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
     )
@@ -233,25 +219,97 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.codes)})
 
 
-def _code_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Score each text as if its uncached tokens were unknown, and list those tokens."""
+def _ranked_blocks(texts: DataFrame, vocabulary: DataFrame, shared: Broadcast) -> DataFrame:
+    """One row for each `block` of texts, with the ranks of its uncached words joined to it."""
+    cut = texts.mapInArrow(
+        partial(_cut_blocks, shared=shared),
+        """doc_id array<long>, n_bytes array<long>, n_tokens array<long>, codes binary,
+           ranks binary, uncached array<struct<place long, word binary>>""",
+    )
+    blocks = materialize(cut.withColumn("block", F.monotonically_increasing_id()))
+    found = (
+        blocks.select("block", F.inline("uncached"))
+        .join(vocabulary.hint("shuffle_hash"), "word")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("place", "rank")).alias("found"))
+        .selectExpr("block", "found.place AS found_at", "found.rank AS found_ranks")
+    )
+    return blocks.drop("uncached").join(found.hint("merge"), "block", "left")
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Rank each block's words as if the uncached ones were unknown, and list those."""
     coder: _Coder = shared.value
-    logs_by_rank = np.log10(np.append(coder.counts, 0) + 1)
+    cached_ranks = np.append(coder.ranks, coder.unknown)
     for batch in arrays.batch_slices(batches, SCORING_SLICE_BYTES):
         tokens = _tokens(batch["text"])
-        ranks, per_text = coder.ranks(tokens), partial(np.add.reduceat, indices=tokens.offsets[:-1])
-        logs, is_uncached = logs_by_rank[ranks], ranks == len(coder.words)
-        scores = per_text(np.where(ranks >= coder.escape, logs - log10(coder.escape_mass), 0))
-        for part in coder.passages(tokens, ranks):
-            np.subtract.at(scores, part.texts, coder.mixed_bits(part) * log10(2))
-        uncached = tokens.vocabulary.take(tokens.codes[is_uncached])
+        found = pc.index_in(tokens.vocabulary, value_set=coder.words).fill_null(len(coder.words))
+        ranks = cached_ranks[found.to_numpy()]
+        places = np.flatnonzero(ranks == coder.unknown)
+        uncached = [places, tokens.vocabulary.take(places)]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
-                "n_bytes": arrays.byte_lengths(batch["text"]).astype(np.int64),
-                "n_tokens": tokens.counts(),
-                "cached_logs": per_text(logs),
-                "coded_score": scores,
-                "uncached": arrays.as_lists(uncached, per_text(is_uncached.astype(np.int64))),
+                "doc_id": _one_list(batch["doc_id"]),
+                "n_bytes": _one_list(arrays.byte_lengths(batch["text"]).astype(np.int64)),
+                "n_tokens": _one_list(tokens.counts()),
+                "codes": [arrays.packed(tokens.codes.astype(np.int32))],
+                "ranks": [arrays.packed(ranks)],
+                "uncached": _one_list(pa.StructArray.from_arrays(uncached, ["place", "word"])),
             }
         )
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return arrays.as_lists(values, np.array([len(values)]))
+
+
+def _pairs(row: dict, unknown: int) -> tuple[np.ndarray, np.ndarray]:
+    return _Block.of(row).pairs(unknown)
+
+
+def _score_block(row: dict, answers: pa.Table, coder: _Coder, buckets: int) -> pa.Table:
+    block = _Block.of(row)
+    ranks = block.word_ranks[block.codes]
+    logs = np.log10(coder.counts_of(block.word_ranks) + 1)[block.codes]
+    per_text = partial(np.add.reduceat, indices=arrays.offsets_of(block.sizes)[:-1])
+    escaped = per_text(np.where(ranks >= coder.escape, logs - log10(coder.escape_mass), 0))
+    return pa.table(
+        {
+            "doc_id": pa.array(row["doc_id"], pa.int64()),
+            "n_bytes": row["n_bytes"],
+            "n_tokens": block.sizes,
+            "n_known": per_text((ranks < coder.unknown).astype(np.int64)),
+            "logs": per_text(logs),
+            "score": escaped - _mixed_bits(block, answers, coder, buckets) * log10(2),
+        }
+    )
+
+
+def _mixed_bits(block: _Block, answers: pa.Table, coder: _Coder, buckets: int) -> np.ndarray:
+    """The bits of each text.
+
+    The gate tells early bits of a code from late ones, and new contexts from known ones.
+    """
+    code, symbols = coder.code, np.minimum(block.word_ranks, coder.escape)[block.codes]
+    all_lengths = np.tile(np.diff(code.offsets).astype(np.uint8)[symbols], 2)
+    odds, starts = unpacked_odds(answers, *block.pairs(coder.unknown), all_lengths, buckets)
+    last = block.before(block.codes, len(block.word_ranks)).astype(np.int64)
+    weights, totals = np.tile(FIRST_WEIGHTS, (GATES, 1)), np.zeros(len(block.sizes))
+    for texts, tokens, at in block.passages():
+        lengths, nodes, bits = code.spell(symbols[at])
+        sizes = np.add.reduceat(lengths, arrays.offsets_of(tokens)[:-1])
+        depths = arrays.ranges(np.zeros_like(lengths), lengths)
+        after_last = np.repeat(last[at] * len(code.log_odds), lengths) + nodes
+        zeros, ones = counts_so_far(after_last, bits, sizes)
+        inputs = [
+            code.log_odds.take(nodes),
+            *(
+                odds.take(np.repeat(of_order[at], lengths) + depths).astype(np.float32)
+                for of_order in starts.reshape(2, -1)
+            ),
+            log_odds(*counts_so_far(nodes, bits, sizes), TEXT_SMOOTHING),
+            log_odds(zeros, ones, TEXT_SMOOTHING),
+        ]
+        gates = 2 * (depths >= LEADING_BITS).view(np.uint8) + (zeros + ones > 0)
+        np.add.at(totals, texts, code_lengths(inputs, gates, bits, sizes, weights))
+    return totals

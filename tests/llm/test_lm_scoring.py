@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from foliospark.llm import context_counts
 from foliospark.llm import context_mixing as mixing
 from foliospark.llm.lm_scoring import score_texts, train_language_model
 from foliospark.operators.sizing import BROADCAST_SETTING
@@ -56,6 +57,40 @@ def test_context_and_adaptation_pay_off_whatever_else_is_scored(spark, model):
     assert (twin.score, alone.score) == pytest.approx((known.score, repeated.score))
 
 
+def test_unseen_contexts_get_no_odds_from_other_contexts(spark, model):
+    texts = [f"unseen{i} ka novel{i} lo other{i}" for i in range(200)]
+    scores = [row.score for row in score_texts(documents(spark, enumerate(texts)), model).collect()]
+    assert max(scores) == pytest.approx(min(scores))
+
+
+def test_context_odds_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(context_counts, "PAIRS_PER_BUCKET", 200)
+    code = mixing.PrefixCode.for_weights(np.arange(1, 31))
+
+    def pairs_of(row):
+        chance = np.random.default_rng(row["block"])
+        return chance.zipf(1.3, 3_000) % 2**20 << 40, chance.integers(30, size=3_000)
+
+    def spelled(block):
+        contexts, symbols = pairs_of({"block": block})
+        lengths, nodes, bits = code.spell(symbols)
+        return list(zip(np.repeat(contexts, lengths).tolist(), nodes.tolist(), bits.tolist()))
+
+    seen = Counter(step for block in range(4) for step in spelled(block))
+    counts = context_counts.ContextCounts.of(spark.range(4).toDF("block"), pairs_of, 12_000)
+    answers = counts.odds_for(spark.range(3, 6).toDF("block"), pairs_of, code.paths).toArrow()
+    for block in range(3, 6):
+        contexts, symbols = pairs_of({"block": block})
+        own, lengths = answers.filter(answers["block"].to_numpy() == block), code.spell(symbols)[0]
+        odds, starts = context_counts.unpacked_odds(own, contexts, symbols, lengths, counts.buckets)
+        found = np.concatenate([odds[start : start + n] for start, n in zip(starts, lengths)])
+        wanted = [
+            math.log((seen[context, node, True] + 4) / (seen[context, node, False] + 4))
+            for context, node, _ in spelled(block)
+        ]
+        assert found.tolist() == pytest.approx(wanted, rel=1e-3)
+
+
 def test_no_training_text_and_no_rows(spark):
     untrained = train_language_model(documents(spark, []))
     (row,) = score_texts(documents(spark, [(1, " ".join(words(1, 3)))]), untrained).collect()
