@@ -15,7 +15,7 @@ import numpy as np
 
 from foliospark.llm import arrays
 
-# Weights and map are updated after every so many bits, which is about twenty words.
+# Weights and map are updated after every so many bits, which is about ten words.
 STEP_BITS = 128
 MIXER_RATE = 0.005
 MAP_RATE = 0.002
@@ -30,7 +30,7 @@ CACHED_BITS = 2**14
 
 @dataclass(frozen=True)
 class PrefixCode:
-    """A Huffman code. A symbol is spelled by the `bits` that it takes at a path of `nodes`."""
+    """A symbol is spelled by the `bits` that it takes at a path of `nodes`."""
 
     offsets: np.ndarray
     nodes: np.ndarray
@@ -39,6 +39,7 @@ class PrefixCode:
 
     @classmethod
     def for_weights(cls, weights: np.ndarray) -> "PrefixCode":
+        """The Huffman code."""
         trees = sorted((weight, [symbol]) for symbol, weight in enumerate(weights.tolist()))
         paths, odds = [[] for _ in trees], []
         while len(trees) > 1:
@@ -66,6 +67,68 @@ class PrefixCode:
         return lengths[symbols], paths[symbols]
 
 
+@dataclass(frozen=True)
+class RankCode:
+    """A prefix code for any number of ranks, which come in runs of equal weight between `edges`.
+
+    A rank is spelled by the Huffman code of its run, and then by its place in the run, lowest bit
+    first, until no other place is left. So nothing has to be kept for a single rank.
+    """
+
+    edges: np.ndarray
+    runs: PrefixCode
+
+    @classmethod
+    def for_runs(cls, edges: np.ndarray, weights: np.ndarray) -> "RankCode":
+        code = cls(edges, PrefixCode.for_weights(weights * np.diff(edges)))
+        if code.paths(edges[:-1])[0].max() > 63:
+            raise ValueError("the weights are too uneven for codes of 63 bits")
+        return code
+
+    def run_of(self, ranks: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.edges, ranks, side="right") - 1
+
+    def paths(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The length of each rank's code, and the code as a number with its first bit lowest."""
+        runs, places, tails = self._placed(ranks)
+        heads, paths = self.runs.paths(runs)
+        return heads + tails, paths | places << heads
+
+    def among(self, ranks: np.ndarray) -> PrefixCode:
+        """The code written out for some ranks; its symbols are their positions in `ranks`."""
+        runs, places, tails = self._placed(ranks)
+        heads, head_nodes, head_bits = self.runs.spell(runs)
+        offsets = arrays.offsets_of(heads + tails)
+        in_head, in_tail = (
+            arrays.ranges(offsets[:-1], heads),
+            arrays.ranges(offsets[:-1] + heads, tails),
+        )
+
+        def joined(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+            whole = np.empty(offsets[-1], tail.dtype)
+            whole[in_head], whole[in_tail] = head, tail
+            return whole
+
+        runs, places = np.repeat(runs, tails), np.repeat(places, tails)
+        step = 1 << arrays.ranges(np.zeros_like(tails), tails)
+        spelled = places & (step - 1)
+        left = (np.diff(self.edges)[runs] - spelled + step - 1) // step
+        tail_nodes = len(self.runs.log_odds) + self.edges[runs] + step + spelled
+        met, nodes = np.unique(joined(head_nodes, tail_nodes), return_inverse=True)
+        odds = np.empty(len(met), np.float32)
+        tail_odds = log_odds(left - left // 2, left // 2, 0)
+        odds[nodes] = joined(self.runs.log_odds[head_nodes], tail_odds)
+        return PrefixCode(offsets, nodes, joined(head_bits, places & step > 0), odds)
+
+    def _placed(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each rank's run, its place in the run, and the number of bits that spell the place."""
+        runs = self.run_of(ranks)
+        places, sizes = ranks - self.edges[runs], np.diff(self.edges)[runs]
+        fewest = np.frexp(sizes)[1].astype(np.int64) - 1
+        step = 1 << fewest
+        return runs, places, fewest + ((places & (step - 1)) + step < sizes)
+
+
 def log_odds(zeros: np.ndarray, ones: np.ndarray, smoothing: float) -> np.ndarray:
     return np.log((ones.astype(np.float32) + smoothing) / (zeros.astype(np.float32) + smoothing))
 

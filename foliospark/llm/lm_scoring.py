@@ -1,10 +1,10 @@
 """Scoring texts with a context-mixing language model.
 
-A text is its lower-cased words and one end token. Each of the commonest tokens is spelled in bits
-by a Huffman code, and those bits are predicted by mixing five predictors: the corpus without
-context, the corpus after the last word and after the last two, and the text so far without context
-and after the last word. Any other token is spelled as an escape, and then costs what its count in
-the whole vocabulary says. Vocabulary and context counts grow with the corpus and stay in tables.
+A text is its lower-cased words and one end token. Every token is spelled in bits by a prefix code
+over the whole vocabulary, in which all words not seen in training share one symbol. Those bits are
+predicted by mixing five predictors: the corpus without context, the corpus after the last word and
+after the last two, and the text so far without context and after the last word. Vocabulary and
+context counts grow with the corpus and stay in tables.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from foliospark.llm import arrays
 from foliospark.llm.context_counts import ContextCounts, unpacked_odds
-from foliospark.llm.context_mixing import PrefixCode, code_lengths, counts_so_far, log_odds
+from foliospark.llm.context_mixing import RankCode, code_lengths, counts_so_far, log_odds
 from foliospark.llm.frames import broadcast_with_code, ids_and_texts
 from foliospark.operators.numbering import number_in_order
 from foliospark.sources.scratch import materialize
@@ -91,27 +91,18 @@ class _Block(NamedTuple):
 class _Coder:
     """The part of a model that is sent to the executors.
 
-    `words` are the cached ones, with their `ranks`. From each rank in `firsts` on, words have the
-    same one of `counts`. The last rank stands for the words that were not seen in training.
+    `words` are the cached ones, with their `ranks`. The words in one run of `code` have the same
+    one of `counts`. The last rank stands for the words that were not seen in training.
     """
 
     words: pa.Array
     ranks: np.ndarray
-    firsts: np.ndarray
     counts: np.ndarray
-    code: PrefixCode
-    escape: int
-    escape_mass: int
+    code: RankCode
 
     @property
     def unknown(self) -> int:
-        return int(self.firsts[-1])
-
-    def counts_of(self, ranks: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.firsts, ranks, side="right") - 1]
-
-    def paths(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.code.paths(np.minimum(ranks, self.escape))
+        return int(self.code.edges[-1]) - 1
 
 
 @dataclass(frozen=True)
@@ -130,9 +121,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the tokens and the bit contexts of all whole texts; a repeated row counts each time.
 
-    The `coded_words` commonest tokens are predicted from their context. The ranks of the
-    `cached_words` commonest are sent to the executors, which only saves joining them. Ties go to
-    the smaller word. Null texts are empty, and without any text every token has probability 1.
+    The `coded_words` commonest tokens have a Huffman code of their own; the others share one with
+    the words of equal count, and further bits tell them apart. The ranks of the `cached_words`
+    commonest are sent to the executors, which only saves joining them. Ties go to the smaller word.
+    Null texts are empty, and without any text every token has probability 1.
     """
     if not 0 <= coded_words <= min(cached_words, 2**16):
         raise ValueError("coded_words must be at most cached_words and at most 65,536")
@@ -148,17 +140,14 @@ def train_language_model(
 
     is_cached = (F.col("rank") < cached_words) & (F.length("word") <= MAX_CACHED_WORD_BYTES)
     cached = vocabulary.where(is_cached).select("word", "rank").toArrow()
-    firsts, escape = arrays.offsets_of(sizes), min(coded_words, distinct)
-    weights = counts[np.searchsorted(firsts, np.arange(escape), side="right") - 1] + 1
-    escape_mass = total + distinct + 1 - int(weights.sum())
+    firsts = arrays.offsets_of(np.append(sizes, 1))
+    edges = np.union1d(firsts, np.arange(min(coded_words, distinct) + 1))
+    counts = np.append(counts, 0)[np.searchsorted(firsts, edges[:-1], side="right") - 1]
     coder = _Coder(
         words=cached["word"].combine_chunks().cast(pa.binary()),
         ranks=cached["rank"].to_numpy(),
-        firsts=firsts,
-        counts=np.append(counts, 0),
-        code=PrefixCode.for_weights(np.append(weights, escape_mass)),
-        escape=escape,
-        escape_mass=escape_mass,
+        counts=counts,
+        code=RankCode.for_runs(edges, counts + 1),
     )
 
     shared = broadcast_with_code(spark, coder)
@@ -183,7 +172,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     odds = model.contexts.odds_for(
         blocks,
         partial(_pairs, unknown=model.distinct_tokens),
-        lambda ranks: shared.value.paths(ranks),
+        lambda ranks: shared.value.code.paths(ranks),
     )
     buckets = model.contexts.buckets
     by_block = blocks.groupBy("block").cogroup(odds.groupBy("block"))
@@ -270,9 +259,8 @@ def _pairs(row: dict, unknown: int) -> tuple[np.ndarray, np.ndarray]:
 def _score_block(row: dict, answers: pa.Table, coder: _Coder, buckets: int) -> pa.Table:
     block = _Block.of(row)
     ranks = block.word_ranks[block.codes]
-    logs = np.log10(coder.counts_of(block.word_ranks) + 1)[block.codes]
+    logs = np.log10(coder.counts[coder.code.run_of(block.word_ranks)] + 1)[block.codes]
     per_text = partial(np.add.reduceat, indices=arrays.offsets_of(block.sizes)[:-1])
-    escaped = per_text(np.where(ranks >= coder.escape, logs - log10(coder.escape_mass), 0))
     return pa.table(
         {
             "doc_id": pa.array(row["doc_id"], pa.int64()),
@@ -280,7 +268,7 @@ def _score_block(row: dict, answers: pa.Table, coder: _Coder, buckets: int) -> p
             "n_tokens": block.sizes,
             "n_known": per_text((ranks < coder.unknown).astype(np.int64)),
             "logs": per_text(logs),
-            "score": escaped - _mixed_bits(block, answers, coder, buckets) * log10(2),
+            "score": 0 - _mixed_bits(block, answers, coder, buckets) * log10(2),
         }
     )
 
@@ -290,7 +278,7 @@ def _mixed_bits(block: _Block, answers: pa.Table, coder: _Coder, buckets: int) -
 
     The gate tells early bits of a code from late ones, and new contexts from known ones.
     """
-    code, symbols = coder.code, np.minimum(block.word_ranks, coder.escape)[block.codes]
+    code, symbols = coder.code.among(block.word_ranks), block.codes
     all_lengths = np.tile(np.diff(code.offsets).astype(np.uint8)[symbols], 2)
     odds, starts = unpacked_odds(answers, *block.pairs(coder.unknown), all_lengths, buckets)
     last = block.before(block.codes, len(block.word_ranks)).astype(np.int64)

@@ -91,6 +91,38 @@ def test_context_odds_equal_brute_force(spark, monkeypatch):
         assert found.tolist() == pytest.approx(wanted, rel=1e-3)
 
 
+def test_rare_words_are_predicted_from_the_corpus_and_from_the_text(spark):
+    # Made-up names, all equally frequent and rarer than the 5,000 common words.
+    names = [f"name{i}" for i in range(200)]
+    common = " ".join(f"common{i}" for i in range(5_000))
+    training = [common] * 21 + [" ".join(names)] * 20
+    model = train_language_model(documents(spark, enumerate(training)))
+    texts = [names[:30], names[:30][::-1], names[:4][::-1] * 50, names[::-1]]
+    phrase, jumbled, repeated, varied = sorted(
+        score_texts(documents(spark, enumerate(map(" ".join, texts))), model).collect()
+    )
+    assert phrase.base_score == pytest.approx(jumbled.base_score)
+    assert repeated.base_score == pytest.approx(varied.base_score)
+    assert phrase.total_bits < jumbled.total_bits - 2 * phrase.n_tokens
+    assert repeated.total_bits < varied.total_bits - 2 * repeated.n_tokens
+
+
+@pytest.mark.parametrize("sizes", [[1, 1, 2, 3, 8, 13, 100], [7]])
+def test_the_rank_code_spells_each_rank_with_its_share(sizes):
+    weights, ranks = np.arange(len(sizes), 0, -1), np.arange(sum(sizes))
+    code = mixing.RankCode.for_runs(np.cumsum([0, *sizes]), weights)
+    written, prefixes = code.among(ranks), {}
+    for rank, weight, length, path in zip(ranks, np.repeat(weights, sizes), *code.paths(ranks)):
+        _, nodes, bits = written.spell(np.array([rank]))
+        ones = 1 / (1 + np.exp(-written.log_odds[nodes]))
+        share = np.where(bits, ones, 1 - ones).prod()
+        assert share == pytest.approx(weight / (weights @ sizes), rel=1e-5)
+        assert bits.tolist() == [path >> depth & 1 for depth in range(length)]
+        for depth, node in enumerate(nodes):
+            assert prefixes.setdefault(node, bits[:depth].tolist()) == bits[:depth].tolist()
+    assert len(prefixes) == len(ranks) - 1
+
+
 def test_no_training_text_and_no_rows(spark):
     untrained = train_language_model(documents(spark, []))
     (row,) = score_texts(documents(spark, [(1, " ".join(words(1, 3)))]), untrained).collect()
