@@ -33,7 +33,7 @@ def vector_top_k(spark: SparkSession, folder: str, k: int = HITS) -> DataFrame:
 
 
 def vector_top_k_approx(
-    spark: SparkSession, folder: str, k: int = HITS, recall: float = 0.58
+    spark: SparkSession, folder: str, k: int = HITS, recall: float = 0.8
 ) -> DataFrame:
     """`k` near other vectors of each vector in the whole collection, without trying all pairs."""
     vectors = _usable_vectors(spark, folder).withColumn("scope", F.lit("all"))
