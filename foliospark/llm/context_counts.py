@@ -2,7 +2,9 @@
 
 The counts of a context's nodes follow from how often each symbol came after it, so those pairs are
 what is kept. They are dealt by context into buckets, more of them the larger the corpus. A block of
-texts sends its own distinct pairs to the buckets, and gets back the log-odds of each of their bits.
+texts sends its own distinct pairs to the buckets. It gets back their counts, and once for each node
+how many symbols turn off there from all of its codes. Most of those numbers are zero or small, and
+the log-odds of every bit follow from them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -21,6 +23,7 @@ from foliospark.llm.context_mixing import log_odds
 SMOOTHING = 4.0
 PAIRS_PER_BUCKET = 2**19
 PAIRS_AT_ONCE = 2**19
+PAIRS_PER_DESCENT = 2**15
 BUCKETS_PER_TASK = 4
 
 # From a block's row: a context and a symbol for each occurrence, both as 64-bit integers.
@@ -43,13 +46,14 @@ class ContextCounts:
         return cls(_dealt(blocks, pairs_of, buckets).drop("block"), buckets)
 
     def odds_for(self, blocks: DataFrame, pairs_of: PairsOf, paths_of: PathsOf) -> DataFrame:
-        """The `odds` that each `bucket` has for each `block`, to be read by `unpacked_odds`."""
+        """The answer that each `bucket` has for each `block`, to be read by `unpacked_odds`."""
+        answer = "bucket long, block long, bits binary, marks binary, counts binary"
         asked = _dealt(blocks, pairs_of, self.buckets)
         return (
             asked.unionByName(self.table, allowMissingColumns=True)
             .repartition(self.buckets // BUCKETS_PER_TASK, "bucket")
             .sortWithinPartitions("bucket", F.asc_nulls_first("block"))
-            .mapInArrow(partial(_answer, paths_of=paths_of), "bucket long, block long, odds binary")
+            .mapInArrow(partial(_answer, paths_of=paths_of), answer)
         )
 
 
@@ -57,12 +61,17 @@ def unpacked_odds(
     answers: pa.Table, contexts: np.ndarray, symbols: np.ndarray, lengths: np.ndarray, buckets: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """One block's log-odds end to end, and where those of each of its occurrences start."""
-    parts = answers.sort_by("bucket")["odds"]
-    odds = np.concatenate([arrays.unpacked(part.as_py(), np.float16) for part in parts])
     pairs, places = _distinct(contexts, symbols, buckets)
     sizes = np.zeros(pairs.shape[1], np.int64)
     sizes[places] = lengths
-    return odds, arrays.offsets_of(sizes)[places]
+    starts, edges = arrays.offsets_of(sizes), arrays.run_edges(_bucket_of(pairs[0], buckets))
+    replies, n_bits = answers.sort_by("bucket").to_pylist(), np.diff(starts[edges])
+    odds = np.empty(starts[-1], np.float16)
+    for run in arrays.runs_of(np.diff(edges), PAIRS_PER_DESCENT):
+        own = slice(edges[run.start], edges[run.stop])
+        told = map(np.concatenate, zip(*map(_unpacked_reply, replies[run], n_bits[run])))
+        odds[starts[own.start] : starts[own.stop]] = _node_odds(pairs[0, own], sizes[own], *told)
+    return odds, starts[places]
 
 
 def _bucket_of(contexts: np.ndarray, buckets: int) -> np.ndarray:
@@ -132,13 +141,13 @@ def _answer(batches: Iterator[pa.RecordBatch], paths_of: PathsOf) -> Iterator[pa
                     continue
                 counts[counted.shape[1] :] = 0
                 pairs, places = _distinct(contexts, symbols, counts=counts)
-                lengths, paths = paths_of(pairs[1])
-                odds, starts = _node_odds(pairs[0], pairs[2], lengths, paths)
                 edges = np.cumsum([part.shape[1] for part in (counted, *parts)])
-                asked = (places[start:end] for start, end in pairwise(edges))
-                found = [arrays.packed(odds[arrays.ranges(starts[a], lengths[a])]) for a in asked]
-                yield pa.record_batch(
-                    {"bucket": [bucket] * len(blocks), "block": blocks, "odds": found}
+                asked = [places[start:end] for start, end in pairwise(edges)]
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        {"bucket": bucket, "block": block, **reply}
+                        for block, reply in zip(blocks, _replies(pairs, asked, paths_of))
+                    ]
                 )
 
 
@@ -154,25 +163,95 @@ def _gathered(rows: Iterable[dict]) -> Iterator[tuple[list[int], list[np.ndarray
         yield blocks, parts
 
 
-def _node_odds(
-    contexts: np.ndarray, counts: np.ndarray, lengths: np.ndarray, paths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The log-odds at every node of every pair end to end, and where each pair's odds start.
+def _replies(pairs: np.ndarray, asked: list[np.ndarray], paths_of: PathsOf) -> Iterator[dict]:
+    """For each block, what it needs to know about the `pairs` that it `asked` for."""
+    contexts, symbols, counts = pairs
+    lengths, paths = paths_of(symbols)
+    widest = int(lengths.max())
+    spelled = np.unpackbits(paths.astype("<i8")[:, None].view(np.uint8), 1, widest, "little")
+    bits = spelled[np.arange(widest) < lengths[:, None]]
+    opposite = np.empty(len(bits), np.min_scalar_type(counts.sum()))
+    for live, at, sides, is_taken in _descent(contexts, lengths, bits):
+        opposite[at] = np.bincount(sides, counts[live], len(is_taken)).take(sides ^ 1)
+
+    starts, sizes = arrays.offsets_of(lengths), np.array([len(own) for own in asked])
+    for run in arrays.runs_of(sizes, PAIRS_PER_DESCENT):
+        own = np.concatenate(asked[run])
+        nodes = arrays.ranges(starts[own], lengths[own])
+        own_bits, turned_off = bits[nodes], np.zeros(len(nodes), opposite.dtype)
+        apart = _run_numbers(contexts[own]) + arrays.owners_of(sizes[run])
+        for _, at, sides, is_taken in _descent(apart, lengths[own], own_bits):
+            # Where all of a block's pairs take the same side, one of them tells of the other.
+            tellers = np.empty(len(is_taken), np.int64)
+            tellers[sides] = at
+            tellers = tellers[is_taken & np.repeat(is_taken[::2] != is_taken[1::2], 2)]
+            turned_off[tellers] = opposite[nodes[tellers]]
+        cuts = np.cumsum(sizes[run])[:-1]
+        bit_cuts = arrays.offsets_of(lengths[own])[cuts]
+        per_bit = np.split(own_bits, bit_cuts), np.split(turned_off, bit_cuts)
+        yield from map(_packed_reply, *per_bit, np.split(counts[own], cuts))
+
+
+def _packed_reply(bits: np.ndarray, turned_off: np.ndarray, counts: np.ndarray) -> dict:
+    marks = turned_off > 0
+    numbers = np.concatenate([turned_off[marks].astype(np.int64), counts])
+    return {
+        "bits": np.packbits(bits).tobytes(),
+        "marks": arrays.packed(np.packbits(marks)),
+        "counts": arrays.packed(numbers[:, None].view(np.uint8).T),
+    }
+
+
+def _unpacked_reply(reply: dict, n_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    bits = np.unpackbits(np.frombuffer(reply["bits"], np.uint8))[:n_bits]
+    marked = np.flatnonzero(np.unpackbits(arrays.unpacked(reply["marks"], np.uint8)).view(bool))
+    numbers = arrays.unpacked(reply["counts"], np.uint8).reshape(8, -1).T.copy().view(np.int64)
+    turned_off = np.zeros(n_bits, np.int64)
+    turned_off[marked] = numbers[: len(marked), 0]
+    return bits, turned_off, numbers[len(marked) :, 0]
 
-    All pairs descend the code together. Those of a group share their context and their bits so far.
+
+def _node_odds(
+    contexts: np.ndarray,
+    lengths: np.ndarray,
+    bits: np.ndarray,
+    turned_off: np.ndarray,
+    counts: np.ndarray,
+) -> np.ndarray:
+    """The log-odds at every node of every pair end to end.
+
+    Besides its own count, a pair carries the symbols that it tells of until they turn off.
+    """
+    carried = counts + np.diff(arrays.offsets_of(turned_off)[arrays.offsets_of(lengths)])
+    odds = np.empty(len(bits), np.float16)
+    for live, at, sides, is_taken in _descent(contexts, lengths, bits):
+        leaving = turned_off[at]
+        carried[live] = staying = carried[live] - leaving
+        seen = np.bincount(sides, staying, len(is_taken))
+        seen += np.bincount(sides ^ 1, leaving, len(is_taken))
+        odds[at] = log_odds(seen[::2], seen[1::2], SMOOTHING).take(sides >> 1)
+    return odds
+
+
+def _descent(
+    contexts: np.ndarray, lengths: np.ndarray, bits: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each depth: the pairs that reach it, where their bits are, their sides, and those taken.
+
+    All pairs descend the code together. Those of a group share their context and their bits so far,
+    and group g has the sides 2g and 2g + 1.
     """
-    starts = arrays.offsets_of(lengths)
-    odds = np.empty(starts[-1], np.float16)
     order = np.argsort(-lengths.astype(np.int8), kind="stable")
-    groups = arrays.owners_of(np.diff(arrays.run_edges(contexts)))[order]
-    paths, counts, firsts = paths[order], counts[order].astype(np.float64), starts[order]
+    groups, firsts = _run_numbers(contexts)[order], arrays.offsets_of(lengths)[order]
     live_at = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
     for depth, live in enumerate(live_at.tolist()):
-        groups = groups[:live]
-        sides = 2 * groups + (paths[:live] >> depth & 1)
-        seen = np.bincount(sides, counts[:live], minlength=2 * groups.max() + 2)
-        odds[firsts[:live] + depth] = log_odds(seen[::2], seen[1::2], SMOOTHING).take(groups)
-        is_taken = np.zeros(len(seen), bool)
+        at = firsts[:live] + depth
+        sides = 2 * groups[:live] + bits[at]
+        is_taken = np.zeros((sides.max() | 1) + 1, bool)
         is_taken[sides] = True
+        yield order[:live], at, sides, is_taken
         groups = arrays.offsets_of(is_taken).take(sides)
-    return odds, starts
+
+
+def _run_numbers(values: np.ndarray) -> np.ndarray:
+    return arrays.owners_of(np.diff(arrays.run_edges(values)))

@@ -91,6 +91,18 @@ def test_context_odds_equal_brute_force(spark, monkeypatch):
         assert found.tolist() == pytest.approx(wanted, rel=1e-3)
 
 
+def test_answers_take_a_few_bytes_per_pair(spark):
+    code = mixing.PrefixCode.for_weights(10**6 // np.arange(1, 5_001))
+
+    def pairs_of(row):
+        contexts, symbols = np.random.default_rng(row["block"]).zipf(1.1, (2, 100_000))
+        return contexts % 20_000, (symbols - 1) % 5_000
+
+    blocks = spark.range(4).toDF("block")
+    counts = context_counts.ContextCounts.of(blocks, pairs_of, 400_000)
+    assert counts.odds_for(blocks, pairs_of, code.paths).toArrow().nbytes < 5 * 400_000
+
+
 def test_rare_words_are_predicted_from_the_corpus_and_from_the_text(spark):
     # Made-up names, all equally frequent and rarer than the 5,000 common words.
     names = [f"name{i}" for i in range(200)]
