@@ -102,6 +102,14 @@ def test_filtering_joins_take_null_as_a_key(spark):
     assert values(not_matching(rows, others, ["key"])) == [1]
 
 
+def test_the_grams_of_small_files_are_not_broadcast(spark, folder):
+    texts = spark.range(300).selectExpr("id AS text_id", "concat('about no', id, '.') AS text")
+    terms = spark.range(100).selectExpr("concat('no', id, '.') AS term")
+    found = substring_matches((folder / "terms").write(terms), (folder / "texts").write(texts))
+    assert len(found.collect()) == 100
+    assert "Broadcast" not in plan_of(found)
+
+
 def test_substring_matches_equal_trying_every_pair(spark):
     chance = random.Random(3)
     texts = ["".join(chance.choices("ab.%\n😀é", k=chance.randint(0, 60))) for _ in range(80)]
