@@ -21,6 +21,7 @@ from foliospark.llm import arrays
 from foliospark.llm.frames import broadcast_with_code, ids_and_texts
 from foliospark.llm.suffixes import WORD, RunFormat, bytes_at, lots, rank_runs, rank_suffixes
 from foliospark.operators.joins import lookup
+from foliospark.operators.numbering import number_in_order
 from foliospark.operators.sizing import shuffle_partitions
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import union_all
@@ -113,9 +114,10 @@ def _splitters(suffixes: DataFrame, form: RunFormat, bucket_bytes: int) -> DataF
             keys = form.sort_keys(np.concatenate(drawn)).tolist() if drawn else []
             yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
-    ordered = materialize(suffixes.mapInArrow(sample, "key binary")).orderBy("key")
-    is_splitter = (F.monotonically_increasing_id() + 1) % SAMPLES_PER_BUCKET == 0
-    return materialize(ordered.where(is_splitter))
+    drawn = materialize(suffixes.mapInArrow(sample, "key binary"))
+    # The keys are counted across partitions, of which each may hold less than a bucket's worth.
+    ordered = number_in_order(drawn, ["key"], "place")
+    return materialize(ordered.where(F.col("place") % SAMPLES_PER_BUCKET == 0).select("key"))
 
 
 def _passes(splitters: DataFrame, form: RunFormat) -> Iterator[_Pass]:

@@ -66,6 +66,18 @@ def test_a_passage_in_every_document_is_spread_over_the_buckets(spark):
     assert sizes.max() < 3 * 100_000
 
 
+def test_buckets_stay_small_when_the_sample_is_spread_thin(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = documents(session, [(i, prose(i, 200)) for i in range(400)])
+    form, suffixes = RunFormat(100), docs.selectExpr("doc_id AS position", "0L AS version", "text")
+    runs = np.concatenate([r for batch in suffixes.toArrow().to_batches() for r in form.cut(batch)])
+    keys = suffix_dedup._splitters(suffixes, form, runs.nbytes // 12)
+    ((splitters, _),) = suffix_dedup._passes(keys, form)
+    assert np.bincount(np.searchsorted(splitters, form.sort_keys(runs))).max() < len(runs) / 5
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
