@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliospark.operators.sizing import fits_broadcast, input_bytes, shuffle_partitions
+from foliospark.sources.scratch import materialize
 
 # A key is hot if it has about HOT_KEY_ROWS rows, as estimated from one row in ESTIMATE_STRIDE.
 # Any key beyond the HOT_KEYS hottest holds at most a thousandth of the rows and joins unsalted.
@@ -13,6 +14,11 @@ HOT_KEY_ROWS = 2_000
 ESTIMATE_STRIDE = 100
 HOT_KEYS = 1_000
 
+# A row of a Bloom filter has four 64-bit words, in each of which a key sets one bit.
+FILTER_WORDS = 4
+KEYS_PER_FILTER_ROW = 20
+MAX_FILTER_ROWS = 2**19
+
 REMEMBERED_ESTIMATES = 500
 _estimates: dict[tuple[int, int], list[int]] = {}
 
@@ -50,12 +56,11 @@ def salted_lookup(
     hash of them, so a retried task sends every row where it sent it before.
     """
     keys, ids = _names(on), _names(row_id)
-    hot_hashes = _hot_key_hashes(rows, keys, ids)
-    if not hot_hashes:
+    is_hot = hot_key_test(rows, keys, ids)
+    if is_hot is None:
         return rows.join(table, keys, how)
 
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
     salt = F.when(is_hot, F.pmod(F.hash(*ids), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
@@ -75,6 +80,34 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filtering_join(rows, others, keys, "left_anti")
 
 
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not in `others`, and the rest, without shuffling `rows`.
+
+    A Bloom filter of bounded size tells them apart. The rest holds every row whose key does occur,
+    and a few more. The keys must have the same types on both sides.
+    """
+    hashes = materialize(others.select(F.xxhash64(*keys).alias("_hash")))
+    slots = min(hashes.count() // KEYS_PER_FILTER_ROW + 1, MAX_FILTER_ROWS)
+    slot = F.pmod(F.shiftright("_hash", 6 * FILTER_WORDS), F.lit(slots))
+    bits = {
+        f"_word_{no}": F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * no}) & 63))")
+        for no in range(FILTER_WORDS)
+    }
+    by_slot = hashes.withColumn("_slot", slot).repartition("_slot").groupBy("_slot")
+    words = by_slot.agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys)).withColumn("_slot", slot)
+    tested = hashed.join(F.broadcast(words), "_slot", "left")
+    are_set = [F.coalesce(word, F.lit(0)).bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    may_occur = F.least(*are_set)
+    return tuple(tested.where(test).select(rows.columns) for test in (~may_occur, may_occur))
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> Column | None:
+    """Whether a row's key is hot, or None if none is. `ids` differ among the rows of a key."""
+    hashes = _hot_key_hashes(rows, keys, ids)
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
+
+
 def _filtering_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

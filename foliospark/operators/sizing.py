@@ -35,10 +35,15 @@ def spread(frame: DataFrame, *by: Column | str, growth: int = 1) -> DataFrame:
     fan-out to a single task. `by` should differ from the keys of the shuffle before, or Spark
     keeps that shuffle, with its merged partitions, in place of this one.
     """
+    return frame.repartition(tasks_for(frame, growth), *by)
+
+
+def tasks_for(frame: DataFrame, growth: int) -> int:
+    """How many tasks a step needs that multiplies the size of the frame's files by `growth`."""
     spark, size = frame.sparkSession, input_bytes(frame)
     known = size < UNKNOWN_BYTES
     needed = ceil(size * growth / BYTES_PER_TASK) if known else shuffle_partitions(spark)
-    return frame.repartition(max(needed, spark.sparkContext.defaultParallelism), *by)
+    return max(needed, spark.sparkContext.defaultParallelism)
 
 
 def on_all_cores(frame: DataFrame, *by: Column | str) -> DataFrame:

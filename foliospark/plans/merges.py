@@ -11,7 +11,7 @@ from foliospark.sources.keyed import NEW_KEY, KeyedTable
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import union_all
 from foliospark.warehouse import dimensions
-from foliospark.warehouse.silver import current_versions, valid_rows, version_window
+from foliospark.warehouse.silver import sifted_versions, valid_rows, version_window
 
 
 class SilverTable:
@@ -32,12 +32,18 @@ class SilverTable:
         version = table.next_version() if version is None else version
         if table.has_version(version):
             return version
-        incoming = current_versions(delivery, self.feed)
-        rivals = incoming.withColumn("_delivered", F.lit(True))
-        if table.last_version() is not None:
-            stored = table.history(delivery)
-            rivals = rivals.unionByName(stored.withColumn("_delivered", F.lit(False)))
+        incoming = sifted_versions(delivery, self.feed)
+        if table.last_version() is None:
+            winners = incoming.withColumn("_replaced", F.lit(None).cast(incoming.schema))
+        else:
+            winners = self._winners(incoming, table.history(delivery))
+        table.commit(winners.withColumn(NEW_KEY, F.isnull("_replaced")), version)
+        return version
 
+    def _winners(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+        rivals = incoming.withColumn("_delivered", F.lit(True)).unionByName(
+            stored.withColumn("_delivered", F.lit(False))
+        )
         # A stored row wins against its own copy. The runner-up is what a new winner replaces.
         contest = version_window(self.feed, rivals.columns)
         ranked = rivals.selectExpr(
@@ -45,9 +51,7 @@ class SilverTable:
             f"row_number() OVER ({contest}) AS _place",
             f"lead(struct({', '.join(incoming.columns)})) OVER ({contest}) AS _replaced",
         )
-        winners = ranked.where("_delivered AND _place = 1").drop("_delivered", "_place")
-        table.commit(winners.withColumn(NEW_KEY, F.isnull("_replaced")), version)
-        return version
+        return ranked.where("_delivered AND _place = 1").drop("_delivered", "_place")
 
     def read(self) -> DataFrame:
         """The clean rows."""

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliospark.functions.exact import MONEY, UNITS
-from foliospark.sources.keyed import DELETED
+from foliospark.operators.joins import hot_key_test
+from foliospark.sources.folders import PART
+from foliospark.sources.keyed import DELETED, KeyedTable
 
 FIGURES = {"event_count": "bigint", "units_held": UNITS, "cost_value": MONEY}
 
@@ -37,6 +39,23 @@ def netted(contributions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _per_day(contributions, keys).where(" OR ".join(f"{name} <> 0" for name in FIGURES))
 
 
+def thinned(contributions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Net only the keys with very many contributions, which spares the others a shuffle."""
+    is_hot = hot_key_test(contributions, keys, ["event_date", *FIGURES])
+    if is_hot is None:
+        return contributions
+    return contributions.where(~is_hot).unionByName(netted(contributions.where(is_hot), keys))
+
+
+def book(table: KeyedTable, change: DataFrame, version: int) -> None:
+    """Add stored contributions, `netted` or `thinned`, to a table of positions."""
+    rows, keys = table.beside_stored(change), [PART, *table.keys]
+    days = F.array(F.struct("event_date", *FIGURES))
+    if "days" in rows.columns:
+        days = F.coalesce("days", days)
+    table.commit(add_up(rows.select(*keys, F.inline(days)), None, keys), version)
+
+
 def add_up(contributions: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The positions that result, marked deleted where no trade is left."""
     if stored is not None:

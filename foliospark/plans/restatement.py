@@ -9,13 +9,21 @@ from foliospark.functions.exact import sum_or_zero
 from foliospark.functions.text import first_true
 from foliospark.operators.joins import lookup
 from foliospark.plans.merges import SilverTable
-from foliospark.plans.positions import FIGURES, add_up, as_contributions, days_of, netted, signed
+from foliospark.plans.positions import (
+    FIGURES,
+    as_contributions,
+    book,
+    days_of,
+    netted,
+    signed,
+    thinned,
+)
 from foliospark.session import in_parallel, side_by_side
 from foliospark.sources.folders import Folder
 from foliospark.sources.keyed import DELETED, NEW_KEY, KeyedTable
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import Tables, union_all
-from foliospark.warehouse.holdings import HOLDING, TRADE_FEEDS, daily_holdings
+from foliospark.warehouse.holdings import DAILY_VALUES, HOLDING, TRADE_FEEDS, daily_holdings
 
 HOLDINGS_FEEDS = (*TRADE_FEEDS, "sip_registrations", "folios", "nav_history")
 
@@ -24,6 +32,9 @@ ACCOUNT = ["folio_id", "scheme_id"]
 PRICE_DAY = ["scheme_id", "nav_date"]
 ROW = [*HOLDING, "nav_date"]
 
+# What a delivery has changed up to a day; all are null before its first change.
+CHANGES = {"changes": "1"} | {f"{name}_change": name for name in FIGURES}
+
 
 class HoldingsTable:
     """The true daily holdings, of which a delivery writes only the rows that change.
@@ -88,13 +99,11 @@ class HoldingsTable:
             lambda: materialize(feeds["nav_history"].read().select(*PRICE_DAY, "nav")),
         )
         if version == 0:
-            rows = _valued(change, prices).withColumn("_change", F.lit("inserted"))
+            rows = daily_holdings(_trades(change), prices).withColumn("_change", F.lit("inserted"))
         else:
-            # An undated trade precedes every day, so its change reaches back without limit.
-            first_day = F.min(F.coalesce(F.unix_date("event_date"), F.lit(-(2**31)))).alias("since")
-            since = materialize(change.groupBy(*HOLDING).agg(first_day))
-            traded = self._traded_rows(change, since, prices, version)
-            rows = traded.unionByName(self._repriced_rows(since, version))
+            quotes = self._changed_quotes(version)
+            traded = self._traded_rows(change, quotes, prices, version)
+            rows = traded.unionByName(self._repriced_rows(change, quotes))
         marks = {NEW_KEY: F.col("_change") == "inserted", DELETED: F.col("_change") == "deleted"}
         self._table.commit(rows.withColumns(marks), version)
 
@@ -107,11 +116,11 @@ class HoldingsTable:
             rows = self._signed_rows(feed, version, *keys, *named)
             return as_contributions(rows, keys, F.col("sign"))
 
-        def book(table: KeyedTable, *contributions: DataFrame) -> DataFrame:
+        def booked(table: KeyedTable, *contributions: DataFrame) -> DataFrame:
             known = union_all(contributions).dropna(subset=table.keys)
-            change = materialize(netted(known, table.keys))
-            stored = table.read_keys(change) if version else None
-            table.commit(add_up(change, stored, table.keys), version)
+            # The first delivery withdraws nothing, so nothing in it can cancel out.
+            change = materialize((netted if version else thinned)(known, table.keys), compact=True)
+            book(table, change, version)
             return change
 
         def passed_on(table: KeyedTable, change: DataFrame, feed: str, to: list[str]) -> DataFrame:
@@ -127,52 +136,52 @@ class HoldingsTable:
                 moved = moved.unionByName(handed_over.drop("sign"))
             return moved.select(*to, "event_date", *FIGURES)
 
-        of_plans = book(self._by_plan, trades("sip_installments", PLAN))
-        of_folios = book(
+        of_plans = booked(self._by_plan, trades("sip_installments", PLAN))
+        of_folios = booked(
             self._by_folio,
             trades("purchases", ACCOUNT),
             trades("redemptions", ACCOUNT),
             passed_on(self._by_plan, of_plans, "sip_registrations", ACCOUNT),
         )
-        return book(self.positions, passed_on(self._by_folio, of_folios, "folios", list(HOLDING)))
+        return booked(self.positions, passed_on(self._by_folio, of_folios, "folios", list(HOLDING)))
 
     def _signed_rows(self, feed: str, version: int, *columns: str) -> DataFrame:
         """The clean rows that a change added with a `sign` of 1, and those it withdrew with -1."""
         added = self._feeds[feed].added(version).selectExpr(*columns, "1 AS sign")
         return added.union(self._feeds[feed].withdrawn(version).selectExpr(*columns, "-1"))
 
-    def _traded_rows(
-        self, change: DataFrame, since: DataFrame, prices: DataFrame, version: int
-    ) -> DataFrame:
-        """Value the touched holdings before and after, from their first changed trade on."""
-        quotes = self._signed_rows("nav_history", version, *prices.columns)
-        old_prices = prices.join(quotes, PRICE_DAY, "left_anti").union(
-            quotes.where("sign < 0").drop("sign")
+    def _changed_quotes(self, version: int) -> DataFrame:
+        """The new and the corrected prices, with their `_change`."""
+        return (
+            self._feeds["nav_history"]
+            .added(version)
+            .where("_replaced IS NULL OR nav IS DISTINCT FROM _replaced.nav")
+            .withColumn("_change", F.when(F.isnull("_replaced"), "inserted").otherwise("restated"))
         )
-        new_days = days_of(self.positions.changes(version), HOLDING)
-        old_days = netted(new_days.union(signed(change, -1)), HOLDING)
 
-        def side(name: str, days: DataFrame, known_prices: DataFrame) -> DataFrame:
-            rows = _valued(days, known_prices)
-            later = lookup(rows, since, HOLDING, row_id=None).where("unix_date(nav_date) >= since")
-            return later.select(*ROW, F.struct(*rows.drop(*ROW).columns).alias(name))
+    def _traded_rows(
+        self, change: DataFrame, quotes: DataFrame, prices: DataFrame, version: int
+    ) -> DataFrame:
+        """Value the touched holdings from their first changed trade on, and keep what differs.
 
-        kind = first_true([(F.isnull("old"), "inserted"), (F.isnull("new"), "deleted")], "restated")
+        What a row was before follows from the changes up to its day, so no daily rows are joined.
+        """
+        days = days_of(self.positions.changes(version), HOLDING)
+        rows = _beside_changes(days, change, prices, "changes > 0")
+        events, quote = F.expr("coalesce(event_count, 0)"), F.col("quote")
+        is_held = events > 0
+        was_held = (events > F.col("event_count_change")) & ~quote.eqNullSafe("inserted")
+        differs = F.expr("units_held_change <> 0 OR cost_value_change <> 0 OR quote IS NOT NULL")
+        kind = first_true([(~was_held, "inserted"), (~is_held, "deleted")], "restated")
+        values = [F.when(is_held, F.col(name)).alias(name) for name in DAILY_VALUES]
         return (
-            side("old", old_days, materialize(old_prices))
-            .join(side("new", new_days, prices), ROW, "full")
-            .where(~F.col("old").eqNullSafe(F.col("new")))
-            .select(*ROW, "new.*", kind.alias("_change"))
+            lookup(rows, quotes.selectExpr(*PRICE_DAY, "_change AS quote"), PRICE_DAY, "client_id")
+            .where((is_held != was_held) | (is_held & differs))
+            .select(*ROW, *values, kind.alias("_change"))
         )
 
-    def _repriced_rows(self, since: DataFrame, version: int) -> DataFrame:
+    def _repriced_rows(self, change: DataFrame, quotes: DataFrame) -> DataFrame:
         """The rows of new and corrected price days whose position is as it was."""
-        quotes = (
-            self._feeds["nav_history"]
-            .added(version)
-            .where("_replaced IS NULL OR nav IS DISTINCT FROM _replaced.nav")
-            .withColumn("_change", F.when(F.isnull("_replaced"), "inserted").otherwise("restated"))
-        )
         first_day = F.lit(quotes.agg(F.min("nav_date")).first()[0]).cast("date")
         positions = self.positions.read().where(first_day.isNotNull())
         traded_later = F.col("last_event_date") > first_day
@@ -180,11 +189,20 @@ class HoldingsTable:
         days = days_of(positions.where(traded_later), HOLDING).union(
             closing.select(*HOLDING, "last_event_date", *FIGURES)
         )
-        rows = lookup(_valued(days, quotes), since, HOLDING, row_id=None)
-        untraded = rows.where("since IS NULL OR unix_date(nav_date) < since").drop("since")
-        return lookup(untraded, quotes.select(*PRICE_DAY, "_change"), PRICE_DAY, "client_id")
+        untraded = _beside_changes(days, change, quotes, "changes IS NULL")
+        rows = untraded.select(*ROW, *DAILY_VALUES)
+        return lookup(rows, quotes.select(*PRICE_DAY, "_change"), PRICE_DAY, "client_id")
+
+
+def _trades(days: DataFrame) -> DataFrame:
+    return days.withColumnsRenamed({"units_held": "units_delta", "cost_value": "cost_delta"})
 
 
-def _valued(days: DataFrame, prices: DataFrame) -> DataFrame:
-    trades = days.withColumnsRenamed({"units_held": "units_delta", "cost_value": "cost_delta"})
-    return daily_holdings(trades, prices)
+def _beside_changes(
+    days: DataFrame, change: DataFrame, prices: DataFrame, wanted: str
+) -> DataFrame:
+    """The `wanted` daily holdings, with their `event_count` and the `CHANGES` up to each day."""
+    named = [f"{value} AS {name}" for name, value in CHANGES.items()]
+    changes = change.selectExpr(*HOLDING, "event_date", *named)
+    trades = union_all([_trades(days), changes], fill_missing=True)
+    return daily_holdings(trades, prices, ["event_count", *CHANGES], wanted)

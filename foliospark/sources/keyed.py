@@ -17,9 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliospark.operators.joins import matching, not_matching
+from foliospark.operators.joins import matching, not_matching, sift
 from foliospark.operators.ranking import first_per_group
-from foliospark.operators.sizing import input_bytes
+from foliospark.operators.sizing import fits_broadcast, input_bytes, tasks_for
 from foliospark.sources.folders import PART, Folder
 from foliospark.sources.lake import Layer
 from foliospark.sources.tables import union_all
@@ -35,6 +35,9 @@ PARTS = 251
 # With no more folders to read than this, none are merged.
 FEW_FOLDERS = 8
 
+# About how many times larger rows are while they are grouped than in their files.
+ROW_GROWTH = 20
+
 
 class _Versions(NamedTuple):
     """The changes that one folder holds."""
@@ -61,7 +64,7 @@ class KeyedTable:
     def __init__(self, folder: Folder, keys: Sequence[str], by_range: bool = True):
         self.keys = list(keys)
         self._by_range = by_range
-        self._changes = Layer(folder / "changes")
+        self._changes = Layer(folder / "changes", is_large=lambda name: True)
         self._written: set[_Versions] = set()
 
     def last_version(self) -> int | None:
@@ -98,15 +101,18 @@ class KeyedTable:
         """The current rows.
 
         The oldest folder, normally by far the largest, is only filtered, and only by the keys that
-        may be in it. Most changes add new keys, so the rest is often small enough to broadcast.
+        may be in it. If it is large, only the rows that may have been replaced are shuffled for that.
         """
         oldest, *later = self._open(self._current())
         if not later:
             return _present(oldest)
         changed = union_all(later)
         newest = self._newest(changed) if len(later) > 1 else changed
-        untouched = not_matching(oldest, changed.where(~F.col(NEW_KEY)), self.keys)
-        return _present(untouched.unionByName(newest))
+        replacing, kept = changed.where(~F.col(NEW_KEY)), [newest]
+        if not fits_broadcast(oldest):
+            untouched, oldest = sift(oldest, replacing, self.keys)
+            kept.append(untouched)
+        return _present(union_all([not_matching(oldest, replacing, self.keys), *kept]))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with `keys` in the first key and any other that it has."""
@@ -116,25 +122,51 @@ class KeyedTable:
         """The given keys' current rows and some they replaced, without a shuffle to choose."""
         return _present(self._stored_for(keys))
 
+    def beside_stored(self, rows: DataFrame) -> DataFrame:
+        """`rows` and the current rows of their keys, with the columns of both and their `PART`.
+
+        They are dealt to tasks as they will be stored. Grouping them by part and key, and
+        committing the result with its part, thus takes no further shuffle.
+        """
+        both = rows.withColumns({"_folder": F.lit(None).cast("int"), DELETED: F.lit(False)})
+        if self.last_version() is not None:
+            stored = self._near(rows)
+            if fits_broadcast(rows):
+                stored = matching(stored, F.broadcast(rows.select(self.keys).distinct()), self.keys)
+            both = both.unionByName(stored, allowMissingColumns=True)
+        is_given, by_key = F.isnull("_folder"), Window.partitionBy(PART, *self.keys)
+        is_current = (F.col("_folder") == F.max("_folder").over(by_key)) & ~F.col(DELETED)
+        return (
+            both.withColumn(PART, self._part())
+            .repartitionByRange(tasks_for(both, ROW_GROWTH), PART, *self.keys)
+            .withColumn("_wanted", is_given | (is_current & F.bool_or(is_given).over(by_key)))
+            .where("_wanted")
+            .drop("_wanted", "_folder", DELETED, NEW_KEY)
+        )
+
     def _stored_for(self, keys: DataFrame) -> DataFrame:
+        given = [key for key in self.keys if key in keys.columns]
+        return matching(self._near(keys), keys.select(given).distinct(), given)
+
+    def _near(self, keys: DataFrame) -> DataFrame:
         """Read only the parts that the keys fall in, and there only from the lowest to highest."""
-        first, given = self.keys[0], [key for key in self.keys if key in keys.columns]
+        first = self.keys[0]
         spans = keys.groupBy(self._part()).agg(F.min(first), F.max(first)).collect()
         tests = [
             f"{first} IS NULL" if low is None else f"{first} >= {low} AND {first} <= {high}"
             for _, low, high in spans
         ]
         stored = union_all(self._open(self._current(), [part for part, *_ in spans]))
-        nearby = stored.where(" OR ".join(tests) or "false")
-        return matching(nearby, keys.select(given).distinct(), given)
+        return stored.where(" OR ".join(tests) or "false")
 
     def _part(self) -> Column:
         return F.expr(f"coalesce(int(pmod(shiftright({self.keys[0]}, {RANGE_BITS}), {PARTS})), -1)")
 
     def _write(self, versions: _Versions, rows: DataFrame) -> None:
         if self._by_range:
-            dealt = rows.withColumn(PART, self._part()).hint("rebalance", PART)
-            rows = dealt.sortWithinPartitions(PART, self.keys[0])
+            if PART not in rows.columns:
+                rows = rows.withColumn(PART, self._part()).hint("rebalance", PART)
+            rows = rows.sortWithinPartitions(PART, self.keys[0])
         self._changes.write(versions.name, rows)
         self._written.add(versions)
 

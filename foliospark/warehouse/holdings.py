@@ -20,6 +20,7 @@ from foliospark.operators.sizing import spread
 from foliospark.sources.tables import Tables, union_all
 
 HOLDING = ("client_id", "scheme_id")
+DAILY_VALUES = ("nav", "units_held", "cost_value", "market_value", "gain_loss")
 
 # Each trade feed's id, date, change in units and change in cost. Cost falls by the proceeds.
 TRADE_FEEDS = {
@@ -74,12 +75,18 @@ def position_ledger(silver: Tables) -> DataFrame:
     return daily_trades(silver).withColumns({"cum_units": units, "cum_cost": cost})
 
 
-def daily_holdings(trades: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every known client's true holding on each price day from their first trade on."""
-    steps = _steps(trades.dropna(subset=["client_id"]), prices)
-    return value_spans(_spans(_with_position(steps)), prices).select(
-        *HOLDING, "nav_date", "nav", "units_held", "cost_value", "market_value", "gain_loss"
-    )
+def daily_holdings(
+    trades: DataFrame, prices: DataFrame, tallies: Sequence[str] = (), wanted: str = "true"
+) -> DataFrame:
+    """Every known client's true holding on each price day from their first trade on.
+
+    `tallies` are further columns of the trades to add up to each day. `wanted` is a condition on
+    them, which is applied before the daily rows are generated.
+    """
+    steps = _with_position(_steps(trades.dropna(subset=["client_id"]), prices, tallies))
+    tallied = steps.withColumns({name: F.sum(name).over(_so_far("day_no")) for name in tallies})
+    daily = value_spans(_spans(tallied, tallies).where(wanted), prices)
+    return daily.select(*HOLDING, "nav_date", *DAILY_VALUES, *tallies)
 
 
 def booked_spans(trades: DataFrame, prices: DataFrame) -> DataFrame:
@@ -205,16 +212,20 @@ def _by_holding(order: str):
     return Window.partitionBy(*HOLDING).orderBy(order)
 
 
+def _so_far(order: str):
+    return _by_holding(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _on_or_before(day: Column) -> Column:
     return F.isnull("event_date") | (F.col("event_date") <= day)
 
 
-def _net_changes() -> list[Column]:
-    return [F.sum(delta).alias(delta) for delta in ("units_delta", "cost_delta")]
+def _net_changes(*more: str) -> list[Column]:
+    return [F.sum(delta).alias(delta) for delta in ("units_delta", "cost_delta", *more)]
 
 
 def _running_position(order: str) -> tuple[Column, Column]:
-    so_far = _by_holding(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _so_far(order)
     return (
         F.sum("units_delta").over(so_far).cast(UNITS),
         F.sum("cost_delta").over(so_far).cast(MONEY),
@@ -242,7 +253,7 @@ def _price_histories(prices: DataFrame) -> DataFrame:
     )
 
 
-def _steps(trades: DataFrame, prices: DataFrame) -> DataFrame:
+def _steps(trades: DataFrame, prices: DataFrame, tallies: Sequence[str] = ()) -> DataFrame:
     """The trades of priced schemes, netted per holding and the first price day that they count on.
 
     Undated trades and all those before the price history fall on day 1, so years of history shrink
@@ -263,7 +274,7 @@ def _steps(trades: DataFrame, prices: DataFrame) -> DataFrame:
         lookup(trades, histories, "scheme_id", row_id, how="inner")
         .join(calendar, ["scheme_id", "event_date"], "left")
         .groupBy("client_id", *histories.columns, F.coalesce("day_no", outside).alias("day_no"))
-        .agg(*_net_changes(), F.bool_or(on_the_day).alias("is_booked"))
+        .agg(*_net_changes(*tallies), F.bool_or(on_the_day).alias("is_booked"))
     )
 
 
@@ -272,13 +283,14 @@ def _with_position(steps: DataFrame) -> DataFrame:
     return steps.withColumns({"units_held": units, "cost_value": cost})
 
 
-def _spans(starts: DataFrame) -> DataFrame:
+def _spans(starts: DataFrame, tallies: Sequence[str] = ()) -> DataFrame:
     """Let each position last until the holding's next one, and drop those left without a day."""
     last_day = F.coalesce(F.lead("day_no").over(_by_holding("day_no")) - 1, "day_count")
     return starts.select(
         *HOLDING,
         "units_held",
         "cost_value",
+        *tallies,
         "day_count",
         F.greatest("day_no", F.lit(1)).alias("first_day"),
         last_day.alias("last_day"),

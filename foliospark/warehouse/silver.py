@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliospark.operators.joins import sift
+from foliospark.operators.sizing import fits_broadcast
 from foliospark.sources.feeds import FEEDS, read_feeds
 from foliospark.sources.tables import LazyTables, Tables
 from foliospark.warehouse.bronze import LINEAGE_COLUMNS
@@ -58,6 +60,20 @@ def current_versions(rows: DataFrame, feed: str) -> DataFrame:
     return keyed.selectExpr(*columns, place).where("_place = 1").drop("_place")
 
 
+def sifted_versions(rows: DataFrame, feed: str) -> DataFrame:
+    """`current_versions` for rows that are about to be stored.
+
+    Of a large feed the keys are counted first, at once, so that only the rows of repeated keys
+    have to be shuffled.
+    """
+    if fits_broadcast(rows):
+        return current_versions(rows, feed)
+    keyed, keys = trim_strings(rows.where(has_key(feed))), FEEDS[feed].keys
+    single, contested = sift(keyed, keyed.groupBy(*keys).count().where("count > 1"), keys)
+    winners = current_versions(contested, feed)
+    return single.select(winners.columns).union(winners)
+
+
 def valid_rows(versions: DataFrame, feed: str) -> DataFrame:
     """Standardise letter case and keep the versions that pass the feed's rule."""
     if feed in LETTER_CASE:

@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -92,6 +93,21 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def new_job_group(spark) -> str:
+    group = uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted by a test")
+    return group
+
+
+def shuffled_rows(spark, group: str) -> int:
+    """How many rows the jobs of a group have written to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages)
+
+
 def assert_only_equi_joins(frame: DataFrame) -> None:
     plan = plan_of(frame)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
