@@ -20,7 +20,7 @@ from foliospark.warehouse.bronze import add_lineage
 from foliospark.warehouse.dimensions import DIMENSION_KEYS, dimension_tables
 from foliospark.warehouse.facts import FACT_KEYS, Facts
 from foliospark.warehouse.quality import checklist
-from foliospark.warehouse.silver import clean_tables
+from foliospark.warehouse.silver import clean_tables, clean_tables_to_store
 from foliospark.warehouse.star import StoredStar
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def refresh(
     stages = (
         Stage(lake.raw, FEEDS, lambda: checked_feeds(spark, folder)),
         Stage(lake.bronze, FEEDS, lambda: bronze_tables(lake.raw)),
-        Stage(lake.silver, FEEDS, lambda: clean_tables(lake.bronze)),
+        Stage(lake.silver, FEEDS, lambda: clean_tables_to_store(lake.bronze)),
         Stage(
             lake.warehouse,
             DIMENSION_KEYS,

@@ -13,6 +13,8 @@ from foliospark.sources.tables import Tables, row_counts, union_all
 
 LAYERS = ("raw", "bronze", "silver", "warehouse", "mart")
 
+EVENT_FEEDS = ("purchases", "sip_installments", "redemptions", "brokerage", "trail_commissions")
+
 
 class Layer(Tables):
     """The completely written tables of one folder. A half-written table counts as absent."""
@@ -67,7 +69,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.layers = {name: Layer(self.root / name) for name in LAYERS}
+        self.layers = {name: Layer(self.root / name, _holds_events) for name in LAYERS}
         self.raw, self.bronze, self.silver, self.warehouse, self.mart = self.layers.values()
 
     @classmethod
@@ -88,3 +90,7 @@ class Lake:
             layer.row_counts().select(F.lit(name).alias("layer"), "table_name", "row_count")
             for name, layer in self.layers.items()
         )
+
+
+def _holds_events(table: str) -> bool:
+    return table in EVENT_FEEDS

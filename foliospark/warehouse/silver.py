@@ -44,6 +44,11 @@ def clean_tables(delivered: Tables) -> Tables:
     return LazyTables(FEEDS, lambda feed: clean(delivered[feed], feed))
 
 
+def clean_tables_to_store(delivered: Tables) -> Tables:
+    """`clean_tables` by way of `sifted_versions`; asking for a large table already runs a job."""
+    return LazyTables(FEEDS, lambda feed: valid_rows(sifted_versions(delivered[feed], feed), feed))
+
+
 def clean(rows: DataFrame, feed: str) -> DataFrame:
     return valid_rows(current_versions(rows, feed), feed)
 
