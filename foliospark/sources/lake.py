@@ -93,4 +93,4 @@ class Lake:
 
 
 def _holds_events(table: str) -> bool:
-    return table in EVENT_FEEDS
+    return table in EVENT_FEEDS or table.startswith("fact_")
