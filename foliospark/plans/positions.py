@@ -53,13 +53,11 @@ def book(table: KeyedTable, change: DataFrame, version: int) -> None:
     days = F.array(F.struct("event_date", *FIGURES))
     if "days" in rows.columns:
         days = F.coalesce("days", days)
-    table.commit(add_up(rows.select(*keys, F.inline(days)), None, keys), version)
+    table.commit(_add_up(rows.select(*keys, F.inline(days)), keys), version)
 
 
-def add_up(contributions: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+def _add_up(contributions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The positions that result, marked deleted where no trade is left."""
-    if stored is not None:
-        contributions = contributions.unionByName(days_of(stored, keys))
     has_events = F.col("event_count") > 0
     return (
         _per_day(contributions, keys)

@@ -74,8 +74,8 @@ class CorrectedTotals(StreamJob):
         """What the given clean rows add to the totals, times `sign`."""
 
     @abstractmethod
-    def _add_up(self, contributions: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """The new rows for the touched totals, marked deleted where nothing is left."""
+    def _book(self, contributions: DataFrame, number: int) -> None:
+        """Commit the touched totals as that version, marked deleted where nothing is left."""
 
     def _writer(self) -> DataStreamWriter:
         missing = [name for name in self.static_inputs if name not in self._static]
@@ -99,6 +99,4 @@ class CorrectedTotals(StreamJob):
         contributions = self._contributions(static | added, 1).unionByName(
             self._contributions(static | withdrawn, -1)
         )
-        is_first = self._totals.last_version() is None
-        stored = None if is_first else self._totals.read_keys(contributions)
-        self._totals.commit(self._add_up(contributions, stored), number)
+        self._book(contributions, number)

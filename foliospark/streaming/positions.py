@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from foliospark.plans.positions import add_up, as_contributions
+from foliospark.plans.positions import as_contributions, book, thinned
+from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import Tables
 from foliospark.streaming.job import CorrectedTotals
 from foliospark.warehouse.holdings import HOLDING, TRADE_FEEDS, client_trades
@@ -21,5 +22,5 @@ class PositionStream(CorrectedTotals):
     def _contributions(self, silver: Tables, sign: int) -> DataFrame:
         return as_contributions(client_trades(silver), HOLDING, sign)
 
-    def _add_up(self, contributions: DataFrame, stored: DataFrame | None) -> DataFrame:
-        return add_up(contributions, stored, HOLDING)
+    def _book(self, contributions: DataFrame, number: int) -> None:
+        book(self._totals, materialize(thinned(contributions, HOLDING), compact=True), number)

@@ -52,6 +52,11 @@ class RevenueStream(CorrectedTotals):
             *figures,
         )
 
+    def _book(self, contributions: DataFrame, number: int) -> None:
+        is_first = self._totals.last_version() is None
+        stored = None if is_first else self._totals.read_keys(contributions)
+        self._totals.commit(self._add_up(contributions, stored), number)
+
     def _add_up(self, contributions: DataFrame, stored: DataFrame | None) -> DataFrame:
         rows = contributions if stored is None else contributions.unionByName(stored)
         figures = {"commissions": F.sum("commissions")}
