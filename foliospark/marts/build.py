@@ -28,7 +28,7 @@ from foliospark.sources.feeds import FEEDS, read_feeds
 from foliospark.sources.lake import Lake
 from foliospark.sources.tables import LazyTables, Tables, union_all
 from foliospark.warehouse.facts import COMMISSION_FEEDS
-from foliospark.warehouse.silver import clean_tables
+from foliospark.warehouse.silver import clean_tables, clean_tables_to_store
 from foliospark.warehouse.star import VALUED_FEEDS, LiveStar, Star, read_star
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,8 @@ def store_marts(lake: Lake, folder: str, names: Collection[str] = tuple(MARTS))
     if any(name not in UNVALUED_MARTS for name in names):
         uses.update(VALUED_FEEDS)
     clean = clean_tables(feeds)
-    stored = lake.silver.write_all(clean, [feed for feed in FEEDS if uses[feed] > 1])
+    shared = [feed for feed in FEEDS if uses[feed] > 1]
+    stored = lake.silver.write_all(clean_tables_to_store(feeds), shared)
     silver = LazyTables(FEEDS, lambda feed: stored[feed] if uses[feed] > 1 else clean[feed])
     star = LiveStar(lake.spark, feeds, silver)
     lake.mart.write_all(mart_tables(star), names)

@@ -20,7 +20,7 @@ from foliospark.warehouse.bronze import add_lineage
 from foliospark.warehouse.dimensions import DIMENSION_KEYS, dimension_tables
 from foliospark.warehouse.facts import FACT_KEYS, Facts
 from foliospark.warehouse.quality import checklist
-from foliospark.warehouse.silver import clean_tables, clean_tables_to_store
+from foliospark.warehouse.silver import clean_tables_to_store
 from foliospark.warehouse.star import StoredStar
 
 log = logging.getLogger(__name__)
@@ -102,7 +102,7 @@ def bronze_tables(raw: Tables) -> Tables:
 
 def store_dimensions(lake: Lake, delivered: Tables, calendar: Calendar = CALENDAR) -> None:
     """Store the silver tables and the dimensions, skipping raw and bronze."""
-    lake.silver.write_all(clean_tables(delivered))
+    lake.silver.write_all(clean_tables_to_store(delivered))
     lake.warehouse.write_all(dimension_tables(lake.spark, delivered, lake.silver, calendar))
 
 
