@@ -127,7 +127,8 @@ def value_spans(spans: DataFrame, prices: DataFrame) -> DataFrame:
 
     Each task generates its rows period by period, counting back from the last price day. In the
     stored files the rows of a date then lie close together, and a reader that filters by date
-    skips the others, although the daily rows were never sorted.
+    skips the others, although the daily rows were never sorted. Within a period they go scheme by
+    scheme, so that prices repeat and compress well.
     """
 
     def period_of(day: str) -> Column:
@@ -140,7 +141,7 @@ def value_spans(spans: DataFrame, prices: DataFrame) -> DataFrame:
     daily = (
         spread(spans, *HOLDING, "first_day", growth=DAILY_GROWTH)
         .withColumn("period", F.explode(F.sequence(period_of("last_day"), period_of("first_day"))))
-        .sortWithinPartitions("period")
+        .sortWithinPartitions("period", "scheme_id", "client_id", "first_day")
         .withColumn("day_no", F.explode(days))
     )
     return _valued(lookup(daily, _price_days(prices), ["scheme_id", "day_no"], row_id=None))
