@@ -8,6 +8,7 @@ from foliospark.operators.numbering import number_by_id
 from foliospark.sources.feeds import FEEDS
 from foliospark.sources.folders import Folder
 from foliospark.sources.keyed import NEW_KEY, KeyedTable
+from foliospark.sources.lake import EVENT_FEEDS
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import union_all
 from foliospark.warehouse import dimensions
@@ -24,7 +25,7 @@ class SilverTable:
 
     def __init__(self, folder: Folder, feed: str):
         self.feed = feed
-        self.versions = KeyedTable(folder, FEEDS[feed].keys)
+        self.versions = KeyedTable(folder, FEEDS[feed].keys, compact=feed in EVENT_FEEDS)
 
     def merge(self, delivery: DataFrame, version: int | None = None) -> int:
         """Store the delivered rows that beat the stored ones, and return the change's version."""

@@ -48,10 +48,10 @@ class HoldingsTable:
     def __init__(self, folder: Folder):
         self._spark = folder.spark
         self._feeds = {feed: SilverTable(folder / feed, feed) for feed in HOLDINGS_FEEDS}
-        self._by_plan = KeyedTable(folder / "plan_positions", PLAN)
-        self._by_folio = KeyedTable(folder / "folio_positions", ACCOUNT)
-        self.positions = KeyedTable(folder / "client_positions", HOLDING)
-        self._table = KeyedTable(folder / "daily", ROW, by_range=False)
+        self._by_plan = KeyedTable(folder / "plan_positions", PLAN, compact=True)
+        self._by_folio = KeyedTable(folder / "folio_positions", ACCOUNT, compact=True)
+        self.positions = KeyedTable(folder / "client_positions", HOLDING, compact=True)
+        self._table = KeyedTable(folder / "daily", ROW, by_range=False, compact=True)
 
     def merge(self, delivery: Tables) -> int:
         """Apply newly delivered rows of the `HOLDINGS_FEEDS`, and return the change's version.

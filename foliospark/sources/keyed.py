@@ -61,10 +61,12 @@ class KeyedTable:
     A table that is never read by key can do without `by_range`, which saves a shuffle per change.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], by_range: bool = True):
+    def __init__(
+        self, folder: Folder, keys: Sequence[str], by_range: bool = True, compact: bool = False
+    ):
         self.keys = list(keys)
         self._by_range = by_range
-        self._changes = Layer(folder / "changes", is_large=lambda name: True)
+        self._changes = Layer(folder / "changes", is_large=lambda name: compact)
         self._written: set[_Versions] = set()
 
     def last_version(self) -> int | None:

@@ -67,7 +67,7 @@ class CorrectedTotals(StreamJob):
         self._silver = silver
         self._static = Layer(folder / "static")
         self._feeds = {feed: SilverTable(folder / feed, feed) for feed in self.inputs}
-        self._totals = KeyedTable(folder / "totals", self.keys)
+        self._totals = KeyedTable(folder / "totals", self.keys, compact=True)
 
     @abstractmethod
     def _contributions(self, silver: Tables, sign: int) -> DataFrame:
