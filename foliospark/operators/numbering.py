@@ -18,6 +18,10 @@ from foliospark.sources.scratch import materialize
 BLOCK_BITS = 12
 RANGE_BITS = 26
 
+# A mask marks which of 2**6 neighbouring ids occur. At most about so many masks are broadcast.
+MASK_BITS = 6
+MAX_MASKS = 2**21
+
 
 def number_by_id(
     frame: DataFrame,
@@ -40,14 +44,47 @@ def number_by_id(
     return numbered.select(name, *frame.columns)
 
 
+def number_in_place(
+    frame: DataFrame, id_column: str, name: str, sections: Sequence[str], ids: DataFrame
+) -> DataFrame:
+    """`number_by_id` without shuffling the rows, for non-null `ids` that are cheap to read.
+
+    The ids are read at once and marked in bit masks, which are broadcast. A row's number is the
+    count of marks up to its own. Ids that need too many masks are left to `number_by_id`.
+    """
+    own_id, in_mask = F.col(id_column).cast("bigint"), [*sections, "_mask_no"]
+    mask_no, place = F.shiftright(own_id, MASK_BITS), F.pmod(own_id, 2**MASK_BITS).cast("int")
+    placed = ids.withColumn("_mask_no", mask_no)
+    if placed.agg(F.approx_count_distinct(F.xxhash64(*in_mask))).first()[0] > MAX_MASKS:
+        return number_by_id(frame, id_column, name, sections, ids)
+
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    masks = materialize(placed.groupBy(*in_mask).agg(F.bit_or(mark).alias("_mask")))
+    marks = F.bit_count("_mask")
+    starts = running_total_by_id(masks, ["_mask_no"], marks, "_end", sections).select(
+        *in_mask, "_mask", (F.col("_end") - marks).alias("_start")
+    )
+    up_to_own = F.call_function("shiftleft", F.col("_mask"), 2**MASK_BITS - 1 - place)
+    return (
+        frame.withColumn("_mask_no", mask_no)
+        .join(F.broadcast(starts), in_mask, "left")
+        .select((F.col("_start") + F.bit_count(up_to_own)).alias(name), *frame.columns)
+    )
+
+
 def running_total_by_id(
-    frame: DataFrame, order: Sequence[str], amount: Column, name: str
+    frame: DataFrame, order: Sequence[str], amount: Column, name: str, sections: Sequence[str] = ()
 ) -> DataFrame:
-    """A running total in an order led by an integer id with few rows each; null comes first."""
+    """A running total in an order led by an integer id with few rows each; null comes first.
+
+    `sections` sort before the id, as in `number_by_id`.
+    """
     rows = _with_block(frame, order[0])
-    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(*sections, "_block").orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     within_block = rows.withColumn(name, F.sum(amount).over(so_far))
-    return _add_earlier_blocks(within_block, name, rows, amount, ()).select(*frame.columns, name)
+    totals = _add_earlier_blocks(within_block, name, rows, amount, sections)
+    return totals.select(*frame.columns, name)
 
 
 def number_in_order(

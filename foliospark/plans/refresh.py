@@ -75,7 +75,7 @@ def refresh(
             DIMENSION_KEYS,
             lambda: dimension_tables(spark, lake.bronze, lake.silver, calendar),
         ),
-        Stage(lake.warehouse, FACT_KEYS, Facts(lake.silver, lake.warehouse).tables),
+        Stage(lake.warehouse, FACT_KEYS, Facts(lake.silver, lake.warehouse, stored=True).tables),
         Stage(lake.mart, MARTS, marts),
     )
     run, mark = _current_run(lake, run_date, from_scratch)
@@ -108,7 +108,7 @@ def store_dimensions(lake: Lake, delivered: Tables, calendar: Calendar = CALENDA
 
 def store_facts(lake: Lake) -> None:
     """Store the facts of the lake's silver tables, keyed against its stored dimensions."""
-    lake.warehouse.write_all(Facts(lake.silver, lake.warehouse).tables())
+    lake.warehouse.write_all(Facts(lake.silver, lake.warehouse, stored=True).tables())
 
 
 def check_warehouse(warehouse: Layer) -> None:

@@ -6,17 +6,25 @@ keys behind it null.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliospark.functions.dates import date_key
+from foliospark.functions.exact import or_zero
 from foliospark.operators.joins import lookup
-from foliospark.operators.numbering import number_by_id, running_total_by_id
+from foliospark.operators.numbering import number_by_id, number_in_place, running_total_by_id
+from foliospark.operators.sizing import fits_broadcast
 from foliospark.sources.folders import PART
 from foliospark.sources.scratch import materialize
 from foliospark.sources.tables import LazyTables, Tables
-from foliospark.warehouse.holdings import HOLDING, booked_spans, client_trades, value_spans
+from foliospark.warehouse.holdings import (
+    booked_spans,
+    client_trades,
+    spread_by_client,
+    value_whole_spans,
+)
 
 MEMBER_KEY_COLUMNS = ("client_key", "advisor_key", "scheme_key")
 
@@ -120,10 +128,14 @@ def commissions(silver: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class Facts:
-    """Builds facts from silver tables, with the keys of the given dimensions."""
+    """Builds facts from silver tables, with the keys of the given dimensions.
+
+    `stored` says that the silver tables are files, so that reading them again cleans nothing again.
+    """
 
     silver: Tables
     dimensions: Tables
+    stored: bool = False
 
     def tables(self) -> Tables:
         """All five facts as they are stored, the holdings in one part per month."""
@@ -136,11 +148,18 @@ class Facts:
         return LazyTables(FACT_KEYS, build)
 
     def event_fact(self, name: str) -> DataFrame:
-        """One row per event, numbered 1 to N by its id."""
+        """One row per event, numbered 1 to N by its id.
+
+        Stored events that have to be shuffled for a link are not shuffled again for their numbers.
+        Otherwise the one shuffle is by id, an order in which keys and ids take almost no space.
+        """
         fact = EVENT_FACTS[name]
         events = self.events(name, MEMBER_KEY_COLUMNS)
         keys = [key for key in MEMBER_KEY_COLUMNS if key in events.columns]
-        numbered = number_by_id(events, fact.event_id, fact.key, fact.sections, self._source(fact))
+        parents = (self._parents(column, MEMBER_KEY_COLUMNS) for column in fact.links)
+        in_place = self.stored and not all(map(fits_broadcast, parents))
+        number = number_in_place if in_place else number_by_id
+        numbered = number(events, fact.event_id, fact.key, fact.sections, self._source(fact))
         return numbered.select(fact.key, *fact.shown_ids, *keys, "date_key", *fact.details)
 
     def events(self, name: str, keys: Collection[str]) -> DataFrame:
@@ -153,16 +172,30 @@ class Facts:
         """One row per holding and price day, numbered 1 to N by client, scheme and day.
 
         A running total of the span lengths gives each span its last key, so the daily rows get
-        their keys by subtraction and are never sorted.
+        their keys by subtraction and are never sorted. One shuffle of the spans, by client, serves
+        that total, the client's keys and generating the rows.
         """
         prices = self.silver["nav_history"]
         spans = materialize(booked_spans(client_trades(self.silver), prices))
         length = F.col("last_day") - F.col("first_day") + 1
-        keyed = running_total_by_id(spans, [*HOLDING, "first_day"], length, "last_key")
-        aum_key = F.col("last_key") - F.col("last_day") + F.col("day_no")
-        return value_spans(self.resolve_holdings(keyed), prices).select(
-            aum_key.alias("aum_key"), *holdings_columns()
+        sizes = materialize(spans.groupBy("client_id").agg(F.sum(length).alias("rows")))
+        starts = running_total_by_id(sizes, ["client_id"], F.col("rows"), "rows_so_far").select(
+            "client_id", (F.col("rows_so_far") - F.col("rows")).alias("rows_before")
         )
+        clients = self.resolve(starts, None, ["client_id"], MEMBER_KEY_COLUMNS)
+        with_schemes = self.resolve(spans, "client_id", ["scheme_id"], MEMBER_KEY_COLUMNS)
+
+        # Both sides are spread alike, or the join would shuffle the spans again.
+        spread = partial(spread_by_client, daily_rows=sizes.agg(F.sum("rows")).first()[0] or 0)
+        in_client = Window.partitionBy("client_id").orderBy("scheme_id", "first_day")
+        so_far = in_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        counted = spread(with_schemes).withColumn("own_rows", F.sum(length).over(so_far))
+        keyed = counted.join(spread(clients), "client_id", "left")
+        # The null client matches nothing, and comes before all others.
+        last_key = or_zero("rows_before") + F.col("own_rows")
+        aum_key = last_key - F.col("last_day") + F.col("day_no")
+        daily = value_whole_spans(keyed, prices)
+        return daily.select(aum_key.alias("aum_key"), *holdings_columns())
 
     def resolve_holdings(self, holdings: DataFrame) -> DataFrame:
         """Add all keys. No client has many holdings, but a scheme may."""
@@ -182,13 +215,18 @@ class Facts:
         themselves are joined once per link.
         """
         for column in links:
-            link = LINKS[column]
-            if reached := [key for key in link.reaches if key in keys]:
-                layer = self.dimensions if link.table.startswith("dim_") else self.silver
-                parents = self.resolve(layer[link.table], column, link.onward, reached)
-                rows = lookup(rows, parents.select(column, *reached), column, row_id)
+            if any(key in keys for key in LINKS[column].reaches):
+                rows = lookup(rows, self._parents(column, keys), column, row_id)
         return rows
 
+    def _parents(self, column: str, keys: Collection[str]) -> DataFrame:
+        """Every id that a link may name, with those of the keys that it reaches."""
+        link = LINKS[column]
+        reached = [key for key in link.reaches if key in keys]
+        layer = self.dimensions if link.table.startswith("dim_") else self.silver
+        parents = self.resolve(layer[link.table], column, link.onward, reached)
+        return parents.select(column, *reached)
+
     def _source(self, fact: EventFact) -> DataFrame:
         is_feed = fact.source != "commissions"
         return self.silver[fact.source] if is_feed else commissions(self.silver)

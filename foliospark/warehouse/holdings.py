@@ -8,6 +8,7 @@ client happens on the spans, and the daily rows are generated last.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ DAILY_GROWTH = 30
 # The price days whose daily rows are generated, and so stored, together.
 PERIOD_DAYS = 16
 
+# So many daily rows can be sorted into their monthly files within a task's memory.
+DAILY_ROWS_PER_TASK = 2_000_000
+
 
 def folio_trades(silver: Tables, feeds: Sequence[str] = tuple(TRADE_FEEDS)) -> DataFrame:
     """Trades of all kinds in one signed shape; an installment has its plan's folio and scheme."""
@@ -144,7 +148,24 @@ def value_spans(spans: DataFrame, prices: DataFrame) -> DataFrame:
         .sortWithinPartitions("period", "scheme_id", "client_id", "first_day")
         .withColumn("day_no", F.explode(days))
     )
-    return _valued(lookup(daily, _price_days(prices), ["scheme_id", "day_no"], row_id=None))
+    return _priced(daily, prices)
+
+
+def spread_by_client(frame: DataFrame, daily_rows: int) -> DataFrame:
+    """Partition for so many daily rows. No client has more of those than there are prices."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(ceil(daily_rows / DAILY_ROWS_PER_TASK), cores), "client_id")
+
+
+def value_whole_spans(spans: DataFrame, prices: DataFrame) -> DataFrame:
+    """`value_spans` for spans that are already spread, and whose rows will be stored by month.
+
+    Readers skip whole months there, so a holding's days can stay together, where its keys, units
+    and cost repeat.
+    """
+    in_order = spans.sortWithinPartitions("scheme_id", "client_id", "first_day")
+    days = F.sequence("first_day", "last_day")
+    return _priced(in_order.withColumn("day_no", F.explode(days)), prices)
 
 
 def snapshot_dates(last_day: date, count: int = 6, days_apart: int = 30) -> list[date]:
@@ -298,6 +319,10 @@ def _spans(starts: DataFrame, tallies: Sequence[str] = ()) -> DataFrame:
     ).where("first_day <= last_day")
 
 
+def _priced(daily: DataFrame, prices: DataFrame) -> DataFrame:
+    return _valued(lookup(daily, _price_days(prices), ["scheme_id", "day_no"], row_id=None))
+
+
 def _valued(holdings: DataFrame) -> DataFrame:
     valued = holdings.withColumn("market_value", market_value("units_held", "nav"))
     return valued.withColumn("gain_loss", gain("market_value", "cost_value"))

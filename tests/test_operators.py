@@ -4,6 +4,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from foliospark.operators import numbering
 from foliospark.operators.components import connected_components
 from foliospark.operators.inequality import ORDER_KEY, as_higher_side, as_lower_side
 from foliospark.operators.joins import lookup, matching, not_matching
@@ -37,6 +38,18 @@ def test_number_by_id_is_dense_for_ids_of_any_spread(spark, many_partitions):
     assert "SinglePartition" not in plan_of(numbered)
 
 
+@pytest.mark.parametrize("masks_fit", [True, False])
+def test_number_in_place_moves_rows_only_beyond_its_masks(spark, monkeypatch, masks_fit):
+    monkeypatch.setattr(numbering, "MAX_MASKS", 1_000 if masks_fit else 10)
+    ids = {*EXTREMES, *range(-130, 130), *range(4_000, 4_300, 7)}
+    rows = sorted((kind, id_) for kind in "ab" for id_ in ids)
+    source = frame(spark, "kind string, id long", rows[::-1])
+    found = numbering.number_in_place(source, "id", "no", ["kind"], source).collect()
+    wanted = [(no, *row) for no, row in enumerate(rows, 1)]
+    assert sorted(found) == wanted
+    assert (found == wanted[::-1]) == masks_fit
+
+
 def test_running_total_by_id_puts_null_first(spark, many_partitions):
     rows = [(id_, step, step + 2) for id_ in [None, *EXTREMES] for step in range(3)]
     source = frame(spark, "id long, step int, amount int", rows[::-1])
