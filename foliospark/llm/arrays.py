@@ -128,3 +128,12 @@ def packed(values: np.ndarray) -> bytes:
 def unpacked(blob: bytes, dtype: np.dtype) -> np.ndarray:
     size = int.from_bytes(blob[:8], "little")
     return np.frombuffer(pa.decompress(blob[8:], size, "zstd", asbytes=True), dtype)
+
+
+def packed_integers(values: np.ndarray) -> bytes:
+    """`packed` for integers that are mostly small, which compress best with like bytes together."""
+    return packed(values.astype(np.int64)[:, None].view(np.uint8).T)
+
+
+def unpacked_integers(blob: bytes) -> np.ndarray:
+    return unpacked(blob, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()

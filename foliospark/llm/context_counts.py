@@ -27,14 +27,15 @@ PAIRS_PER_DESCENT = 2**15
 BUCKETS_PER_TASK = 4
 
 # From a block's row: a context and a symbol for each occurrence, both as 64-bit integers.
-PairsOf = Callable[[dict], tuple[np.ndarray, np.ndarray]]
+# A third array may tell which occurrences count; without it all do.
+PairsOf = Callable[[dict], tuple[np.ndarray, ...]]
 # From symbols: the length of each one's code, and the code with its first bit lowest.
 PathsOf = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """`table` has the counted `pairs` that each training block gave to each `bucket`."""
+    """`table` has the counted `pairs` that each training `block` gave to each `bucket`."""
 
     table: DataFrame
     buckets: int
@@ -43,18 +44,22 @@ class ContextCounts:
     def of(cls, blocks: DataFrame, pairs_of: PairsOf, occurrences: int) -> "ContextCounts":
         cores = blocks.sparkSession.sparkContext.defaultParallelism
         buckets = max(occurrences // PAIRS_PER_BUCKET, cores * BUCKETS_PER_TASK)
-        return cls(_dealt(blocks, pairs_of, buckets).drop("block"), buckets)
+        return cls(_dealt(blocks, pairs_of, buckets), buckets)
 
     def odds_for(self, blocks: DataFrame, pairs_of: PairsOf, paths_of: PathsOf) -> DataFrame:
         """The answer that each `bucket` has for each `block`, to be read by `unpacked_odds`."""
-        answer = "bucket long, block long, bits binary, marks binary, counts binary"
         asked = _dealt(blocks, pairs_of, self.buckets)
-        return (
-            asked.unionByName(self.table, allowMissingColumns=True)
-            .repartition(self.buckets // BUCKETS_PER_TASK, "bucket")
-            .sortWithinPartitions("bucket", F.asc_nulls_first("block"))
-            .mapInArrow(partial(_answer, paths_of=paths_of), answer)
-        )
+        both = asked.unionByName(self.table.drop("block"), allowMissingColumns=True)
+        return _answers(self._by_bucket(both), paths_of)
+
+    def own_odds(self, paths_of: PathsOf) -> DataFrame:
+        """`odds_for` the training blocks, whose pairs travel once to be counted and answered."""
+        counted_and_asked = F.explode(F.array(F.lit(None), "block"))
+        both = self._by_bucket(self.table).withColumn("block", counted_and_asked)
+        return _answers(both, paths_of)
+
+    def _by_bucket(self, pairs: DataFrame) -> DataFrame:
+        return pairs.repartition(self.buckets // BUCKETS_PER_TASK, "bucket")
 
 
 def unpacked_odds(
@@ -98,7 +103,8 @@ def _distinct(
 def _dealt(blocks: DataFrame, pairs_of: PairsOf, buckets: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
-            pairs = _distinct(*pairs_of(block), buckets)[0]
+            contexts, symbols, *counts = pairs_of(block)
+            pairs = _distinct(contexts, symbols, buckets, *counts)[0]
             homes = _bucket_of(pairs[0], buckets)
             edges = arrays.run_edges(homes)
             yield pa.record_batch(
@@ -129,6 +135,14 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(place, 1).to_pylist()
 
 
+def _answers(pairs: DataFrame, paths_of: PathsOf) -> DataFrame:
+    """Answer the pairs that have a `block` from those without; each bucket is in one partition."""
+    return pairs.sortWithinPartitions("bucket", F.asc_nulls_first("block")).mapInArrow(
+        partial(_answer, paths_of=paths_of),
+        "bucket long, block long, bits binary, marks binary, counts binary",
+    )
+
+
 def _answer(batches: Iterator[pa.RecordBatch], paths_of: PathsOf) -> Iterator[pa.RecordBatch]:
     """Add up a bucket's counts, which come first, and then answer its blocks a few at a time."""
     for bucket, rows in groupby(_rows(batches), lambda row: row["bucket"]):
@@ -198,17 +212,17 @@ def _packed_reply(bits: np.ndarray, turned_off: np.ndarray, counts: np.ndarray)
     return {
         "bits": np.packbits(bits).tobytes(),
         "marks": arrays.packed(np.packbits(marks)),
-        "counts": arrays.packed(numbers[:, None].view(np.uint8).T),
+        "counts": arrays.packed_integers(numbers),
     }
 
 
 def _unpacked_reply(reply: dict, n_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bits = np.unpackbits(np.frombuffer(reply["bits"], np.uint8))[:n_bits]
     marked = np.flatnonzero(np.unpackbits(arrays.unpacked(reply["marks"], np.uint8)).view(bool))
-    numbers = arrays.unpacked(reply["counts"], np.uint8).reshape(8, -1).T.copy().view(np.int64)
+    numbers = arrays.unpacked_integers(reply["counts"])
     turned_off = np.zeros(n_bits, np.int64)
-    turned_off[marked] = numbers[: len(marked), 0]
-    return bits, turned_off, numbers[len(marked) :, 0]
+    turned_off[marked] = numbers[: len(marked)]
+    return bits, turned_off, numbers[len(marked) :]
 
 
 def _node_odds(

@@ -24,9 +24,9 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, with an empty text for a null one."""
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """Only `doc_id`, `text` and the given columns, with an empty text for a null one."""
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), *more)
     return with_enough_tasks(texts)
 
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliospark.llm import arrays
@@ -54,10 +54,12 @@ class _Block(NamedTuple):
 
     @classmethod
     def of(cls, row: dict) -> "_Block":
-        ranks = arrays.unpacked(row["ranks"], np.int64).copy()
+        ranks = arrays.unpacked_integers(row["rank_steps"]).cumsum()
         if row["found_at"]:
-            ranks[row["found_at"]] = row["found_ranks"]
-        return cls(np.array(row["n_tokens"]), arrays.unpacked(row["codes"], np.int32), ranks)
+            uncached = ranks[np.searchsorted(ranks, ranks[-1]) :]
+            uncached[row["found_at"]] = row["found_ranks"]
+        codes = arrays.unpacked_integers(row["codes"]).astype(np.int32)
+        return cls(np.array(row["n_tokens"]), codes, ranks)
 
     def before(self, values: np.ndarray, start: int) -> np.ndarray:
         """For each token the value of the one before it, or `start` if it opens a text."""
@@ -107,17 +109,25 @@ class _Coder:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` has the `count` of every `word` among the training tokens, and its `rank`."""
+    """`vocabulary` has the `count` of every `word` among the training tokens, and its `rank`.
+
+    `blocks` hold the tokens of all `docs` that were given for training, learnt from or not.
+    """
 
     vocabulary: DataFrame
     contexts: ContextCounts
     train_tokens: int
     distinct_tokens: int
     coder: Broadcast
+    docs: DataFrame
+    blocks: DataFrame
 
 
 def train_language_model(
-    docs: DataFrame, coded_words: int = 4_096, cached_words: int = 2**17
+    docs: DataFrame,
+    coded_words: int = 4_096,
+    cached_words: int = 2**17,
+    learn_from: Column | bool = True,
 ) -> LanguageModel:
     """Count the tokens and the bit contexts of all whole texts; a repeated row counts each time.
 
@@ -125,13 +135,17 @@ def train_language_model(
     the words of equal count, and further bits tell them apart. The ranks of the `cached_words`
     commonest are sent to the executors, which only saves joining them. Ties go to the smaller word.
     Null texts are empty, and without any text every token has probability 1.
+
+    Only the rows for which `learn_from` is true are counted. The model is the same as after a
+    filter, but scoring the same `docs` then needs no second copy of their tokens and contexts.
     """
     if not 0 <= coded_words <= min(cached_words, 2**16):
         raise ValueError("coded_words must be at most cached_words and at most 65,536")
-    texts, spark = ids_and_texts(docs), docs.sparkSession
-    counted = texts.select("text").mapInArrow(_token_counts, "word binary, count long")
+    texts, spark = _marked_texts(docs, learn_from), docs.sparkSession
+    learnt = texts.where("is_learnt").select("text")
+    counted = learnt.mapInArrow(_token_counts, "word binary, count long")
     totals = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    numbered = number_in_order(totals, [F.desc("count"), "word"], "rank")
+    numbered = number_in_order(totals, [F.desc("count"), "word"], "rank", compact=True)
     vocabulary = materialize(numbered.withColumn("rank", F.col("rank") - 1))
     # Among n tokens there are fewer than the root of 2n different counts.
     alike = totals.groupBy("count").agg(F.count("*").alias("words")).toArrow()
@@ -152,8 +166,8 @@ def train_language_model(
 
     shared = broadcast_with_code(spark, coder)
     blocks = _ranked_blocks(texts, vocabulary, shared)
-    contexts = ContextCounts.of(blocks, partial(_pairs, unknown=distinct), 2 * total)
-    return LanguageModel(vocabulary, contexts, total, distinct, shared)
+    contexts = ContextCounts.of(blocks, partial(_learnt_pairs, unknown=distinct), 2 * total)
+    return LanguageModel(vocabulary, contexts, total, distinct, shared, docs, blocks)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -168,12 +182,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows give no rows.
     """
     shared, mass = model.coder, model.train_tokens + model.distinct_tokens + 1
-    blocks = _ranked_blocks(ids_and_texts(docs), model.vocabulary, shared)
-    odds = model.contexts.odds_for(
-        blocks,
-        partial(_pairs, unknown=model.distinct_tokens),
-        lambda ranks: shared.value.code.paths(ranks),
-    )
+
+    def paths_of(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return shared.value.code.paths(ranks)
+
+    if docs is model.docs:
+        blocks, odds = model.blocks, model.contexts.own_odds(paths_of)
+    else:
+        blocks = _ranked_blocks(_marked_texts(docs, False), model.vocabulary, shared)
+        pairs_of = partial(_pairs, unknown=model.distinct_tokens)
+        odds = model.contexts.odds_for(blocks, pairs_of, paths_of)
     buckets = model.contexts.buckets
     by_block = blocks.groupBy("block").cogroup(odds.groupBy("block"))
     scored = by_block.applyInArrow(
@@ -193,6 +211,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _marked_texts(docs: DataFrame, learn_from: Column | bool) -> DataFrame:
+    return ids_and_texts(docs, F.lit(learn_from).eqNullSafe(True).alias("is_learnt"))
+
+
 def _tokens(texts: pa.Array) -> arrays.Words:
     words = arrays.split_words(texts)
     return arrays.Words(
@@ -212,12 +234,12 @@ def _ranked_blocks(texts: DataFrame, vocabulary: DataFrame, shared: Broadcast) -
     """One row for each `block` of texts, with the ranks of its uncached words joined to it."""
     cut = texts.mapInArrow(
         partial(_cut_blocks, shared=shared),
-        """doc_id array<long>, n_bytes array<long>, n_tokens array<long>, codes binary,
-           ranks binary, uncached array<struct<place long, word binary>>""",
+        """doc_id array<long>, n_bytes array<long>, n_tokens array<long>, is_learnt array<boolean>,
+           codes binary, rank_steps binary, uncached array<binary>""",
     )
     blocks = materialize(cut.withColumn("block", F.monotonically_increasing_id()))
     found = (
-        blocks.select("block", F.inline("uncached"))
+        blocks.select("block", F.posexplode("uncached").alias("place", "word"))
         .join(vocabulary.hint("shuffle_hash"), "word")
         .groupBy("block")
         .agg(F.collect_list(F.struct("place", "rank")).alias("found"))
@@ -227,23 +249,26 @@ def _ranked_blocks(texts: DataFrame, vocabulary: DataFrame, shared: Broadcast) -
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Rank each block's words as if the uncached ones were unknown, and list those."""
+    """Rank each block's words as if the uncached ones were unknown, and list those.
+
+    The words go in order of rank, so common ones have small codes and the uncached ones come last.
+    """
     coder: _Coder = shared.value
     cached_ranks = np.append(coder.ranks, coder.unknown)
     for batch in arrays.batch_slices(batches, SCORING_SLICE_BYTES):
         tokens = _tokens(batch["text"])
         found = pc.index_in(tokens.vocabulary, value_set=coder.words).fill_null(len(coder.words))
         ranks = cached_ranks[found.to_numpy()]
-        places = np.flatnonzero(ranks == coder.unknown)
-        uncached = [places, tokens.vocabulary.take(places)]
+        by_rank = np.argsort(ranks, kind="stable")
         yield pa.record_batch(
             {
                 "doc_id": _one_list(batch["doc_id"]),
                 "n_bytes": _one_list(arrays.byte_lengths(batch["text"]).astype(np.int64)),
                 "n_tokens": _one_list(tokens.counts()),
-                "codes": [arrays.packed(tokens.codes.astype(np.int32))],
-                "ranks": [arrays.packed(ranks)],
-                "uncached": _one_list(pa.StructArray.from_arrays(uncached, ["place", "word"])),
+                "is_learnt": _one_list(batch["is_learnt"]),
+                "codes": [arrays.packed_integers(np.argsort(by_rank)[tokens.codes])],
+                "rank_steps": [arrays.packed_integers(np.diff(ranks[by_rank], prepend=0))],
+                "uncached": _one_list(tokens.vocabulary.filter(ranks == coder.unknown)),
             }
         )
 
@@ -256,6 +281,10 @@ def _pairs(row: dict, unknown: int) -> tuple[np.ndarray, np.ndarray]:
     return _Block.of(row).pairs(unknown)
 
 
+def _learnt_pairs(row: dict, unknown: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return *_pairs(row, unknown), np.tile(np.repeat(row["is_learnt"], row["n_tokens"]), 2)
+
+
 def _score_block(row: dict, answers: pa.Table, coder: _Coder, buckets: int) -> pa.Table:
     block = _Block.of(row)
     ranks = block.word_ranks[block.codes]

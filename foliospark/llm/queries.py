@@ -22,7 +22,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document under a model that learns from six in seven of them."""
     docs = read_table(spark, folder, "documents")
     held_out = id_remainder(7).eqNullSafe(2)
-    scores = score_texts(docs, train_language_model(docs.where(~held_out)))
+    scores = score_texts(docs, train_language_model(docs, learn_from=~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 

@@ -3,11 +3,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foliospark.llm import context_counts
 from foliospark.llm import context_mixing as mixing
 from foliospark.llm.lm_scoring import score_texts, train_language_model
 from foliospark.operators.sizing import BROADCAST_SETTING
+from tests.expected import new_job_group, shuffled_rows, values
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 
 REFRAIN = "ka lo mi ne ru sa ti vo"
@@ -63,6 +65,20 @@ def test_unseen_contexts_get_no_odds_from_other_contexts(spark, model):
     assert max(scores) == pytest.approx(min(scores))
 
 
+def test_scoring_the_training_corpus_shuffles_less_for_the_same_scores(spark):
+    docs, learn_from = documents(spark, TRAINING), F.col("doc_id") % 7 != 2
+
+    def scored(training, **options):
+        group = new_job_group(spark)
+        trained = train_language_model(training, coded_words=5, cached_words=5, **options)
+        return values(score_texts(docs, trained)), shuffled_rows(spark, group)
+
+    apart, shuffled_apart = scored(docs.where(learn_from))
+    together, shuffled_together = scored(docs, learn_from=learn_from)
+    assert len(together) == len(TRAINING) and together == apart
+    assert shuffled_together < 0.9 * shuffled_apart
+
+
 def test_context_odds_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(context_counts, "PAIRS_PER_BUCKET", 200)
     code = mixing.PrefixCode.for_weights(np.arange(1, 31))
