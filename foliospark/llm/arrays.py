@@ -1,6 +1,7 @@
 """Vectorised helpers for the batches of texts that Spark hands to a task."""
 
 from collections.abc import Iterable, Iterator
+from io import BytesIO
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,10 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Texts are worked on in slices of about this size, which bounds the arrays derived from them.
 SLICE_BYTES = 2 * 2**20
 ZSTD_LEVEL = 3
+# Where values hardly come in repeated sequences, searching harder for those gains nothing.
+ENTROPY_LEVEL = 1
 
 # Odd multipliers of the SplitMix64 generator: its increment and its two mixing constants.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -44,13 +48,17 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A to Z, and split at spaces, tabs and line and page breaks."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    flat = pieces.flatten().cast(pa.binary())
-    is_word = byte_lengths(flat) > 0
-    piece_offsets = offsets_of(pieces.value_lengths().to_numpy())
-    empty_before = np.searchsorted(np.flatnonzero(~is_word), piece_offsets)
-    encoded = flat.filter(is_word).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), piece_offsets - empty_before)
+    words, counts = [], []
+    for some in text_slices(texts):
+        pieces = pc.ascii_split_whitespace(pc.ascii_lower(some))
+        flat = pieces.flatten().cast(pa.binary())
+        is_word = byte_lengths(flat) > 0
+        piece_offsets = offsets_of(pieces.value_lengths().to_numpy())
+        empty_before = np.searchsorted(np.flatnonzero(~is_word), piece_offsets)
+        words.append(flat.filter(is_word))
+        counts.append(np.diff(piece_offsets - empty_before))
+    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
@@ -108,6 +116,55 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def leading_flags(sizes: np.ndarray, width: int) -> np.ndarray:
+    """For each size a row of `width` flags, of which so many leading ones are set."""
+    return np.tri(width + 1, width, -1, bool).take(sizes, axis=0)
+
+
+def short_spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """`values[ranges(starts, sizes)]` for short ranges, without an index for every value."""
+    if not (width := int(sizes.max(initial=0))):
+        return values[:0]
+    windows = sliding_window_view(values, width).view(f"V{width * values.itemsize}")[:, 0]
+    skipped = np.maximum(starts - (len(windows) - 1), 0)
+    is_wanted = leading_flags(skipped + sizes, width)
+    late = np.flatnonzero(skipped > 0)
+    is_wanted[late] ^= leading_flags(skipped[late], width)
+    return windows[starts - skipped].view(values.dtype)[is_wanted.ravel()]
+
+
+def sorted_with_order(values: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Integers in order, and their `argsort` of that `kind`.
+
+    A plain sort is much faster, if the values leave room for their places in the low bits.
+    """
+    shift = len(values).bit_length()
+    if max(int(values.max(initial=0)), -int(values.min(initial=0))).bit_length() + shift > 63:
+        order = np.argsort(values, kind=kind)
+        return values.take(order), order
+    keys = np.left_shift(values, shift, dtype=np.int64)
+    keys |= np.arange(len(values))
+    keys.sort()
+    return keys >> shift, keys & (2**shift - 1)
+
+
+def labelled(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct integers in order, and each input's place in them."""
+    ordered, order = sorted_with_order(values)
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    labels = np.empty_like(order)
+    labels[order] = is_new.astype(np.int64).cumsum() - 1
+    return ordered.compress(is_new), labels
+
+
+def inverse_of(order: np.ndarray) -> np.ndarray:
+    """Where a permutation puts each place."""
+    moved_to = np.empty_like(order)
+    moved_to[order] = np.arange(len(order))
+    return moved_to
+
+
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
 
@@ -131,9 +188,49 @@ def unpacked(blob: bytes, dtype: np.dtype) -> np.ndarray:
 
 
 def packed_integers(values: np.ndarray) -> bytes:
-    """`packed` for integers that are mostly small, which compress best with like bytes together."""
-    return packed(values.astype(np.int64)[:, None].view(np.uint8).T)
-
-
-def unpacked_integers(blob: bytes) -> np.ndarray:
-    return unpacked(blob, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    """`packed` for integers that are mostly small."""
+    return packed_between(values, np.array([0, len(values)]))[0]
+
+
+def packed_between(values: np.ndarray, edges: np.ndarray) -> list[bytes]:
+    """`packed_integers` of the values between each two edges.
+
+    A value takes a byte for every seven bits, whose eighth tells if another follows. All first
+    bytes are compressed together, then all second ones and so on, as like bytes compress best.
+    """
+    rests, codec = values.astype(np.uint64), pa.Codec("zstd", ENTROPY_LEVEL)
+    sizes = np.stack([np.diff(edges), np.zeros_like(edges[1:])], axis=1, dtype="<i4")
+    frames = [[] for _ in sizes]
+    while len(rests):
+        goes_on = rests > 127
+        plane = (rests.astype(np.uint8) | goes_on.view(np.uint8) * 128).tobytes()
+        for own, (start, end) in zip(frames, pairwise(edges.tolist())):
+            if start < end:
+                own.append(codec.compress(plane[start:end], asbytes=True))
+        sizes[:, 1] += np.diff(edges)
+        longer = np.flatnonzero(goes_on)
+        rests, edges = rests.take(longer) >> 7, np.searchsorted(longer, edges)
+    return [b"".join([header.tobytes(), *own]) for header, own in zip(sizes, frames)]
+
+
+def count_packed_integers(blob: bytes) -> int:
+    return int.from_bytes(blob[:4], "little")
+
+
+def unpacked_integers(*blobs: bytes) -> np.ndarray:
+    """The integers of some blobs end to end."""
+    codec, edges = pa.Codec("zstd"), offsets_of(np.array(list(map(count_packed_integers, blobs))))
+    sized = ((blob[8:], int.from_bytes(blob[4:8], "little")) for blob in blobs)
+    streams = [BytesIO(frames and codec.decompress(frames, n, asbytes=True)) for frames, n in sized]
+
+    def next_plane() -> np.ndarray:
+        return np.frombuffer(b"".join(map(BytesIO.read, streams, np.diff(edges))), np.uint8)
+
+    values, places, shift = ((plane := next_plane()) & 127).astype(np.int64), None, 7
+    while len(longer := np.flatnonzero(plane > 127)):
+        places = longer if places is None else places.take(longer)
+        edges = np.searchsorted(longer, edges)
+        plane = next_plane()
+        values[places] = values.take(places) | (plane & 127).astype(np.int64) << shift
+        shift += 7
+    return values

@@ -3,14 +3,15 @@
 The counts of a context's nodes follow from how often each symbol came after it, so those pairs are
 what is kept. They are dealt by context into buckets, more of them the larger the corpus. A block of
 texts sends its own distinct pairs to the buckets. It gets back their counts, and once for each node
-how many symbols turn off there from all of its codes. Most of those numbers are zero or small, and
-the log-odds of every bit follow from them.
+how many symbols turn off there from all of its codes, if any do. Most of those numbers are small,
+and the log-odds of every bit follow from them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliospark.llm import arrays
-from foliospark.llm.context_mixing import log_odds
+from foliospark.llm.code_trees import Forest, code_order, odds_along
 
 SMOOTHING = 4.0
 PAIRS_PER_BUCKET = 2**19
 PAIRS_AT_ONCE = 2**19
-PAIRS_PER_DESCENT = 2**15
+PAIRS_PER_DESCENT = 2**14
 BUCKETS_PER_TASK = 4
 
+# A context packs best if it is two numbers, the second one in so many low bits.
+HALF_BITS = 32
+
+ANSWER_COLUMNS = ("counts", "masks", "turned_off")
+
 # From a block's row: a context and a symbol for each occurrence, both as 64-bit integers.
 # A third array may tell which occurrences count; without it all do.
 PairsOf = Callable[[dict], tuple[np.ndarray, ...]]
@@ -46,87 +52,170 @@ class ContextCounts:
         buckets = max(occurrences // PAIRS_PER_BUCKET, cores * BUCKETS_PER_TASK)
         return cls(_dealt(blocks, pairs_of, buckets), buckets)
 
-    def odds_for(self, blocks: DataFrame, pairs_of: PairsOf, paths_of: PathsOf) -> DataFrame:
-        """The answer that each `bucket` has for each `block`, to be read by `unpacked_odds`."""
+    def odds_for(
+        self, blocks: DataFrame, pairs_of: PairsOf, paths_of: PathsOf, with_paths: bool = True
+    ) -> DataFrame:
+        """The answer that each `bucket` has for each `block`, to be read by `unpacked_odds`.
+
+        A reader that knows the code needs no `paths`, which are a large part of an answer.
+        """
         asked = _dealt(blocks, pairs_of, self.buckets)
         both = asked.unionByName(self.table.drop("block"), allowMissingColumns=True)
-        return _answers(self._by_bucket(both), paths_of)
+        marked = self._by_bucket(both).withColumn("is_counted", F.isnull("block"))
+        return _answers(marked, paths_of, with_paths)
 
-    def own_odds(self, paths_of: PathsOf) -> DataFrame:
+    def own_odds(self, paths_of: PathsOf, with_paths: bool = True) -> DataFrame:
         """`odds_for` the training blocks, whose pairs travel once to be counted and answered."""
-        counted_and_asked = F.explode(F.array(F.lit(None), "block"))
-        both = self._by_bucket(self.table).withColumn("block", counted_and_asked)
-        return _answers(both, paths_of)
+        counted_and_asked = F.explode(F.lit([True, False]))
+        twice = self._by_bucket(self.table).withColumn("is_counted", counted_and_asked)
+        return _answers(twice, paths_of, with_paths)
 
     def _by_bucket(self, pairs: DataFrame) -> DataFrame:
         return pairs.repartition(self.buckets // BUCKETS_PER_TASK, "bucket")
 
 
+class _Leaves(NamedTuple):
+    """The distinct pairs of a bucket, in order of context and code."""
+
+    names: np.ndarray
+    symbols: np.ndarray
+    paths: np.ndarray
+    counts: np.ndarray
+
+
 def unpacked_odds(
-    answers: pa.Table, contexts: np.ndarray, symbols: np.ndarray, lengths: np.ndarray, buckets: int
+    answers: pa.Table,
+    contexts: np.ndarray,
+    symbols: np.ndarray,
+    lengths: np.ndarray,
+    buckets: int,
+    paths: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One block's log-odds end to end, and where those of each of its occurrences start."""
-    pairs, places = _distinct(contexts, symbols, buckets)
-    sizes = np.zeros(pairs.shape[1], np.int64)
-    sizes[places] = lengths
-    starts, edges = arrays.offsets_of(sizes), arrays.run_edges(_bucket_of(pairs[0], buckets))
-    replies, n_bits = answers.sort_by("bucket").to_pylist(), np.diff(starts[edges])
-    odds = np.empty(starts[-1], np.float16)
+    """One block's log-odds end to end, and where those of each of its occurrences start.
+
+    For answers without paths, `paths[symbols]` must be the codes of the occurrences.
+    """
+    replies = {reply["bucket"]: reply for reply in answers.to_pylist()}
+    odds, filled = np.empty(lengths.sum(dtype=np.int64), np.float16), 0
+    starts = np.empty(len(contexts), np.int32 if len(odds) < 2**31 else np.int64)
+    codes, ordinals = paths, None if paths is None else code_order(paths)
+    for at, homes, names in _few_buckets_at_once(contexts, buckets):
+        own = [replies[home] for home in homes[arrays.run_edges(homes)[:-1]].tolist()]
+        trees, spelled = _labels(homes - homes[0], *_halves(names)), symbols.take(at)
+        if paths is None:
+            codes = _column(own, "paths")
+            ordinals, spelled = code_order(codes), _labels(trees, spelled)
+        places = _labels(trees, ordinals.take(spelled))
+        chosen = _one_of_each(places)
+        sizes = lengths.take(at.take(chosen)).astype(np.int64)
+        offsets = filled + arrays.offsets_of(sizes)
+        odds[filled : offsets[-1]] = odds_along(
+            trees.take(chosen),
+            sizes,
+            codes.take(spelled.take(chosen)),
+            *(_column(own, name) for name in ANSWER_COLUMNS),
+            SMOOTHING,
+        )
+        starts[at], filled = offsets.take(places), offsets[-1]
+    return odds[:filled], starts
+
+
+def _column(replies: list[dict], name: str) -> np.ndarray:
+    return arrays.unpacked_integers(*(reply[name] for reply in replies))
+
+
+def _halves(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (contexts >> HALF_BITS) & (2**HALF_BITS - 1), contexts & (2**HALF_BITS - 1)
+
+
+def _name_of(contexts: np.ndarray, buckets: int) -> np.ndarray:
+    """What tells a context from the others in its bucket; it takes fewer bits than the context."""
+    low = contexts & (2**HALF_BITS - 1)
+    return contexts - low + low // buckets
+
+
+def _bucket_of(contexts: np.ndarray, buckets: int) -> np.ndarray:
+    """The contexts of one name go to consecutive buckets, starting at a hash of the name."""
+    hashed = arrays.scramble(_name_of(contexts, buckets).view(np.uint64)) >> np.uint64(2)
+    turned = hashed.view(np.int64) + (contexts & (2**HALF_BITS - 1))
+    return (turned - turned // buckets * buckets).astype(np.min_scalar_type(buckets))
+
+
+def _few_buckets_at_once(
+    contexts: np.ndarray, buckets: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The places, buckets and names of the occurrences, in order of bucket and in small pieces."""
+    pieces = np.array_split(contexts, len(contexts) // PAIRS_PER_DESCENT + 1)
+    homes = np.concatenate([_bucket_of(piece, buckets) for piece in pieces])
+    order, homes = np.argsort(homes, kind="stable"), np.sort(homes, kind="stable")
+    edges = arrays.run_edges(homes)
     for run in arrays.runs_of(np.diff(edges), PAIRS_PER_DESCENT):
         own = slice(edges[run.start], edges[run.stop])
-        told = map(np.concatenate, zip(*map(_unpacked_reply, replies[run], n_bits[run])))
-        odds[starts[own.start] : starts[own.stop]] = _node_odds(pairs[0, own], sizes[own], *told)
-    return odds, starts[places]
+        yield order[own], homes[own], _name_of(contexts.take(order[own]), buckets)
 
 
-def _bucket_of(contexts: np.ndarray, buckets: int) -> np.ndarray:
-    hashed = arrays.scramble(contexts.view(np.uint64))
-    return (hashed % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+def _labels(*columns: np.ndarray) -> np.ndarray:
+    """Each row's place among the distinct rows in order. No column has negative numbers."""
+    keys = columns[0].astype(np.int64, copy=False)
+    for column in columns[1:]:
+        width = int(column.max()).bit_length()
+        if int(keys.max()).bit_length() + width > 63:
+            keys = arrays.labelled(keys)[1]
+        keys = keys << width | column
+    return arrays.labelled(keys)[1]
 
 
-def _distinct(
-    contexts: np.ndarray, symbols: np.ndarray, buckets: int = 1, counts: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of contexts, symbols and counts in order of bucket, and each input's place in them."""
-    known, labels = np.unique(contexts, return_inverse=True)
-    if buckets > 1:
-        order = np.argsort(_bucket_of(known, buckets), kind="stable")
-        moved_to = np.empty_like(order)
-        moved_to[order] = np.arange(len(order))
-        known, labels = known[order], moved_to[labels]
-    base = symbols.max(initial=0) + 1
-    keys, places = np.unique(labels * base + symbols, return_inverse=True)
-    totals = np.bincount(places, counts).astype(np.int64)
-    return np.stack([known[keys // base], keys % base, totals]), places
+def _one_of_each(labels: np.ndarray) -> np.ndarray:
+    """For each label, a place that has it."""
+    places = np.empty(labels.max() + 1, np.int64)
+    places[labels] = np.arange(len(labels))
+    return places
 
 
 def _dealt(blocks: DataFrame, pairs_of: PairsOf, buckets: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
-            contexts, symbols, *counts = pairs_of(block)
-            pairs = _distinct(contexts, symbols, buckets, *counts)[0]
-            homes = _bucket_of(pairs[0], buckets)
-            edges = arrays.run_edges(homes)
+            homes, parcels = zip(*_parcels(buckets, *pairs_of(block)))
             yield pa.record_batch(
-                {
-                    "bucket": homes[edges[:-1]].astype(np.int64),
-                    "block": np.full(len(edges) - 1, block["block"]),
-                    "pairs": [_packed(pairs[:, start:end]) for start, end in pairwise(edges)],
-                }
+                {"bucket": homes, "block": [block["block"]] * len(homes), "pairs": parcels}
             )
 
-    return blocks.mapInArrow(deal, "bucket long, block long, pairs binary")
+    return blocks.mapInArrow(deal, "bucket long, block long, pairs array<binary>")
 
 
-def _packed(pairs: np.ndarray) -> bytes:
-    """Sorted contexts compress best as steps, and all numbers with their like bytes together."""
-    numbers = np.column_stack([np.diff(pairs[0], prepend=0), *pairs[1:]])
-    return arrays.packed(numbers.view(np.uint8).T)
+def _parcels(
+    buckets: int, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray | None = None
+) -> Iterator[tuple[int, list[bytes]]]:
+    """Each bucket with its distinct pairs, packed as columns.
 
-
-def _unpacked(blob: bytes) -> np.ndarray:
-    numbers = arrays.unpacked(blob, np.uint8).reshape(24, -1).T.copy().view(np.int64).T
-    return np.stack([numbers[0].cumsum(), *numbers[1:]])
+    Of both halves of the name and the symbol, the first that differs from the pair before is
+    written as a step, and those after it as they are.
+    """
+    for at, homes, names in _few_buckets_at_once(contexts, buckets):
+        high, low, own = *_halves(names), symbols.take(at)
+        places = _labels(homes - homes[0], high, low, own)
+        totals = np.bincount(places, None if counts is None else counts.take(at)).astype(np.int64)
+        chosen = _one_of_each(places)
+        homes, *columns = (column.take(chosen) for column in (homes, high, low, own))
+        is_step = np.diff(homes) == 0
+        for column in columns:
+            column[1:] -= column[:-1] * is_step
+            is_step &= column[1:] == 0
+        edges = arrays.run_edges(homes)
+        packed = (arrays.packed_between(column, edges) for column in (*columns, totals))
+        yield from zip(homes[edges[:-1]].tolist(), map(list, zip(*packed)))
+
+
+def _unpacked(parcels: list[list[bytes]], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The names, symbols and counts of some parcels end to end."""
+    high, low, symbols, counts = (arrays.unpacked_integers(*blobs) for blobs in zip(*parcels))
+    is_whole = np.zeros(len(counts), bool)
+    is_whole[arrays.offsets_of(sizes)[:-1]] = True
+    for column in (high, low, symbols):
+        sums, differs = column.cumsum(), column != 0
+        np.subtract(sums, np.maximum.accumulate((sums - column) * is_whole), out=column)
+        is_whole |= differs
+    return high << HALF_BITS | low, symbols, counts
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -135,137 +224,93 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(place, 1).to_pylist()
 
 
-def _answers(pairs: DataFrame, paths_of: PathsOf) -> DataFrame:
-    """Answer the pairs that have a `block` from those without; each bucket is in one partition."""
-    return pairs.sortWithinPartitions("bucket", F.asc_nulls_first("block")).mapInArrow(
-        partial(_answer, paths_of=paths_of),
-        "bucket long, block long, bits binary, marks binary, counts binary",
+def _answers(pairs: DataFrame, paths_of: PathsOf, with_paths: bool) -> DataFrame:
+    """Answer the pairs that have a `block` from the counted ones; a bucket is in one partition."""
+    packed = [*ANSWER_COLUMNS, "paths"] if with_paths else ANSWER_COLUMNS
+    return pairs.sortWithinPartitions("bucket", F.desc("is_counted")).mapInArrow(
+        partial(_answer, paths_of=paths_of, with_paths=with_paths),
+        "bucket long, block long, " + ", ".join(f"{name} binary" for name in packed),
     )
 
 
-def _answer(batches: Iterator[pa.RecordBatch], paths_of: PathsOf) -> Iterator[pa.RecordBatch]:
-    """Add up a bucket's counts, which come first, and then answer its blocks a few at a time."""
+def _answer(
+    batches: Iterator[pa.RecordBatch], paths_of: PathsOf, with_paths: bool
+) -> Iterator[pa.RecordBatch]:
+    """Add up a bucket's counts, which come first, and then answer its blocks a few at a time.
+
+    The blocks that were added last already have their places, and are answered at once.
+    """
     for bucket, rows in groupby(_rows(batches), lambda row: row["bucket"]):
-        counted = np.zeros((3, 0), np.int64)
-        for is_training, alike in groupby(rows, lambda row: row["block"] is None):
-            for blocks, parts in _gathered(alike):
-                contexts, symbols, counts = np.hstack([counted, *parts])
-                if is_training:
-                    counted = _distinct(contexts, symbols, counts=counts)[0]
-                    continue
-                counts[counted.shape[1] :] = 0
-                pairs, places = _distinct(contexts, symbols, counts=counts)
-                edges = np.cumsum([part.shape[1] for part in (counted, *parts)])
-                asked = [places[start:end] for start, end in pairwise(edges)]
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"bucket": bucket, "block": block, **reply}
-                        for block, reply in zip(blocks, _replies(pairs, asked, paths_of))
-                    ]
-                )
-
-
-def _gathered(rows: Iterable[dict]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    blocks, parts, size = [], [], 0
+        counted, placed = _Leaves(*np.zeros((4, 0), np.int64)), {}
+        for is_counted, alike in groupby(rows, lambda row: row["is_counted"]):
+            if is_counted:
+                for gathered in _gathered(alike):
+                    counted, placed = _merged(counted, gathered, paths_of)
+                yield from _replies(bucket, counted, placed, with_paths)
+                continue
+            for gathered in _gathered(row for row in alike if row["block"] not in placed):
+                yield from _replies(bucket, *_merged(counted, gathered, paths_of), with_paths)
+
+
+def _gathered(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    """The rows in lists of a bounded number of pairs; a short rest joins the list before it."""
+    full, gathered, size = [], [], 0
     for row in rows:
-        blocks.append(row["block"])
-        parts.append(_unpacked(row["pairs"]))
-        if (size := size + parts[-1].shape[1]) >= PAIRS_AT_ONCE:
-            yield blocks, parts
-            blocks, parts, size = [], [], 0
-    if parts:
-        yield blocks, parts
-
-
-def _replies(pairs: np.ndarray, asked: list[np.ndarray], paths_of: PathsOf) -> Iterator[dict]:
-    """For each block, what it needs to know about the `pairs` that it `asked` for."""
-    contexts, symbols, counts = pairs
-    lengths, paths = paths_of(symbols)
-    widest = int(lengths.max())
-    spelled = np.unpackbits(paths.astype("<i8")[:, None].view(np.uint8), 1, widest, "little")
-    bits = spelled[np.arange(widest) < lengths[:, None]]
-    opposite = np.empty(len(bits), np.min_scalar_type(counts.sum()))
-    for live, at, sides, is_taken in _descent(contexts, lengths, bits):
-        opposite[at] = np.bincount(sides, counts[live], len(is_taken)).take(sides ^ 1)
-
-    starts, sizes = arrays.offsets_of(lengths), np.array([len(own) for own in asked])
+        gathered.append(row)
+        size += arrays.count_packed_integers(row["pairs"][0])
+        if full and size >= PAIRS_AT_ONCE // 2:
+            yield full
+            full = []
+        if size >= PAIRS_AT_ONCE:
+            full, gathered, size = gathered, [], 0
+    if full or gathered:
+        yield full + gathered
+
+
+def _merged(
+    leaves: _Leaves, rows: list[dict], paths_of: PathsOf
+) -> tuple[_Leaves, dict[int, np.ndarray]]:
+    """The leaves with the pairs of these rows among them, and the places of each block's pairs."""
+    sizes = np.array([arrays.count_packed_integers(row["pairs"][0]) for row in rows])
+    edges = (len(leaves.counts) + arrays.offsets_of(sizes)).tolist()
+    names, symbols, counts = (
+        np.pad(column, (0, sizes.sum())) for column in (leaves.names, leaves.symbols, leaves.counts)
+    )
     for run in arrays.runs_of(sizes, PAIRS_PER_DESCENT):
-        own = np.concatenate(asked[run])
-        nodes = arrays.ranges(starts[own], lengths[own])
-        own_bits, turned_off = bits[nodes], np.zeros(len(nodes), opposite.dtype)
-        apart = _run_numbers(contexts[own]) + arrays.owners_of(sizes[run])
-        for _, at, sides, is_taken in _descent(apart, lengths[own], own_bits):
-            # Where all of a block's pairs take the same side, one of them tells of the other.
-            tellers = np.empty(len(is_taken), np.int64)
-            tellers[sides] = at
-            tellers = tellers[is_taken & np.repeat(is_taken[::2] != is_taken[1::2], 2)]
-            turned_off[tellers] = opposite[nodes[tellers]]
-        cuts = np.cumsum(sizes[run])[:-1]
-        bit_cuts = arrays.offsets_of(lengths[own])[cuts]
-        per_bit = np.split(own_bits, bit_cuts), np.split(turned_off, bit_cuts)
-        yield from map(_packed_reply, *per_bit, np.split(counts[own], cuts))
-
-
-def _packed_reply(bits: np.ndarray, turned_off: np.ndarray, counts: np.ndarray) -> dict:
-    marks = turned_off > 0
-    numbers = np.concatenate([turned_off[marks].astype(np.int64), counts])
-    return {
-        "bits": np.packbits(bits).tobytes(),
-        "marks": arrays.packed(np.packbits(marks)),
-        "counts": arrays.packed_integers(numbers),
-    }
-
-
-def _unpacked_reply(reply: dict, n_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    bits = np.unpackbits(np.frombuffer(reply["bits"], np.uint8))[:n_bits]
-    marked = np.flatnonzero(np.unpackbits(arrays.unpacked(reply["marks"], np.uint8)).view(bool))
-    numbers = arrays.unpacked_integers(reply["counts"])
-    turned_off = np.zeros(n_bits, np.int64)
-    turned_off[marked] = numbers[: len(marked)]
-    return bits, turned_off, numbers[len(marked) :]
-
-
-def _node_odds(
-    contexts: np.ndarray,
-    lengths: np.ndarray,
-    bits: np.ndarray,
-    turned_off: np.ndarray,
-    counts: np.ndarray,
-) -> np.ndarray:
-    """The log-odds at every node of every pair end to end.
-
-    Besides its own count, a pair carries the symbols that it tells of until they turn off.
-    """
-    carried = counts + np.diff(arrays.offsets_of(turned_off)[arrays.offsets_of(lengths)])
-    odds = np.empty(len(bits), np.float16)
-    for live, at, sides, is_taken in _descent(contexts, lengths, bits):
-        leaving = turned_off[at]
-        carried[live] = staying = carried[live] - leaving
-        seen = np.bincount(sides, staying, len(is_taken))
-        seen += np.bincount(sides ^ 1, leaving, len(is_taken))
-        odds[at] = log_odds(seen[::2], seen[1::2], SMOOTHING).take(sides >> 1)
-    return odds
-
-
-def _descent(
-    contexts: np.ndarray, lengths: np.ndarray, bits: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each depth: the pairs that reach it, where their bits are, their sides, and those taken.
-
-    All pairs descend the code together. Those of a group share their context and their bits so far,
-    and group g has the sides 2g and 2g + 1.
-    """
-    order = np.argsort(-lengths.astype(np.int8), kind="stable")
-    groups, firsts = _run_numbers(contexts)[order], arrays.offsets_of(lengths)[order]
-    live_at = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
-    for depth, live in enumerate(live_at.tolist()):
-        at = firsts[:live] + depth
-        sides = 2 * groups[:live] + bits[at]
-        is_taken = np.zeros((sides.max() | 1) + 1, bool)
-        is_taken[sides] = True
-        yield order[:live], at, sides, is_taken
-        groups = arrays.offsets_of(is_taken).take(sides)
-
-
-def _run_numbers(values: np.ndarray) -> np.ndarray:
-    return arrays.owners_of(np.diff(arrays.run_edges(values)))
+        span, parcels = slice(edges[run.start], edges[run.stop]), [r["pairs"] for r in rows[run]]
+        names[span], symbols[span], given = _unpacked(parcels, sizes[run])
+        counts[span] = given if rows[0]["is_counted"] else 0
+
+    known, symbols = arrays.labelled(symbols)
+    paths = paths_of(known)[1]
+    places = _labels(_labels(*_halves(names)), code_order(paths).take(symbols))
+    chosen, counts = _one_of_each(places), np.bincount(places, counts).astype(np.int64)
+    symbols = symbols.take(chosen)
+    merged = _Leaves(names.take(chosen), known.take(symbols), paths.take(symbols), counts)
+    spans = zip((row["block"] for row in rows), pairwise(edges))
+    return merged, {block: places[start:end] for block, (start, end) in spans if block is not None}
+
+
+def _replies(
+    bucket: int, leaves: _Leaves, asked: dict[int, np.ndarray], with_paths: bool
+) -> Iterator[pa.RecordBatch]:
+    """For each block, what it needs to know about the `leaves` that it `asked` for."""
+    if not asked:
+        return
+    forest = Forest.of(leaves.names, leaves.paths, leaves.counts)
+    blocks, sizes = list(asked), np.array([len(own) for own in asked.values()])
+    for run in arrays.runs_of(sizes, PAIRS_PER_DESCENT):
+        own = np.concatenate([np.sort(asked[block]) for block in blocks[run]])
+        edges = arrays.offsets_of(sizes[run])
+        masks, turned_off, per_leaf = forest.told(own, edges[:-1])
+        replies = {
+            "bucket": [bucket] * len(blocks[run]),
+            "block": blocks[run],
+            "counts": arrays.packed_between(leaves.counts.take(own), edges),
+            "masks": arrays.packed_between(masks, edges),
+            "turned_off": arrays.packed_between(turned_off, arrays.offsets_of(per_leaf)[edges]),
+        }
+        if with_paths:
+            as_sent = np.concatenate([asked[block] for block in blocks[run]])
+            replies["paths"] = arrays.packed_between(leaves.paths.take(as_sent), edges)
+        yield pa.record_batch(replies)

@@ -12,6 +12,7 @@ import heapq
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from foliospark.llm import arrays
 
@@ -24,8 +25,8 @@ MAP_RATE = 0.002
 MAX_LOG_ODDS = 12
 MAP_ENTRIES = 4 * MAX_LOG_ODDS + 1
 
-# The arrays for about so many bits stay in the processor's cache.
-CACHED_BITS = 2**14
+# The arrays for the codes of about so many ranks stay in the processor's cache.
+CACHED_RANKS = 2**12
 
 
 @dataclass(frozen=True)
@@ -109,17 +110,35 @@ class RankCode:
             whole[in_head], whole[in_tail] = head, tail
             return whole
 
+        tail_odds = self._tail_odds(runs, places, tails)
         runs, places = np.repeat(runs, tails), np.repeat(places, tails)
         step = 1 << arrays.ranges(np.zeros_like(tails), tails)
-        spelled = places & (step - 1)
-        left = (np.diff(self.edges)[runs] - spelled + step - 1) // step
-        tail_nodes = len(self.runs.log_odds) + self.edges[runs] + step + spelled
+        tail_nodes = len(self.runs.log_odds) + self.edges[runs] + step + (places & (step - 1))
         met, nodes = np.unique(joined(head_nodes, tail_nodes), return_inverse=True)
         odds = np.empty(len(met), np.float32)
-        tail_odds = log_odds(left - left // 2, left // 2, 0)
         odds[nodes] = joined(self.runs.log_odds[head_nodes], tail_odds)
         return PrefixCode(offsets, nodes, joined(head_bits, places & step > 0), odds)
 
+    def odds_of(self, ranks: np.ndarray) -> np.ndarray:
+        """The log-odds at every bit of these ranks' codes, end to end."""
+        pieces, head_odds = [], self.runs.log_odds[self.runs.nodes]
+        for piece in np.array_split(ranks, len(ranks) // CACHED_RANKS + 1):
+            runs, places, tails = self._placed(piece)
+            heads = np.diff(self.runs.offsets)[runs]
+            is_tail = np.tile([False, True], len(piece)).repeat(np.ravel([heads, tails], "F"))
+            odds = np.empty(len(is_tail), np.float32)
+            odds[~is_tail] = arrays.short_spans(head_odds, self.runs.offsets[runs], heads)
+            odds[is_tail] = self._tail_odds(runs, places, tails)
+            pieces.append(odds)
+        return np.concatenate(pieces)
+
+    def _tail_odds(self, runs: np.ndarray, places: np.ndarray, tails: np.ndarray) -> np.ndarray:
+        """The log-odds at every bit that spells a place, from the places that are left there."""
+        depths, lasts = np.arange(tails.max(initial=0))[:, None], np.diff(self.edges)[runs] - 1
+        left = ((lasts - (places & ((1 << depths) - 1))) >> depths) + 1
+        odds = log_odds((left + 1) >> 1, np.maximum(left >> 1, 1), 0)
+        return odds.T.copy()[arrays.leading_flags(tails, len(depths))]
+
     def _placed(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each rank's run, its place in the run, and the number of bits that spell the place."""
         runs = self.run_of(ranks)
@@ -129,29 +148,68 @@ class RankCode:
         return runs, places, fewest + ((places & (step - 1)) + step < sizes)
 
 
-def log_odds(zeros: np.ndarray, ones: np.ndarray, smoothing: float) -> np.ndarray:
-    return np.log((ones.astype(np.float32) + smoothing) / (zeros.astype(np.float32) + smoothing))
+def log_odds(
+    zeros: np.ndarray, ones: np.ndarray, smoothing: float, out: np.ndarray | None = None
+) -> np.ndarray:
+    ones, zeros = ones.astype(np.float32), zeros.astype(np.float32)
+    ones += smoothing
+    zeros += smoothing
+    odds = np.divide(ones, zeros, out=out)
+    return np.log(odds, out=odds)
+
+
+def bit_rows(values: np.ndarray, least: int = 0) -> np.ndarray:
+    """A row of bits for each value, lowest first. Its width is a power of two, `least` or more."""
+    kind = np.min_scalar_type(values.max(initial=2**least - 1)).newbyteorder("<")
+    bits = np.unpackbits(values.astype(kind).view(np.uint8), bitorder="little")
+    return bits.view(bool).reshape(-1, 8 * kind.itemsize)
+
+
+def bits_of(lengths: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """The bits of some codes end to end. `paths` have their first bit lowest."""
+    rows = bit_rows(paths, int(lengths.max(initial=0)))
+    return rows[arrays.leading_flags(lengths, rows.shape[1])]
 
 
 def counts_so_far(
-    slots: np.ndarray, bits: np.ndarray, sizes: np.ndarray
+    slots: np.ndarray, paths: np.ndarray, sizes: np.ndarray, lengths: np.ndarray | int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each bit, the zeros and ones that its slot has seen earlier in its passage."""
-    counts, offsets = np.empty(len(bits), "<i8"), arrays.offsets_of(sizes)
-    for run in arrays.runs_of(sizes, CACHED_BITS):
-        span = slice(offsets[run.start], offsets[run.stop])
-        order = _stable_order(slots[span])
-        keys, passages = slots[span].take(order), arrays.owners_of(sizes[run]).take(order)
-        is_new = (keys[1:] != keys[:-1]) | (passages[1:] != passages[:-1])
-        # One running sum counts both: zeros in its lower half and ones in its upper half.
-        running = arrays.offsets_of(np.int64(1) << bits[span].take(order) * np.uint8(32))[:-1]
-        running[1:] -= np.maximum.accumulate(running[1:] * is_new)
-        counts[span][order] = running
-    return counts.view("<i4")[::2], counts.view("<i4")[1::2]
+    """For each bit of some codes, the zeros and ones that came in its place earlier in its passage.
+
+    A passage has `sizes` codes, of `lengths` bits with the first one lowest. Those codes count that
+    have the same slot and the same bits so far.
+    """
+    offsets = arrays.offsets_of(np.broadcast_to(lengths, len(slots)))
+    keys = arrays.owners_of(sizes) * (int(slots.max(initial=0)) + 1) + slots
+    keys, order = arrays.sorted_with_order(keys, "stable")
+    alike = np.diff(arrays.run_edges(keys))
+    # All codes descend together. Those that agree so far stand side by side, in the order of their
+    # passage, and a mark above its last bit tells where a code ends.
+    half = np.min_scalar_type(sizes.max(initial=0)).newbyteorder("<")
+    earlier, at = arrays.ranges(np.zeros_like(alike), alike).astype(half), offsets.take(order)
+    rests = (paths | np.int64(1) << lengths).view(np.uint64).take(order)
+    rests = rests.astype(np.min_scalar_type(rests.max(initial=0)))
+    counts, places = np.zeros(offsets[-1], f"<u{2 * half.itemsize}"), np.arange(len(slots))
+    live, depth = np.flatnonzero(rests > 1), 0
+    while len(live):
+        earlier, at, rests = earlier.take(live), at.take(live), rests.take(live)
+        bits = rests.astype(half) & 1
+        # The running sum may wrap around, as only its differences within a passage are used.
+        ones = bits.cumsum(dtype=half) - bits
+        ones -= ones.take(places[: len(live)] - earlier)
+        zeros = earlier - ones
+        counts[depth:][at] = ones.astype(counts.dtype) << 8 * half.itemsize | zeros
+
+        goes_on, is_one = earlier > 0, bits > 0
+        goes_on[:-1] |= earlier[1:] > 0
+        goes_on &= rests > 3
+        live = np.concatenate([*(goes_on > is_one).nonzero(), *(goes_on & is_one).nonzero()])
+        earlier, rests, depth = zeros + bits * (ones - zeros), rests >> 1, depth + 1
+    return counts.view(half)[::2], counts.view(half)[1::2]
 
 
 def code_lengths(
-    inputs: list[np.ndarray],
+    inputs: list[np.ndarray] | np.ndarray,
     gates: np.ndarray,
     bits: np.ndarray,
     sizes: np.ndarray,
@@ -161,55 +219,49 @@ def code_lengths(
 
     `inputs` holds each predictor's log-odds, and `first_weights` one row of weights per gate. All
     passages advance side by side, and no bit is predicted with anything learnt from it or later.
+    Arrays that have `STEP_BITS` spare zeros at their end are not copied.
     """
-    steps = -(-sizes // STEP_BITS)
-    first_step = arrays.offsets_of(steps)
-    is_real = np.zeros((first_step[-1], STEP_BITS), bool)
-    is_real.ravel()[arrays.ranges(first_step[:-1] * STEP_BITS, sizes)] = True
-
-    def in_steps(values: np.ndarray) -> np.ndarray:
-        padded = np.zeros(is_real.shape, values.dtype)
-        padded[is_real] = values
-        return padded
 
-    inputs = np.stack([in_steps(values) for values in inputs], axis=1)
-    gates, bits = in_steps(gates), in_steps(bits)
-    gate_numbers = np.arange(len(first_weights), dtype=gates.dtype)[:, None]
+    def windows(values: list[np.ndarray] | np.ndarray) -> np.ndarray:
+        """The step that starts at each bit. What a last step reads beyond its passage is unused."""
+        values = np.asarray(values)
+        if (short := sizes.sum() + STEP_BITS - values.shape[-1]) > 0:
+            values = np.pad(values, [(0, 0)] * (values.ndim - 1) + [(0, short)])
+        return np.moveaxis(sliding_window_view(values, STEP_BITS, axis=-1), -2, 0)
 
+    inputs, gates, bits = windows(inputs), windows(gates), windows(bits)
+    gate_numbers = np.arange(len(first_weights), dtype=gates.dtype)[:, None, None]
+    steps = -(-sizes // STEP_BITS)
     longest_first = np.argsort(-steps)
-    starts = first_step[longest_first]
+    starts, first_rows = (arrays.offsets_of(units)[longest_first] for units in (sizes, steps))
     live_at = np.searchsorted(-steps[longest_first], -np.arange(steps.max(initial=0)))
     weights = np.tile(first_weights.astype(np.float32), (len(sizes), 1, 1))
     corrections = np.zeros(len(sizes) * MAP_ENTRIES, np.float32)
     own_map = np.arange(len(sizes))[:, None] * MAP_ENTRIES + MAP_ENTRIES // 2
-    misses = np.zeros(is_real.shape, np.float32)
+    misses = np.empty((steps.sum(), STEP_BITS), np.float32)
     for step, live in enumerate(live_at.tolist()):
-        rows = starts[:live] + step
-        given, seen = inputs.take(rows, axis=0), bits.take(rows, axis=0).astype(np.float32)
-        is_open = (gates.take(rows, axis=0)[:, None] == gate_numbers).astype(np.float32)
+        at = starts[:live] + step * STEP_BITS
+        given, seen = inputs[at], bits[at].astype(np.float32)
+        is_open = (gates[at] == gate_numbers).astype(np.float32).transpose(1, 0, 2)
 
         mixed = _limited(np.einsum("pgb,pgb->pb", weights[:live] @ given, is_open))
         entries = own_map[:live] + np.rint(2 * mixed).astype(np.int64)
-        misses[rows] = missed = seen - _squash(_limited(mixed + corrections.take(entries)))
+        missed = seen - _squash(_limited(mixed + corrections.take(entries)))
+        misses[step:][first_rows[:live]] = missed
 
         is_open *= (seen - _squash(mixed))[:, None]
         weights[:live] += MIXER_RATE * (is_open @ given.transpose(0, 2, 1))
         np.add.at(corrections, entries.ravel(), MAP_RATE * missed.ravel())
 
-    per_step = -np.log2(1 - np.abs(misses) * is_real).sum(axis=1, dtype=np.float64)
+    left = np.repeat(sizes, steps) - STEP_BITS * arrays.ranges(np.zeros_like(steps), steps)
+    misses *= arrays.leading_flags(np.minimum(left, STEP_BITS), STEP_BITS)
+    hits = np.subtract(1, np.abs(misses, out=misses), out=misses)
+    per_step = -np.log2(hits, out=hits).sum(axis=1, dtype=np.float64)
     return np.bincount(arrays.owners_of(steps), per_step, minlength=len(sizes))
 
 
-def _stable_order(values: np.ndarray) -> np.ndarray:
-    """A plain sort is much faster, if the values leave room for their places in the low bits."""
-    shift = len(values).bit_length()
-    if int(values.max(initial=0)).bit_length() + shift > 63:
-        return np.argsort(values, kind="stable")
-    return np.sort(values.astype(np.int64) << shift | np.arange(len(values))) & (2**shift - 1)
-
-
 def _limited(log_odds: np.ndarray) -> np.ndarray:
-    return np.minimum(np.maximum(log_odds, -MAX_LOG_ODDS), MAX_LOG_ODDS)
+    return log_odds.clip(np.float32(-MAX_LOG_ODDS), np.float32(MAX_LOG_ODDS))
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:

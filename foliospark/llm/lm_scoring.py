@@ -8,6 +8,7 @@ context counts grow with the corpus and stay in tables.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from math import log10
@@ -17,15 +18,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliospark.llm import arrays
-from foliospark.llm.context_counts import ContextCounts, unpacked_odds
-from foliospark.llm.context_mixing import RankCode, code_lengths, counts_so_far, log_odds
+from foliospark.llm.context_counts import HALF_BITS, ContextCounts, unpacked_odds
+from foliospark.llm.context_mixing import (
+    STEP_BITS,
+    RankCode,
+    bits_of,
+    code_lengths,
+    counts_so_far,
+    log_odds,
+)
 from foliospark.llm.frames import broadcast_with_code, ids_and_texts
 from foliospark.operators.numbering import number_in_order
-from foliospark.sources.scratch import materialize
+from foliospark.sources.scratch import materialize, scratch_folder
 
 # No word is empty, so the empty word can stand for the end of a text.
 END = b""
@@ -35,10 +43,13 @@ MAX_CACHED_WORD_BYTES = 64
 
 # What a text teaches is forgotten after so many tokens, which bounds the memory for any text.
 PASSAGE_TOKENS = 2**14
-TOKENS_AT_ONCE = 2**15
+TOKENS_AT_ONCE = 2**14
+TOKENS_SIDE_BY_SIDE = 6 * TOKENS_AT_ONCE
 SCORING_SLICE_BYTES = 6 * 2**20
 COUNTING_SLICE_BYTES = 16 * 2**20
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 TEXT_SMOOTHING = 1.0
 LEADING_BITS = 4
 GATES = 4
@@ -54,10 +65,8 @@ class _Block(NamedTuple):
 
     @classmethod
     def of(cls, row: dict) -> "_Block":
-        ranks = arrays.unpacked_integers(row["rank_steps"]).cumsum()
-        if row["found_at"]:
-            uncached = ranks[np.searchsorted(ranks, ranks[-1]) :]
-            uncached[row["found_at"]] = row["found_ranks"]
+        cached = arrays.unpacked_integers(row["rank_steps"]).cumsum()
+        ranks = np.append(cached, arrays.unpacked_integers(row["joined_ranks"]))
         codes = arrays.unpacked_integers(row["codes"]).astype(np.int32)
         return cls(np.array(row["n_tokens"]), codes, ranks)
 
@@ -67,25 +76,30 @@ class _Block(NamedTuple):
         shifted[arrays.offsets_of(self.sizes)[:-1]] = start
         return shifted
 
-    def pairs(self, unknown: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every token's rank after its last word, and again after its last two.
+    def contexts(self, unknown: int) -> np.ndarray:
+        """Every token's last word, and then again its last two.
 
-        The ranks of those words are the digits of a context's number, so no two contexts share one.
+        The ranks of those words are the halves of a context's number, so no two contexts share one.
         """
-        ranks, start = self.word_ranks[self.codes], unknown + 1
-        last = self.before(ranks, start)
-        last_two = (self.before(last, start) + 1) * (start + 1) + last
-        return np.concatenate([last, last_two]), np.tile(ranks, 2)
+        start = unknown + 1
+        last = self.before(self.word_ranks[self.codes], start)
+        return np.concatenate([last, (self.before(last, start) + 1) << HALF_BITS | last])
+
+    def pairs(self, unknown: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every token's rank after each of its `contexts`."""
+        return self.contexts(unknown), np.tile(self.word_ranks[self.codes], 2)
 
     def passages(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Groups of passages: the text and the size of each, and the places of their tokens."""
-        places = arrays.ranges(np.zeros_like(self.sizes), self.sizes)
-        edges = np.append(np.flatnonzero(places % PASSAGE_TOKENS == 0), len(places))
+        per_text = -(-self.sizes // PASSAGE_TOKENS)
+        texts = arrays.owners_of(per_text)
+        skipped = arrays.ranges(np.zeros_like(per_text), per_text) * PASSAGE_TOKENS
+        starts = arrays.offsets_of(self.sizes)[texts] + skipped
+        sizes = np.minimum(self.sizes[texts] - skipped, PASSAGE_TOKENS)
         # Passages advance side by side, so those of similar length go together.
-        by_size = np.argsort(np.diff(edges))
-        starts, sizes = edges[by_size], np.diff(edges)[by_size]
-        texts = np.searchsorted(arrays.offsets_of(self.sizes), starts, side="right") - 1
-        for run in arrays.runs_of(sizes, TOKENS_AT_ONCE):
+        by_size = np.argsort(sizes)
+        texts, starts, sizes = texts[by_size], starts[by_size], sizes[by_size]
+        for run in arrays.runs_of(sizes, TOKENS_SIDE_BY_SIDE):
             yield texts[run], sizes[run], arrays.ranges(starts[run], sizes[run])
 
 
@@ -144,11 +158,15 @@ def train_language_model(
     texts, spark = _marked_texts(docs, learn_from), docs.sparkSession
     learnt = texts.where("is_learnt").select("text")
     counted = learnt.mapInArrow(_token_counts, "word binary, count long")
-    totals = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    numbered = number_in_order(totals, [F.desc("count"), "word"], "rank", compact=True)
-    vocabulary = materialize(numbered.withColumn("rank", F.col("rank") - 1))
+    draft = scratch_folder(spark)
+    with _shuffles_dropped(spark):
+        totals = draft.write(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        # Compact files would cost every task a page buffer many times the size of its words.
+        numbered = number_in_order(totals, [F.desc("count"), "word"], "rank")
+    draft.remove()
+    vocabulary = numbered.withColumn("rank", F.col("rank") - 1)
     # Among n tokens there are fewer than the root of 2n different counts.
-    alike = totals.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    alike = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     counts, sizes = (column.to_numpy() for column in alike.sort_by([("count", "descending")]))
     total, distinct = int(counts @ sizes), int(sizes.sum())
 
@@ -187,11 +205,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return shared.value.code.paths(ranks)
 
     if docs is model.docs:
-        blocks, odds = model.blocks, model.contexts.own_odds(paths_of)
+        blocks, odds = model.blocks, model.contexts.own_odds(paths_of, with_paths=False)
     else:
         blocks = _ranked_blocks(_marked_texts(docs, False), model.vocabulary, shared)
         pairs_of = partial(_pairs, unknown=model.distinct_tokens)
-        odds = model.contexts.odds_for(blocks, pairs_of, paths_of)
+        odds = model.contexts.odds_for(blocks, pairs_of, paths_of, with_paths=False)
     buckets = model.contexts.buckets
     by_block = blocks.groupBy("block").cogroup(odds.groupBy("block"))
     scored = by_block.applyInArrow(
@@ -215,6 +233,24 @@ def _marked_texts(docs: DataFrame, learn_from: Column | bool) -> DataFrame:
     return ids_and_texts(docs, F.lit(learn_from).eqNullSafe(True).alias("is_learnt"))
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _text_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Arrow keeps the memory that it frees, where the later tasks of a worker can't use it."""
+    for batch in arrays.batch_slices(batches, limit):
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _tokens(texts: pa.Array) -> arrays.Words:
     words = arrays.split_words(texts)
     return arrays.Words(
@@ -225,7 +261,7 @@ def _tokens(texts: pa.Array) -> arrays.Words:
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.batch_slices(batches, COUNTING_SLICE_BYTES):
+    for batch in _text_slices(batches, COUNTING_SLICE_BYTES):
         tokens = _tokens(batch["text"])
         yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.codes)})
 
@@ -237,37 +273,52 @@ def _ranked_blocks(texts: DataFrame, vocabulary: DataFrame, shared: Broadcast) -
         """doc_id array<long>, n_bytes array<long>, n_tokens array<long>, is_learnt array<boolean>,
            codes binary, rank_steps binary, uncached array<binary>""",
     )
-    blocks = materialize(cut.withColumn("block", F.monotonically_increasing_id()))
-    found = (
-        blocks.select("block", F.posexplode("uncached").alias("place", "word"))
-        .join(vocabulary.hint("shuffle_hash"), "word")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("place", "rank")).alias("found"))
-        .selectExpr("block", "found.place AS found_at", "found.rank AS found_ranks")
-    )
-    return blocks.drop("uncached").join(found.hint("merge"), "block", "left")
+    draft = scratch_folder(texts.sparkSession)
+    with _shuffles_dropped(texts.sparkSession):
+        blocks = draft.write(cut.withColumn("block", F.monotonically_increasing_id()))
+        found = (
+            blocks.select("block", F.posexplode("uncached").alias("place", "word"))
+            .join(vocabulary.hint("shuffle_hash"), "word")
+            .select(F.col("block").alias("found_in"), "place", "rank")
+        )
+        sized = blocks.withColumn("uncached", F.size("uncached"))
+        schema = blocks.drop("uncached").withColumn("joined_ranks", F.lit(b"")).schema
+        by_block = sized.groupBy("block").cogroup(found.groupBy("found_in"))
+        ranked = materialize(
+            by_block.applyInArrow(lambda block, own: _joined(block, own, shared.value), schema)
+        )
+    draft.remove()
+    return ranked
+
+
+def _joined(block: pa.Table, found: pa.Table, coder: _Coder) -> pa.Table:
+    ranks = np.full(block["uncached"][0].as_py(), coder.unknown)
+    ranks[found["place"].to_numpy()] = found["rank"].to_numpy()
+    packed = pa.array([arrays.packed_integers(ranks)])
+    return block.drop_columns("uncached").append_column("joined_ranks", packed)
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Rank each block's words as if the uncached ones were unknown, and list those.
+    """Rank each block's cached words, and list the others.
 
     The words go in order of rank, so common ones have small codes and the uncached ones come last.
     """
     coder: _Coder = shared.value
     cached_ranks = np.append(coder.ranks, coder.unknown)
-    for batch in arrays.batch_slices(batches, SCORING_SLICE_BYTES):
+    for batch in _text_slices(batches, SCORING_SLICE_BYTES):
         tokens = _tokens(batch["text"])
         found = pc.index_in(tokens.vocabulary, value_set=coder.words).fill_null(len(coder.words))
         ranks = cached_ranks[found.to_numpy()]
-        by_rank = np.argsort(ranks, kind="stable")
+        ordered, by_rank = arrays.sorted_with_order(ranks, "stable")
+        steps = np.diff(ordered[ordered < coder.unknown], prepend=0)
         yield pa.record_batch(
             {
                 "doc_id": _one_list(batch["doc_id"]),
                 "n_bytes": _one_list(arrays.byte_lengths(batch["text"]).astype(np.int64)),
                 "n_tokens": _one_list(tokens.counts()),
                 "is_learnt": _one_list(batch["is_learnt"]),
-                "codes": [arrays.packed_integers(np.argsort(by_rank)[tokens.codes])],
-                "rank_steps": [arrays.packed_integers(np.diff(ranks[by_rank], prepend=0))],
+                "codes": [arrays.packed_integers(arrays.inverse_of(by_rank)[tokens.codes])],
+                "rank_steps": [arrays.packed_integers(steps)],
                 "uncached": _one_list(tokens.vocabulary.filter(ranks == coder.unknown)),
             }
         )
@@ -287,16 +338,16 @@ def _learnt_pairs(row: dict, unknown: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 def _score_block(row: dict, answers: pa.Table, coder: _Coder, buckets: int) -> pa.Table:
     block = _Block.of(row)
-    ranks = block.word_ranks[block.codes]
-    logs = np.log10(coder.counts[coder.code.run_of(block.word_ranks)] + 1)[block.codes]
+    known = (block.word_ranks < coder.unknown).astype(np.int64)
+    logs = np.log10(coder.counts[coder.code.run_of(block.word_ranks)] + 1)
     per_text = partial(np.add.reduceat, indices=arrays.offsets_of(block.sizes)[:-1])
     return pa.table(
         {
             "doc_id": pa.array(row["doc_id"], pa.int64()),
             "n_bytes": row["n_bytes"],
             "n_tokens": block.sizes,
-            "n_known": per_text((ranks < coder.unknown).astype(np.int64)),
-            "logs": per_text(logs),
+            "n_known": per_text(known[block.codes]),
+            "logs": per_text(logs[block.codes]),
             "score": 0 - _mixed_bits(block, answers, coder, buckets) * log10(2),
         }
     )
@@ -307,26 +358,47 @@ def _mixed_bits(block: _Block, answers: pa.Table, coder: _Coder, buckets: int) -
 
     The gate tells early bits of a code from late ones, and new contexts from known ones.
     """
-    code, symbols = coder.code.among(block.word_ranks), block.codes
-    all_lengths = np.tile(np.diff(code.offsets).astype(np.uint8)[symbols], 2)
-    odds, starts = unpacked_odds(answers, *block.pairs(coder.unknown), all_lengths, buckets)
-    last = block.before(block.codes, len(block.word_ranks)).astype(np.int64)
+    word_lengths, paths = coder.code.paths(block.word_ranks)
+    odds, starts = unpacked_odds(
+        answers,
+        block.contexts(coder.unknown),
+        np.tile(block.codes, 2),
+        np.tile(word_lengths.astype(np.uint8)[block.codes], 2),
+        buckets,
+        paths,
+    )
+    word_odds, word_starts = coder.code.odds_of(block.word_ranks), arrays.offsets_of(word_lengths)
+    last = block.before(block.codes, len(block.word_ranks))
     weights, totals = np.tile(FIRST_WEIGHTS, (GATES, 1)), np.zeros(len(block.sizes))
+
+    def predict(at: np.ndarray, tokens: np.ndarray, inputs: np.ndarray, gates: np.ndarray) -> None:
+        """Fill in the `inputs` and `gates` of some passages."""
+        words = block.codes.take(at)
+        lengths, codes = word_lengths.take(words), paths.take(words)
+        inputs[0] = arrays.short_spans(word_odds, word_starts.take(words), lengths)
+        for row, of_order in zip(inputs[1:3], starts.reshape(2, -1)):
+            row[:] = arrays.short_spans(odds, of_order.take(at), lengths)
+        for row, slots in zip(inputs[3:], (np.zeros_like(at), last.take(at))):
+            zeros, ones = counts_so_far(slots, codes, tokens, lengths)
+            log_odds(zeros, ones, TEXT_SMOOTHING, out=row)
+        gates[:], firsts = 2, arrays.offsets_of(lengths)[:-1]
+        for depth in range(LEADING_BITS):
+            gates[depth:][firsts.compress(lengths > depth)] = 0
+        gates += zeros + ones > 0
+
+    def mix(at: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        words, firsts = block.codes.take(at), arrays.offsets_of(tokens)
+        lengths = word_lengths.take(words)
+        edges = arrays.offsets_of(lengths)[firsts]
+        gates = np.zeros(edges[-1] + STEP_BITS, np.uint8)
+        inputs = np.empty((len(FIRST_WEIGHTS), len(gates)), np.float32)
+        inputs[:, edges[-1] :] = 0
+        for run in arrays.runs_of(tokens, TOKENS_AT_ONCE):
+            own, span = (slice(ends[run.start], ends[run.stop]) for ends in (firsts, edges))
+            predict(at[own], tokens[run], inputs[:, span], gates[span])
+        bits = bits_of(lengths, paths.take(words))
+        return code_lengths(inputs, gates, bits, np.diff(edges), weights)
+
     for texts, tokens, at in block.passages():
-        lengths, nodes, bits = code.spell(symbols[at])
-        sizes = np.add.reduceat(lengths, arrays.offsets_of(tokens)[:-1])
-        depths = arrays.ranges(np.zeros_like(lengths), lengths)
-        after_last = np.repeat(last[at] * len(code.log_odds), lengths) + nodes
-        zeros, ones = counts_so_far(after_last, bits, sizes)
-        inputs = [
-            code.log_odds.take(nodes),
-            *(
-                odds.take(np.repeat(of_order[at], lengths) + depths).astype(np.float32)
-                for of_order in starts.reshape(2, -1)
-            ),
-            log_odds(*counts_so_far(nodes, bits, sizes), TEXT_SMOOTHING),
-            log_odds(zeros, ones, TEXT_SMOOTHING),
-        ]
-        gates = 2 * (depths >= LEADING_BITS).view(np.uint8) + (zeros + ones > 0)
-        np.add.at(totals, texts, code_lengths(inputs, gates, bits, sizes, weights))
+        np.add.at(totals, texts, mix(at, tokens))
     return totals

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from foliospark.marts.build import mart_tables
 from foliospark.plans.refresh import refresh
@@ -66,6 +67,14 @@ def firm(spark, tmp_path_factory):
     return marts.write_all(mart_tables(LiveStar(spark, feeds(spark, **FIRM))))
 
 
+@pytest.fixture(autouse=True)
+def own_job_group():
+    """A job group that one test sets does not reach the next."""
+    yield
+    if session := SparkSession.getActiveSession():
+        session.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))

@@ -1,14 +1,16 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foliospark.llm import context_counts
+from foliospark.llm import context_counts, lm_scoring
 from foliospark.llm import context_mixing as mixing
 from foliospark.llm.lm_scoring import score_texts, train_language_model
 from foliospark.operators.sizing import BROADCAST_SETTING
+from foliospark.sources.folders import Folder
 from tests.expected import new_job_group, shuffled_rows, values
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 
@@ -79,6 +81,86 @@ def test_scoring_the_training_corpus_shuffles_less_for_the_same_scores(spark):
     assert shuffled_together < 0.9 * shuffled_apart
 
 
+def test_scoring_a_block_takes_little_memory_per_token(spark):
+    # Made-up words: numbers that are about as unevenly frequent as real words.
+    numbers = np.random.default_rng(3).zipf(1.1, (2_000, 400)) % 10**6
+    docs = documents(spark, enumerate(" ".join(map(str, text)) for text in numbers.tolist()))
+    trained = train_language_model(spark.createDataFrame(docs.rdd.coalesce(1), docs.schema))
+    (block,), coder = trained.blocks.toArrow().to_pylist(), trained.coder.value
+    answers = trained.contexts.own_odds(coder.code.paths).toArrow()
+    tracemalloc.start()
+    try:
+        scored = lm_scoring._score_block(block, answers, coder, trained.contexts.buckets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert scored["n_known"].to_pylist() == [401] * 2_000
+    assert peak < 200 * numbers.size
+
+
+def test_training_keeps_no_drafts_and_takes_no_large_page_buffers(spark, monkeypatch):
+    docs, writes, write = documents(spark, TRAINING), [], Folder.write
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def noted(folder, frame, compact=False):
+        writes.append((folder, compact, spark.conf.get(cleanup)))
+        return write(folder, frame, compact)
+
+    monkeypatch.setattr(Folder, "write", noted)
+    train_language_model(docs)
+    folders, compact, cleaned = zip(*writes)
+    assert not any(compact)
+    assert sum(folder.is_complete() for folder in folders) == 2
+    assert set(cleaned) == {"true"} and spark.conf.get(cleanup) == "false"
+
+
+@pytest.mark.parametrize("pairs_at_once", [4, 10**6])
+def test_own_odds_of_long_codes_equal_brute_force_in_any_pieces(spark, monkeypatch, pairs_at_once):
+    monkeypatch.setattr(context_counts, "PAIRS_AT_ONCE", pairs_at_once)
+    monkeypatch.setattr(context_counts, "PAIRS_PER_DESCENT", 50)
+    code = mixing.PrefixCode.for_weights(2.0 ** np.arange(64))
+
+    def pairs_of(row):
+        chance = np.random.default_rng(row["block"])
+        contexts = (chance.zipf(1.3, 400) % 50 - 25) * (2**57 + 2**31 - 1)
+        return contexts, chance.integers(64, size=400), chance.random(400) < 0.8
+
+    def spelled(block):
+        contexts, symbols, is_counted = pairs_of({"block": block})
+        lengths, nodes, bits = code.spell(symbols)
+        return zip(np.repeat(contexts, lengths), nodes, bits, np.repeat(is_counted, lengths))
+
+    seen = Counter(step for block in range(5) for step in spelled(block))
+    counts = context_counts.ContextCounts.of(spark.range(5).toDF("block"), pairs_of, 2_000)
+    answers = counts.own_odds(code.paths, with_paths=False).toArrow()
+    lengths, paths = code.paths(np.arange(64))
+    for block in range(5):
+        contexts, symbols, _ = pairs_of({"block": block})
+        own, sizes = answers.filter(answers["block"].to_numpy() == block), lengths[symbols]
+        odds, starts = context_counts.unpacked_odds(
+            own, contexts, symbols, sizes, counts.buckets, paths
+        )
+        found = np.concatenate([odds[start : start + n] for start, n in zip(starts, sizes)])
+        wanted = [
+            math.log((seen[context, node, True, True] + 4) / (seen[context, node, False, True] + 4))
+            for context, node, _, _ in spelled(block)
+        ]
+        assert found.tolist() == pytest.approx(wanted, rel=1e-3)
+
+
+def test_counts_so_far_of_whole_codes_equal_brute_force():
+    chance, sizes = np.random.default_rng(4), np.array([700, 0, 1, 40])
+    code = mixing.PrefixCode.for_weights(2.0 ** np.arange(64))
+    slots, symbols = chance.integers(2, size=741), chance.integers(64, size=741)
+    lengths, nodes, bits = code.spell(symbols)
+    passages, seen, wanted = np.repeat(np.arange(4), sizes), Counter(), []
+    for place, bit in zip(zip(passages.repeat(lengths), slots.repeat(lengths), nodes), bits):
+        wanted.append((seen[place, False], seen[place, True]))
+        seen[place, bit] += 1
+    found = mixing.counts_so_far(slots, code.paths(symbols)[1], sizes, lengths)
+    assert list(zip(*found)) == wanted
+
+
 def test_context_odds_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(context_counts, "PAIRS_PER_BUCKET", 200)
     code = mixing.PrefixCode.for_weights(np.arange(1, 31))
@@ -151,6 +233,14 @@ def test_the_rank_code_spells_each_rank_with_its_share(sizes):
     assert len(prefixes) == len(ranks) - 1
 
 
+def test_odds_of_ranks_in_pieces_equal_those_of_the_written_code(monkeypatch):
+    monkeypatch.setattr(mixing, "CACHED_RANKS", 10)
+    code = mixing.RankCode.for_runs(np.array([0, 1, 2, 5, 18, 118]), np.arange(5, 0, -1))
+    ranks = np.random.default_rng(5).integers(118, size=500)
+    written = code.among(ranks)
+    assert code.odds_of(ranks).tolist() == written.log_odds[written.nodes].tolist()
+
+
 def test_no_training_text_and_no_rows(spark):
     untrained = train_language_model(documents(spark, []))
     (row,) = score_texts(documents(spark, [(1, " ".join(words(1, 3)))]), untrained).collect()
